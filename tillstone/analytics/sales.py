@@ -1,0 +1,58 @@
+"""Sales at the grains that the reports start from.
+
+Order lines are by far the largest table, so they are summed to the join key before they meet another one. A
+best seller or a wholesale order then crosses the network as a few partial sums rather than as its lines.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstone.functions.dates import month_start
+from tillstone.functions.money import line_total
+from tillstone.operators.checks import value_counts
+from tillstone.operators.frames import splittable
+from tillstone.plans.conformed import categorised_products
+from tillstone.sources.shop import Shop
+
+
+def sales_per(order_items: DataFrame, key: str) -> DataFrame:
+    """``revenue``, ``units`` and ``line_count`` for each non-null ``key``. Spark drops those that go unused."""
+    return (
+        order_items.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.sum(line_total()).alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("line_count"))
+    )
+
+
+def with_sales(rows: DataFrame, shop: Shop, key: str) -> DataFrame:
+    """The orders or products among ``rows`` that have lines, each with the sales of its ``key``."""
+    return rows.join(splittable(sales_per(shop["order_items"], key)), key)
+
+
+def sales_by_category(product_sales: DataFrame, shop: Shop) -> DataFrame:
+    """Sales per product rolled up to ``category_name``, with ``line_count`` and ``revenue``."""
+    return (
+        categorised_products(shop)
+        .join(splittable(product_sales), "product_id")
+        .groupBy("category_name")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+    )
+
+
+def named_totals(totals: DataFrame, owners: DataFrame, name: str) -> DataFrame:
+    """Label ``(id, total)`` rows with each name the id has in ``owners``, counting once per row of ``owners``."""
+    key, total = totals.columns
+    labelled = value_counts(owners, [key, name]).join(splittable(totals), key)
+    return labelled.select(key, name, (F.col(total) * F.col("row_count")).alias(total))
+
+
+def order_months(shop: Shop) -> DataFrame:
+    """Each dated ``order_id`` with its ``month_start`` and the ``row_count`` of order rows that say so."""
+    dated = shop["orders"].dropna(subset=["order_id", "order_date"])
+    return value_counts(dated.withColumn("month_start", month_start("order_date")), ["order_id", "month_start"])
+
+
+def monthly_product_revenue(shop: Shop) -> DataFrame:
+    """``revenue`` per ``month_start`` and non-null ``product_id``."""
+    lines = shop["order_items"].where(F.col("product_id").isNotNull()).join(order_months(shop), "order_id")
+    return lines.groupBy("month_start", "product_id").agg(F.sum(line_total() * F.col("row_count")).alias("revenue"))

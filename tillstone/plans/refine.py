@@ -1,0 +1,63 @@
+"""What silver adds to each export. Every row is kept, however incomplete or implausible."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstone.functions.dates import order_month_columns
+from tillstone.functions.money import line_total
+from tillstone.functions.text import email_domain, parse_amount, parse_date
+from tillstone.sources.schemas import OrderStatus
+
+
+def refine_customers(customers: DataFrame) -> DataFrame:
+    """Add ``email_domain`` and ``registration_year``."""
+    return customers.withColumns(
+        {"email_domain": email_domain(F.col("email")), "registration_year": F.year("registration_date")}
+    )
+
+
+def refine_orders(orders: DataFrame) -> DataFrame:
+    """Add ``is_completed`` (1 if delivered, else 0), ``order_year`` and ``order_month``."""
+    delivered = F.col("order_status").eqNullSafe(OrderStatus.DELIVERED)
+    return orders.withColumns({"is_completed": delivered.cast("int"), **order_month_columns()})
+
+
+def refine_order_items(order_items: DataFrame) -> DataFrame:
+    """Add ``line_total``."""
+    return order_items.withColumn("line_total", line_total())
+
+
+def refine_products(products: DataFrame) -> DataFrame:
+    """Add ``stock_status``. Unknown stock counts as none."""
+    in_stock = F.col("stock_quantity") > 0
+    return products.withColumn("stock_status", F.when(in_stock, "in_stock").otherwise("out_of_stock"))
+
+
+def payment_values() -> dict[str, Column]:
+    """``amount`` and ``payment_date`` read from their text, ignoring outer spaces."""
+    return {"amount": parse_amount(F.trim("amount")), "payment_date": parse_date(F.trim("payment_date"))}
+
+
+def is_unreadable_payment() -> Column:
+    """Whether a delivered payment has an amount or a date that is present but cannot be read."""
+    amount, date = (F.col(name).isNotNull() & value.isNull() for name, value in payment_values().items())
+    return amount | date
+
+
+def refine_payments(payments: DataFrame) -> DataFrame:
+    """Give amounts and dates their types, null where unreadable, and turn the id into text."""
+    return payments.withColumns({"payment_id": F.col("payment_id").cast("string"), **payment_values()})
+
+
+_REFINEMENTS = {
+    "customers": refine_customers,
+    "products": refine_products,
+    "orders": refine_orders,
+    "order_items": refine_order_items,
+    "payments": refine_payments,
+}
+
+
+def refine(entity: str, rows: DataFrame) -> DataFrame:
+    """The silver form of any entity's rows. Categories and sellers pass through unchanged."""
+    return _REFINEMENTS[entity](rows) if entity in _REFINEMENTS else rows

@@ -1,0 +1,24 @@
+"""The values that cannot be right. Null is never out of range; it is reported as missing instead."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillstone.operators.checks import any_of
+
+# For each entity's silver columns, what a valid value looks like.
+VALID_RANGES = {
+    "products": {"price": lambda price: price > 0, "stock_quantity": lambda stock: stock >= 0},
+    "sellers": {"rating": lambda rating: rating.between(1, 5)},
+    "order_items": {"quantity": lambda quantity: quantity > 0, "price_at_purchase": lambda price: price > 0},
+    "payments": {"amount": lambda amount: amount >= 0},
+}
+
+
+def offences(entity: str) -> dict[str, Column]:
+    """For each checked column of an entity, the condition under which its value is impossible."""
+    return {column: ~is_valid(F.col(column)) for column, is_valid in VALID_RANGES.get(entity, {}).items()}
+
+
+def is_out_of_range(entity: str) -> Column:
+    """Whether a silver row of an entity holds any impossible value."""
+    return any_of(offences(entity).values())
