@@ -11,7 +11,7 @@ from tillstone.sources.warehouse import Warehouse
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str | os.PathLike, table: str, max_bytes_per_batch: str = "64g"
+    spark: SparkSession, folder: str | os.PathLike, table: str, max_bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under ``folder``, with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
