@@ -63,6 +63,7 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, os.fspath(location))
         self.location = self._root.location
+        self._opened: dict[str, tuple[TableVersion, DataFrame]] = {}
 
     def tables(self) -> list[str]:
         """The names of all tables with at least one finished write."""
@@ -84,9 +85,9 @@ class Warehouse:
     def read(self, table: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
         version = self._current(table)
-        if partitions is not None:
-            version = replace(version, folders=_folders_of(version, partitions))
-        return self._scan(table, version)
+        if partitions is None:
+            return self._open(table, version)
+        return self._scan(table, replace(version, folders=_folders_of(version, partitions)))
 
     def register(self) -> None:
         """Make tables written by earlier sessions available to ``spark.sql``."""
@@ -167,6 +168,14 @@ class Warehouse:
             raise LookupError(f"no table {table} in {self.location}")
         return version
 
+    def _open(self, table: str, version: TableVersion) -> DataFrame:
+        """A version's files never change, so they are listed only once."""
+        opened_version, rows = self._opened.get(table, (None, None))
+        if opened_version != version:
+            rows = self._scan(table, version)
+            self._opened[table] = (version, rows)
+        return rows
+
     def _scan(self, table: str, version: TableVersion) -> DataFrame:
         schema = version.struct
         if not version.folders:
@@ -187,7 +196,7 @@ class Warehouse:
 
     def _publish(self, table: str, version: TableVersion) -> DataFrame:
         self._root.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
-        stored = self._scan(table, version)
+        stored = self._open(table, version)
         stored.createOrReplaceTempView(table)
         return stored
 
