@@ -34,11 +34,16 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["generated", "awkward", "empty"])
-def shop_folder(request, data_dir, tmp_path_factory):
+@pytest.fixture(scope="session")
+def shop_folders(data_dir, tmp_path_factory):
     """Three sets of tables: a realistic one, a tiny one in which most values are odd, and one without rows."""
-    if request.param == "generated":
-        return str(data_dir / "sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
-    {"awkward": write_awkward_shop, "empty": write_empty_shop}[request.param](folder)
-    return str(folder)
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_shop(awkward)
+    write_empty_shop(empty)
+    return {"generated": str(data_dir / "sf0.01"), "awkward": str(awkward), "empty": str(empty)}
+
+
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def shop_folder(request, shop_folders):
+    """Each of the three sets in turn."""
+    return shop_folders[request.param]

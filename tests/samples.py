@@ -12,17 +12,20 @@ from tillstone.sources.schemas import SCHEMAS
 TEXTS = ["Ada", "ada", " ADA ", "", " ", "Zoë", "Zoe\u0308", "ZOË", 'a,"b"\\', "two\nlines", "cr\r\nlf", "😀"]
 EMAILS = ["a@x.example", " A@X.example", "b@x.example", "c@x.example", "no-at", "", "@", "two@@x", "end@", "a@b@c"]
 STATES = ["Delhi", "delhi", "Delhi ", "North", ""]
-STATUSES = ["Delivered"] * 6 + ["Cancelled"] * 2 + ["Pending", "Preparing", "Out for Delivery", "delivered", "Canceled "]
+STATUSES = ["Delivered"] * 6 + ["Cancelled"] * 2 + ["Pending", "Preparing", "Out for Delivery"]
+STATUSES += ["delivered", "Canceled "]
 DATES = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 4, 28), date(2024, 12, 3)]
 DATES += [date(2024, 12, 4), date(2024, 12, 30), date(2025, 1, 1), date(2025, 1, 2)]
 PRICES = [Decimal(text) for text in ["10", "10", "10", "0.01", "19.99", "250", "0", "-5", "9999999999999999.99"]]
 QUANTITIES = [1, 1, 1, 1, 2, 2, 3, 0, -1, 2**31 - 1, -(2**31)]
-AMOUNTS = ["10", "20.00", " 80 ", "-3.5", "0", "1.234", "1,250.00", "n/a", "", "1e3", "+5", ".5", "5\n", "\t5", "9" * 17]
+AMOUNTS = ["10", "20.00", " 80 ", "-3.5", "0", "1.234", "1,250.00", "n/a", ""]
+AMOUNTS += ["1e3", "+5", ".5", "5\n", "\t5", "9" * 17]
 DATE_TEXTS = ["2024-01-01", "2024-01-07", "2024-01-08", " 2024-03-07 ", "2024-03-08", "2024-05-05", "2025-01-02"]
 DATE_TEXTS += ["2025-02-29", "0000-00-00", "31/01/2025", "2025-1-2", "2025-01-02T00:00", "2025", ""]
 
 ITEM_HEADER = "order_id,product_id,quantity,price_at_purchase"
-HEADERS = [ITEM_HEADER, ' Quantity ,"ORDER_ID",product_id,price_at_purchase', f"{ITEM_HEADER},note", "order_id,quantity"]
+HEADERS = [ITEM_HEADER, ' Quantity ,"ORDER_ID",product_id,price_at_purchase']
+HEADERS += [f"{ITEM_HEADER},note", "order_id,quantity"]
 HEADERS += [f"{ITEM_HEADER},Quantity", f"{ITEM_HEADER},x,x", 'order_id,"product_id', "", "a b,c", "solo", "ÄB,äb"]
 HEADERS += ["order_id,customer_id,order_date,order_status", "customer_id,order_id,order_date,order_status", None]
 FIELD_POOLS = [["1", "-2", '"3"', "007", ""], ["1", " 4 ", "2147483648"], ["2147483647", "-2147483648", '""']]
@@ -58,8 +61,9 @@ def write_awkward_shop(folder, seed=1):
 
     # The feed runs across a night on which clocks go forward, and many changes share an instant.
     start = datetime(2026, 3, 8, 1, 30)
-    instants = [start + timedelta(hours=hours, microseconds=micros) for hours in (-71, -70, 0, 1, 2) for micros in (0, 1)]
-    changed = rows(90, range(2**33 + 20, 2**33 + 55), customers, [*DATES, date(2025, 1, 5), date(2025, 6, 1)], STATUSES[4:])
+    instants = [start + timedelta(hours=hours, microseconds=tick) for hours in (-71, -70, 0, 1, 2) for tick in (0, 1)]
+    new_dates = [*DATES, date(2025, 1, 5), date(2025, 6, 1)]
+    changed = rows(90, range(2**33 + 20, 2**33 + 55), customers, new_dates, STATUSES[4:])
     updates = [(number, chance.choice([1, 2, 5]), chance.choice(instants), *row) for number, row in enumerate(changed)]
     tables["order_updates"] = updates + chance.sample(updates, 20)
 

@@ -3,6 +3,7 @@
 import contextlib
 import math
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstone import Shop
+from tillstone.session import run_together
 from tillstone.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -58,7 +60,16 @@ def duck(folder):
     return connection
 
 
-def assert_matches_sql(result, sql, folder, sorted_by=()):
+def assert_query_matches_sql(spark, query, sql, folders, sorted_by=()):
+    """Run a query on several sets of tables side by side, and compare each result with that of ``sql``."""
+
+    def check(folder):
+        _assert_matches_sql(query(spark, folder), sql, folder, sorted_by)
+
+    run_together(spark, [partial(check, folder) for folder in folders])
+
+
+def _assert_matches_sql(result, sql, folder, sorted_by):
     """Columns, types and rows must agree. So must the order of the ``sorted_by`` columns."""
     with duck(folder) as connection:
         relation = connection.sql(sql)
@@ -66,11 +77,11 @@ def assert_matches_sql(result, sql, folder, sorted_by=()):
         assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, types)]
         actual, expected = list(map(tuple, result.collect())), relation.fetchall()
 
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{folder}: {len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(_close, got, wanted)), f"{folder}: {got} != {wanted}"
     for place in map(result.columns.index, sorted_by):
-        assert [row[place] for row in actual] == [row[place] for row in expected]
+        assert [row[place] for row in actual] == [row[place] for row in expected], f"{folder}: wrong order"
 
 
 def _sort_key(row):

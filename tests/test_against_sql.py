@@ -1,12 +1,12 @@
 """Every query that has a plain SQL statement beside it must return what DuckDB returns for that statement."""
 
-import importlib
 from pathlib import Path
 
 import pytest
 
 import tillstone
-from tests.support import assert_matches_sql
+from tests.support import assert_query_matches_sql
+from tillstone.jobs import batch_jobs
 
 STATEMENTS = sorted(Path(tillstone.__file__).parent.glob("*/sql/*.sql"))
 
@@ -23,13 +23,7 @@ SORTED_BY = {
 }
 
 
-def query_of(statement):
-    package = statement.parent.parent
-    modules = [importlib.import_module(f"tillstone.{package.name}.{file.stem}") for file in package.glob("[a-z]*.py")]
-    return next(getattr(module, statement.stem) for module in modules if hasattr(module, statement.stem))
-
-
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.stem)
-def test_query_matches_its_sql(spark, shop_folder, statement):
-    result = query_of(statement)(spark, shop_folder)
-    assert_matches_sql(result, statement.read_text(encoding="utf-8"), shop_folder, SORTED_BY.get(statement.stem, ()))
+def test_query_matches_its_sql(spark, shop_folders, statement):
+    query, sql = batch_jobs()[statement.stem], statement.read_text(encoding="utf-8")
+    assert_query_matches_sql(spark, query, sql, shop_folders.values(), SORTED_BY.get(statement.stem, ()))

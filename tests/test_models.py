@@ -63,7 +63,8 @@ def test_segments_are_tighter_than_fifths_of_any_one_measure(spark, shop_folder)
 def test_recommendations_are_new_products_and_beat_best_sellers(spark, shop_folder, warehouse):
     bought, later = defaultdict(set), set()
     for customer, product, is_late in duck(shop_folder).sql(f"""
-        SELECT customer_id, product_id, order_date > {LATEST} - 90 FROM shop_orders JOIN shop_order_items USING (order_id)
+        SELECT customer_id, product_id, order_date > {LATEST} - 90
+        FROM shop_orders JOIN shop_order_items USING (order_id)
         WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
     """).fetchall():
         if is_late:
@@ -108,7 +109,8 @@ def test_cancellation_risk_beats_the_state_average_and_is_calibrated(spark, shop
     rows = sorted(cancellation_risk(spark, shop_folder, warehouse).collect())
     held_out = duck(shop_folder).sql(f"""
         WITH examples AS (
-            SELECT order_id, state, (order_status = 'Cancelled')::INT AS cancelled, order_date > {LATEST} - 90 AS is_late
+            SELECT order_id, state, (order_status = 'Cancelled')::INT AS cancelled,
+                order_date > {LATEST} - 90 AS is_late
             FROM (FROM shop_orders QUALIFY count(order_id) OVER (PARTITION BY order_id) = 1)
             LEFT JOIN (SELECT customer_id, min(state) AS state FROM shop_customers GROUP BY ALL) USING (customer_id)
             WHERE order_date IS NOT NULL AND order_status IN ('Cancelled', 'Delivered')
@@ -178,8 +180,8 @@ def test_forecast_ignores_held_out_demand(spark, data_dir):
 
 def test_anomalies_are_slips_but_not_discounts_or_wholesale(spark):
     usual = [(order, product, 1 + order % 3, Decimal(100)) for order in range(30) for product in (1, 2, 3)]
-    innocent = [(40, 1, 1, Decimal(60)), (41, 1, 60, Decimal(90)), (41, 2, 50, Decimal(90)), (42, 1, -900, Decimal(100))]
-    innocent += [(43, 8, 1, Decimal(7)), (44, None, None, None)]
+    innocent = [(40, 1, 1, Decimal(60)), (41, 1, 60, Decimal(90)), (41, 2, 50, Decimal(90))]
+    innocent += [(42, 1, -900, Decimal(100)), (43, 8, 1, Decimal(7)), (44, None, None, None)]
     slips = {
         (50, 1, 222, Decimal(100)): "quantity_high",
         (51, 2, 1, Decimal(1000)): "price_high",

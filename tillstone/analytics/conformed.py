@@ -1,34 +1,13 @@
-"""Order lines joined to the tables that describe them.
-
-All joins are inner joins on non-null ids, and a repeated key multiplies rows: nothing is cleaned up silently.
-No side is forced into a broadcast, since all but the categories grow with the business. Spark broadcasts a
-side that it finds small, and otherwise splits a best seller's or a guest account's partition at run time.
-"""
+"""Views of the order lines with their product, category and customer, one row per matching combination."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.refine import refine_order_items
-from tillstone.sources.shop import Shop, ShopSource, open_shop
+from tillstone.marketplace.lines import PURCHASE, categorised_products, lines_of
+from tillstone.marketplace.refine import refine_order_items
+from tillstone.sources.shop import ShopSource, open_shop
 
 _PRODUCT_LINE = ["order_id", "product_id", "product_name", "quantity", "price_at_purchase", "line_total"]
 
-# What was bought, as every view with customer columns shows it.
-PURCHASE = ["product_id", "product_name", "category_name", "quantity", "line_total"]
-
-
-def categorised_products(shop: Shop) -> DataFrame:
-    """Products with their ``category_name``."""
-    return shop["products"].join(shop["categories"], "category_id")
-
-
-def lines_of(orders: DataFrame, shop: Shop) -> DataFrame:
-    """The lines of ``orders`` with product, category and total.
-
-    Product names and the wide total are attached last, so that the shuffle by order carries narrow rows.
-    """
-    lines = shop["order_items"].join(orders, "order_id")
-    return refine_order_items(lines.join(categorised_products(shop), "product_id"))
-
 
 def order_product_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Every order line that has a product, with the product's name and the line total."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import named_totals, with_sales
 from tillstone.functions.money import line_total, or_zero
 from tillstone.functions.text import ascii_fold
+from tillstone.marketplace.sales import named_totals, with_sales
 from tillstone.operators.checks import distinct_keys
 from tillstone.operators.components import connected_components, edges_from_shared_values
 from tillstone.operators.frames import splittable

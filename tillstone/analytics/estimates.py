@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import order_months, with_sales
 from tillstone.functions.dates import month_start
+from tillstone.marketplace.sales import order_months, with_sales
 from tillstone.operators.frames import splittable
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
@@ -62,5 +62,6 @@ def approx_frequent_products(spark: SparkSession, source: ShopSource, min_share:
     """
     lines = open_shop(spark, source)["order_items"].select("product_id").dropna()
     candidates = lines.freqItems(["product_id"], support=min_share / 2).first()[0]
-    counts = lines.where(F.col("product_id").isin(candidates)).groupBy("product_id").agg(F.count("*").alias("line_count"))
+    their_lines = lines.where(F.col("product_id").isin(candidates))
+    counts = their_lines.groupBy("product_id").agg(F.count("*").alias("line_count"))
     return counts.where(F.col("line_count") >= lines.agg(F.count("*") * min_share).scalar())

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import with_sales
 from tillstone.functions.dates import month_number, month_start
 from tillstone.functions.money import or_zero, ratio
+from tillstone.marketplace.marks import latest_order_date
+from tillstone.marketplace.sales import with_sales
 from tillstone.operators.checks import value_counts
 from tillstone.operators.frames import rows_of
 from tillstone.operators.ordered import with_running_total
-from tillstone.plans.marks import latest_order_date
 from tillstone.sources.schemas import OrderStatus
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
@@ -80,6 +80,25 @@ def cohort_retention(spark: SparkSession, source: ShopSource) -> DataFrame:
     return active.withColumns({"cohort_size": size, "retention": ratio(F.col("active_customers"), size)})
 
 
+def new_and_returning_revenue(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """Each month's buyers and revenue, split into customers in their first month of buying and all others."""
+    shop = open_shop(spark, source)
+    orders = with_sales(shop["orders"].dropna(subset=["customer_id", "order_date"]), shop, "order_id")
+    is_new, revenue = F.col("is_new"), F.col("revenue")
+    return (
+        orders.groupBy("customer_id", month_start("order_date").alias("month_start"))
+        .agg(F.sum(revenue).alias("revenue"))
+        .withColumn("is_new", F.col("month_start") == F.min("month_start").over(Window.partitionBy("customer_id")))
+        .groupBy("month_start")
+        .agg(
+            F.count_if(is_new).alias("new_customers"),
+            F.count_if(~is_new).alias("returning_customers"),
+            or_zero(F.sum(F.when(is_new, revenue))).alias("new_revenue"),
+            or_zero(F.sum(F.when(~is_new, revenue))).alias("returning_revenue"),
+        )
+    )
+
+
 def reorder_gaps(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The days between each repeat customer's order dates; lapsed means silent for longer than ever before."""
     orders = open_shop(spark, source)["orders"]

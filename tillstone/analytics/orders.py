@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import sales_per
 from tillstone.functions.money import percent, ratio
+from tillstone.marketplace.sales import sales_per
 from tillstone.operators.checks import value_counts
 from tillstone.sources.schemas import OrderStatus
 from tillstone.sources.shop import Shop, ShopSource, open_shop

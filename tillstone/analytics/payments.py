@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_start
 from tillstone.functions.money import or_zero, percent
-from tillstone.plans.refine import refine_payments
+from tillstone.marketplace.refine import refine_payments
 from tillstone.sources.schemas import PaymentStatus
 from tillstone.sources.shop import ShopSource, open_shop
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import monthly_product_revenue, named_totals, sales_per, with_sales
 from tillstone.functions.money import percent, ratio
+from tillstone.marketplace.lines import categorised_products
+from tillstone.marketplace.marks import latest_order_date
+from tillstone.marketplace.sales import monthly_product_revenue, named_totals, sales_per, with_sales
 from tillstone.operators.checks import distinct_keys, orphans, value_counts
 from tillstone.operators.frames import splittable
 from tillstone.operators.ordered import with_rank, with_running_total
-from tillstone.plans.conformed import categorised_products
-from tillstone.plans.marks import latest_order_date
 from tillstone.sources.schemas import OrderStatus
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 

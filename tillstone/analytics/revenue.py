@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import monthly_product_revenue, sales_by_category, sales_per, with_sales
-from tillstone.functions.dates import month_number, order_month_columns
+from tillstone.functions.dates import every_day, month_number, order_month_columns
 from tillstone.functions.money import growth, line_total, or_zero
+from tillstone.marketplace.lines import categorised_products
+from tillstone.marketplace.sales import monthly_product_revenue, sales_by_category, sales_per, with_sales
 from tillstone.operators.checks import value_counts
-from tillstone.operators.frames import splittable
-from tillstone.plans.conformed import categorised_products
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 
@@ -59,10 +58,10 @@ def daily_revenue_trend(spark: SparkSession, source: ShopSource) -> DataFrame:
     sales = with_sales(dated, shop, "order_id").groupBy("order_date").agg(F.sum("revenue").alias("revenue"))
     days = materialize(sales.withColumnRenamed("order_date", "sold_on"))
 
-    calendar = days.select(F.explode(F.sequence(F.min("sold_on"), F.max("sold_on"))).alias("order_date"))
+    calendar = days.select(every_day(F.min("sold_on"), F.max("sold_on")).alias("order_date"))
     # Each day is credited to the seven totals that include it, which needs no window over the whole series.
     weeks = (
-        days.withColumn("order_date", F.explode(F.sequence("sold_on", F.date_add("sold_on", 6))))
+        days.withColumn("order_date", every_day(F.col("sold_on"), F.date_add("sold_on", 6)))
         .groupBy("order_date")
         .agg(
             F.sum(F.when(F.col("sold_on") == F.col("order_date"), F.col("revenue"))).alias("revenue"),
@@ -83,33 +82,53 @@ def revenue_rollup(spark: SparkSession, source: ShopSource) -> DataFrame:
 
     ``depth`` is the number of columns grouped by, and tells a subtotal's nulls from missing values.
     """
-    shop = open_shop(spark, source)
-    baskets = (
+    shop, levels = open_shop(spark, source), ["order_year", "category_name", "state"]
+    # At each depth an order is counted in exactly one of its cells per group. The counts then add up, so the
+    # subtotals come from the cells instead of from four more copies of the order lines.
+    first_category, first_state = F.col("first_category"), F.col("first_state")
+    counted = [F.col("first_place") & first_category, first_state & first_category, first_state, F.lit(True)]
+    cells = (
+        _order_categories(shop)
+        .join(_order_places(shop), "order_id")
+        .groupBy(*levels)
+        .agg(
+            F.array(*map(F.count_if, counted)).alias("orders"),
+            F.sum(F.col("revenue") * F.col("row_count")).alias("revenue"),
+        )
+    )
+    groups = cells.rollup(*levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.array(*[F.sum(F.col("orders")[depth]) for depth in range(len(counted))]).alias("orders"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return groups.select("depth", *levels, F.get("orders", "depth").alias("order_count"), "revenue")
+
+
+def _monthly_revenue(shop: Shop) -> DataFrame:
+    orders = with_sales(shop["orders"], shop, "order_id").withColumns(order_month_columns())
+    return orders.groupBy("order_year", "order_month").agg(F.sum("revenue").alias("total_revenue"))
+
+
+def _order_categories(shop: Shop) -> DataFrame:
+    """Each order's ``revenue`` per category, one of which is marked as its ``first_category``."""
+    return (
         shop["order_items"]
         .join(value_counts(categorised_products(shop), ["product_id", "category_name"]), "product_id")
         .groupBy("order_id", "category_name")
         .agg(F.sum(line_total() * F.col("row_count")).alias("revenue"))
+        .withColumn("first_category", F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1)
     )
-    placed = (
+
+
+def _order_places(shop: Shop) -> DataFrame:
+    """Each order's year and state. Repeated keys can give it several, so the first and each year's first are marked."""
+    places = Window.partitionBy("order_id").orderBy("order_year", "state")
+    first_place = F.row_number().over(places) == 1
+    new_year = ~F.col("order_year").eqNullSafe(F.lag("order_year").over(places))
+    return (
         shop["orders"]
         .join(value_counts(shop["customers"], ["customer_id", "state"]), "customer_id")
         .groupBy("order_id", F.year("order_date").alias("order_year"), "state")
         .agg(F.sum("row_count").alias("row_count"))
+        .withColumns({"first_place": first_place, "first_state": first_place | new_year})
     )
-    levels = ["order_year", "category_name", "state"]
-    return (
-        splittable(baskets.join(placed, "order_id"))
-        .withColumn("revenue", F.col("revenue") * F.col("row_count"))
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
-        )
-        .select("depth", *levels, "order_count", "revenue")
-    )
-
-
-def _monthly_revenue(shop: Shop) -> DataFrame:
-    orders = with_sales(shop["orders"], shop, "order_id").withColumns(order_month_columns())
-    return orders.groupBy("order_year", "order_month").agg(F.sum("revenue").alias("total_revenue"))

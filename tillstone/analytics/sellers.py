@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import named_totals, with_sales
 from tillstone.functions.money import line_total, or_zero, percent
+from tillstone.marketplace.sales import named_totals, with_sales
 from tillstone.operators.checks import distinct_keys
 from tillstone.operators.frames import splittable
 from tillstone.sources.schemas import OrderStatus

@@ -19,6 +19,11 @@ def order_month_columns() -> dict[str, Column]:
     return {"order_year": F.year("order_date"), "order_month": F.month("order_date")}
 
 
+def every_day(first: Column, last: Column) -> Column:
+    """A generator that yields one row for each date from ``first`` to ``last``."""
+    return F.explode(F.sequence(first, last))
+
+
 def week_start(time: Column | str) -> Column:
     """The date of the Monday that starts the week."""
     return F.trunc(time, "week")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_start
 from tillstone.functions.money import line_total
+from tillstone.marketplace.lines import categorised_products
 from tillstone.operators.checks import value_counts
 from tillstone.operators.frames import splittable
-from tillstone.plans.conformed import categorised_products
 from tillstone.sources.shop import Shop
 
 

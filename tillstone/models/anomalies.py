@@ -42,7 +42,7 @@ def order_line_anomalies(spark: SparkSession, source: ShopSource, threshold: flo
         _spread("prices", MIN_PRICE_SPREAD).alias("price_spread"),
     )
     price_score = (F.log("price_at_purchase") - F.col("price_centre")) / F.col("price_spread")
-    suspects = compared.where((_quantity_score(F.col("quantity_centre")) > threshold) | (F.abs(price_score) > threshold))
+    suspects = compared.where(F.greatest(_quantity_score(F.col("quantity_centre")), F.abs(price_score)) > threshold)
 
     orders = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(F.log("quantity")).alias("bulk"))
     other_lines = F.try_divide(F.col("bulk") - F.log("quantity"), F.col("lines") - 1)

@@ -6,8 +6,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import sales_per
 from tillstone.functions.money import or_zero
+from tillstone.marketplace.sales import sales_per
 from tillstone.models.holdout import last_training_day, store_verdict
 from tillstone.operators.frames import splittable
 from tillstone.sources.schemas import OrderStatus

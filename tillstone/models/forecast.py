@@ -60,14 +60,11 @@ def category_demand_forecast(
 
 
 def _demand(shop: Shop) -> DataFrame:
-    """The number of distinct orders per category and day."""
-    return (
-        shop["order_items"]
-        .join(shop["products"].select("product_id", "category_id").dropna().distinct(), "product_id")
-        .join(shop["orders"].select("order_id", "order_date").dropna().distinct(), "order_id")
-        .groupBy("category_id", "order_date")
-        .agg(F.count_distinct("order_id").alias("demand"))
-    )
+    """The number of distinct orders per category and day. An order shrinks to its categories before it is dated."""
+    categories = shop["products"].select("product_id", "category_id").dropna().distinct()
+    ordered = shop["order_items"].join(categories, "product_id").select("order_id", "category_id").distinct()
+    dated = ordered.join(shop["orders"].select("order_id", "order_date").dropna().distinct(), "order_id")
+    return dated.groupBy("category_id", "order_date").agg(F.count("*").alias("demand"))
 
 
 def _calendar_shape(history: DataFrame, today: Column, horizon_days: int) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.plans.marks import read_marks
+from tillstone.marketplace.marks import read_marks
 from tillstone.sources.warehouse import WarehouseTarget, open_warehouse
 
 log = logging.getLogger(__name__)

@@ -5,7 +5,7 @@ import functools
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
@@ -25,6 +25,11 @@ def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def single_row(spark: SparkSession, record: Mapping[str, Any]) -> DataFrame:
+    """One row for a log table; values are columns or constants. It is made without starting a Python worker."""
+    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in record.items()])
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.analytics.sales import sales_by_category, sales_per
 from tillstone.functions.dates import order_month_columns
+from tillstone.marketplace.changes import latest_changes
+from tillstone.marketplace.lines import PURCHASE, lines_of
+from tillstone.marketplace.sales import sales_by_category, sales_per
 from tillstone.operators.merge import replace_keys
-from tillstone.plans.conformed import PURCHASE, lines_of
-from tillstone.plans.merges import latest_changes, merge_changes
+from tillstone.plans.merges import merge_changes
 from tillstone.plans.silver import ORDER_MONTH, SILVER_ORDERS, stored_orders
 from tillstone.session import run_together
 from tillstone.sources.scratch import materialize

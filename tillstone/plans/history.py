@@ -1,29 +1,14 @@
 """The status history of orders, as a slowly changing dimension."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstone.operators.ordered import value_runs
+from tillstone.marketplace.changes import status_versions
 from tillstone.sources.shop import ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget, open_warehouse
 
 STATUS_HISTORY = "order_status_history"
 
 
-def status_versions(updates: DataFrame) -> DataFrame:
-    """One row for each stretch of time in which an order kept one status, by when changes happened."""
-    changes = updates.where(F.col("order_id").isNotNull()).select("order_id", "order_status", "changed_at", "update_id")
-    runs = value_runs(changes.distinct(), "order_id", "order_status", time="changed_at", tie_break="update_id")
-    return runs.select(
-        "order_id",
-        F.col("run_no").cast("int").alias("version_no"),
-        "order_status",
-        F.col("run_start").alias("valid_from"),
-        F.col("run_end").alias("valid_to"),
-        F.col("run_end").isNull().alias("is_current"),
-    )
-
-
 def order_status_history(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
     """Publish which status each order had from when to when. Late and redelivered changes fall into place."""
     versions = status_versions(open_shop(spark, source)["order_updates"])

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
+from tillstone.marketplace.changes import CHANGE_ORDER, ORDER_COLUMNS, latest_changes
+from tillstone.marketplace.marks import LOAD_DELAY_DAYS, latest_order_date, read_marks
+from tillstone.marketplace.refine import refine_orders
 from tillstone.operators.checks import require_row_count, value_counts, with_parent_flag
-from tillstone.operators.merge import merge_into
+from tillstone.operators.merge import merge_into, replace_keys
 from tillstone.operators.ordered import with_row_number
-from tillstone.plans.marks import LOAD_DELAY_DAYS, latest_order_date, read_marks
-from tillstone.plans.merges import CHANGE_ORDER, ORDER_COLUMNS, latest_changes
-from tillstone.plans.refine import refine_orders
 from tillstone.plans.silver import SILVER_ORDERS, stored_orders
 from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
-from tillstone.sources.warehouse import Warehouse, WarehouseTarget, open_warehouse
+from tillstone.sources.warehouse import Notes, Warehouse, WarehouseTarget, open_warehouse
 
 HELD_ORDERS = "held_orders"
 
@@ -40,7 +40,12 @@ def book_new_orders(
 
 
 def load_new_orders(
-    warehouse: Warehouse, incoming: DataFrame, *, delay_days: int = LOAD_DELAY_DAYS, as_completed: bool = False
+    warehouse: Warehouse,
+    incoming: DataFrame,
+    *,
+    delay_days: int = LOAD_DELAY_DAYS,
+    as_completed: bool = False,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Book ``incoming``, merge it into the silver orders and return them.
 
@@ -48,9 +53,9 @@ def load_new_orders(
     """
     booking = partial(book_new_orders, warehouse, incoming, delay_days=delay_days, as_completed=as_completed)
     batch, (rows_before, repeated_before) = run_together(warehouse.spark, [booking, partial(_census, warehouse)])
-    merge_into(warehouse, SILVER_ORDERS, batch, "order_id", check_source=False)
-    rows_after, repeated_after = _census(warehouse)
-    require_row_count(SILVER_ORDERS, rows_before + batch.count(), rows_after)
+    merge_into(warehouse, SILVER_ORDERS, batch, "order_id", check_source=False, notes=notes)
+    booked, (rows_after, repeated_after) = run_together(warehouse.spark, [batch.count, partial(_census, warehouse)])
+    require_row_count(SILVER_ORDERS, rows_before + booked, rows_after)
     require_row_count(f"repeated ids of {SILVER_ORDERS}", repeated_before, repeated_after)
     return warehouse.read(SILVER_ORDERS)
 
@@ -71,10 +76,7 @@ def orders_append_after_mark(spark: SparkSession, source: ShopSource, warehouse:
     incoming = with_parent_flag(latest_changes(shop["order_updates"]), stored, "order_id", "is_known")
     judged = materialize(incoming.select(*ORDER_COLUMNS, outcome.alias("outcome")))
     appended = refine_orders(judged.where(F.col("outcome") == "appended").drop("outcome"))
-    held = judged.where(F.col("outcome").isin("late", "undated"))
-    run_together(
-        spark, [partial(warehouse.append, SILVER_ORDERS, appended), partial(warehouse.overwrite, HELD_ORDERS, held)]
-    )
+    run_together(spark, [partial(warehouse.append, SILVER_ORDERS, appended), partial(_hold_back, warehouse, judged)])
     return judged
 
 
@@ -89,6 +91,15 @@ def assign_order_ids(spark: SparkSession, source: ShopSource) -> DataFrame:
     return numbered.withColumn("order_id", greatest_id + F.col("place")).select("update_id", *ORDER_COLUMNS)
 
 
+def _hold_back(warehouse: Warehouse, judged: DataFrame) -> None:
+    """Record the orders that were not appended. Those held by earlier loads stay until the feed names them again."""
+    held = judged.where(F.col("outcome").isin("late", "undated"))
+    if warehouse.exists(HELD_ORDERS):
+        replace_keys(warehouse, HELD_ORDERS, judged, held, "order_id")
+    else:
+        warehouse.overwrite(HELD_ORDERS, held)
+
+
 def _census(warehouse: Warehouse) -> tuple[int, int]:
     """The number of stored orders and of repeated ids among them."""
     per_id = value_counts(warehouse.read(SILVER_ORDERS), ["order_id"])

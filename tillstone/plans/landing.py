@@ -139,7 +139,7 @@ def csv_order_items_ingest(spark: SparkSession, source: ShopSource, warehouse: W
             LANDED_ORDER_ITEMS: judged.where(~is_rejected).select(*origin, *readers),
             REJECTED_ORDER_ITEM_LINES: judged.where(is_rejected).select(*origin, "line_text", "reject_reason"),
         }
-        accepted, rejected = run_together(spark, [partial(warehouse.overwrite, *output) for output in outputs.items()])
+        accepted, rejected = warehouse.overwrite_all(outputs)
     return accepted.unionByName(rejected, allowMissingColumns=True).select("line_id", *readers, "reject_reason")
 
 

@@ -1,40 +1,15 @@
-"""High-water marks: where the stored orders end and the next incremental load starts."""
+"""Looking at the newest end of the orders before and after an incremental load."""
 
 import datetime
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
-from tillstone.plans.refine import refine_orders
+from tillstone.marketplace.marks import latest_order_date
+from tillstone.marketplace.refine import refine_orders
 from tillstone.sources.shop import ShopSource, open_shop
 
-# New orders are booked this many days after the latest stored one.
-LOAD_DELAY_DAYS = 3
-
-
-@dataclass(frozen=True)
-class Marks:
-    """The latest order date and the greatest order id as constants; each is null if there is none."""
-
-    latest_order_date: Column
-    max_order_id: Column
-
-    def load_date(self, delay_days: int) -> Column:
-        return F.date_add(self.latest_order_date, delay_days)
-
-
-def read_marks(orders: DataFrame) -> Marks:
-    """Take both marks now, in one pass."""
-    date, order_id = orders.agg(F.max("order_date").cast("string"), F.max("order_id")).first()
-    return Marks(F.lit(date).cast("date"), F.lit(order_id).cast("bigint"))
-
-
-def latest_order_date(orders: DataFrame) -> Column:
-    """The latest order date as a scalar subquery, which stands in for "today" in reports."""
-    return orders.agg(F.max("order_date")).scalar()
-
 
 def high_water_mark(spark: SparkSession, source: ShopSource) -> DataFrame:
     """One row: the latest order date, the greatest order id, all rows and the rows on that date."""

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.checks import repeated_keys, row_counts
-from tillstone.operators.frames import union_all
+from tillstone.operators.frames import single_row, union_all
 from tillstone.plans.bronze import store_bronze
 from tillstone.plans.gold import CATEGORY_REVENUE, ORDER_DETAILS, store_category_revenue, store_order_details
 from tillstone.plans.incremental import load_new_orders
-from tillstone.plans.silver import store_silver
+from tillstone.plans.silver import SILVER_ORDERS, store_silver
 from tillstone.quality.profile import profile_nulls
 from tillstone.session import run_together
 from tillstone.sources.schemas import ENTITIES
@@ -56,22 +56,25 @@ def run_pipeline(
     csv_folder: str | os.PathLike,
     warehouse: WarehouseTarget = None,
     new_orders: DataFrame | None = None,
+    *,
+    resume: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Build all layers from the seven CSV exports, merge ``new_orders``, and give every table's row count.
 
     Gold shows the orders as exported, before that merge. The nulls per silver column and the repeated keys of
-    orders and order lines are stored as report tables.
+    orders and order lines are stored as report tables. With ``resume``, the most recent load is continued.
     """
     warehouse = open_warehouse(spark, warehouse)
-    _build_layers(warehouse, Shop.from_csv(spark, csv_folder), resume=False)
-    if new_orders is not None:
-        load_new_orders(warehouse, new_orders)
+    run = _build_layers(warehouse, Shop.from_csv(spark, csv_folder, multiline=multiline), resume)
+    if new_orders is not None and warehouse.notes(SILVER_ORDERS).get("booked_in_load") != run["load_no"]:
+        load_new_orders(warehouse, new_orders, notes={"booked_in_load": run["load_no"]})
 
     silver = {f"silver_{entity}": warehouse.read(f"silver_{entity}") for entity in ENTITIES}
     reports = {"report_silver_nulls": profile_nulls(silver)}
     for entity in ("orders", "order_items"):
         reports[f"report_{entity}_repeated_keys"] = repeated_keys(silver[f"silver_{entity}"], ENTITIES[entity].key)
-    run_together(spark, [partial(warehouse.overwrite, table, rows) for table, rows in reports.items()])
+    warehouse.overwrite_all(reports)
     return layer_row_counts(warehouse)
 
 
@@ -81,7 +84,8 @@ def layer_row_counts(warehouse: Warehouse) -> DataFrame:
     return counts.select(F.substring_index("table_name", "_", 1).alias("layer"), "table_name", "row_count")
 
 
-def _build_layers(warehouse: Warehouse, shop: Shop, resume: bool) -> None:
+def _build_layers(warehouse: Warehouse, shop: Shop, resume: bool) -> Notes:
+    """Store the tables that the load still lacks; return its load and run number."""
     run = _start_run(warehouse, resume)
     bronze, silver = Shop.from_warehouse(warehouse, "bronze"), Shop.from_warehouse(warehouse, "silver")
 
@@ -101,6 +105,7 @@ def _build_layers(warehouse: Warehouse, shop: Shop, resume: bool) -> None:
     run_together(
         warehouse.spark, [partial(finish, table, partial(store, warehouse, silver)) for table, store in gold.items()]
     )
+    return run
 
 
 def _start_run(warehouse: Warehouse, resume: bool) -> Notes:
@@ -110,7 +115,5 @@ def _start_run(warehouse: Warehouse, resume: bool) -> Notes:
         run = {"load_no": last["load_no"], "run_no": last["run_no"] + 1}
     else:
         run = {"load_no": last.get("load_no", 0) + 1, "run_no": 1}
-    columns = [F.lit(number).alias(name) for name, number in run.items()]
-    entry = warehouse.spark.range(1, numPartitions=1).select(*columns, F.current_timestamp().alias("started_at"))
-    warehouse.append(RUN_LOG, entry, notes=run)
+    warehouse.append(RUN_LOG, single_row(warehouse.spark, {**run, "started_at": F.current_timestamp()}), notes=run)
     return run

@@ -1,40 +1,21 @@
-"""Folding the order change feed into the stored silver orders."""
+"""Merging each order's most recent change into the stored silver orders, and verifying what that did."""
 
-import logging
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
-from tillstone.operators.checks import distinct_keys
-from tillstone.operators.merge import latest_per_key, merge_into
-from tillstone.plans.marks import LOAD_DELAY_DAYS, read_marks
-from tillstone.plans.refine import refine_orders
+from tillstone.marketplace.changes import ORDER_COLUMNS, latest_changes
+from tillstone.marketplace.marks import LOAD_DELAY_DAYS, read_marks
+from tillstone.marketplace.refine import refine_orders
+from tillstone.operators.merge import merge_into
 from tillstone.plans.silver import ORDER_MONTH, SILVER_ORDERS, stored_orders
 from tillstone.session import run_together
-from tillstone.sources.schemas import ENTITIES
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 from tillstone.sources.warehouse import Notes, Warehouse, WarehouseTarget, open_warehouse
 
-log = logging.getLogger(__name__)
-
-MERGE_LOG = "orders_merge_log"
-STAGED_CHANGES = "staged_order_changes"
-REJECTED_UPDATES = "rejected_order_updates"
-
-ORDER_COLUMNS = list(ENTITIES["orders"].columns)
-
-# The order in which changes happened, whatever the order in which they arrive.
-CHANGE_ORDER = ("changed_at", "update_id")
-
-
-def latest_changes(updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each order's most recent change, optionally within each batch. Changes without an order id are left out."""
-    return latest_per_key(updates.where(F.col("order_id").isNotNull()), [*per, "order_id"], CHANGE_ORDER)
-
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, notes: Notes | None = None) -> None:
     """Merge a stored result of ``latest_changes`` into the silver orders."""
@@ -42,67 +23,6 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, notes: Notes | None
     merge_into(warehouse, SILVER_ORDERS, source, "order_id", check_source=False, notes=notes)
 
 
-def merge_pending_batches(warehouse: Warehouse, updates: DataFrame, stop_after: int | None = None) -> DataFrame:
-    """Merge the batches that the load log lacks, oldest first, and return the log.
-
-    Each merge is published together with the figures for its log entry. A run that stops between the two is
-    completed by the next one from those figures, so no batch is skipped, repeated or miscounted. Updates without
-    an order id go to a reject table. ``stop_after`` ends the run early, after that many batches.
-    """
-    if not warehouse.exists(MERGE_LOG):
-        warehouse.overwrite(MERGE_LOG, _log_entry(warehouse.spark).limit(0))
-    target_rows = _log_last_merge(warehouse)
-
-    finished = [row.batch_no for row in warehouse.read(MERGE_LOG).select("batch_no").collect()]
-    batches = _batch_sizes(updates.where(~F.col("batch_no").isin(finished)))[:stop_after]
-    if batches:
-        _stage(warehouse, updates, [batch["batch_no"] for batch in batches])
-    for batch in batches:
-        changes = warehouse.read(STAGED_CHANGES, [{"batch_no": batch["batch_no"]}])
-        merge_changes(warehouse, changes, notes={"merged_batch": {**batch, "rows_before": target_rows}})
-        target_rows = _log_last_merge(warehouse)
-        log.info("merged batch %s; %s has %s rows", batch["batch_no"], SILVER_ORDERS, target_rows)
-    return warehouse.read(MERGE_LOG)
-
-
-def orders_upsert(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
-    """Merge the feed batch by batch into the silver orders and return them. A later batch always wins."""
-    warehouse, shop = open_warehouse(spark, warehouse), open_shop(spark, source)
-    stored_orders(warehouse, shop)
-    merge_pending_batches(warehouse, shop["order_updates"])
-    return warehouse.read(SILVER_ORDERS)
-
-
-def orders_merge_log(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
-    """Merge the first batch, stop, resume from storage for the rest, and return the load log."""
-    warehouse, shop = open_warehouse(spark, warehouse), open_shop(spark, source)
-    stored_orders(warehouse, shop)
-    merge_pending_batches(warehouse, shop["order_updates"], stop_after=1)
-    return merge_pending_batches(Warehouse(spark, warehouse.location), shop["order_updates"])
-
-
-def merge_source_conflicts(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The order ids with several rows in one batch, which a strict merge would refuse.
-
-    ``versions`` is 1 where the rows agree. ``matches_target`` says whether the id is stored by then.
-    """
-    shop = open_shop(spark, source)
-    per_batch = (
-        shop["order_updates"]
-        .where(F.col("order_id").isNotNull())
-        .groupBy("batch_no", *ORDER_COLUMNS)
-        .count()
-        .groupBy("batch_no", "order_id")
-        .agg(F.sum("count").alias("source_rows"), F.count("*").alias("versions"))
-    )
-    # An order has at most one row per batch by now, so its window is small.
-    seen_before = F.col("batch_no") > F.min("batch_no").over(Window.partitionBy("order_id"))
-    conflicts = per_batch.withColumn("seen_before", seen_before).where(F.col("source_rows") > 1)
-    stored = distinct_keys(shop["orders"], "order_id").withColumn("stored", F.lit(True))
-    matches_target = F.col("seen_before") | F.col("stored").isNotNull()
-    return conflicts.join(stored, "order_id", "left").select(*per_batch.columns, matches_target.alias("matches_target"))
-
-
 def orders_month_rewrite(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
     """Merge the whole feed at once; give each month's rows before and after, and whether its files changed."""
 
@@ -152,58 +72,3 @@ def _merge_whole_feed(spark: SparkSession, source: ShopSource, target: Warehouse
     )
     merge_changes(warehouse, changes)
     return before, warehouse.read(SILVER_ORDERS)
-
-
-def _batch_sizes(updates: DataFrame) -> list[dict]:
-    """One small record per batch, oldest first."""
-    sizes = updates.groupBy("batch_no").agg(
-        F.count("*").alias("received"),
-        F.count_if(F.col("order_id").isNull()).alias("refused"),
-        F.count_distinct("order_id").alias("orders"),
-    )
-    return [row.asDict() for row in sorted(sizes.collect())]
-
-
-def _stage(warehouse: Warehouse, updates: DataFrame, batch_nos: list[int]) -> None:
-    """Split the batches into mergeable changes and rejects at once, instead of scanning the feed for each."""
-    pending = updates.where(F.col("batch_no").isin(batch_nos))
-    changes, rejects = latest_changes(pending, per=["batch_no"]), pending.where(F.col("order_id").isNull())
-    partitions = [{"batch_no": batch_no} for batch_no in batch_nos]
-    run_together(
-        warehouse.spark,
-        [
-            partial(warehouse.overwrite, STAGED_CHANGES, changes, partition_by=["batch_no"]),
-            partial(warehouse.replace_partitions, REJECTED_UPDATES, rejects, partitions, partition_by=["batch_no"]),
-        ],
-    )
-
-
-def _log_last_merge(warehouse: Warehouse) -> int:
-    """Write the log entry of the most recent batch unless it has one; return the number of stored orders."""
-    rows_after = warehouse.read(SILVER_ORDERS).count()
-    merged = warehouse.notes(SILVER_ORDERS).get("merged_batch")
-    if merged and merged != warehouse.notes(MERGE_LOG).get("merged_batch"):
-        entry = _log_entry(warehouse.spark, **merged, rows_after=rows_after)
-        warehouse.append(MERGE_LOG, entry, notes={"merged_batch": merged})
-    return rows_after
-
-
-def _log_entry(
-    spark: SparkSession,
-    batch_no: int = 0,
-    received: int = 0,
-    refused: int = 0,
-    orders: int = 0,
-    rows_before: int = 0,
-    rows_after: int = 0,
-) -> DataFrame:
-    inserted = rows_after - rows_before
-    counts = {
-        "received_rows": received,
-        "refused_rows": refused,
-        "inserted_orders": inserted,
-        "updated_orders": orders - inserted,
-        "target_rows": rows_after,
-    }
-    columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-    return spark.range(1, numPartitions=1).select(F.lit(batch_no).alias("batch_no"), *columns)

@@ -3,16 +3,15 @@
 Findings never remove a row. They are stored beside the table as ``report_<entity>_<finding>``.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.marketplace.refine import is_unreadable_payment, refine
+from tillstone.marketplace.rules import is_out_of_range
 from tillstone.operators.checks import null_counts, repeated_keys, require_row_count, value_counts
 from tillstone.operators.frames import union_all
-from tillstone.plans.refine import is_unreadable_payment, refine
-from tillstone.quality.rules import is_out_of_range
 from tillstone.session import run_together
 from tillstone.sources.schemas import ENTITIES
 from tillstone.sources.shop import Shop, ShopSource, open_shop
@@ -23,14 +22,6 @@ SILVER_ORDERS = "silver_orders"
 # Orders are stored by month, so that a merge rewrites only the months it touches.
 ORDER_MONTH = ("order_year", "order_month")
 
-_FINDINGS: dict[str, Callable[[str, DataFrame], DataFrame]] = {
-    "nulls": lambda entity, rows: null_counts(refine(entity, rows).select(*rows.columns)),
-    "repeated_keys": lambda entity, rows: repeated_keys(rows, ENTITIES[entity].key),
-    "out_of_range": lambda entity, rows: refine(entity, rows).where(is_out_of_range(entity)),
-    "statuses": lambda _, rows: value_counts(rows, ["order_status"]),
-    "unreadable": lambda _, rows: rows.where(is_unreadable_payment()),
-}
-
 
 def store_silver(warehouse: Warehouse, shop: Shop, entity: str, notes: Notes | None = None) -> DataFrame:
     """Overwrite one silver table under its declared schema and return its stored rows."""
@@ -102,12 +93,17 @@ def catalog_schema_report(spark: SparkSession, source: ShopSource, warehouse: Wa
 
 
 def _publish(
-    spark: SparkSession, source: ShopSource, target: WarehouseTarget, entity: str, findings: list[str]
+    spark: SparkSession, source: ShopSource, target: WarehouseTarget, entity: str, reported: list[str]
 ) -> DataFrame:
+    """Store a table, then report on the stored rows, which are typed and far cheaper to scan than the export."""
     warehouse, shop = open_warehouse(spark, target), open_shop(spark, source)
-
-    def report(finding: str) -> DataFrame:
-        return warehouse.overwrite(f"report_{entity}_{finding}", _FINDINGS[finding](entity, shop[entity]))
-
-    table = partial(store_silver, warehouse, shop, entity)
-    return run_together(spark, [table, *[partial(report, finding) for finding in findings]])[0]
+    stored = store_silver(warehouse, shop, entity)
+    findings = {
+        "nulls": lambda: null_counts(stored.select(*ENTITIES[entity].columns)),
+        "repeated_keys": lambda: repeated_keys(stored, ENTITIES[entity].key),
+        "out_of_range": lambda: stored.where(is_out_of_range(entity)),
+        "statuses": lambda: value_counts(stored, ["order_status"]),
+        "unreadable": lambda: shop[entity].where(is_unreadable_payment()),
+    }
+    warehouse.overwrite_all({f"report_{entity}_{finding}": findings[finding]() for finding in reported})
+    return stored

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
+from tillstone.marketplace.refine import refine_order_items
 from tillstone.operators.checks import distinct_keys, orphans, value_counts
 from tillstone.operators.frames import rows_of, splittable, union_all
-from tillstone.plans.refine import refine_order_items
 from tillstone.sources.schemas import LINKS, Link
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 

@@ -1,16 +1,17 @@
 """Checks within single tables: nulls, repeated keys, ranges and value domains."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
+from tillstone.functions.text import ascii_fold
+from tillstone.marketplace.refine import refine
+from tillstone.marketplace.rules import VALID_RANGES, is_out_of_range, offences
 from tillstone.operators.checks import any_of, null_counts, repeated_keys, value_counts
 from tillstone.operators.frames import rows_of, union_all
-from tillstone.plans.refine import refine
-from tillstone.quality.rules import VALID_RANGES, is_out_of_range, offences
-from tillstone.sources.schemas import ENTITIES, Entity
+from tillstone.sources.schemas import ENTITIES, Entity, OrderStatus, PaymentStatus
 from tillstone.sources.shop import ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget, open_warehouse
 
@@ -18,6 +19,7 @@ AUDIT = "report_quality_audit"
 
 # The columns that are meant to hold one of a few known values.
 CODED_COLUMNS = {"orders": ["order_status"], "payments": ["payment_method", "payment_status"]}
+STATUS_COLUMNS = {"order_status": ("orders", OrderStatus.ALL), "payment_status": ("payments", PaymentStatus.ALL)}
 
 
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,6 +77,15 @@ def value_domains(spark: SparkSession, source: ShopSource) -> DataFrame:
     ).distinct()
 
 
+def misspelled_statuses(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The order and payment statuses that no report recognises, with their rows and the status probably ``meant``.
+
+    That is the known status at most one edit away, ignoring outer spaces and case; null if there is none.
+    """
+    shop = open_shop(spark, source)
+    return union_all(_misspellings(shop[entity], column, known) for column, (entity, known) in STATUS_COLUMNS.items())
+
+
 def _audit(entity: Entity, rows: DataFrame) -> DataFrame:
     """All three checks from one scan and one shuffle, which carries a few counters per key."""
     flagged = rows.withColumn("has_null", any_of(F.col(column).isNull() for column in entity.columns))
@@ -106,3 +117,11 @@ def _violations(entity: Entity, rows: DataFrame) -> DataFrame:
     )
     values = offending.select(F.lit(entity.name).alias("entity"), "record_id", product_id.alias("product_id"), checks)
     return values.where("offends").drop("offends")
+
+
+def _misspellings(rows: DataFrame, column: str, known: Sequence[str]) -> DataFrame:
+    status = F.col(column)
+    meant = F.coalesce(*[F.when(F.levenshtein(ascii_fold(status), F.lit(name.lower())) <= 1, name) for name in known])
+    return value_counts(rows.where(~status.isin(*known)), [column]).select(
+        F.lit(column).alias("column_name"), status.alias("column_value"), "row_count", meant.alias("meant")
+    )

@@ -1,12 +1,10 @@
 """Separating order lines that can be trusted from those that need a look."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.marketplace.rules import is_out_of_range
 from tillstone.operators.checks import any_of, require_row_count, with_parent_flag
-from tillstone.quality.rules import is_out_of_range
 from tillstone.session import run_together
 from tillstone.sources.schemas import ENTITIES
 from tillstone.sources.scratch import materialize
@@ -52,14 +50,12 @@ def order_items_quarantine(spark: SparkSession, source: ShopSource, warehouse: W
     """Split order lines into a clean table and a quarantine, check that none is lost, and return both."""
     warehouse, shop = open_warehouse(spark, warehouse), open_shop(spark, source)
     judged, is_clean = judge_order_items(shop), F.col("reject_reason").isNull()
-    clean, quarantined, delivered = run_together(
-        spark,
-        [
-            partial(warehouse.overwrite, CLEAN_ORDER_ITEMS, judged.where(is_clean).drop("reject_reason")),
-            partial(warehouse.overwrite, QUARANTINED_ORDER_ITEMS, judged.where(~is_clean)),
-            shop["order_items"].count,
-        ],
-    )
+    outputs = {
+        CLEAN_ORDER_ITEMS: judged.where(is_clean).drop("reject_reason"),
+        QUARANTINED_ORDER_ITEMS: judged.where(~is_clean),
+    }
+    clean, quarantined = warehouse.overwrite_all(outputs)
     stored = clean.unionByName(quarantined, allowMissingColumns=True)
-    require_row_count("clean and quarantined order lines", delivered, stored.count())
+    counts = run_together(spark, [shop["order_items"].count, stored.count])
+    require_row_count("clean and quarantined order lines", *counts)
     return stored

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import line_total, or_zero
+from tillstone.marketplace.marks import latest_order_date
+from tillstone.marketplace.refine import payment_values, refine_payments
+from tillstone.marketplace.sales import with_sales
 from tillstone.operators.frames import rows_of
-from tillstone.plans.refine import payment_values, refine_payments
-from tillstone.sources.schemas import PaymentStatus
-from tillstone.sources.shop import ShopSource, open_shop
+from tillstone.sources.schemas import OrderStatus, PaymentStatus
+from tillstone.sources.shop import Shop, ShopSource, open_shop
+
+# The ages, in days, at which the bands of unpaid orders begin.
+AGE_BANDS = (0, 31, 61, 91, 366)
 
 
 def payment_reconciliation(spark: SparkSession, source: ShopSource) -> DataFrame:
@@ -17,8 +22,7 @@ def payment_reconciliation(spark: SparkSession, source: ShopSource) -> DataFrame
     """
     shop = open_shop(spark, source)
     due = shop["order_items"].select("order_id", F.lit(True).alias("is_line"), line_total().alias("due"))
-    successful = refine_payments(shop["payments"]).where(F.col("payment_status") == PaymentStatus.SUCCESS)
-    paid = successful.select("order_id", F.lit(False).alias("is_line"), F.col("amount").alias("paid"))
+    paid = _successful_payments(shop).select("order_id", F.lit(False).alias("is_line"), F.col("amount").alias("paid"))
 
     # One aggregate over both sides takes the place of two aggregates and a full outer join.
     ledger = due.unionByName(paid, allowMissingColumns=True).where(F.col("order_id").isNotNull())
@@ -41,6 +45,37 @@ def payment_reconciliation(spark: SparkSession, source: ShopSource) -> DataFrame
     )
 
 
+def double_charges(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The orders charged in full more than once: the same amount, under different payment ids.
+
+    An order paid in equal parts is not one, and neither is a payment row that was merely exported twice.
+    """
+    shop = open_shop(spark, source)
+    charges = _successful_payments(shop).where(F.col("amount") > 0).groupBy("order_id", "amount")
+    repeated = charges.agg(F.count_distinct("payment_id").alias("charges")).where(F.col("charges") > 1)
+    excess = (F.col("amount") * (F.col("charges") - 1)).alias("excess_amount")
+    in_full = with_sales(repeated, shop, "order_id").where(F.col("amount") >= F.col("revenue"))
+    return in_full.select("order_id", F.col("revenue").alias("amount_due"), "amount", "charges", excess)
+
+
+def receivables_aging(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The money still owed on delivered orders, by how old the order is on the latest order date.
+
+    Each row covers the ages from ``from_days`` up to the next band.
+    """
+    orders = open_shop(spark, source)["orders"]
+    delivered = orders.where(F.col("order_status") == OrderStatus.DELIVERED).dropna(subset=["order_date"])
+    placed = delivered.groupBy("order_id").agg(F.min("order_date").alias("placed_on"))
+    owing = payment_reconciliation(spark, source).where(F.col("difference") < 0).join(placed, "order_id")
+    age = F.datediff(latest_order_date(orders), "placed_on")
+    band = F.greatest(*[F.when(F.col("age") >= days, days) for days in AGE_BANDS])
+    return (
+        owing.withColumn("age", age)
+        .groupBy(band.alias("from_days"))
+        .agg(F.count("*").alias("order_count"), F.sum(-F.col("difference")).alias("amount_owed"))
+    )
+
+
 def payment_value_formats(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The formats that payment amounts and dates arrive in, with how many of each can be read and an example.
 
@@ -56,3 +91,7 @@ def payment_value_formats(spark: SparkSession, source: ShopSource) -> DataFrame:
     return values.groupBy("column_name", F.translate("text", "012345678", "9" * 9).alias("value_format")).agg(
         F.count("*").alias("row_count"), F.count_if("readable").alias("readable_rows"), F.min("text").alias("example")
     )
+
+
+def _successful_payments(shop: Shop) -> DataFrame:
+    return refine_payments(shop["payments"]).where(F.col("payment_status") == PaymentStatus.SUCCESS)

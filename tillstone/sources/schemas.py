@@ -125,6 +125,10 @@ class OrderStatus:
     OUT_FOR_DELIVERY = "Out for Delivery"
     DELIVERED = "Delivered"
     CANCELLED = "Cancelled"
+    RETURNED = "Returned"
+
+    OPEN = (PENDING, PREPARING, OUT_FOR_DELIVERY)
+    ALL = (*OPEN, DELIVERED, CANCELLED, RETURNED)
 
 
 class PaymentStatus:
@@ -133,3 +137,6 @@ class PaymentStatus:
     SUCCESS = "Success"
     DECLINED = "Declined"
     REPAID = "Repaid"
+    AWAITING = "Awaiting"
+
+    ALL = (SUCCESS, DECLINED, REPAID, AWAITING)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.sources.csv_files import read_csv
-from tillstone.sources.schemas import ENTITIES, SCHEMAS
+from tillstone.sources.landing import read_landing_lines
+from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.warehouse import Warehouse
 
 
@@ -33,19 +34,24 @@ class Shop:
         """Exports kept as ``<folder>/<name>.csv``, each a file or a folder of files."""
         return cls(lambda name: read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], multiline=multiline))
 
+    @classmethod
+    def from_landing(cls, spark: SparkSession, folder: str | os.PathLike) -> "Shop":
+        """Unchecked files kept as ``<folder>/<entity>/<file_name>``, as the one table ``csv_lines``."""
+        return cls.from_frames(csv_lines=read_landing_lines(spark, folder))
+
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, layer: str = "silver") -> "Shop":
         """The stored tables of one layer. Silver includes the order changes merged so far."""
+        return cls(lambda name: _as_declared(name, warehouse.read(f"{layer}_{name}")))
 
-        def open_table(name: str) -> DataFrame:
-            columns = [F.col(column).cast(data_type) for column, data_type in ENTITIES[name].columns.items()]
-            return warehouse.read(f"{layer}_{name}").select(*columns)
-
-        return cls(open_table)
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, prefix: str) -> "Shop":
+        """Tables of any format in Spark's catalog, named ``<prefix><name>``, such as ``sales.silver_orders``."""
+        return cls(lambda name: _as_declared(name, spark.table(f"{prefix}{name}")))
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> "Shop":
-        """Tables that the caller has already opened, for instance from a metastore or over JDBC."""
+        """Tables that the caller has already opened, for instance over JDBC."""
         return cls(tables.__getitem__)
 
 
@@ -55,3 +61,7 @@ ShopSource = Shop | str | os.PathLike
 def open_shop(spark: SparkSession, source: ShopSource) -> Shop:
     """``source`` itself, or the Parquet tables in the folder that it names."""
     return source if isinstance(source, Shop) else Shop.from_parquet(spark, source)
+
+
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]])

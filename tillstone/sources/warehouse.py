@@ -14,6 +14,7 @@ import os
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstone.session import run_together
 from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import scratch_location
 
@@ -112,6 +114,10 @@ class Warehouse:
         version = TableVersion(number, rows.schema.jsonValue(), list(partition_by), folders, dict(notes or {}))
         return self._publish(table, version)
 
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Create or replace several tables side by side and return their stored rows."""
+        return run_together(self.spark, [partial(self.overwrite, table, rows) for table, rows in tables.items()])
+
     def append(
         self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), notes: Notes | None = None
     ) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.functions.dates import hour_start, hours_between, week_start
+from tillstone.marketplace.changes import CHANGE_ORDER, latest_changes
 from tillstone.operators.merge import merge_into, partitions_of
-from tillstone.plans.merges import CHANGE_ORDER, latest_changes, merge_changes
+from tillstone.plans.merges import merge_changes
 from tillstone.sources.schemas import OrderStatus
 from tillstone.sources.scratch import materialized
 from tillstone.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def upsert_orders(updates: DataFrame, warehouse: Warehouse, every: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_changes(batch)
         if warehouse.exists(APPLIED_CHANGES):
-            applied = warehouse.read(APPLIED_CHANGES).select(F.col("order_id").alias("applied_to"), stamp.alias("stamp"))
+            applied = warehouse.read(APPLIED_CHANGES).select("order_id", stamp).toDF("applied_to", "stamp")
             superseded = (F.col("order_id") == F.col("applied_to")) & (stamp <= F.col("stamp"))
             latest = latest.join(applied, superseded, "left_anti")
         with materialized(warehouse.spark, latest) as news:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.functions.dates import month_start
+from tillstone.marketplace.refine import is_unreadable_payment, payment_values, refine_payments
 from tillstone.operators.frames import cached
 from tillstone.operators.merge import partitions_of
-from tillstone.plans.refine import is_unreadable_payment, payment_values, refine_payments
 from tillstone.session import run_together
 from tillstone.sources.schemas import PaymentStatus
 from tillstone.sources.scratch import materialized
@@ -94,7 +94,9 @@ def matched_payments(warehouse: Warehouse) -> DataFrame:
 
 def _pair_up(placed: DataFrame, paid: DataFrame, term_days: int) -> DataFrame:
     orders = placed.select("order_id", F.col("day").alias("order_date"), "month")
-    payments = paid.select(F.col("order_id").alias("paid_for"), "payment_id", F.col("day").alias("payment_date"), "amount")
+    payments = paid.select(
+        F.col("order_id").alias("paid_for"), "payment_id", F.col("day").alias("payment_date"), "amount"
+    )
     days_to_pay = F.datediff("payment_date", "order_date")
     in_time = (F.col("order_id") == F.col("paid_for")) & days_to_pay.between(0, term_days)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.analytics.sales import sales_by_category, sales_per
+from tillstone.marketplace.sales import sales_by_category, sales_per
 from tillstone.sources.scratch import materialized
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
