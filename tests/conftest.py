@@ -1,11 +1,16 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from tests.samples import write_awkward_shop, write_empty_shop
+from tests.samples import EXPORTS, write_awkward_shop, write_empty_shop
 from tillstone import Warehouse, build_session
 
+# Every example runs Spark jobs, so there are few of them, and the same ones each time.
+hypothesis.settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,6 +33,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware house")
 
 
+@pytest.fixture
+def exports(tmp_path):
+    """A folder with the seven CSV exports of a tiny shop."""
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for entity, lines in EXPORTS.items():
+        (folder / f"{entity}.csv").write_text("\n".join(lines))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -9,6 +9,41 @@ import pyarrow.parquet as pq
 from tests.support import arrow_table
 from tillstone.sources.schemas import SCHEMAS
 
+# A tea shop whose reports can be worked out by hand: each export as its lines, header first.
+EXPORTS = {
+    "customers": [
+        "customer_id,name,email,city,state,registration_date",
+        "1,Ada Moss,ada@post.example,Oakford,Lowland,2024-12-31",
+        "2,Bo Reed,none,Elmby,Upland,2025-01-01",
+    ],
+    "categories": ["category_id,category_name", "1,Tea", '2,"Pots, cups"', "3,Spoons"],
+    "products": [
+        "product_id,product_name,category_id,seller_id,price,stock_quantity",
+        "11,Green tea,1,21,4.50,100",
+        "12,Teapot,2,21,30,0",
+    ],
+    "sellers": ["seller_id,seller_name,city,rating,joining_date", "21,Kiln,Oakford,4.5,2023-06-01"],
+    "orders": [
+        "order_id,customer_id,order_date,order_status",
+        "501,1,2025-01-05,Delivered",
+        "502,2,2025-01-20,Cancelled",
+        "503,1,2025-02-27,Delivered",
+    ],
+    "order_items": [
+        "order_id,product_id,quantity,price_at_purchase",
+        "501,11,2,4.25",
+        "501,12,1,30",
+        "502,12,1,25",
+        "503,11,4,4.50",
+    ],
+    "payments": [
+        "payment_id,order_id,payment_method,amount,payment_status,payment_date",
+        "901,501,Card,38.50,Success,2025-01-05",
+        "902,502,Cash,n/a,Declined,2025-01-20",
+        "903,503,Card,18,Success,2025-02-27",
+    ],
+}
+
 TEXTS = ["Ada", "ada", " ADA ", "", " ", "Zoë", "Zoe\u0308", "ZOË", 'a,"b"\\', "two\nlines", "cr\r\nlf", "😀"]
 EMAILS = ["a@x.example", " A@X.example", "b@x.example", "c@x.example", "no-at", "", "@", "two@@x", "end@", "a@b@c"]
 STATES = ["Delhi", "delhi", "Delhi ", "North", ""]

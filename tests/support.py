@@ -4,14 +4,18 @@ import contextlib
 import math
 from collections import Counter
 from functools import partial
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstone import Shop
 from tillstone.session import run_together
+from tillstone.sources.folders import Folder
 from tillstone.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -52,6 +56,25 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for the death of the process."""
+
+
+@contextlib.contextmanager
+def stopping_before(table):
+    """Expect the block to die with the next write to ``table`` on storage but not yet published."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder, path, text):
+        if path.startswith(f"{table}/"):
+            raise Stopped(f"stopped before {table}")
+        publish(folder, path, text)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match=f"stopped before {table}"):
+            yield
+
+
 def duck(folder):
     """An in-process DuckDB connection with a view for each table in ``folder``."""
     connection = duckdb.connect()

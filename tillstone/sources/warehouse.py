@@ -76,6 +76,8 @@ class Warehouse:
 
     def version(self, table: str) -> TableVersion | None:
         """The current state of a table, or None if no write to it has finished."""
+        if not (table.isascii() and table.isidentifier()):
+            raise ValueError(f"not a plain table name: {table!r}")
         newest = self._root.last(f"{table}/versions/*.json")
         return TableVersion(**json.loads(self._root.read_text(newest))) if newest else None
 
@@ -150,8 +152,8 @@ class Warehouse:
 
     def compact(self, table: str) -> DataFrame:
         """Rewrite a table that many appends have left in many small files."""
-        version = self._current(table)
-        return self.overwrite(table, self.read(table), partition_by=version.partition_by, notes=version.notes)
+        version, rows = self._current(table), self.read(table).hint("rebalance")
+        return self.overwrite(table, rows, partition_by=version.partition_by, notes=version.notes)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove once no job is using them."""
