@@ -26,7 +26,7 @@ def contents():
 @pytest.fixture(scope="module", params=[4, 100], ids=["with_large_baskets", "all_small"])
 def baskets(request, spark, contents):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    odd_rows = rows[:20] + [(None, 1), (None, 2), (0, None), (777, None)]
+    odd_rows = rows[:20] + rows[-1:] * 9 + [(None, 1), (None, 2), (0, None), (777, None)]
     return Baskets.of(frame(spark, "b long, i long", rows + odd_rows), "b", "i", small_size=request.param)
 
 

@@ -13,7 +13,7 @@ from tests.support import Stopped, bag, frame, shop_of, stopping_before
 from tillstone.jobs import STREAMING_JOBS
 from tillstone.plans.silver import SILVER_ORDERS, stored_orders
 from tillstone.streaming.orders import APPLIED_CHANGES, HOURLY_STATUS_COUNTS, hourly_status_counts, order_fulfilment
-from tillstone.streaming.payments import QUARANTINED_PAYMENTS, ingested_payments, matched_payments
+from tillstone.streaming.payments import QUARANTINED_PAYMENTS, UNPAID_ORDERS, ingested_payments, matched_payments
 from tillstone.streaming.revenue import LIVE_CATEGORY_REVENUE
 from tillstone.streaming.runner import read_deliveries
 
@@ -113,7 +113,9 @@ def test_a_change_counts_once_and_in_its_own_hour_however_late_it_comes(warehous
 def test_an_order_is_unpaid_until_a_payment_within_the_term_arrives(warehouse, tmp_path):
     placed = date(2026, 1, 31)
     feed = Feed(warehouse, tmp_path, "match_payments")
-    feed.deliver([(1, 7, placed, "Pending"), (2, 7, placed, "Pending")], [payment(30, 3, "2026-03-01")]).run()
+    with stopping_before(UNPAID_ORDERS):
+        feed.deliver([(1, 7, placed, "Pending"), (2, 7, placed, "Pending")], [payment(30, 3, "2026-03-01")]).run()
+    feed.run_twice()
     assert bag(matched_payments(warehouse).select("order_id", "payment_id")) == bag([(1, None), (2, None)])
 
     not_in_time = [payment(20, 2, "2026-02-08"), payment(21, 2, "2026-02-01", status="Declined")]

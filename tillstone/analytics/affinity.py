@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import ratio
 from tillstone.operators.baskets import Baskets, frequent_pairs
+from tillstone.operators.checks import value_counts
 from tillstone.operators.itemsets import frequent_itemsets
 from tillstone.operators.pagerank import basket_pagerank
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 
 
@@ -31,13 +33,17 @@ def frequent_product_sets(
     spark: SparkSession, source: ShopSource, min_orders: int = 5, min_support: float = 0.0001, max_size: int = 4
 ) -> DataFrame:
     """Bundle candidates: the sets of products in at least ``min_orders`` baskets and a ``min_support`` share."""
-    baskets = _baskets(spark, source)
-    threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * baskets.count))
+    lines = open_shop(spark, source)["order_items"].select("order_id", "product_id").dropna()
+    orders = lines.select("order_id").distinct().count()
+    threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * orders))
+    # A set is at most as common as its rarest product, so the long tail of the range can be in none.
+    common = materialize(value_counts(lines, ["product_id"]).where(F.col("row_count") >= threshold))
+    baskets = Baskets.of(lines.join(common, "product_id", "left_semi"), basket="order_id", item="product_id")
     return frequent_itemsets(baskets, threshold, max_size).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("order_count"),
-        ratio(F.col("baskets"), F.lit(baskets.count)).alias("support"),
+        ratio(F.col("baskets"), F.lit(orders)).alias("support"),
     )
 
 

@@ -7,11 +7,11 @@ purchases: neither products nor customers are ever compared in pairs, and no pur
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.models.holdout import last_training_day, store_verdict
-from tillstone.operators.frames import splittable, union_all
+from tillstone.operators.frames import union_all
 from tillstone.operators.ordered import with_row_number
 from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
@@ -19,7 +19,7 @@ from tillstone.sources.shop import Shop, ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget
 
 TASTE_GROUPS = 64
-REGROUPINGS = 2
+REGROUPINGS = 3
 
 # Each group is given this many purchases spread like everyone's, which steadies the ranking of a small one.
 PRIOR_PURCHASES = 200
@@ -61,10 +61,13 @@ def product_recommendations(
 
 
 def taste_groups(purchases: DataFrame, customers: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Give each customer a ``group``. Each group starts as the buyers of one best seller and is then refined."""
+    """Give each customer one ``group``, by letting products and customers vote for each other's group in turn.
+
+    Each group is founded by buyers of one best seller. A buyer of several joins the rarest, which says the most.
+    """
     seeds = popularity.where(F.col("position") <= TASTE_GROUPS)
-    founders = purchases.join(F.broadcast(seeds), "product_id").withColumn("group", F.col("position") - 1)
-    members = founders.select("customer_id", "group").join(customers, "customer_id")
+    founders = purchases.join(F.broadcast(seeds), "product_id").groupBy("customer_id")
+    members = materialize(founders.agg((F.max("position") - 1).alias("group")).join(customers, "customer_id"))
     for _ in range(REGROUPINGS):
         members = _regroup(purchases, members)
     return members
@@ -120,38 +123,45 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return materialize(with_row_number(buyers, "position", [F.desc("buyers"), "product_id"]))
 
 
-def _regroup(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Move each customer to the group that their products lean towards most, beyond that group's usual share."""
-    groups = range(TASTE_GROUPS)
+def _product_votes(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``group`` that each product leans towards. The ``vote`` is how far that exceeds the group's usual share."""
     # A very large account says little about any one taste, so its purchases are discounted.
-    weights = (
+    weights = materialize(
         purchases.join(members, "customer_id")
         .groupBy("product_id", "group")
         .agg(F.sum(1 / F.sqrt("bought")).alias("weight"))
     )
-    total = F.sum("weight").over(Window.partitionBy("product_id"))
-    weights = materialize(weights.withColumn("lean", F.col("weight") / total))
-    sizes = dict(weights.groupBy("group").sum("weight").collect())
-    usual = [sizes.get(group, 0) / (sum(sizes.values()) or 1) for group in groups]
-
-    leanings = weights.groupBy("product_id").pivot("group", list(groups)).sum("lean").fillna(0.0)
-    excess = F.array(*[F.sum(str(group)) - F.count("*") * usual[group] for group in groups])
-    scored = (
-        purchases.join(splittable(leanings), "product_id", "left")
+    sizes = _per_group(weights, F.sum("weight"))
+    usual_share = F.lit([size / (sum(sizes) or 1) for size in sizes])[F.col("group")]
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("product_id"))
+    leanings = weights.withColumn("vote", share - usual_share)
+    return leanings.groupBy("product_id").agg(F.max_by("group", "vote").alias("group"), F.max("vote").alias("vote"))
+
+
+def _regroup(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Move each customer to the group that their products vote for most."""
+    return materialize(
+        purchases.join(materialize(_product_votes(purchases, members)), "product_id", "left")
+        .fillna(0, ["group", "vote"])
+        .groupBy("customer_id", "group")
+        .agg(F.sum("vote").alias("votes"), F.count("*").alias("bought"))
         .groupBy("customer_id")
-        .agg(F.count("*").alias("bought"), excess.alias("excess"))
+        .agg(F.max_by("group", "votes").alias("group"), F.sum("bought").alias("bought"))
     )
-    best = F.coalesce(F.array_position("excess", F.array_max("excess")) - 1, F.lit(0))
-    return materialize(scored.select("customer_id", best.alias("group"), "bought"))
+
+
+def _per_group(rows: DataFrame, aggregate: Column) -> list:
+    """One figure for each of the fixed number of groups; 0 for an empty one."""
+    figures = dict(rows.groupBy("group").agg(aggregate).collect())
+    return [figures.get(group, 0) for group in range(TASTE_GROUPS)]
 
 
 def _group_rankings(purchases: DataFrame, members: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
     """Each group's ranking, exact as far down as any of its members can need it."""
     in_group = purchases.join(members, "customer_id").select("group", "product_id", F.lit(1).alias("fans"))
     # Products that no member bought follow in overall order, so only the overall leaders can come within reach.
-    reaches = dict(members.groupBy("group").agg(F.max("bought") + offers).collect())
-    per_group = F.posexplode(F.lit([reaches.get(group, 0) for group in range(TASTE_GROUPS)]))
-    leaders = popularity.select("*", per_group.alias("group", "reach")).where(F.col("position") <= F.col("reach"))
+    reaches = F.posexplode(F.lit(_per_group(members, F.max("bought") + offers)))
+    leaders = popularity.select("*", reaches.alias("group", "reach")).where(F.col("position") <= F.col("reach"))
     candidates = (
         in_group.unionByName(leaders.select("group", "product_id", F.lit(0).alias("fans")))
         .groupBy("group", "product_id")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstone.operators.checks import value_counts
 from tillstone.operators.frames import splittable, union_all
 from tillstone.sources.scratch import materialize
 
@@ -19,12 +20,12 @@ SMALL_BASKET = 256
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct ``(basket, item)`` memberships, whole and divided by basket size.
+    """Baskets of distinct items, in two forms.
 
-    ``large`` also has the basket's ``size``, and is None if no basket is large.
+    ``small`` has one row for each ``basket``, with its sorted ``items``. ``large`` has one row for each ``item`` of
+    a ``basket``, with the basket's ``size``, and is None if no basket is large.
     """
 
-    members: DataFrame
     small: DataFrame
     large: DataFrame | None
     count: int
@@ -32,16 +33,26 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, small_size: int = SMALL_BASKET) -> "Baskets":
-        """Gather baskets from rows, ignoring repeats and rows that lack either id."""
-        members = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        is_large = F.col("size") > small_size
-        count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
-        if not large_count:
-            return cls(members, members, None, count, small_size)
-        large_sizes = materialize(sizes.where(is_large))
-        small = splittable(members.join(large_sizes, "basket", "left_anti"))
-        return cls(members, small, materialize(members.join(large_sizes, "basket")), count, small_size)
+        """Gather baskets from rows, ignoring repeats and rows that lack either id.
+
+        Rows are counted first, so that only baskets known to be small are gathered into a list.
+        """
+        lines = rows.select(basket, item).toDF("basket", "item").dropna()
+        crowded = materialize(value_counts(lines, ["basket"]).where(F.col("row_count") > small_size))
+        large, large_count = None, crowded.count()
+        if large_count:
+            members = splittable(lines.join(crowded, "basket", "left_semi")).distinct()
+            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+            large = materialize(members.join(splittable(sizes), "basket"))
+            lines = splittable(lines.join(crowded, "basket", "left_anti"))
+        small = materialize(lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
+        return cls(small, large, small.count() + large_count, small_size)
+
+    @property
+    def members(self) -> DataFrame:
+        """Every ``basket`` and ``item`` that belong together."""
+        members = self.small.select("basket", F.explode("items").alias("item"))
+        return members if self.large is None else members.unionByName(self.large.drop("size"))
 
     def item_counts(self, at_least: int) -> DataFrame:
         """``item`` and ``baskets`` for the items that stand in at least that many baskets."""
@@ -55,7 +66,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     ``baskets`` counts the shared ones; ``item_baskets`` and ``other_baskets`` count those of either item.
     """
     counts = baskets.item_counts(min_baskets)
-    pairs = small_basket_pairs(baskets.small.join(counts, "item", "left_semi"))
+    pairs = small_basket_pairs(baskets)
     if baskets.large is not None:
         large = baskets.large.join(counts, "item", "left_semi")
         pairs = _add_large_baskets(pairs, large, min(min_baskets - 1, 2), baskets.small_size)
@@ -66,11 +77,10 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
 
 
-def small_basket_pairs(members: DataFrame) -> DataFrame:
-    """``item < other`` with the number of ``baskets`` they share. Every basket must be of bounded size."""
-    listed = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def small_basket_pairs(baskets: Baskets) -> DataFrame:
+    """``item < other`` with the number of small ``baskets`` they share."""
     return (
-        listed.select("items", F.posexplode("items").alias("place", "item"))
+        baskets.small.select("items", F.posexplode("items").alias("place", "item"))
         .select("item", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("other"))
         .groupBy("item", "other")
         .agg(F.count("*").alias("baskets"))

@@ -11,7 +11,9 @@ from tillstone.operators.baskets import Baskets, both_ways, neighbour_counts, sm
 from tillstone.operators.frames import cached, splittable, union_all
 from tillstone.sources.scratch import materialize
 
-LINKS_PER_SHARD = 100_000
+# An item's links are kept in lists of about this length at most, so a hub is spread over many tasks.
+LINKS_PER_SHARD = 2_000
+
 ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -19,68 +21,62 @@ def basket_pagerank(
     baskets: Baskets, iterations: int, damping: float, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """``item``, ``neighbours`` and ``score`` for every item that has a link. Scores add up to 1."""
-    pairs = materialize(small_basket_pairs(baskets.small))
+    pairs = materialize(small_basket_pairs(baskets))
     items = materialize(_items(baskets, pairs, links_per_shard))
     uniform = 1 / max(items.count(), 1)
-    pools = None if baskets.large is None else materialize(baskets.large.join(items, "item"))
 
-    scores = items.select("item", "shards", F.lit(uniform).alias("score"))
-    with cached(_sharded_links(baskets, pairs, items)) as links:
+    scores = items.withColumn("score", F.lit(uniform))
+    with cached(_link_lists(baskets, pairs, items)) as links:
         links.count()
         for iteration in range(1, iterations + 1):
-            received = _along_links(scores, links)
-            if pools is not None:
-                received = received.unionByName(_through_pools(scores, pools))
+            givers = scores.withColumn("per_weight", F.col("score") / F.col("strength"))
+            received = _along_links(givers, links)
+            if baskets.large is not None:
+                received = received.unionByName(_through_pools(givers, baskets.large))
             score = (1 - damping) * uniform + damping * F.sum("received")
-            scores = received.groupBy("item", "shards").agg(score.alias("score"))
+            scores = received.groupBy("item").agg(score.alias("score")).join(items, "item")
             # With pools the scores are read twice, and an uncut plan would double with every iteration.
-            if pools is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            if baskets.large is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return items.select("item", "neighbours").join(scores.drop("shards"), "item")
+    return scores.select("item", "neighbours", "score")
 
 
 def _items(baskets: Baskets, pairs: DataFrame, links_per_shard: int) -> DataFrame:
-    """Each item's ``neighbours``, total link weight (``strength``) and the ``shards`` its links are spread over."""
+    """Each linked item's ``neighbours``, total link weight (``strength``) and number of link lists (``shards``)."""
     weights = [both_ways(pairs).select("item", F.col("baskets").alias("weight"))]
     if baskets.large is not None:
         weights.append(baskets.large.select("item", (F.col("size") - 1).alias("weight")))
     strengths = union_all(weights).groupBy("item").agg(F.sum("weight").alias("strength"))
-    items = neighbour_counts(baskets, pairs).join(strengths, "item")
+    items = neighbour_counts(baskets, pairs).where(F.col("neighbours") > 0).join(strengths, "item")
     return items.withColumn("shards", F.ceil(F.col("neighbours") / links_per_shard))
 
 
-def _sharded_links(baskets: Baskets, pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Links with their ``share`` of the source's score, partitioned once so that only scores move afterwards."""
+def _link_lists(baskets: Baskets, pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``others`` and ``weights`` of each item's links, partitioned once so that only scores move afterwards."""
     links = both_ways(pairs)
     if baskets.large is not None:
         # A pool hands each member its own contribution back; a negative link to itself takes that off again.
         own = baskets.large.groupBy("item").agg((-F.count("*")).alias("baskets"))
         links = links.unionByName(own.withColumn("other", F.col("item")))
-    targets = items.select(F.col("item").alias("other"), F.col("shards").alias("other_shards"))
     return (
         links.join(items, "item")
-        .join(targets, "other")
-        .select(
-            "item",
-            F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"),
-            "other",
-            "other_shards",
-            (F.col("baskets") / F.col("strength")).alias("share"),
-        )
+        .select("item", F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"), "other", "baskets")
         .repartition("item", "shard")
+        .groupBy("item", "shard")
+        .agg(F.collect_list(F.struct("other", "baskets")).alias("links"))
+        .select("item", "shard", F.col("links.other").alias("others"), F.col("links.baskets").alias("weights"))
     )
 
 
-def _along_links(scores: DataFrame, links: DataFrame) -> DataFrame:
-    per_shard = scores.select("item", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    return links.join(per_shard, ["item", "shard"]).select(
-        F.col("other").alias("item"),
-        F.col("other_shards").alias("shards"),
-        (F.col("score") * F.col("share")).alias("received"),
+def _along_links(givers: DataFrame, links: DataFrame) -> DataFrame:
+    per_shard = givers.select("item", "per_weight", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    return (
+        links.join(per_shard, ["item", "shard"])
+        .select("per_weight", "weights", F.posexplode("others").alias("place", "item"))
+        .select("item", (F.col("per_weight") * F.get("weights", "place")).alias("received"))
     )
 
 
-def _through_pools(scores: DataFrame, pools: DataFrame) -> DataFrame:
-    poured = pools.join(scores.drop("shards"), "item")
-    totals = poured.groupBy("basket").agg(F.sum(F.col("score") / F.col("strength")).alias("received"))
-    return pools.join(splittable(totals), "basket").select("item", "shards", "received")
+def _through_pools(givers: DataFrame, pools: DataFrame) -> DataFrame:
+    totals = pools.join(givers, "item").groupBy("basket").agg(F.sum("per_weight").alias("received"))
+    return pools.join(splittable(totals), "basket").select("item", "received")

@@ -25,6 +25,7 @@ from tillstone.operators.frames import cached, splittable
 from tillstone.plans.bronze import store_bronze
 from tillstone.session import run_together
 from tillstone.sources.schemas import ENTITIES
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 from tillstone.sources.warehouse import SchemaMismatchError, WarehouseTarget, open_warehouse
 
@@ -54,17 +55,18 @@ LINE_KINDS = {
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each header's ``header_text``, its fields as ``header`` and, trimmed and lower-cased, as ``names``.
 
-    Both lists are null if the header is badly quoted.
+    Both lists are null if the header is badly quoted. The result is stored, so that its true size decides
+    whether the lines have to be shuffled to meet it.
     """
     first_lines = lines.where(F.col("line_no") == 1)
     headers = first_lines.groupBy(*FILE).agg(F.min_by("line_text", "line_id").alias("header_text"))
     parsed = headers.withColumn("header", split_fields(F.col("header_text")))
-    return parsed.withColumn("names", F.transform("header", ascii_fold))
+    return materialize(parsed.withColumn("names", F.transform("header", ascii_fold)))
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line after the first, with the columns of its file's header, its ``fields`` and its ``kind``."""
-    joined = lines.where(F.col("line_no") != 1).join(splittable(headers), FILE, "left")
+    joined = lines.where(F.col("line_no") != 1).join(headers, FILE, "left")
     kind = (
         F.when(F.col("line_text") == "", "blank")
         .when(F.col("line_text") == F.col("header_text"), "header_repeat")

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.functions.dates import month_start
+from tillstone.functions.dates import every_day, month_start
 from tillstone.marketplace.refine import is_unreadable_payment, payment_values, refine_payments
-from tillstone.operators.frames import cached
+from tillstone.operators.frames import splittable
 from tillstone.operators.merge import partitions_of
 from tillstone.session import run_together
 from tillstone.sources.schemas import PaymentStatus
 from tillstone.sources.scratch import materialized
-from tillstone.sources.warehouse import Warehouse
+from tillstone.sources.warehouse import Partition, Warehouse
 from tillstone.streaming.runner import append_once, start_job
 
 SILVER_PAYMENTS = "silver_payments"
 QUARANTINED_PAYMENTS = "quarantine_payments"
 MATCH_INPUTS = "order_payment_inputs"
 MATCHES = "order_payment_matches"
+UNPAID_ORDERS = "unpaid_orders"
 
 PAYMENT_TERM_DAYS = 7
 
@@ -29,13 +30,12 @@ def ingest_payments(payments: DataFrame, warehouse: Warehouse, every: str | None
     job = "ingest_payments"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            outputs = {
-                SILVER_PAYMENTS: refine_payments(batch.where(~is_unreadable_payment())),
-                QUARANTINED_PAYMENTS: batch.where(is_unreadable_payment()),
-            }
-            appends = [partial(append_once, warehouse, table, rows, job, batch_id) for table, rows in outputs.items()]
-            run_together(warehouse.spark, appends)
+        outputs = {
+            SILVER_PAYMENTS: refine_payments(batch.where(~is_unreadable_payment())),
+            QUARANTINED_PAYMENTS: batch.where(is_unreadable_payment()),
+        }
+        appends = [partial(append_once, warehouse, table, rows, job, batch_id) for table, rows in outputs.items()]
+        run_together(warehouse.spark, appends)
 
     return start_job(job, payments, warehouse, store, every)
 
@@ -53,11 +53,11 @@ def match_payments(
     every: str | None = None,
     term_days: int = PAYMENT_TERM_DAYS,
 ) -> StreamingQuery:
-    """Keep a table of orders with their successful payments within ``term_days``, or with nulls while unpaid.
+    """Keep a table of orders with their successful payments within ``term_days``, and one of the unpaid orders.
 
     Either side may arrive first and any time later. A stream-to-stream join would have to hold every row in its
-    state for ever and could never declare an order unpaid. So both sides are stored by month, and each
-    micro-batch matches again only the months of orders that its rows can concern.
+    state for ever and could never declare an order unpaid. So both sides are stored by month. Each micro-batch
+    is joined to the months within its reach and appends the pairs that it completes; no pair is written twice.
     """
     job = "match_payments"
     placed = orders.select("order_id", F.col("order_date").alias("day"), F.lit(True).alias("is_order"))
@@ -68,39 +68,52 @@ def match_payments(
     )
     events = placed.unionByName(paid, allowMissingColumns=True).dropna(subset=["order_id", "day"])
 
-    def rematch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(warehouse.spark, batch) as arrived:
-            earliest_order = F.when(F.col("is_order"), F.col("day")).otherwise(F.date_sub("day", term_days))
-            span = F.sequence(month_start(earliest_order), "month", F.expr("INTERVAL 1 MONTH"))
-            months = partitions_of(arrived.select(F.explode(span).alias("month")), ["month"])
+    def match(batch: DataFrame, batch_id: int) -> None:
+        this_batch = F.lit(batch_id).cast("bigint")
+        with materialized(warehouse.spark, batch.withColumn("batch_id", this_batch)) as arrived:
+            months = _months_within(arrived, term_days)
             append_once(warehouse, MATCH_INPUTS, arrived, job, batch_id, partition_by=["month"])
+            known = warehouse.read(MATCH_INPUTS, months)
+            earlier = known.where(F.col("batch_id") < this_batch)
+            pairs = _pair_up(arrived, known, term_days).unionByName(_pair_up(earlier, arrived, term_days))
+            append_once(warehouse, MATCHES, pairs.withColumn("batch_id", this_batch), job, batch_id)
+            _update_unpaid(warehouse, arrived, months, batch_id)
 
-        starts = F.lit([partition["month"] for partition in months]).cast("array<date>")
-        in_reach = F.exists(starts, lambda start: F.col("month").between(start, F.last_day(start) + term_days))
-        matches = _pair_up(
-            warehouse.read(MATCH_INPUTS, months).where("is_order"),
-            warehouse.read(MATCH_INPUTS).where(~F.col("is_order") & in_reach),
-            term_days,
-        )
-        warehouse.replace_partitions(MATCHES, matches, months, partition_by=["month"])
-
-    return start_job(job, events.withColumn("month", month_start("day")), warehouse, rematch, every)
+    return start_job(job, events.withColumn("month", month_start("day")), warehouse, match, every)
 
 
 def matched_payments(warehouse: Warehouse) -> DataFrame:
-    """One row per order and matching payment, and one per order that has none yet."""
-    return warehouse.read(MATCHES).drop("month")
+    """One row per order and matching payment, and one with nulls per order that has none yet."""
+    unpaid = warehouse.read(UNPAID_ORDERS).select("order_id", "order_date")
+    return warehouse.read(MATCHES).drop("batch_id").unionByName(unpaid, allowMissingColumns=True)
+
+
+def _months_within(events: DataFrame, days: int) -> list[Partition]:
+    nearby = events.select("day").distinct().select(every_day(F.col("day") - days, F.col("day") + days).alias("day"))
+    return partitions_of(nearby.select(month_start("day").alias("month")), ["month"])
 
 
-def _pair_up(placed: DataFrame, paid: DataFrame, term_days: int) -> DataFrame:
-    orders = placed.select("order_id", F.col("day").alias("order_date"), "month")
-    payments = paid.select(
-        F.col("order_id").alias("paid_for"), "payment_id", F.col("day").alias("payment_date"), "amount"
+def _orders_among(events: DataFrame) -> DataFrame:
+    return events.where("is_order").select("order_id", F.col("day").alias("order_date"), "batch_id", "month")
+
+
+def _pair_up(order_events: DataFrame, payment_events: DataFrame, term_days: int) -> DataFrame:
+    payments = payment_events.where(~F.col("is_order")).withColumnRenamed("day", "payment_date")
+    return (
+        _orders_among(order_events)
+        .join(payments, "order_id")
+        .select("order_id", "order_date", "payment_id", "payment_date", "amount")
+        .withColumn("days_to_pay", F.datediff("payment_date", "order_date"))
+        .where(F.col("days_to_pay").between(0, term_days))
     )
-    days_to_pay = F.datediff("payment_date", "order_date")
-    in_time = (F.col("order_id") == F.col("paid_for")) & days_to_pay.between(0, term_days)
 
-    # Unlike a left join, an inner join can be split on the payment side too, should one order draw a flood of them.
-    matched = orders.join(payments, in_time).drop("paid_for").withColumn("days_to_pay", days_to_pay)
-    unpaid = orders.join(payments.select("paid_for", "payment_date").distinct(), in_time, "left_anti")
-    return matched.unionByName(unpaid, allowMissingColumns=True)
+
+def _update_unpaid(warehouse: Warehouse, arrived: DataFrame, months: list[Partition], batch_id: int) -> None:
+    """Add the micro-batch's orders and strike off all that it settled. Doing so again gives the same table."""
+    waiting = _orders_among(arrived)
+    if warehouse.exists(UNPAID_ORDERS):
+        waiting = waiting.unionByName(warehouse.read(UNPAID_ORDERS, months).where(F.col("batch_id") < batch_id))
+    order = ["order_id", "order_date"]
+    settled = warehouse.read(MATCHES).where(F.col("batch_id") == batch_id).select(*order).distinct()
+    unpaid = waiting.join(splittable(settled), order, "left_anti")
+    warehouse.replace_partitions(UNPAID_ORDERS, unpaid, months, partition_by=["month"])
