@@ -15,7 +15,7 @@ from tillstone import Shop
 from tillstone.models import recommendations
 from tillstone.models.anomalies import order_line_anomalies
 from tillstone.models.cancellation import cancellation_risk
-from tillstone.models.forecast import category_demand_forecast
+from tillstone.models.forecast import category_demand_forecast, forecast_demand
 from tillstone.models.recommendations import best_unbought, product_recommendations
 from tillstone.models.segments import customer_segments
 
@@ -168,6 +168,20 @@ def test_forecast_beats_repeating_the_last_week(spark, shop_folder, warehouse):
     assert tuple(warehouse.read("report_category_demand_forecast").first()) == pytest.approx((error, baseline))
 
 
+def test_forecast_keeps_its_lead_when_volumes_are_so_large_that_only_bias_is_left(spark):
+    today = date(2025, 12, 3)
+
+    def demand(day):
+        when = today + timedelta(day)
+        sale = 1 + math.exp(-(((when - date(when.year, 10, 18)).days / 8) ** 2))
+        return round(1000 * (1500 + day) * (1.5 if when.weekday() >= 5 else 1) * sale)
+
+    history = frame(spark, "category_id long, day int, demand long", [(1, day, demand(day)) for day in range(-900, 1)])
+    rows = forecast_demand(history, F.lit(today), 28).collect()
+    error = sum((row.forecast - demand(row.day)) ** 2 for row in rows)
+    assert error < 0.5 * sum((demand((row.day - 1) % 7 - 6) - demand(row.day)) ** 2 for row in rows)
+
+
 def test_forecast_ignores_held_out_demand(spark, data_dir):
     shop = Shop.from_parquet(spark, data_dir / "sf0.001")
     thinned = shop["orders"].where(~F.col("order_date").between(date(2025, 12, 4), date(2025, 12, 30)))

@@ -124,6 +124,13 @@ def test_an_order_is_unpaid_until_a_payment_within_the_term_arrives(warehouse, t
     assert bag(matched) == bag([(1, 10, 7), (2, None, None), (3, 30, 0)])
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_matched(warehouse, tmp_path):
+    feed = Feed(warehouse, tmp_path, "match_payments")
+    feed.deliver([(1, 7, date.min, None), (2, 7, date.max, None)], []).run()
+    feed.deliver([], [payment(10, 1, "0001-01-02"), payment(20, 2, "9999-12-31")]).run()
+    assert dict(matched_payments(warehouse).select("payment_id", "days_to_pay").collect()) == {10: 1, 20: 0}
+
+
 def test_late_changes_move_the_opening_and_the_closing_of_an_order(warehouse, tmp_path):
     feed = Feed(warehouse, tmp_path, "track_fulfilment")
     feed.deliver([change(1, at(3), 1, "Delivered"), change(2, at(1), 2, "Pending"), change(3, at(2), 3, None)]).run()

@@ -59,21 +59,10 @@ def customer_lifetime_summary(spark: SparkSession, source: ShopSource) -> DataFr
         F.min("first").alias("first_order_date"),
         F.max("last").alias("last_order_date"),
     )
-    categories = shop["products"].groupBy("product_id").agg(F.min("category_id").alias("category_id"))
-    preference = F.when(F.col("category_id").isNotNull(), F.struct(-F.col("lines"), "category_id"))
-    spending = (
-        shop["order_items"]
-        .join(splittable(categories), "product_id", "left")
-        .join(orders, "order_id")
-        .groupBy("customer_id", "category_id")
-        .agg(F.count("*").alias("lines"), F.sum(line_total()).alias("revenue"))
-        .groupBy("customer_id")
-        .agg(F.sum("revenue").alias("revenue"), F.min_by("category_id", preference).alias("top_category_id"))
-    )
     customers = distinct_keys(shop["customers"], "customer_id")
     return (
         customers.join(activity, "customer_id", "left")
-        .join(spending, "customer_id", "left")
+        .join(_spending(shop, orders), "customer_id", "left")
         .select(
             "customer_id",
             or_zero("orders").alias("order_count"),
@@ -111,3 +100,24 @@ def _customer_revenue(shop: Shop) -> DataFrame:
     orders = with_sales(shop["orders"], shop, "order_id")
     totals = orders.groupBy("customer_id").agg(F.sum("revenue").alias("total_revenue"))
     return named_totals(totals, shop["customers"], "name")
+
+
+def _spending(shop: Shop, orders: DataFrame) -> DataFrame:
+    """Each customer's ``revenue`` and ``top_category_id``.
+
+    Lines are summed per order and category first, in case a placeholder order id has both many lines and many
+    customers.
+    """
+    categories = shop["products"].groupBy("product_id").agg(F.min("category_id").alias("category_id"))
+    preference = F.when(F.col("category_id").isNotNull(), F.struct(-F.col("lines"), "category_id"))
+    return (
+        shop["order_items"]
+        .join(splittable(categories), "product_id", "left")
+        .groupBy("order_id", "category_id")
+        .agg(F.count("*").alias("lines"), F.sum(line_total()).alias("revenue"))
+        .join(orders, "order_id")
+        .groupBy("customer_id", "category_id")
+        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+        .groupBy("customer_id")
+        .agg(F.sum("revenue").alias("revenue"), F.min_by("category_id", preference).alias("top_category_id"))
+    )

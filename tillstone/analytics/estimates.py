@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_start
-from tillstone.marketplace.sales import order_months, with_sales
+from tillstone.marketplace.sales import order_months, ordered_categories, with_sales
 from tillstone.operators.frames import splittable
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
@@ -21,10 +21,8 @@ def approx_monthly_buyers(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Estimate each category's distinct buyers per month, and since January by merging the monthly sketches."""
     shop = open_shop(spark, source)
     orders = shop["orders"].select("order_id", "customer_id", month_start("order_date").alias("month_start"))
-    categories = shop["products"].select("product_id", "category_id")
     sketches = (
-        shop["order_items"]
-        .join(categories.dropna().distinct(), "product_id")
+        ordered_categories(shop)
         .join(orders.dropna().distinct(), "order_id")
         .groupBy("category_id", "month_start")
         .agg(F.hll_sketch_agg("customer_id", DISTINCT_PRECISION).alias("sketch"))

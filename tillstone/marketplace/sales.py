@@ -52,6 +52,12 @@ def order_months(shop: Shop) -> DataFrame:
     return value_counts(dated.withColumn("month_start", month_start("order_date")), ["order_id", "month_start"])
 
 
+def ordered_categories(shop: Shop) -> DataFrame:
+    """Each ``order_id`` and non-null ``category_id`` once, so that even the largest order is a few rows."""
+    categories = shop["products"].select("product_id", "category_id").dropna().distinct()
+    return shop["order_items"].join(categories, "product_id").select("order_id", "category_id").distinct()
+
+
 def monthly_product_revenue(shop: Shop) -> DataFrame:
     """``revenue`` per ``month_start`` and non-null ``product_id``."""
     lines = shop["order_items"].where(F.col("product_id").isNotNull()).join(order_months(shop), "order_id")

@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero, ratio
+from tillstone.marketplace.sales import ordered_categories
 from tillstone.models.holdout import last_training_day, store_verdict
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget
 
 HISTORY_DAYS = 728
-LEVEL_HALF_LIFE_DAYS = 42
+LEVEL_HALF_LIFE_DAYS = 21
+
+# The days of history that each part of the shape needs. Until a pattern has repeated, it looks like a trend.
+WEEKDAYS_AFTER = 14
+SEASONS_AFTER = 450
+BENT_TREND_AFTER = 700
 
 
 def category_demand_forecast(
@@ -29,41 +35,44 @@ def category_demand_forecast(
     shop = open_shop(spark, source)
     today = last_training_day(shop["orders"], horizon_days)
     demand = materialize(_demand(shop).withColumn("day", F.datediff("order_date", today)).drop("order_date"))
-    history = demand.where(F.col("day") <= 0)
-    shape = materialize(_calendar_shape(history, today, horizon_days))
+    last_week = demand.where(F.col("day").between(-6, 0)).withColumnsRenamed({"day": "weekday", "demand": "repeated"})
+    judged = materialize(
+        forecast_demand(demand.where(F.col("day") <= 0), today, horizon_days)
+        .withColumn("weekday", (F.col("day") - 1) % 7 - 6)
+        .join(demand.where(F.col("day") > 0), ["category_id", "day"], "left")
+        .join(last_week, ["category_id", "weekday"], "left")
+        .fillna(0, ["demand", "repeated"])
+    )
+    verdict = judged.agg(
+        F.sum(F.pow(F.col("forecast") - F.col("demand"), 2)).alias("model_error"),
+        F.sum(F.pow(F.col("repeated") - F.col("demand"), 2)).alias("baseline_error"),
+    )
+    store_verdict(warehouse, "category_demand_forecast", verdict)
+    order_date = F.date_add(today, "day").alias("order_date")
+    return judged.select("category_id", order_date, F.col("demand").alias("actual"), "forecast")
+
 
+def forecast_demand(history: DataFrame, today: Column, horizon_days: int) -> DataFrame:
+    """The ``forecast`` for each ``category_id`` and coming ``day``, from the ``demand`` of past days.
+
+    Days are counted from the date ``today``, which is day 0 and the last one known.
+    """
+    shape = materialize(_calendar_shape(history, today, horizon_days))
     weight = F.pow(0.5, -F.col("day") / LEVEL_HALF_LIFE_DAYS)
     expected = shape.where(F.col("day") <= 0).agg(F.sum(weight * F.col("shape"))).scalar()
-    levels = history.groupBy("category_id").agg(F.sum(weight * F.col("demand")).alias("observed"))
-    # The days ahead are counted from 1, and the last known week is days -6 to 0.
-    last_week = history.select("category_id", F.col("day").alias("same_weekday"), F.col("demand").alias("repeated"))
-    forecasts = materialize(
-        levels.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
-        .withColumn("same_weekday", (F.col("day") - 1) % 7 - 6)
+    return (
+        history.groupBy("category_id")
+        .agg(F.sum(weight * F.col("demand")).alias("observed"))
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .join(F.broadcast(shape), "day")
-        .join(demand.where(F.col("day") > 0), ["category_id", "day"], "left")
-        .join(last_week.where(F.col("same_weekday") > -7), ["category_id", "same_weekday"], "left")
-        .select(
-            "category_id",
-            F.date_add(today, "day").alias("order_date"),
-            or_zero("demand").alias("actual"),
-            or_zero(ratio(F.col("observed"), expected) * F.col("shape")).alias("forecast"),
-            or_zero("repeated").alias("repeated"),
-        )
-    )
-    verdict = forecasts.agg(
-        F.sum(F.pow(F.col("forecast") - F.col("actual"), 2)).alias("model_error"),
-        F.sum(F.pow(F.col("repeated") - F.col("actual"), 2)).alias("baseline_error"),
+        .select("category_id", "day", or_zero(ratio(F.col("observed"), expected) * F.col("shape")).alias("forecast"))
     )
-    store_verdict(warehouse, "category_demand_forecast", verdict)
-    return forecasts.drop("repeated")
 
 
 def _demand(shop: Shop) -> DataFrame:
-    """The number of distinct orders per category and day. An order shrinks to its categories before it is dated."""
-    categories = shop["products"].select("product_id", "category_id").dropna().distinct()
-    ordered = shop["order_items"].join(categories, "product_id").select("order_id", "category_id").distinct()
-    dated = ordered.join(shop["orders"].select("order_id", "order_date").dropna().distinct(), "order_id")
+    """The number of distinct orders per category and day."""
+    dates = shop["orders"].select("order_id", "order_date").dropna().distinct()
+    dated = ordered_categories(shop).join(dates, "order_id")
     return dated.groupBy("category_id", "order_date").agg(F.count("*").alias("demand"))
 
 
@@ -73,12 +82,14 @@ def _calendar_shape(history: DataFrame, today: Column, horizon_days: int) -> Dat
     days = history.sparkSession.range(first_day, horizon_days + 1, numPartitions=1)
     calendar = days.select(F.col("id").cast("int").alias("day"))
 
-    # A pattern is fitted only once it has been seen to repeat; before that it cannot be told from a trend.
-    date, terms = F.date_add(today, "day"), []
-    if first_day <= -13:
+    date, years, known_days, terms = F.date_add(today, "day"), F.col("day") / 365, 1 - first_day, []
+    if known_days >= WEEKDAYS_AFTER:
         terms += [(F.dayofweek(date) == weekday).cast("double") for weekday in range(2, 8)]
-    if first_day <= -450:
-        terms += [(F.month(date) == month).cast("double") for month in range(2, 13)] + [F.col("day") / 365]
+    if known_days >= SEASONS_AFTER:
+        terms += [(F.month(date) == month).cast("double") for month in range(2, 13)] + [years]
+    if known_days >= BENT_TREND_AFTER:
+        # The regression is on a log scale, where a straight trend would turn steady growth into exponential growth.
+        terms.append(years * years)
     if not terms:
         return calendar.withColumn("shape", F.lit(1.0))
 

@@ -52,8 +52,8 @@ def merge_into(
     *,
     check_source: bool = True,
     notes: Notes | None = None,
-) -> list[Partition]:
-    """Upsert ``source`` into a stored table in one atomic step; return the partitions that were rewritten.
+) -> DataFrame:
+    """Upsert ``source`` into a stored table in one atomic step; return the table.
 
     ``source`` is read several times, so it should be stored or cheap to compute. Leave ``check_source`` on
     unless it has one row per non-null key by construction.
@@ -62,8 +62,7 @@ def merge_into(
         require_mergeable(source, key)
     touched = _touched_partitions(warehouse, table, key, source, source)
     merged = upsert(warehouse.read(table, touched), source, key)
-    warehouse.replace_partitions(table, merged, touched, notes=notes)
-    return touched
+    return warehouse.replace_partitions(table, merged, touched, notes=notes)
 
 
 def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -75,8 +74,12 @@ def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFr
 
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
-    """The partitions that ``rows`` fall into: one small record per folder of a table."""
-    return [row.asDict() for row in rows.select(*partition_by).distinct().collect()]
+    """The partitions that ``rows`` fall into: one small record per folder of a table.
+
+    Values come as the text that names their folder, which also covers dates that Python has no type for.
+    """
+    names = [F.col(column).cast("string") for column in partition_by]
+    return [row.asDict() for row in rows.select(*partition_by).distinct().select(*names).collect()]
 
 
 def _rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

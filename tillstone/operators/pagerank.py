@@ -14,6 +14,7 @@ from tillstone.sources.scratch import materialize
 # An item's links are kept in lists of about this length at most, so a hub is spread over many tasks.
 LINKS_PER_SHARD = 2_000
 
+PAIRS_PER_PARTITION = 2_000_000
 ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -58,10 +59,12 @@ def _link_lists(baskets: Baskets, pairs: DataFrame, items: DataFrame) -> DataFra
         # A pool hands each member its own contribution back; a negative link to itself takes that off again.
         own = baskets.large.groupBy("item").agg((-F.count("*")).alias("baskets"))
         links = links.unionByName(own.withColumn("other", F.col("item")))
+    # Spark does not resize the partitions of cached rows, so their number is chosen from the data.
+    partitions = max(pairs.count() // PAIRS_PER_PARTITION, pairs.sparkSession.sparkContext.defaultParallelism)
     return (
         links.join(items, "item")
         .select("item", F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"), "other", "baskets")
-        .repartition("item", "shard")
+        .repartition(partitions, "item", "shard")
         .groupBy("item", "shard")
         .agg(F.collect_list(F.struct("other", "baskets")).alias("links"))
         .select("item", "shard", F.col("links.other").alias("others"), F.col("links.baskets").alias("weights"))
