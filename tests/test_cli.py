@@ -1,12 +1,14 @@
 """The commands, run in the session that the tests share."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from tests.samples import EXPORTS
 from tests.support import bag, frame
 from tillstone import cli
-from tillstone.jobs import batch_jobs
+from tillstone.jobs import STREAMING_JOBS, batch_jobs
 from tillstone.sources.csv_files import read_csv
 from tillstone.streaming.revenue import LIVE_CATEGORY_REVENUE
 
@@ -29,6 +31,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert listed.keys() == batch_jobs().keys()
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*batch_jobs(), *STREAMING_JOBS] if f"`{name}`" not in documented] == []
+
+
 def test_a_loaded_warehouse_serves_jobs_and_sql(spark, run, exports, tmp_path):
     location = tmp_path / "warehouse"
     assert "gold_category_revenue" in run("pipeline", exports, location, "--new-orders", exports / "orders.csv")
@@ -50,6 +57,13 @@ def test_results_go_to_csv_files_or_to_the_catalog(spark, run, exports, tmp_path
     assert bag(read_csv(spark, str(tmp_path / "upland"))) == bag(spark.table("upland_customers")) == expected
 
 
+def test_a_check_can_stop_a_schedule(run, exports):
+    run("run", "orphan_order_items", "--csv", exports, "--fail-on-rows")
+    (exports / "products.csv").write_text("\n".join(EXPORTS["products"][:2]))
+    with pytest.raises(SystemExit, match="has findings"):
+        run("run", "orphan_order_items", "--csv", exports, "--fail-on-rows")
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, run, exports, warehouse, tmp_path):
     frame(spark, "order_items", [(9, 11, 3, Decimal(4))]).write.parquet(str(tmp_path / "in" / "order_items" / "1"))
     run("stream", "track_category_revenue", tmp_path / "in", warehouse.location, "--csv", exports)

@@ -12,6 +12,7 @@ from tillstone.operators.frames import splittable
 from tillstone.operators.ordered import with_rank
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 
+# The state that customer reports single out unless another is asked for.
 HOME_STATE = "Delhi"
 
 

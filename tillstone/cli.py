@@ -50,7 +50,10 @@ def _run_job(arguments: argparse.Namespace) -> None:
     spark = build_session()
     if "warehouse" in inspect.signature(job).parameters:
         options["warehouse"] = arguments.warehouse
-    _deliver(job(spark, _source(spark, arguments), **options), arguments)
+    result = job(spark, _source(spark, arguments), **options)
+    _deliver(result, arguments)
+    if arguments.fail_on_rows and not result.isEmpty():
+        raise SystemExit(f"{arguments.job} has findings")
 
 
 def _run_stream(arguments: argparse.Namespace) -> None:
@@ -94,7 +97,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Shop:
     if arguments.catalog is not None:
         return Shop.from_catalog(spark, arguments.catalog)
     if arguments.warehouse:
-        return Shop.from_warehouse(Warehouse(spark, arguments.warehouse))
+        return Shop.from_warehouse(Warehouse(spark, arguments.warehouse), arguments.layer)
     raise SystemExit("name the input: --parquet, --csv, --landing, --catalog or --warehouse")
 
 
@@ -151,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run_job)
     run.add_argument("job", metavar="JOB", choices=batch_jobs(), help="see the jobs command")
     run.add_argument("--warehouse", metavar="FOLDER", help="where tables are stored; without it the run is a trial")
+    run.add_argument("--fail-on-rows", action="store_true", help="exit with an error if a check finds anything")
     _add_input(run)
     _add_output(run)
 
@@ -174,6 +178,7 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--csv", metavar="FOLDER", help="FOLDER/<table>.csv")
     group.add_argument("--landing", metavar="FOLDER", help="unchecked files at FOLDER/<entity>/<file>")
     group.add_argument("--catalog", metavar="PREFIX", help="catalog tables named PREFIX<table>")
+    group.add_argument("--layer", choices=["bronze", "silver"], default="silver", help="a layer of the warehouse")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:

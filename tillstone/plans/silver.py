@@ -79,17 +79,18 @@ def catalog_schema_report(spark: SparkSession, source: ShopSource, warehouse: Wa
     Silver tables that the warehouse lacks are stored first.
     """
     warehouse, shop = open_warehouse(spark, warehouse), open_shop(spark, source)
+    declared = {f"silver_{name}": entity for name, entity in ENTITIES.items()}
     warehouse.register()
-    missing = [entity for entity in ENTITIES if not warehouse.exists(f"silver_{entity}")]
+    missing = [entity.name for table, entity in declared.items() if not warehouse.exists(table)]
     run_together(spark, [partial(store_silver, warehouse, shop, entity) for entity in missing])
 
-    def described(entity: str) -> DataFrame:
-        table = f"silver_{entity}"
-        require_schema(table, ENTITIES[entity].silver_schema, spark.table(table).schema)
+    def described(table: str) -> DataFrame:
+        require_schema(table, declared[table].silver_schema, spark.table(table).schema)
         columns = spark.sql(f"DESCRIBE TABLE {table}")
         return columns.select(F.lit(table).alias("table_name"), F.col("col_name").alias("column_name"), "data_type")
 
-    return union_all(map(described, ENTITIES))
+    listed = [row.tableName for row in spark.sql("SHOW TABLES LIKE 'silver_*'").collect()]
+    return union_all(described(table) for table in declared if table in listed)
 
 
 def _publish(
