@@ -40,8 +40,8 @@ def test_rank_equals_the_window_function(spark, partition_by, groups_and_values)
 
 @given(pairs)
 def test_running_total_equals_the_window_function(spark, groups_and_values):
-    rows = numbered(spark, groups_and_values).fillna(0)
-    plain = F.sum("value").over(Window.partitionBy("group").orderBy(F.desc("id")))
+    rows = numbered(spark, groups_and_values)
+    plain = F.sum(F.coalesce("value", F.lit(0))).over(Window.partitionBy("group").orderBy(F.desc("id")))
     totals = with_running_total(rows, "total", F.col("value"), [F.desc("id")], ["group"])
     assert bag(totals) == bag(rows.withColumn("total", plain))
 

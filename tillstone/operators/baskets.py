@@ -135,13 +135,23 @@ def _largest_baskets(large: DataFrame, how_many: int) -> DataFrame:
 
 
 def _tiled_pairs(items: DataFrame, others: DataFrame, tile_size: int) -> DataFrame:
-    """One ``(item, other)`` row per shared basket, with about ``tile_size`` rows a side under each join key."""
-    tiles = F.ceil(F.col("size") / tile_size)
-    own_tile, every_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = items.select("basket", "item", own_tile.alias("row"), every_tile.alias("column"))
-    right = others.select("basket", F.col("item").alias("other"), every_tile.alias("row"), own_tile.alias("column"))
-    # The output is far larger than the input, so the task count is fixed instead of being sized by input bytes.
+    """One ``(item, other)`` row per shared basket, with about ``tile_size`` rows a side under each join key.
+
+    A basket's grid is sized by what each side has of it, so a basket that only one side has costs nothing.
+    """
+    # Each step yields far more than it reads, so the task count is fixed instead of being sized by input bytes.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiles(members: DataFrame, axis: str) -> DataFrame:
+        return members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias(axis))
+
+    def spread(members: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        one_tile = F.pmod(F.xxhash64("item"), F.col(own_axis)).alias(own_axis)
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)).alias(other_axis)
+        return members.join(grids, "basket").repartition(tasks).select("basket", "item", one_tile, every_tile)
+
+    grids = materialize(tiles(items, "row").join(tiles(others, "column"), "basket"))
+    left, right = spread(items, "row", "column"), spread(others, "column", "row").withColumnRenamed("item", "other")
     tile = ["basket", "row", "column"]
     joined = left.repartition(tasks, *tile).join(right.hint("shuffle_hash"), tile)
     return joined.where(F.col("item") != F.col("other")).select("item", "other")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstone.functions.money import or_zero
 from tillstone.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -20,11 +21,12 @@ Order = Sequence[Column | str]
 def with_running_total(
     rows: DataFrame, name: str, value: Column, order_by: Order, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of the non-null ``value`` up to and including each row. ``order_by`` must leave no ties."""
+    """Add the sum of ``value`` up to and including each row, with null as 0. ``order_by`` must leave no ties."""
+    value = or_zero(value)
     so_far = _within_slice(partition_by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = materialize(_cut(rows, partition_by, order_by).withColumn(name, F.sum(value).over(so_far)))
     carried = local.groupBy(SLICE, *partition_by).agg(F.sum(F.sum(value)).over(_earlier(partition_by)).alias("_before"))
-    total = F.col(name) + F.coalesce("_before", F.lit(0))
+    total = F.col(name) + or_zero("_before")
     return _attach(local, carried.dropna(subset=["_before"]), partition_by).select(*rows.columns, total.alias(name))
 
 
@@ -51,7 +53,7 @@ def with_rank(
     local = materialize(sliced.withColumn(name, F.rank().over(_within_slice(partition_by, [order]))))
 
     slices = local.groupBy(SLICE, *partition_by).agg(
-        F.coalesce(F.sum(F.count("*")).over(_earlier(partition_by)), F.lit(0)).alias("_before"),
+        or_zero(F.sum(F.count("*")).over(_earlier(partition_by))).alias("_before"),
         F.max_by(value, name).alias("_last_value"),
         F.max(name).alias("_last_rank"),
     )
