@@ -3,18 +3,19 @@
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.support import bag, frame, shop_of, stopping_before
 from tillstone.marketplace.changes import ORDER_COLUMNS
-from tillstone.operators.merge import AmbiguousMergeError, merge_into, upsert
+from tillstone.operators.merge import AmbiguousMergeError, merge_into
 from tillstone.plans.batches import MERGE_LOG, REJECTED_UPDATES, orders_merge_log
 from tillstone.plans.gold import ORDER_DETAILS, gold_customer_orders_details, gold_refresh_after_merge
 from tillstone.plans.incremental import HELD_ORDERS, book_new_orders, orders_append_after_mark
 from tillstone.plans.merges import orders_month_rewrite
 from tillstone.plans.silver import SILVER_ORDERS, stored_orders
 from tillstone.sources.shop import Shop
+from tillstone.sources.warehouse import open_warehouse
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2025, month, 10) for month in (1, 2, 3, 4))
 
@@ -49,14 +50,24 @@ def orders_in(warehouse):
 values = st.none() | st.integers(0, 5)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["value"]], ids=["whole", "partitioned"])
 @given(st.lists(st.tuples(values, values)), st.dictionaries(st.integers(0, 8), values))
-def test_upsert_updates_every_match_inserts_the_rest_and_can_be_repeated(spark, target, source):
+@example([(1, 1), (1, 2), (None, 1), (2, None)], {1: None, 3: 2})
+def test_a_merge_updates_every_match_inserts_the_rest_and_can_be_repeated(spark, partition_by, target, source):
     stored_keys = {key for key, _ in target}
     expected = [(key, source.get(key, value)) for key, value in target]
     expected += [(key, value) for key, value in source.items() if key not in stored_keys]
-    incoming = frame(spark, "key long, value long", list(source.items()))
-    once = upsert(frame(spark, "key long, value long", target), incoming, "key")
-    assert bag(once) == bag(upsert(once, incoming, "key")) == bag(expected)
+    warehouse, incoming = open_warehouse(spark, None), frame(spark, "key long, value long", list(source.items()))
+    warehouse.overwrite("pairs", frame(spark, "key long, value long", target), partition_by=partition_by)
+    for _ in range(2):
+        assert bag(merge_into(warehouse, "pairs", incoming, "key")) == bag(expected)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["value"]], ids=["whole", "partitioned"])
+def test_a_merge_without_matches_rewrites_no_file(spark, warehouse, partition_by):
+    before = warehouse.overwrite("pairs", frame(spark, "key long, value long", [(1, 7)]), partition_by=partition_by)
+    after = merge_into(warehouse, "pairs", frame(spark, "key long, value long", [(2, 7)]), "key")
+    assert set(before.inputFiles()) < set(after.inputFiles())
 
 
 @pytest.mark.parametrize("source", [[(1, "a"), (1, "b")], [(None, "a")]], ids=["repeated_key", "null_key"])
@@ -71,7 +82,7 @@ def test_a_merge_moves_orders_clears_emptied_months_and_leaves_other_files(spark
     before = set(stored_orders(warehouse, shop).inputFiles())
     report = orders_month_rewrite(spark, shop, warehouse)
     kept = before & set(warehouse.read(SILVER_ORDERS).inputFiles())
-    assert kept == {file for file in before if "order_month=2/" not in file and "order_month=3/" not in file}
+    assert kept == {file for file in before if "order_month=2/" not in file}
     assert orders_in(warehouse) == bag(MERGED)
     months = [(2025, 1, 1, 1, False), (2025, 2, 1, 0, True), (2025, 3, 1, 2, True), (2025, 4, 0, 2, True)]
     assert bag(report) == bag([(None, None, 1, 1, False), *months])
@@ -128,8 +139,7 @@ def test_a_gold_refresh_equals_a_rebuild_even_if_it_stopped_or_is_repeated(spark
     with stopping_before(ORDER_DETAILS):
         gold_refresh_after_merge(spark, shop, warehouse)
 
-    merged = Shop(lambda table: warehouse.read(SILVER_ORDERS) if table == "orders" else shop[table])
-    rebuilt = bag(gold_customer_orders_details(spark, merged))
+    rebuilt = bag(gold_customer_orders_details(spark, shop.replacing(orders=warehouse.read(SILVER_ORDERS))))
     assert rebuilt != stale
     for _ in range(2):
         assert bag(gold_refresh_after_merge(spark, shop, warehouse)) == rebuilt

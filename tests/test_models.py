@@ -32,10 +32,6 @@ def area_under_roc(scores, outcomes):
     return (np.searchsorted(kept, lost, "left") + np.searchsorted(kept, lost, "right")).mean() / 2 / len(kept)
 
 
-def with_table(shop, name, rows):
-    return Shop(lambda table: rows if table == name else shop[table])
-
-
 def test_segments_are_tighter_than_fifths_of_any_one_measure(spark, shop_folder):
     rows = sorted(customer_segments(spark, shop_folder).collect())
     habits = duck(shop_folder).sql(f"""
@@ -140,7 +136,7 @@ def test_cancellation_risk_ignores_held_out_statuses(spark, data_dir):
         .when(is_late & (status == "Delivered"), "Cancelled")
         .otherwise(status)
     )
-    altered = with_table(shop, "orders", shop["orders"].withColumn("order_status", swapped))
+    altered = shop.replacing(orders=shop["orders"].withColumn("order_status", swapped))
     first, second = (dict(cancellation_risk(spark, s).select("order_id", "risk").collect()) for s in (shop, altered))
     assert first and first == pytest.approx(second)
 
@@ -187,7 +183,7 @@ def test_forecast_ignores_held_out_demand(spark, data_dir):
     thinned = shop["orders"].where(~F.col("order_date").between(date(2025, 12, 4), date(2025, 12, 30)))
     first, second = (
         {row[:2]: row.forecast for row in category_demand_forecast(spark, source).collect()}
-        for source in (shop, with_table(shop, "orders", thinned))
+        for source in (shop, shop.replacing(orders=thinned))
     )
     assert first and first == pytest.approx(second)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.frames import splittable
+from tillstone.sources.scratch import materialized
 from tillstone.sources.warehouse import Notes, Partition, Warehouse
 
 
@@ -27,23 +28,6 @@ def require_mergeable(source: DataFrame, key: str) -> None:
         raise AmbiguousMergeError(f"{offender['count']} source row(s) with {key} = {offender[key]}")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Overwrite every target row whose key is in ``source``, and add the other source rows.
-
-    ``source`` must have one row per key. Repeated target keys stay repeated and null keys match nothing.
-    """
-    columns = target.columns
-    incoming = source.select(key, F.struct(*columns).alias("_new"))
-    is_matched = F.col("_new").isNotNull()
-
-    # Spark can neither broadcast nor split a full outer join, so updates and inserts are found separately.
-    updated = target.join(splittable(incoming), key, "left").select(
-        *[F.when(is_matched, F.col("_new")[column]).otherwise(F.col(column)).alias(column) for column in columns]
-    )
-    matched = splittable(_rows_with_keys(target, source, key)).select(key).distinct()
-    return updated.unionByName(source.join(matched, key, "left_anti").select(*columns))
-
-
 def merge_into(
     warehouse: Warehouse,
     table: str,
@@ -53,23 +37,30 @@ def merge_into(
     check_source: bool = True,
     notes: Notes | None = None,
 ) -> DataFrame:
-    """Upsert ``source`` into a stored table in one atomic step; return the table.
+    """Overwrite the stored rows whose key is in ``source`` and add its other rows, atomically; return the table.
 
-    ``source`` is read several times, so it should be stored or cheap to compute. Leave ``check_source`` on
-    unless it has one row per non-null key by construction.
+    Repeated stored keys stay repeated and null keys match nothing. Only partitions that hold a match are
+    rewritten; one that merely receives rows gets further files. ``source`` is read several times, so it should be
+    stored or cheap to compute. Leave ``check_source`` on unless it has one row per non-null key by construction.
     """
     if check_source:
         require_mergeable(source, key)
-    touched = _touched_partitions(warehouse, table, key, source, source)
-    merged = upsert(warehouse.read(table, touched), source, key)
-    return warehouse.replace_partitions(table, merged, touched, notes=notes)
+    partition_by, source = warehouse.partition_columns(table), splittable(source)
+    matches = splittable(warehouse.read(table).join(source, key, "left_semi"))
+    with materialized(warehouse.spark, matches.select(key, *partition_by).distinct()) as matched:
+        touched = partitions_of(matched, partition_by)
+        # Spark can neither broadcast nor split a full outer join, so updates and inserts are found separately.
+        updated = _overwritten(warehouse.read(table, touched), source, key)
+        inserted = source.join(matched, key, "left_anti")
+        return warehouse.replace_partitions(table, updated.unionByName(inserted), touched, notes=notes)
 
 
 def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Remove the stored rows whose key is in ``keys`` and add ``rows``, in one atomic step; return the table."""
-    touched = _touched_partitions(warehouse, table, key, keys, rows)
+    """Remove the stored rows whose key is in ``keys`` and add ``rows``, atomically; return the table."""
+    keys = splittable(keys.select(key))
+    touched = partitions_of(warehouse.read(table).join(keys, key, "left_semi"), warehouse.partition_columns(table))
     stored = warehouse.read(table, touched)
-    kept = stored.join(splittable(keys.select(key)), key, "left_anti").select(*stored.columns)
+    kept = stored.join(keys, key, "left_anti").select(*stored.columns)
     return warehouse.replace_partitions(table, kept.unionByName(rows), touched)
 
 
@@ -82,17 +73,9 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partitio
     return [row.asDict() for row in rows.select(*partition_by).distinct().select(*names).collect()]
 
 
-def _rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    return rows.join(splittable(keys.select(key)), key, "left_semi")
-
-
-def _touched_partitions(
-    warehouse: Warehouse, table: str, key: str, keys: DataFrame, new_rows: DataFrame
-) -> list[Partition]:
-    """Where the keys are stored now and where the new rows go. The two differ when a row moves."""
-    stored = warehouse.read(table)
-    partition_by = warehouse.version(table).partition_by
-    if not partition_by:
-        return [{}]
-    current = _rows_with_keys(stored, keys, key).select(*partition_by)
-    return partitions_of(current.unionByName(new_rows.select(*partition_by)), partition_by)
+def _overwritten(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    incoming = source.select(key, F.struct(*target.columns).alias("_new"))
+    is_matched = F.col("_new").isNotNull()
+    return target.join(incoming, key, "left").select(
+        *[F.when(is_matched, F.col("_new")[name]).otherwise(F.col(name)).alias(name) for name in target.columns]
+    )

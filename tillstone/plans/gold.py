@@ -35,10 +35,10 @@ def store_order_details(warehouse: Warehouse, shop: Shop, notes: Notes | None =
 def refresh_order_details(warehouse: Warehouse, shop: Shop, changed: DataFrame) -> DataFrame:
     """Rebuild the stored details of the orders in ``changed`` from the silver orders; return all stored rows.
 
-    Only those orders are joined again, and only the months they left or entered are rewritten.
+    Only those orders are joined again, and only the months that held them are rewritten.
     """
     orders = warehouse.read(SILVER_ORDERS).join(changed, "order_id", "left_semi")
-    return replace_keys(warehouse, ORDER_DETAILS, changed, materialize(_details(orders, shop)), "order_id")
+    return replace_keys(warehouse, ORDER_DETAILS, changed, _details(orders, shop), "order_id")
 
 
 def gold_category_revenue(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
@@ -66,9 +66,10 @@ def gold_refresh_after_merge(spark: SparkSession, source: ShopSource, warehouse:
 
 
 def _seed(warehouse: Warehouse, shop: Shop) -> None:
+    """Store the silver orders and the gold details, unless an earlier load has."""
     orders = stored_orders(warehouse, shop)
     if not warehouse.exists(ORDER_DETAILS):
-        warehouse.overwrite(ORDER_DETAILS, _details(orders, shop), partition_by=ORDER_MONTH)
+        store_order_details(warehouse, shop.replacing(orders=orders))
 
 
 def _details(orders: DataFrame, shop: Shop) -> DataFrame:

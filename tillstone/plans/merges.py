@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
 from tillstone.marketplace.changes import ORDER_COLUMNS, latest_changes
 from tillstone.marketplace.marks import LOAD_DELAY_DAYS, read_marks
 from tillstone.marketplace.refine import refine_orders
+from tillstone.operators.frames import union_all
 from tillstone.operators.merge import merge_into
 from tillstone.plans.silver import ORDER_MONTH, SILVER_ORDERS, stored_orders
 from tillstone.session import run_together
@@ -25,19 +26,12 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, notes: Notes | None
 
 def orders_month_rewrite(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
     """Merge the whole feed at once; give each month's rows before and after, and whether its files changed."""
-
-    def months(orders: DataFrame, when: str) -> DataFrame:
-        files = orders.select(F.struct(*ORDER_MONTH).alias("month"), F.input_file_name().alias("file"))
-        per_file = files.groupBy("month", "file").count()
-        return per_file.groupBy("month").agg(F.sum("count").alias(f"rows_{when}"), F.min("file").alias(f"file_{when}"))
-
-    before, after = _merge_whole_feed(spark, source, warehouse)
-    compared = months(before, "before").join(months(after, "after"), "month", "full")
-    return compared.select(
-        "month.*",
-        or_zero("rows_before").alias("rows_before"),
-        or_zero("rows_after").alias("rows_after"),
-        (~F.col("file_before").eqNullSafe(F.col("file_after"))).alias("rewritten"),
+    rows = _before_and_after(*_merge_whole_feed(spark, source, warehouse), file=F.input_file_name())
+    files = rows.groupBy(*ORDER_MONTH, "file").agg(*_rows_before_and_after())
+    return files.groupBy(*ORDER_MONTH).agg(
+        F.sum("before").alias("rows_before"),
+        F.sum("after").alias("rows_after"),
+        F.bool_or(F.col("before") != F.col("after")).alias("rewritten"),
     )
 
 
@@ -47,11 +41,11 @@ def post_merge_check(
     """Merge the whole feed and verify it: rows and repeated ids before and after, and rows beyond the old marks."""
     before, after = _merge_whole_feed(spark, source, warehouse)
     marks = read_marks(before)
-    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
-    per_id = both.groupBy("order_id").agg(
-        F.count_if(~F.col("is_after")).alias("before"),
-        F.count_if("is_after").alias("after"),
-        F.count_if(F.col("is_after") & (F.col("order_date") == marks.load_date(delay_days))).alias("on_load_date"),
+    on_load_date = F.col("is_after") & (F.col("order_date") == marks.load_date(delay_days))
+    per_id = (
+        _before_and_after(before, after)
+        .groupBy("order_id")
+        .agg(*_rows_before_and_after(), F.count_if(on_load_date).alias("on_load_date"))
     )
     has_id = F.col("order_id").isNotNull()
     return per_id.agg(
@@ -72,3 +66,13 @@ def _merge_whole_feed(spark: SparkSession, source: ShopSource, target: Warehouse
     )
     merge_changes(warehouse, changes)
     return before, warehouse.read(SILVER_ORDERS)
+
+
+def _before_and_after(before: DataFrame, after: DataFrame, **columns: Column) -> DataFrame:
+    """Both states of a table in one frame, told apart by ``is_after``, so that one aggregate can compare them."""
+    states = {False: before, True: after}
+    return union_all(rows.withColumns({"is_after": F.lit(is_after), **columns}) for is_after, rows in states.items())
+
+
+def _rows_before_and_after() -> list[Column]:
+    return [F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after")]

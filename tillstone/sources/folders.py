@@ -32,6 +32,7 @@ class Folder:
         return self._relative(found[-1]) if found else None
 
     def read_text(self, relative: str) -> str:
+        """The whole content of a small file."""
         stream = self._fs.open(self._path(relative))
         try:
             return bytes(stream.readAllBytes()).decode()

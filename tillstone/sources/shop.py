@@ -24,6 +24,10 @@ class Shop:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def replacing(self, **tables: DataFrame) -> "Shop":
+        """This shop with some tables swapped, for instance to run any report without the cancelled orders."""
+        return Shop(lambda name: tables[name] if name in tables else self[name])
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> "Shop":
         """Tables kept as ``<folder>/shop_<name>.parquet``, each a file or a folder of files."""

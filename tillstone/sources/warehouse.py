@@ -72,6 +72,7 @@ class Warehouse:
         return [path.partition("/")[0] for path in self._root.glob(_version_file("*", 1))]
 
     def exists(self, table: str) -> bool:
+        """Whether any write to a table has finished."""
         return self.version(table) is not None
 
     def version(self, table: str) -> TableVersion | None:
@@ -86,6 +87,10 @@ class Warehouse:
         version = self.version(table)
         return version.notes if version else {}
 
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by which a table's files are divided."""
+        return self._current(table).partition_by
+
     def read(self, table: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not affect the result."""
         version = self._current(table)
