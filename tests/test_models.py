@@ -14,8 +14,8 @@ from tests.support import duck, frame, shop_of
 from tillstone import Shop
 from tillstone.models import recommendations
 from tillstone.models.anomalies import order_line_anomalies
-from tillstone.models.cancellation import cancellation_risk
-from tillstone.models.forecast import category_demand_forecast, forecast_demand
+from tillstone.models.cancellation import cancellation_risk, open_order_risk
+from tillstone.models.forecast import category_demand_forecast, category_demand_outlook, forecast_demand
 from tillstone.models.recommendations import best_unbought, product_recommendations
 from tillstone.models.segments import customer_segments
 
@@ -141,6 +141,29 @@ def test_cancellation_risk_ignores_held_out_statuses(spark, data_dir):
     assert first and first == pytest.approx(second)
 
 
+def test_every_unambiguous_open_order_gets_a_risk(spark, shop_folder):
+    rows = sorted(open_order_risk(spark, shop_folder).collect())
+    open_orders = duck(shop_folder).sql("""
+        SELECT order_id FROM (FROM shop_orders QUALIFY count(order_id) OVER (PARTITION BY order_id) = 1)
+        WHERE order_date IS NOT NULL AND order_status IN ('Pending', 'Preparing', 'Out for Delivery') ORDER BY order_id
+    """)
+    assert [row[:1] for row in rows] == open_orders.fetchall()
+    assert all(0 <= row.risk <= 1 for row in rows)
+
+
+def test_open_orders_get_the_cancelled_share_of_orders_like_them(spark):
+    day, states = date(2025, 1, 1), ["Fickle", "Steady"]
+    cancelled = {order for order in range(400) if order % 20 in (0, 1, 2, 4, 6, 8, 10)}
+    settled = [(order, order, day, "Cancelled" if order in cancelled else "Delivered") for order in range(400)]
+    shop = shop_of(
+        spark,
+        orders=[*settled, (400, 400, day, "Pending"), (401, 401, day, "Preparing"), (402, None, day, "Pending")],
+        customers=[(customer, None, None, None, states[customer % 2], None) for customer in range(402)],
+        order_items=[],
+    )
+    assert dict(open_order_risk(spark, shop).collect()) == pytest.approx({400: 0.6, 401: 0.1, 402: 0.35}, abs=0.03)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, shop_folder, warehouse):
     database = duck(shop_folder)
     latest = database.sql(f"SELECT {LATEST}").fetchall()[0][0]
@@ -188,6 +211,14 @@ def test_forecast_ignores_held_out_demand(spark, data_dir):
     assert first and first == pytest.approx(second)
 
 
+def test_the_outlook_is_the_forecast_that_is_judged_once_its_days_have_passed(spark, shop_folder):
+    shop = Shop.from_parquet(spark, shop_folder)
+    last_day = shop["orders"].select(F.date_add(F.max("order_date"), 28).alias("order_date"))
+    later = shop.replacing(orders=shop["orders"].unionByName(last_day, allowMissingColumns=True))
+    outlook = {row[:2]: row.forecast for row in category_demand_outlook(spark, shop).collect()}
+    assert outlook == pytest.approx({row[:2]: row.forecast for row in category_demand_forecast(spark, later).collect()})
+
+
 def test_anomalies_are_slips_but_not_discounts_or_wholesale(spark):
     usual = [(order, product, 1 + order % 3, Decimal(100)) for order in range(30) for product in (1, 2, 3)]
     innocent = [(40, 1, 1, Decimal(60)), (41, 1, 60, Decimal(90)), (41, 2, 50, Decimal(90))]

@@ -49,10 +49,10 @@ def test_no_report_needs_a_cross_join_python_or_a_forced_broadcast(plan_of, name
         ("assign_order_ids", "update_id"),
     ],
 )
-def test_global_rankings_gather_only_slice_summaries_in_one_partition(plan_of, name, row_column):
-    gathered = re.findall(r"Input \[\d+\]: (.*)\nArguments: SinglePartition", plan_of(name))
-    assert any("_slice" in columns for columns in gathered)
-    assert not any(row_column in columns for columns in gathered)
+def test_global_rankings_join_their_slices_by_windows_over_summaries_only(plan_of, name, row_column):
+    windowed = re.findall(r"\) Window\nInput \[\d+\]: (.*)", plan_of(name))
+    assert windowed
+    assert all("_slice" in columns and row_column not in columns for columns in windowed)
 
 
 def test_top_products_are_cut_down_before_the_shuffle(plan_of):

@@ -62,9 +62,9 @@ def test_catalog_tables_are_read_under_the_declared_schema(spark):
 
 def test_landed_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     many_lines = [f"line {number}" if number % 7 else "" for number in range(300)]
-    files = {("orders", "big.csv"): many_lines, ("sellers", "a+b 5%.csv"): ["x"]}
+    files = {("orders", "big.csv"): many_lines, ("sellers", "day=1/a+b 5%.csv"): ["x"]}
     for (entity, name), lines in files.items():
-        (tmp_path / entity).mkdir()
+        (tmp_path / entity / name).parent.mkdir(parents=True)
         (tmp_path / entity / name).write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
         landed = Shop.from_landing(spark, tmp_path)["csv_lines"].collect()

@@ -1,5 +1,6 @@
 """Models learned from the order history.
 
 Those that predict are trained without the most recent days and judged on them. The verdict is stored in the
-warehouse as a one-row ``report_<model>`` table.
+warehouse as a one-row ``report_<model>`` table. ``open_order_risk``, ``category_demand_outlook`` and
+``product_recommendations`` with ``held_out_days=0`` then apply the same models to what is not known yet.
 """

@@ -1,9 +1,11 @@
 """The risk that an order is cancelled, by logistic regression on what is known when it is placed."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
@@ -19,8 +21,11 @@ from tillstone.sources.warehouse import WarehouseTarget
 STATE_PRIOR_ORDERS = 50
 CUSTOMER_PRIOR_ORDERS = 20
 
+# An account counts as new up to each of these ages, in days.
 ACCOUNT_AGE_STEPS = (7, 30, 90, 365)
 
+SETTLED = (OrderStatus.DELIVERED, OrderStatus.CANCELLED)
+
 
 def cancellation_risk(
     spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None, held_out_days: int = 90
@@ -29,19 +34,9 @@ def cancellation_risk(
 
     The verdict gives the area under the ROC curve, and the mean risk beside the share really cancelled.
     """
-    examples = materialize(_examples(open_shop(spark, source), held_out_days))
-    orders, cancelled = examples.agg(F.count("label"), or_zero(F.sum("label"))).first()
-    base_rate = (cancelled + 1) / (orders + 2)
-
-    is_held_out = F.col("label").isNull()
-    if 0 < cancelled < orders:
-        described = materialize(_with_features(examples, base_rate)).withColumn("features", array_to_vector("features"))
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, predictionCol="risk")
-        predicted = model.fit(described.where(~is_held_out)).transform(described.where(is_held_out))
-    else:
-        predicted = examples.where(is_held_out).withColumn("risk", F.lit(base_rate))
-
-    risks = predicted.select("order_id", "cancelled", "risk")
+    shop = open_shop(spark, source)
+    in_training = F.col("order_date") <= last_training_day(shop["orders"], held_out_days)
+    risks = _predict_unlabelled(_examples(shop, SETTLED, in_training))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="cancelled", numBins=0).evaluate(risks)
     verdict = risks.agg(
         F.when(F.min("cancelled") < F.max("cancelled"), area).alias("area_under_roc"),
@@ -52,25 +47,45 @@ def cancellation_risk(
     return risks
 
 
-def _examples(shop: Shop, held_out_days: int) -> DataFrame:
-    """Settled orders whose id is unambiguous. ``label`` is the outcome, and is null for held-out orders."""
-    per_id = shop["orders"].where(F.col("order_id").isNotNull()).groupBy("order_id")
-    status = F.col("order_status")
-    outcome = F.when(status == OrderStatus.CANCELLED, 1).when(status == OrderStatus.DELIVERED, 0)
-    orders = per_id.agg(
-        F.count("*").alias("rows"),
-        F.max("customer_id").alias("customer_id"),
-        F.max("order_date").alias("order_date"),
-        F.max(outcome).alias("cancelled"),
+def open_order_risk(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The ``risk`` that each order still under way ends up cancelled, learned from all settled orders."""
+    examples = _examples(open_shop(spark, source), (*SETTLED, *OrderStatus.OPEN), in_training=F.lit(True))
+    return _predict_unlabelled(examples).drop("cancelled")
+
+
+def _predict_unlabelled(examples: DataFrame) -> DataFrame:
+    """Fit the labelled examples and score the others. With only one outcome to learn from, all get its rate."""
+    orders, cancelled = examples.agg(F.count("label"), or_zero(F.sum("label"))).first()
+    base_rate, is_unlabelled = (cancelled + 1) / (orders + 2), F.col("label").isNull()
+    if 0 < cancelled < orders:
+        described = materialize(_with_features(examples, base_rate)).withColumn("features", array_to_vector("features"))
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, predictionCol="risk")
+        predicted = model.fit(described.where(~is_unlabelled)).transform(described.where(is_unlabelled))
+    else:
+        predicted = examples.where(is_unlabelled).withColumn("risk", F.lit(base_rate))
+    return predicted.select("order_id", "cancelled", "risk")
+
+
+def _examples(shop: Shop, statuses: Sequence[str], in_training: Column) -> DataFrame:
+    """The dated orders in ``statuses`` whose id is unambiguous. ``label`` is the outcome of those to train on."""
+    orders = (
+        shop["orders"]
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("customer_id").alias("customer_id"),
+            F.max("order_date").alias("order_date"),
+            F.bool_or(F.col("order_status").isin(*statuses)).alias("is_wanted"),
+            F.max(_outcome(F.col("order_status"))).alias("cancelled"),
+        )
+        .where((F.col("rows") == 1) & F.col("is_wanted") & F.col("order_date").isNotNull())
     )
     accounts = shop["customers"].groupBy("customer_id").agg(
         F.min("state").alias("state"), F.min("registration_date").alias("registered")
     )
-    in_training = F.col("order_date") <= last_training_day(shop["orders"], held_out_days)
-    return (
-        orders.where(F.col("rows") == 1)
-        .dropna(subset=["order_date", "cancelled"])
-        .join(sales_per(shop["order_items"], "order_id"), "order_id", "left")
+    return materialize(
+        orders.join(sales_per(shop["order_items"], "order_id"), "order_id", "left")
         .join(splittable(accounts), "customer_id", "left")
         .select(
             "order_id",
@@ -85,6 +100,10 @@ def _examples(shop: Shop, held_out_days: int) -> DataFrame:
     )
 
 
+def _outcome(status: Column) -> Column:
+    return F.when(status == OrderStatus.CANCELLED, 1).when(status == OrderStatus.DELIVERED, 0)
+
+
 def _with_features(examples: DataFrame, base_rate: float) -> DataFrame:
     """Describe each order by its size, its account's age and the training record of its state and customer."""
     described, rate, log_odds = examples, F.lit(base_rate), []

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero, ratio
+from tillstone.marketplace.marks import read_marks
 from tillstone.marketplace.sales import ordered_categories
 from tillstone.models.holdout import last_training_day, store_verdict
 from tillstone.sources.scratch import materialize
@@ -34,7 +35,7 @@ def category_demand_forecast(
     """
     shop = open_shop(spark, source)
     today = last_training_day(shop["orders"], horizon_days)
-    demand = materialize(_demand(shop).withColumn("day", F.datediff("order_date", today)).drop("order_date"))
+    demand = _demand(shop, today)
     last_week = demand.where(F.col("day").between(-6, 0)).withColumnsRenamed({"day": "weekday", "demand": "repeated"})
     judged = materialize(
         forecast_demand(demand.where(F.col("day") <= 0), today, horizon_days)
@@ -52,6 +53,14 @@ def category_demand_forecast(
     return judged.select("category_id", order_date, F.col("demand").alias("actual"), "forecast")
 
 
+def category_demand_outlook(spark: SparkSession, source: ShopSource, horizon_days: int = 28) -> DataFrame:
+    """Forecast each category's daily orders for the days after the latest order, from all of its history."""
+    shop = open_shop(spark, source)
+    today = read_marks(shop["orders"]).latest_order_date
+    forecasts = forecast_demand(_demand(shop, today), today, horizon_days)
+    return forecasts.select("category_id", F.date_add(today, "day").alias("order_date"), "forecast")
+
+
 def forecast_demand(history: DataFrame, today: Column, horizon_days: int) -> DataFrame:
     """The ``forecast`` for each ``category_id`` and coming ``day``, from the ``demand`` of past days.
 
@@ -69,11 +78,11 @@ def forecast_demand(history: DataFrame, today: Column, horizon_days: int) -> Dat
     )
 
 
-def _demand(shop: Shop) -> DataFrame:
-    """The number of distinct orders per category and day."""
-    dates = shop["orders"].select("order_id", "order_date").dropna().distinct()
-    dated = ordered_categories(shop).join(dates, "order_id")
-    return dated.groupBy("category_id", "order_date").agg(F.count("*").alias("demand"))
+def _demand(shop: Shop, today: Column) -> DataFrame:
+    """The number of distinct orders per category and ``day``, counted from ``today``."""
+    days = shop["orders"].select("order_id", F.datediff("order_date", today).alias("day")).dropna().distinct()
+    dated = ordered_categories(shop).join(days, "order_id")
+    return materialize(dated.groupBy("category_id", "day").agg(F.count("*").alias("demand")))
 
 
 def _calendar_shape(history: DataFrame, today: Column, horizon_days: int) -> DataFrame:

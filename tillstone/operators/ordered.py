@@ -130,7 +130,9 @@ def _within_slice(partition_by: Sequence[str], order_by: Order) -> WindowSpec:
 
 
 def _across_slices(partition_by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition_by).orderBy(SLICE)
+    # Without a partition expression Spark logs that all data moves to one task, although only the summaries do.
+    groups = partition_by or [F.col(SLICE) >= 0]
+    return Window.partitionBy(*groups).orderBy(SLICE)
 
 
 def _earlier(partition_by: Sequence[str]) -> WindowSpec:

@@ -60,7 +60,7 @@ def orders_merge_log(
     """Merge the feed's unfinished batches into the silver orders and return the load log."""
     warehouse, shop = open_warehouse(spark, warehouse), open_shop(spark, source)
     stored_orders(warehouse, shop)
-    return merge_pending_batches(warehouse, shop["order_updates"], stop_after)
+    return merge_pending_batches(warehouse, shop["order_updates"], stop_after).orderBy("batch_no")
 
 
 def orders_upsert(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:

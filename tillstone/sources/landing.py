@@ -1,21 +1,25 @@
 """Reading a landing area of CSV files line by line, without interpreting them."""
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import materialize
 
 
 def read_landing_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
     """The lines of all files at ``<folder>/<entity>/<file_name>``, as the ``csv_lines`` table.
 
-    A large file is read in blocks by many tasks. Lines are numbered within their block, and the sizes of the
-    blocks before it turn that into the line number, so no file has to pass through a single task.
+    A file name may include subfolders. A large file is read in blocks by many tasks. Lines are numbered within
+    their block, and the sizes of the blocks before it turn that into the line number, so no file has to pass
+    through a single task.
     """
+    location = Folder(spark, os.fspath(folder)).location
     lines = materialize(
-        spark.read.text(f"{folder}/*/*").select(
+        spark.read.text(location, recursiveFileLookup=True).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -23,11 +27,18 @@ def read_landing_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFr
         )
     )
     lines_before = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("block")) - F.count("*")
-    blocks = lines.groupBy("path", "block").agg((lines_before + 1 - F.min("line_id")).alias("shift"))
-    # Paths are URIs. The decoder is meant for forms and would turn a plus sign into a space.
-    steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-    named = materialize(blocks.withColumns({"entity": F.element_at(steps, -2), "file_name": F.element_at(steps, -1)}))
-    line_no = (F.col("line_id") + F.col("shift")).cast("int")
-    return lines.join(named, ["path", "block"]).select(
-        "line_id", "entity", "file_name", line_no.alias("line_no"), "line_text"
+    blocks = materialize(
+        lines.groupBy("path", "block")
+        .agg((lines_before + 1 - F.min("line_id")).alias("shift"))
+        .withColumns(_entity_and_file_name(F.col("path"), location))
     )
+    line_no = (F.col("line_id") + F.col("shift")).cast("int").alias("line_no")
+    return lines.join(blocks, ["path", "block"]).select("line_id", "entity", "file_name", line_no, "line_text")
+
+
+def _entity_and_file_name(uri: Column, location: str) -> dict[str, Column]:
+    # The decoder is meant for forms and would turn a plus sign into a space.
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    depth = len(re.findall("[^/]+", location))
+    steps = F.split(path, "/+", depth + 2)
+    return {"entity": F.get(steps, depth), "file_name": F.element_at(steps, -1)}

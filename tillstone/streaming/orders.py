@@ -27,16 +27,13 @@ def upsert_orders(updates: DataFrame, warehouse: Warehouse, every: str | None =
     A side table remembers which changes were applied, so a late or redelivered one never replaces a newer one.
     It is written after the merge: if the job fails in between, the same merge is repeated and changes nothing.
     """
-    job = "upsert_orders"
-    stamp = F.struct(*CHANGE_ORDER)
+    job, spark = "upsert_orders", warehouse.spark
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_changes(batch)
-        if warehouse.exists(APPLIED_CHANGES):
-            applied = warehouse.read(APPLIED_CHANGES).select("order_id", stamp).toDF("applied_to", "stamp")
-            superseded = (F.col("order_id") == F.col("applied_to")) & (stamp <= F.col("stamp"))
-            latest = latest.join(applied, superseded, "left_anti")
-        with materialized(warehouse.spark, latest) as news:
+        with (
+            materialized(spark, latest_changes(batch)) as changes,
+            materialized(spark, _newer_than_applied(changes, warehouse)) as news,
+        ):
             merge_changes(warehouse, news)
             append_once(warehouse, APPLIED_CHANGES, news.select("order_id", *CHANGE_ORDER), job, batch_id)
 
@@ -76,24 +73,25 @@ def track_fulfilment(updates: DataFrame, warehouse: Warehouse, every: str | None
     the order of arrival nor a replay can alter the result.
     """
     closes = F.col("order_status").isin(OrderStatus.DELIVERED, OrderStatus.CANCELLED)
-    sightings = updates.select(
-        "order_id",
-        F.col("changed_at").alias("opened_at"),
-        F.when(closes, F.struct(*CHANGE_ORDER, "order_status")).alias("closing"),
-    )
+    extremes = [
+        F.min("changed_at").alias("opened_at"),
+        F.min(F.when(closes, F.struct(*CHANGE_ORDER, "order_status"))).alias("closing"),
+        F.max("changed_at").alias("latest_change"),
+    ]
 
     def fold(batch: DataFrame, _: int) -> None:
-        with materialized(warehouse.spark, batch) as arrived:
-            clock = F.greatest(F.max("opened_at"), _feed_clock(warehouse))
+        with materialized(warehouse.spark, batch.groupBy("order_id").agg(*extremes)) as arrived:
+            clock = F.greatest(F.max("latest_change"), _feed_clock(warehouse))
             notes = {"latest_change": arrived.agg(clock.cast("string")).first()[0]}
             if not warehouse.exists(ORDER_PROGRESS):
                 warehouse.overwrite(ORDER_PROGRESS, _progress(arrived), partition_by=["week"], notes=notes)
                 return
-            known = warehouse.read(ORDER_PROGRESS).join(arrived.select("order_id").distinct(), "order_id", "left_semi")
-            with materialized(warehouse.spark, _progress(arrived.unionByName(known.drop("week")))) as progress:
+            known = warehouse.read(ORDER_PROGRESS).join(arrived, "order_id", "left_semi")
+            sightings = arrived.unionByName(known, allowMissingColumns=True)
+            with materialized(warehouse.spark, _progress(sightings)) as progress:
                 merge_into(warehouse, ORDER_PROGRESS, progress, "order_id", check_source=False, notes=notes)
 
-    return start_job("track_fulfilment", sightings, warehouse, fold, every)
+    return start_job("track_fulfilment", updates, warehouse, fold, every)
 
 
 def order_fulfilment(warehouse: Warehouse, overdue_after_hours: int = OVERDUE_AFTER_HOURS) -> DataFrame:
@@ -113,6 +111,16 @@ def order_fulfilment(warehouse: Warehouse, overdue_after_hours: int = OVERDUE_AF
     )
 
 
+def _newer_than_applied(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The side table is cut down to these orders first, so that a small micro-batch does not shuffle all of it."""
+    if not warehouse.exists(APPLIED_CHANGES):
+        return changes
+    stamp = F.struct(*CHANGE_ORDER)
+    applied = warehouse.read(APPLIED_CHANGES).join(changes, "order_id", "left_semi")
+    superseded = (F.col("order_id") == F.col("applied_to")) & (stamp <= F.col("stamp"))
+    return changes.join(applied.select("order_id", stamp).toDF("applied_to", "stamp"), superseded, "left_anti")
+
+
 def _progress(sightings: DataFrame) -> DataFrame:
     per_order = sightings.where(F.col("order_id").isNotNull()).groupBy("order_id")
     earliest = per_order.agg(F.min("opened_at").alias("opened_at"), F.min("closing").alias("closing"))
