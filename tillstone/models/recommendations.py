@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.models.holdout import last_training_day, store_verdict
+from tillstone.operators.checks import distinct_keys
 from tillstone.operators.frames import union_all
 from tillstone.operators.ordered import with_row_number
 from tillstone.session import run_together
@@ -40,6 +41,7 @@ def product_recommendations(
     """
     purchases = materialize(_purchases(open_shop(spark, source), held_out_days))
     training = purchases.where("in_training").select("customer_id", "product_id")
+    later = purchases.where("held_out")
     customers, popularity = run_together(spark, [partial(_customers, training), partial(_popularity, training)])
 
     def by_taste() -> DataFrame:
@@ -48,13 +50,14 @@ def product_recommendations(
         return materialize(best_unbought(training, members, rankings, offers))
 
     def best_sellers() -> DataFrame:
-        everyone = {"group": F.lit(0)}
-        ranking = popularity.withColumns(everyone)
-        return materialize(best_unbought(training, customers.withColumns(everyone), ranking, offers))
+        # These offers serve only to count hits, which a customer who bought nothing later cannot add to.
+        came_back = customers.join(distinct_keys(later, "customer_id"), "customer_id")
+        members, ranking = (rows.withColumn("group", F.lit(0)) for rows in (materialize(came_back), popularity))
+        return materialize(best_unbought(training, members, ranking, offers))
 
     offered = dict(zip(["model", "baseline"], run_together(spark, [by_taste, best_sellers])))
     all_offers = union_all(rows.withColumn("method", F.lit(method)) for method, rows in offered.items())
-    hits = all_offers.join(purchases.where("held_out"), ["customer_id", "product_id"], "left_semi")
+    hits = all_offers.join(later, ["customer_id", "product_id"], "left_semi")
     verdict = hits.agg(*[F.count_if(F.col("method") == method).alias(f"{method}_hits") for method in offered])
     store_verdict(warehouse, "product_recommendations", verdict)
     return offered["model"]
