@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duck, frame, shop_of
+from tests.support import bag, duck, frame, shop_of
 from tillstone import Shop
 from tillstone.models import recommendations
 from tillstone.models.anomalies import order_line_anomalies
@@ -223,6 +223,7 @@ def test_anomalies_are_slips_but_not_discounts_or_wholesale(spark):
     usual = [(order, product, 1 + order % 3, Decimal(100)) for order in range(30) for product in (1, 2, 3)]
     innocent = [(40, 1, 1, Decimal(60)), (41, 1, 60, Decimal(90)), (41, 2, 50, Decimal(90))]
     innocent += [(42, 1, -900, Decimal(100)), (43, 8, 1, Decimal(7)), (44, None, None, None)]
+    innocent += [(50, 1, -222, Decimal(100))] * 2 + [(45, 1, -(2**31), Decimal(100))]
     slips = {
         (50, 1, 222, Decimal(100)): "quantity_high",
         (51, 2, 1, Decimal(1000)): "price_high",
@@ -231,7 +232,9 @@ def test_anomalies_are_slips_but_not_discounts_or_wholesale(spark):
         (None, None, 5000, Decimal(5)): "quantity_high",
     }
     shop = shop_of(spark, order_items=usual + innocent + list(slips), products=[(9, "rare", 1, 1, Decimal(5), 1)])
-    assert {row[:4]: row.reason for row in order_line_anomalies(spark, shop).collect()} == slips
+    flagged = order_line_anomalies(spark, shop).collect()
+    assert bag([(row[:4], row.reason) for row in flagged]) == bag(list(slips.items()))
+    assert [row.order_id for row in flagged if row.is_reversed] == [50]
 
 
 def test_anomalies_are_few_and_include_every_absurd_quantity(spark, data_dir):
@@ -239,3 +242,4 @@ def test_anomalies_are_few_and_include_every_absurd_quantity(spark, data_dir):
     flagged, absurd = order_line_anomalies(spark, shop), F.col("quantity") > 1000
     assert flagged.where(absurd).count() == shop["order_items"].where(absurd).count() > 0
     assert flagged.count() < shop["order_items"].count() / 200
+    assert flagged.where(absurd & (F.col("verdict") != "implausible")).isEmpty()

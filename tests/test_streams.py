@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.support import Stopped, bag, frame, shop_of, stopping_before
 from tillstone.jobs import STREAMING_JOBS
 from tillstone.plans.silver import SILVER_ORDERS, stored_orders
-from tillstone.streaming.orders import APPLIED_CHANGES, HOURLY_STATUS_COUNTS, hourly_status_counts, order_fulfilment
+from tillstone.streaming.orders import APPLIED_CHANGES, HOURLY_STATUS_COUNTS, SEEN_CHANGES, order_fulfilment
 from tillstone.streaming.payments import QUARANTINED_PAYMENTS, UNPAID_ORDERS, ingested_payments, matched_payments
 from tillstone.streaming.revenue import LIVE_CATEGORY_REVENUE
 from tillstone.streaming.runner import read_deliveries
@@ -106,8 +106,10 @@ def test_a_change_counts_once_and_in_its_own_hour_however_late_it_comes(warehous
     feed.deliver([first, first, weeks_later]).run_twice()
     with stopping_before(HOURLY_STATUS_COUNTS):
         feed.deliver([first, change(3, at(1, 9), 2, "Pending")]).run()
+    with stopping_before(SEEN_CHANGES):
+        feed.run()
     feed.run()
-    assert bag(hourly_status_counts(warehouse)) == bag([(at(1, 9), "Pending", 2), (at(30), None, 1)])
+    assert bag(warehouse.read(HOURLY_STATUS_COUNTS)) == bag([(at(1, 9), "Pending", 2), (at(30), None, 1)])
 
 
 def test_an_order_is_unpaid_until_a_payment_within_the_term_arrives(warehouse, tmp_path):

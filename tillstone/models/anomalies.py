@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.checks import value_counts
 from tillstone.operators.frames import splittable
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 
 # Values are compared as logarithms, since a slip such as an extra digit multiplies a value.
@@ -25,24 +26,17 @@ def order_line_anomalies(spark: SparkSession, source: ShopSource, threshold: flo
     """Flag positive quantities far above, and positive prices far from, what is usual for the product.
 
     ``score`` is the distance from the product's median in robust standard deviations, which the mistakes
-    themselves cannot inflate. A large quantity is excused as far as the order's other lines are large too,
-    because that is a wholesale order. ``reason`` is ``quantity_high``, ``price_high`` or ``price_low``.
+    themselves cannot inflate. Up to twice the threshold, a line could still be a bulk purchase or a clearance
+    price, and its ``verdict`` is ``unusual``; beyond that it is ``implausible``. A large quantity is excused as far
+    as the order's other lines are large too, because that is a wholesale order. ``reason`` is ``quantity_high``,
+    ``price_high`` or ``price_low``, and ``is_reversed`` says that another line has already taken this one back.
     """
     shop = open_shop(spark, source)
     items = shop["order_items"]
     lines = items.where((F.col("quantity") > 0) & (F.col("price_at_purchase") > 0))
-    list_prices = shop["products"].where(F.col("price") > 0).groupBy("product_id").agg(F.max("price").alias("price"))
-    habits = _product_habits(lines).join(list_prices, "product_id", "full")
-
-    compared = lines.join(splittable(habits), "product_id", "left").select(
-        *items.columns,
-        F.coalesce(F.col("quantities")[1], F.lit(0.0)).alias("quantity_centre"),
-        F.coalesce(F.col("prices")[1], F.log("price")).alias("price_centre"),
-        _spread("quantities", MIN_QUANTITY_SPREAD).alias("quantity_spread"),
-        _spread("prices", MIN_PRICE_SPREAD).alias("price_spread"),
-    )
     price_score = (F.log("price_at_purchase") - F.col("price_centre")) / F.col("price_spread")
-    suspects = compared.where(F.greatest(_quantity_score(F.col("quantity_centre")), F.abs(price_score)) > threshold)
+    stands_out = F.greatest(_quantity_score(F.col("quantity_centre")), F.abs(price_score)) > threshold
+    suspects = _with_usual_values(lines, shop["products"]).where(stands_out)
 
     orders = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(F.log("quantity")).alias("bulk"))
     other_lines = F.try_divide(F.col("bulk") - F.log("quantity"), F.col("lines") - 1)
@@ -52,16 +46,40 @@ def order_line_anomalies(spark: SparkSession, source: ShopSource, threshold: flo
     return (
         suspects.join(splittable(orders), "order_id", "left")
         .where(score > threshold)
+        .join(splittable(_reversals(items)), ["order_id", "product_id", "quantity"], "left")
         .select(
             *items.columns,
             F.round(F.exp("quantity_centre"), 1).alias("usual_quantity"),
             F.round(F.exp("price_centre"), 2).alias("usual_price"),
             reason.alias("reason"),
             score.alias("score"),
+            F.when(score > 2 * threshold, "implausible").otherwise("unusual").alias("verdict"),
+            F.col("reversals").isNotNull().alias("is_reversed"),
         )
     )
 
 
+def _with_usual_values(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each line the centre and spread of its product's log quantities and log prices."""
+    list_prices = products.where(F.col("price") > 0).groupBy("product_id").agg(F.max("price").alias("price"))
+    usual = {
+        "quantity_centre": F.col("quantities")[1],
+        "price_centre": F.coalesce(F.col("prices")[1], F.log("price")),
+        "quantity_spread": _spread("quantities", MIN_QUANTITY_SPREAD),
+        "price_spread": _spread("prices", MIN_PRICE_SPREAD),
+    }
+    habits = _product_habits(lines).join(list_prices, "product_id", "full").withColumns(usual)
+    described = lines.join(materialize(habits.select("product_id", *usual)), "product_id", "left")
+    return described.fillna({"quantity_centre": 0.0, "quantity_spread": MIN_QUANTITY_SPREAD})
+
+
+def _reversals(items: DataFrame) -> DataFrame:
+    """The quantities that negative lines take back, per order and product."""
+    taken_back = F.try_multiply("quantity", F.lit(-1)).alias("quantity")
+    negative = items.where(F.col("quantity") < 0)
+    return negative.groupBy("order_id", "product_id", taken_back).agg(F.count("*").alias("reversals"))
+
+
 def _product_habits(lines: DataFrame) -> DataFrame:
     """The quartiles of each product's log ``quantities`` and log ``prices``.
 

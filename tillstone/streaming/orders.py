@@ -11,7 +11,7 @@ from tillstone.plans.merges import merge_changes
 from tillstone.sources.schemas import OrderStatus
 from tillstone.sources.scratch import materialized
 from tillstone.sources.warehouse import Warehouse
-from tillstone.streaming.runner import append_once, start_job
+from tillstone.streaming.runner import append_once, has_batch, start_job
 
 APPLIED_CHANGES = "applied_order_changes"
 SEEN_CHANGES = "seen_order_changes"
@@ -44,26 +44,22 @@ def count_hourly_statuses(updates: DataFrame, warehouse: Warehouse, every: str |
     """Keep a table of distinct changes per hour of event time and status.
 
     A copy may come any time later, so ids cannot be forgotten. Rather than in ever-growing stream state they are
-    stored by the week of the change. A copy falls in the same week as its original, so a micro-batch reads and
-    recounts only the weeks it touches.
+    stored by the week of the change. A copy falls in the same week as its original, so a micro-batch looks its ids
+    up in only the weeks it touches, and adds those that are new to the counts.
     """
     job = "count_hourly_statuses"
     hour, week = hour_start("changed_at").alias("hour_start"), week_start("changed_at").alias("week")
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         with materialized(warehouse.spark, batch.distinct()) as changes:
-            weeks = partitions_of(changes, ["week"])
-            append_once(warehouse, SEEN_CHANGES, changes, job, batch_id, partition_by=["week"])
-        seen = warehouse.read(SEEN_CHANGES, weeks).groupBy("hour_start", "order_status", "week")
-        counts = seen.agg(F.count_distinct("update_id").alias("change_count"))
-        warehouse.replace_partitions(HOURLY_STATUS_COUNTS, counts, weeks, partition_by=["week"])
+            # The ids are stored last, so that a batch which is repeated does not find its own.
+            if not has_batch(warehouse, HOURLY_STATUS_COUNTS, job, batch_id):
+                counts = _counts_including(_unseen(changes, warehouse), warehouse)
+                warehouse.overwrite(HOURLY_STATUS_COUNTS, counts, notes={job: batch_id})
+            ids = changes.select("update_id", "week")
+            append_once(warehouse, SEEN_CHANGES, ids, job, batch_id, partition_by=["week"])
 
-    return start_job(job, updates.select("update_id", hour, "order_status", week), warehouse, recount, every)
-
-
-def hourly_status_counts(warehouse: Warehouse) -> DataFrame:
-    """``hour_start``, ``order_status`` and ``change_count`` of everything streamed so far."""
-    return warehouse.read(HOURLY_STATUS_COUNTS).drop("week")
+    return start_job(job, updates.select("update_id", hour, "order_status", week), warehouse, add, every)
 
 
 def track_fulfilment(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -121,6 +117,20 @@ def _newer_than_applied(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return changes.join(applied.select("order_id", stamp).toDF("applied_to", "stamp"), superseded, "left_anti")
 
 
+def _unseen(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    if not warehouse.exists(SEEN_CHANGES):
+        return changes
+    seen = warehouse.read(SEEN_CHANGES, partitions_of(changes, ["week"]))
+    return changes.join(seen.join(changes, "update_id", "left_semi"), "update_id", "left_anti")
+
+
+def _counts_including(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    counts = changes.select("hour_start", "order_status", F.lit(1).alias("change_count"))
+    if warehouse.exists(HOURLY_STATUS_COUNTS):
+        counts = counts.unionByName(warehouse.read(HOURLY_STATUS_COUNTS))
+    return counts.groupBy("hour_start", "order_status").agg(F.sum("change_count").alias("change_count"))
+
+
 def _progress(sightings: DataFrame) -> DataFrame:
     per_order = sightings.where(F.col("order_id").isNotNull()).groupBy("order_id")
     earliest = per_order.agg(F.min("opened_at").alias("opened_at"), F.min("closing").alias("closing"))

@@ -35,9 +35,14 @@ def start_job(
     return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
 
 
+def has_batch(warehouse: Warehouse, table: str, job: str, batch_id: int) -> bool:
+    """Whether a table already includes a micro-batch. A job notes the batch number with each of its writes."""
+    return warehouse.notes(table).get(job, -1) >= batch_id
+
+
 def append_once(
     warehouse: Warehouse, table: str, rows: DataFrame, job: str, batch_id: int, partition_by: Sequence[str] = ()
 ) -> None:
-    """Append a micro-batch unless the table has it. The batch number is published together with the rows."""
-    if warehouse.notes(table).get(job, -1) < batch_id:
+    """Append a micro-batch unless the table has it."""
+    if not has_batch(warehouse, table, job, batch_id):
         warehouse.append(table, rows, partition_by=partition_by, notes={job: batch_id})
