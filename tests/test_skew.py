@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, duck
 from tillstone.jobs import batch_jobs
+from tillstone.operators.merge import latest_per_key, merge_into
 from tillstone.sources.schemas import SCHEMAS
 from tillstone.sources.shop import open_shop
+from tillstone.sources.warehouse import open_warehouse
 
 JOBS = """
     approx_monthly_buyers approx_order_value_quantiles basket_pairs category_demand_forecast category_monthly_growth
     csv_schema_inference customer_identity_groups customer_lifetime_summary customer_revenue_rank double_charges
-    feed_delivery_report join_row_preservation new_and_returning_revenue order_detail_full order_items_quarantine
-    order_line_anomalies order_status_transitions orders_merge_preview orphan_order_items payment_reconciliation
-    product_rank_in_category reorder_gaps revenue_rollup seller_scorecard stock_cover timeline_violations
+    duplicate_keys feed_delivery_report join_row_preservation new_and_returning_revenue order_detail_full
+    order_items_quarantine order_line_anomalies order_status_transitions orders_merge_preview orphan_order_items
+    payment_reconciliation product_rank_in_category reorder_gaps revenue_rollup seller_scorecard stock_cover
+    timeline_violations
 """.split()
 
 # The columns in which a third of the rows get one value, each with the expression whose hash picks those rows.
@@ -66,6 +69,12 @@ def plain_window(spark, folder):
     return lines.withColumn("place", F.rank().over(Window.partitionBy("product_id").orderBy("quantity")))
 
 
+def merge_into_a_hot_key(spark, folder):
+    warehouse, lines = open_warehouse(spark, None), open_shop(spark, folder)["order_items"]
+    warehouse.overwrite("lines", lines)
+    return merge_into(warehouse, "lines", latest_per_key(lines.dropna(), ["order_id"], ["product_id"]), "order_id")
+
+
 def write_skewed_shop(source, folder):
     with duck(source) as connection:
         for table, schema in SCHEMAS.items():
@@ -82,7 +91,7 @@ def write_skewed_shop(source, folder):
 def run_jobs(folder):
     own_settings = {"spark.eventLog.dir": f"{folder}/events", "spark.checkpoint.dir": f"{folder}/shared"}
     with SparkSession.builder.master("local[*]").config(map=SETTINGS | own_settings).getOrCreate() as spark:
-        for job in [plain_window, *map(batch_jobs().get, JOBS)]:
+        for job in [plain_window, merge_into_a_hot_key, *map(batch_jobs().get, JOBS)]:
             spark.sparkContext.setLocalProperty("job", job.__name__)
             job(spark, folder).write.format("noop").mode("overwrite").save()
 
@@ -112,6 +121,6 @@ def test_a_plain_window_is_caught(largest_shares):
     assert largest_shares["plain_window"] > 1 / 3
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", ["merge_into_a_hot_key", *JOBS])
 def test_no_task_takes_a_hot_key_whole(largest_shares, job):
     assert largest_shares[job] < MAX_SHARE

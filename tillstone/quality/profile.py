@@ -12,6 +12,7 @@ from tillstone.marketplace.rules import VALID_RANGES, is_out_of_range, offences
 from tillstone.operators.checks import any_of, null_counts, repeated_keys, value_counts
 from tillstone.operators.frames import rows_of, union_all
 from tillstone.sources.schemas import ENTITIES, Entity, OrderStatus, PaymentStatus
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget, open_warehouse
 
@@ -42,19 +43,26 @@ def quality_audit(spark: SparkSession, source: ShopSource, warehouse: WarehouseT
 
 
 def duplicate_keys(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The ids that occur more than once. ``distinct_rows`` is 1 for plain copies and more for conflicts."""
+    """The ids that occur more than once. ``distinct_rows`` is 1 for plain copies and more for conflicts.
+
+    The ids are counted on their own first, so that whole rows are compared only for the few that repeat.
+    """
     shop = open_shop(spark, source)
-    variants = union_all(
-        value_counts(shop[entity.name], list(entity.columns)).select(
-            F.lit(entity.name).alias("entity"), F.col(entity.key[0]).alias("key_value"), "row_count"
+    keys = {name: entity.key[0] for name, entity in ENTITIES.items() if len(entity.key) == 1}
+    repeated = materialize(
+        union_all(
+            repeated_keys(shop[entity], [key]).select(F.lit(entity), "*").toDF("entity", "key_value", "row_count")
+            for entity, key in keys.items()
         )
-        for entity in ENTITIES.values()
-        if len(entity.key) == 1
     )
-    per_key = variants.groupBy("entity", "key_value").agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows")
+    variants = union_all(
+        shop[entity]
+        .join(repeated.where(F.col("entity") == entity), F.col(key).eqNullSafe(F.col("key_value")))
+        .distinct()
+        .select(*repeated.columns)
+        for entity, key in keys.items()
     )
-    return per_key.where(F.col("row_count") > 1)
+    return variants.groupBy(*repeated.columns).agg(F.count("*").alias("distinct_rows"))
 
 
 def duplicate_order_products(spark: SparkSession, source: ShopSource) -> DataFrame:
