@@ -1,5 +1,6 @@
 """What the loads of unchecked CSV files store. The broken lines are made up for the tests."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -7,14 +8,15 @@ import pytest
 from tests.support import bag, shop_of, stopping_before
 from tillstone.plans.landing import (
     LANDED_FILES,
-    LANDED_ORDER_ITEMS,
     LANDED_ROWS,
     MALFORMED_LINES,
-    REJECTED_ORDER_ITEM_LINES,
     bronze_schema_replace,
     csv_landing_load,
     csv_order_items_ingest,
+    csv_typed_load,
 )
+from tillstone.plans.silver import silver_sellers
+from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import SchemaMismatchError
 
 MONDAY = ("orders", "monday.csv", ["id,note", '1,"a,b"', "", "id,note", '2,"open', "3"])
@@ -53,8 +55,8 @@ def test_order_lines_are_matched_by_header_name_or_quarantined_with_their_text(s
     moved = ("order_items", "moved.csv", [header, " 2 ,gift,9.5,,1", "two,,9.5,7,1", "2,,9.5"])
     short = ("order_items", "short.csv", ["order_id,quantity", "1,2"])
     csv_order_items_ingest(spark, delivery(spark, moved, short), warehouse)
-    assert bag(warehouse.read(LANDED_ORDER_ITEMS)) == bag([(1, "moved.csv", 2, 1, None, 2, Decimal("9.5"))])
-    assert bag(warehouse.read(REJECTED_ORDER_ITEM_LINES).drop("line_id")) == bag(
+    assert bag(warehouse.read("bronze_landed_order_items")) == bag([(1, "moved.csv", 2, 1, None, 2, Decimal("9.5"))])
+    assert bag(warehouse.read("quarantine_landed_order_items").drop("line_id")) == bag(
         [
             ("moved.csv", 3, "two,,9.5,7,1", "type"),
             ("moved.csv", 4, "2,,9.5", "malformed"),
@@ -63,6 +65,15 @@ def test_order_lines_are_matched_by_header_name_or_quarantined_with_their_text(s
     )
 
 
+def test_typed_files_can_feed_the_silver_layer(spark, warehouse):
+    header = "seller_id,seller_name,city,rating,joining_date"
+    lines = [header, '1,"Kiln, The",,4.5,2024-02-29', "2,Loom,Elmby,NaN,2024-01-01", "3,Mill,Elmby,4,2023-02-29"]
+    counts = csv_typed_load(spark, delivery(spark, ("sellers", "all.csv", lines)), warehouse)
+    assert bag(counts.where("entity = 'sellers'")) == bag([("sellers", 1, 0, 0, 2)])
+    published = silver_sellers(spark, Shop.from_warehouse(warehouse, "bronze_landed"), warehouse)
+    assert bag(published) == bag([(1, "Kiln, The", None, 4.5, date(2024, 2, 29))])
+
+
 def test_changed_columns_replace_a_table_only_on_request(spark, warehouse):
     shop = delivery(spark, MONDAY, TUESDAY, orders=[(9, 9, None, "Pending")])
     with pytest.raises(SchemaMismatchError):

@@ -18,6 +18,7 @@ from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
 from tillstone.streaming.runner import read_deliveries
 
+LAYERS = ("bronze", "bronze_landed", "silver")
 PREVIEW_ROWS = 50
 
 
@@ -178,7 +179,7 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--csv", metavar="FOLDER", help="FOLDER/<table>.csv")
     group.add_argument("--landing", metavar="FOLDER", help="unchecked files at FOLDER/<entity>/<file>")
     group.add_argument("--catalog", metavar="PREFIX", help="catalog tables named PREFIX<table>")
-    group.add_argument("--layer", choices=["bronze", "silver"], default="silver", help="a layer of the warehouse")
+    group.add_argument("--layer", choices=LAYERS, default="silver", help="a layer of the warehouse")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:

@@ -4,6 +4,7 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # The accepted spellings of whole numbers, decimal numbers, money and dates.
 INTEGER = "-?[0-9]+"
@@ -42,6 +43,22 @@ def parse_date(text: Column) -> Column:
     return F.when(fully_matches(text, ISO_DATE), text.try_cast("date"))
 
 
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """A value of any type that the marketplace tables use."""
+    match data_type.typeName():
+        case "string":
+            return text
+        case "integer" | "long":
+            return parse_integer(text, data_type.simpleString())
+        case "double":
+            return F.when(fully_matches(text, NUMBER), text.try_cast("double"))
+        case "decimal":
+            return parse_amount(text)
+        case "date":
+            return parse_date(text)
+    raise TypeError(f"cannot read text as {data_type.simpleString()}")
+
+
 def email_domain(email: Column) -> Column:
     """The text between the first ``@`` and the next one or the end; null without an ``@``."""
     return F.get(F.split(email, "@"), 1)

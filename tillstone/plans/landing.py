@@ -1,43 +1,30 @@
-"""Inspecting and loading delivered CSV files whose headers and contents cannot be trusted.
-
-The input has one row per line (see ``tillstone.sources.landing``). Lines are never grouped by file: each meets
-its file's header through a join, so one huge file spreads over the cluster like many small ones.
-"""
+"""Loading delivered CSV files line by line, so that a broken line costs one row and not the whole load."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tillstone.functions.csv_fields import split_fields
-from tillstone.functions.text import (
-    NUMBER,
-    ascii_fold,
-    empty_to_null,
-    fully_matches,
-    parse_amount,
-    parse_date,
-    parse_integer,
-)
+from tillstone.functions.text import empty_to_null, fully_matches, parse_as
+from tillstone.marketplace.deliveries import FILE, data_lines, file_headers, named_field
 from tillstone.operators.checks import any_of, null_counts
-from tillstone.operators.frames import cached, splittable
+from tillstone.operators.frames import cached, splittable, union_all
 from tillstone.plans.bronze import store_bronze
 from tillstone.session import run_together
-from tillstone.sources.schemas import ENTITIES
-from tillstone.sources.scratch import materialize
+from tillstone.sources.schemas import ENTITIES, Entity
 from tillstone.sources.shop import ShopSource, open_shop
-from tillstone.sources.warehouse import SchemaMismatchError, WarehouseTarget, open_warehouse
+from tillstone.sources.warehouse import SchemaMismatchError, Warehouse, WarehouseTarget, open_warehouse
 
 log = logging.getLogger(__name__)
 
 LANDED_ROWS = "bronze_landed_rows"
 LANDED_FILES = "landed_files"
 MALFORMED_LINES = "quarantine_landed_lines"
-LANDED_ORDER_ITEMS = "bronze_landed_order_items"
-REJECTED_ORDER_ITEM_LINES = "quarantine_landed_order_items"
 
-FILE = ["entity", "file_name"]
+# The names that a delivered column may have to become a column of a table.
 COLUMN_NAME = "[a-z][a-z0-9_]*"
 
 # A delivery with more distinct column names than this is not a table, and is refused.
@@ -52,30 +39,6 @@ LINE_KINDS = {
 }
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each header's ``header_text``, its fields as ``header`` and, trimmed and lower-cased, as ``names``.
-
-    Both lists are null if the header is badly quoted. The result is stored, so that its true size decides
-    whether the lines have to be shuffled to meet it.
-    """
-    first_lines = lines.where(F.col("line_no") == 1)
-    headers = first_lines.groupBy(*FILE).agg(F.min_by("line_text", "line_id").alias("header_text"))
-    parsed = headers.withColumn("header", split_fields(F.col("header_text")))
-    return materialize(parsed.withColumn("names", F.transform("header", ascii_fold)))
-
-
-def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line after the first, with the columns of its file's header, its ``fields`` and its ``kind``."""
-    joined = lines.where(F.col("line_no") != 1).join(headers, FILE, "left")
-    kind = (
-        F.when(F.col("line_text") == "", "blank")
-        .when(F.col("line_text") == F.col("header_text"), "header_repeat")
-        .when(F.array_size("fields") == F.array_size("header"), "row")
-        .otherwise("malformed")
-    )
-    return splittable(joined).withColumn("fields", split_fields(F.col("line_text"))).withColumn("kind", kind)
-
-
 def csv_landing_load(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
     """Load new files into bronze, quarantine their malformed lines, and account for every line of every file.
 
@@ -110,94 +73,40 @@ def csv_landing_load(spark: SparkSession, source: ShopSource, warehouse: Warehou
         return warehouse.append(LANDED_FILES, account, notes=load)
 
 
-def csv_order_items_ingest(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
-    """Read order line files into a typed table, matching columns by name, and quarantine what does not fit.
+def ingest_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> DataFrame:
+    """Store one entity's files as ``bronze_landed_<entity>`` and their rejects as ``quarantine_landed_<entity>``.
 
     Returns every data line, with its values or with a ``reject_reason``: ``header`` if the file does not name
-    each column exactly once, ``malformed`` for a broken line, ``type`` for a value that cannot be read.
+    each declared column exactly once, ``malformed`` for a broken line, ``type`` for a value that cannot be read.
     """
-    warehouse = open_warehouse(spark, warehouse)
-    lines = open_shop(spark, source)["csv_lines"].where(F.col("entity") == "order_items")
-    readers = {
-        "order_id": parse_integer,
-        "product_id": parse_integer,
-        "quantity": partial(parse_integer, data_type="int"),
-        "price_at_purchase": parse_amount,
-    }
-    declared_names = F.sort_array(F.filter("names", lambda name: name.isin(*readers)))
-    headers = file_headers(lines).where(declared_names == F.lit(sorted(readers)))
-
-    texts = data_lines(lines, headers).withColumns({name: empty_to_null(F.trim(_field(name))) for name in readers})
-    values = texts.withColumn("values", F.struct(*[read(F.col(name)).alias(name) for name, read in readers.items()]))
-    reason = (
-        F.when(F.col("names").isNull(), "header")
-        .when(F.col("kind").isin("blank", "malformed"), "malformed")
-        .when(any_of(F.col(name).isNotNull() & F.col("values")[name].isNull() for name in readers), "type")
-    )
-    origin = ["line_id", "file_name", "line_no"]
-    with cached(values.select(*origin, "line_text", "values.*", reason.alias("reject_reason"))) as judged:
-        is_rejected = F.col("reject_reason").isNotNull()
+    origin, is_rejected = ["line_id", "file_name", "line_no"], F.col("reject_reason").isNotNull()
+    judged = _typed_lines(lines.where(F.col("entity") == entity.name), entity.columns)
+    with cached(judged.select(*origin, *entity.columns, "line_text", "reject_reason")) as kept:
         outputs = {
-            LANDED_ORDER_ITEMS: judged.where(~is_rejected).select(*origin, *readers),
-            REJECTED_ORDER_ITEM_LINES: judged.where(is_rejected).select(*origin, "line_text", "reject_reason"),
+            f"bronze_landed_{entity.name}": kept.where(~is_rejected).select(*origin, *entity.columns),
+            f"quarantine_landed_{entity.name}": kept.where(is_rejected).select(*origin, "line_text", "reject_reason"),
         }
         accepted, rejected = warehouse.overwrite_all(outputs)
-    return accepted.unionByName(rejected, allowMissingColumns=True).select("line_id", *readers, "reject_reason")
+    return accepted.unionByName(rejected, allowMissingColumns=True).select("line_id", *entity.columns, "reject_reason")
 
 
-def csv_schema_inference(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The narrowest type that fits all non-empty values of each column of each file."""
+def csv_order_items_ingest(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
+    """Read order line files into a typed table, matching columns by name, and quarantine what does not fit."""
     lines = open_shop(spark, source)["csv_lines"]
-    headers = file_headers(lines)
-    rows = data_lines(lines, headers).where(F.col("kind") == "row")
-    values = rows.select(*FILE, F.posexplode("fields").alias("place", "value")).where(F.col("value") != "")
-
-    # Each number type includes the ones before it, so a column's type follows from its least and greatest.
-    types = ["int", "bigint", "double", "date", "string"]
-    value = F.col("value")
-    narrowest = (
-        F.when(parse_integer(value).between(-(2**31), 2**31 - 1), types.index("int"))
-        .when(parse_integer(value).isNotNull(), types.index("bigint"))
-        .when(fully_matches(value, NUMBER), types.index("double"))
-        .when(parse_date(value).isNotNull(), types.index("date"))
-        .otherwise(types.index("string"))
-    )
-    compatible = (F.max("type_no") <= types.index("double")) | (F.min("type_no") == F.max("type_no"))
-    inferred = F.when(compatible, F.get(F.lit(types), F.max("type_no"))).otherwise("string")
-
-    columns = headers.select(*FILE, F.posexplode("header").alias("place", "column_name"))
-    found = (
-        values.withColumn("type_no", narrowest)
-        .groupBy(*FILE, "place")
-        .agg(F.count("*").alias("value_count"), inferred.alias("inferred_type"))
-    )
-    return (
-        columns.join(found, [*FILE, "place"], "left")
-        .fillna({"value_count": 0, "inferred_type": "string"})
-        .select(*FILE, (F.col("place") + 1).alias("column_no"), "column_name", "value_count", "inferred_type")
-    )
+    return ingest_entity(open_warehouse(spark, warehouse), lines, ENTITIES["order_items"])
 
 
-def csv_header_drift(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Compare each file's header with its entity's declared columns: match, reordered, changed or unreadable."""
-    lines = open_shop(spark, source)["csv_lines"].where(F.col("entity").isin(*ENTITIES))
-    files = lines.select(*FILE).distinct().join(file_headers(lines), FILE, "left")
-    columns_by_entity = F.map_from_arrays(
-        F.lit(list(ENTITIES)), F.lit([list(entity.columns) for entity in ENTITIES.values()])
-    )
-    names, declared = F.col("names"), F.col("declared")
-    verdict = (
-        F.when(names.isNull(), "unreadable")
-        .when(names == declared, "match")
-        .when(F.sort_array(names) == F.sort_array(declared), "reordered")
-        .otherwise("changed")
-    )
-    return files.withColumn("declared", columns_by_entity[F.col("entity")]).select(
-        *FILE,
-        verdict.alias("verdict"),
-        F.array_join(F.array_except(declared, names), ",").alias("missing_columns"),
-        F.array_join(F.filter(names, lambda name: ~F.array_contains(declared, name)), ",").alias("extra_columns"),
-    )
+def csv_typed_load(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
+    """Read the files of all seven entities into typed tables, and count each one's accepted and rejected lines.
+
+    The tables form the layer ``bronze_landed``, from which any other job can read.
+    """
+    warehouse, lines = open_warehouse(spark, warehouse), open_shop(spark, source)["csv_lines"]
+    ingested = run_together(spark, [partial(ingest_entity, warehouse, lines, entity) for entity in ENTITIES.values()])
+    reason = F.col("reject_reason")
+    counts = [F.count_if(reason.isNull()).alias("accepted_rows")]
+    counts += [F.count_if(reason == name).alias(f"{name}_rejects") for name in ("header", "malformed", "type")]
+    return union_all(rows.select(F.lit(entity).alias("entity"), *counts) for entity, rows in zip(ENTITIES, ingested))
 
 
 def delivery_as_table(lines: DataFrame) -> DataFrame:
@@ -213,7 +122,7 @@ def delivery_as_table(lines: DataFrame) -> DataFrame:
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the delivery names more than {MAX_COLUMNS} columns")
     rows = data_lines(lines, headers).where(F.col("kind") == "row")
-    return rows.select(*[empty_to_null(_field(column)).alias(column) for column in columns])
+    return rows.select(*[empty_to_null(named_field(column)).alias(column) for column in columns])
 
 
 def bronze_schema_replace(
@@ -243,9 +152,18 @@ def bronze_schema_replace(
     return null_counts(stored).select("column_name", "row_count", filled.alias("filled_count"))
 
 
-def _field(name: str) -> Column:
-    """A line's field under a header name; null if its file has no such column."""
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+def _typed_lines(lines: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
+    """Each data line with the values of ``columns`` as far as they can be read, and its ``reject_reason``."""
+    declared_names = F.sort_array(F.filter("names", lambda name: name.isin(*columns)))
+    headers = file_headers(lines).where(declared_names == F.lit(sorted(columns)))
+    texts = {f"{name}_text": empty_to_null(F.trim(named_field(name))) for name in columns}
+    values = {name: parse_as(F.col(f"{name}_text"), data_type) for name, data_type in columns.items()}
+    reason = (
+        F.when(F.col("names").isNull(), "header")
+        .when(F.col("kind").isin("blank", "malformed"), "malformed")
+        .when(any_of(F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in columns), "type")
+    )
+    return data_lines(lines, headers).withColumns(texts).withColumns(values).withColumn("reject_reason", reason)
 
 
 def _unique_keys(header: Column) -> Column:
