@@ -45,12 +45,16 @@ def test_a_loaded_warehouse_serves_jobs_and_sql(spark, run, exports, tmp_path):
     run("run", "orders_from_id", "--warehouse", location, "--set", "first_id=505", "--output", tmp_path / "newest")
     assert bag(spark.read.parquet(str(tmp_path / "newest")).select("order_id")) == bag([(505,), (506,)])
 
+    run("book", exports / "orders.csv", location, "--as-completed")
+    booked = spark.sql("SELECT order_id, is_completed FROM silver_orders WHERE order_id > 506")
+    assert bag(booked) == bag([(507, 1), (508, 1), (509, 1)])
+
     run("compact", location, "bronze_sellers")
     assert "/bronze_sellers/data/" in run("unused", location)
 
 
 def test_results_go_to_csv_files_or_to_the_catalog(spark, run, exports, tmp_path):
-    job = ["run", "customers_in_state", "--csv", exports, "--set", "state=Upland"]
+    job = ["run", "customers_in_state", "--csv", exports, "--single-line", "--set", "state=Upland"]
     run(*job, "--output", tmp_path / "upland", "--format", "csv")
     run(*job, "--save-as", "upland_customers")
     expected = bag([("Bo Reed", "Elmby", "Upland")])

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, shop_of
 from tillstone import Shop
 from tillstone.jobs import batch_jobs
 
@@ -48,6 +48,18 @@ def test_any_report_can_leave_out_cancelled_orders(spark, shop):
     assert bag(JOBS["revenue_by_month"](spark, kept)) == bag([(2025, 1, Decimal("38.50")), (2025, 2, 18)])
 
 
+@pytest.mark.parametrize(("across_years", "january"), [(False, None), (True, -100)])
+def test_growth_crosses_a_year_end_only_on_request_and_is_null_after_a_zero(spark, across_years, january):
+    sales = [(None, 7), (date(2024, 12, 1), 10), (date(2025, 1, 1), 0), (date(2025, 3, 1), 4), (date(2025, 5, 1), 6)]
+    shop = shop_of(
+        spark,
+        orders=[(order, 1, day, "Delivered") for order, (day, _) in enumerate(sales)],
+        order_items=[(order, 1, 1, Decimal(price)) for order, (_, price) in enumerate(sales)],
+    )
+    growths = [row.growth_percentage for row in JOBS["monthly_growth"](spark, shop, across_years).collect()]
+    assert growths == [None, None, january, None, 50]
+
+
 @pytest.mark.parametrize(
     ("name", "options", "column", "expected"),
     [

@@ -24,10 +24,14 @@ def revenue_by_month(spark: SparkSession, source: ShopSource) -> DataFrame:
     return _monthly_revenue(open_shop(spark, source)).orderBy("order_year", "order_month")
 
 
-def monthly_growth(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Each month's revenue against the nearest earlier month of the same year that had any sales."""
+def monthly_growth(spark: SparkSession, source: ShopSource, across_years: bool = False) -> DataFrame:
+    """Each month's revenue against the nearest earlier month of the same year that had any sales.
+
+    With ``across_years``, a year's first month is compared with the last one before it too.
+    """
     months = _monthly_revenue(open_shop(spark, source)).toDF("year", "month", "revenue")
-    earlier = F.lag("revenue").over(Window.partitionBy("year").orderBy("month"))
+    series = F.col("year").isNull() if across_years else F.col("year")
+    earlier = F.lag("revenue").over(Window.partitionBy(series).orderBy("year", "month"))
     compared = {"prev_month_revenue": earlier, "growth_percentage": growth(F.col("revenue"), earlier)}
     return months.withColumns(compared).orderBy("year", "month")
 

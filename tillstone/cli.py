@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.jobs import STREAMING_JOBS, batch_jobs
+from tillstone.plans.incremental import load_new_orders
 from tillstone.plans.medallion import run_pipeline
 from tillstone.session import build_session
 from tillstone.sources.csv_files import read_csv, write_csv
@@ -44,6 +45,13 @@ def _run_pipeline(arguments: argparse.Namespace) -> None:
     _deliver(run_pipeline(spark, arguments.exports, arguments.warehouse, new_orders, **options), arguments)
 
 
+def _book_orders(arguments: argparse.Namespace) -> None:
+    """Number and date the orders of a CSV file beyond the high-water marks, and merge them into silver."""
+    spark = build_session()
+    incoming = read_csv(spark, arguments.orders, SCHEMAS["orders"])
+    load_new_orders(Warehouse(spark, arguments.warehouse), incoming, as_completed=arguments.as_completed)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     """Run one batch job."""
     job = batch_jobs()[arguments.job]
@@ -92,7 +100,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Shop:
     if arguments.parquet:
         return Shop.from_parquet(spark, arguments.parquet)
     if arguments.csv:
-        return Shop.from_csv(spark, arguments.csv)
+        return Shop.from_csv(spark, arguments.csv, multiline=arguments.multiline)
     if arguments.landing:
         return Shop.from_landing(spark, arguments.landing)
     if arguments.catalog is not None:
@@ -144,14 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     pipeline = command("pipeline", _run_pipeline, "exports", "warehouse")
     pipeline.add_argument("--new-orders", metavar="CSV", help="orders to book beyond the high-water marks")
     pipeline.add_argument("--resume", action="store_true", help="continue the most recent load")
-    pipeline.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no value holds a line break, so large files can be split among tasks",
-    )
+    _add_single_line(pipeline)
     _add_output(pipeline)
 
+    book = command("book", _book_orders, "orders", "warehouse")
+    book.add_argument("--as-completed", action="store_true", help="flag them as completed whatever their status")
+
     run = command("run", _run_job)
     run.add_argument("job", metavar="JOB", choices=batch_jobs(), help="see the jobs command")
     run.add_argument("--warehouse", metavar="FOLDER", help="where tables are stored; without it the run is a trial")
@@ -180,6 +186,12 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--landing", metavar="FOLDER", help="unchecked files at FOLDER/<entity>/<file>")
     group.add_argument("--catalog", metavar="PREFIX", help="catalog tables named PREFIX<table>")
     group.add_argument("--layer", choices=LAYERS, default="silver", help="a layer of the warehouse")
+    _add_single_line(parser)
+
+
+def _add_single_line(parser: argparse.ArgumentParser) -> None:
+    promise = "no CSV value holds a line break, so large files can be split among tasks"
+    parser.add_argument("--single-line", dest="multiline", action="store_false", help=promise)
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
