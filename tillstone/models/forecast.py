@@ -73,7 +73,7 @@ def forecast_demand(history: DataFrame, today: Column, horizon_days: int) -> Dat
         history.groupBy("category_id")
         .agg(F.sum(weight * F.col("demand")).alias("observed"))
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
-        .join(F.broadcast(shape), "day")
+        .join(shape, "day")
         .select("category_id", "day", or_zero(ratio(F.col("observed"), expected) * F.col("shape")).alias("forecast"))
     )
 

@@ -23,8 +23,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
 def require_mergeable(source: DataFrame, key: str) -> None:
     """Fail unless every row of ``source`` has a key of its own."""
-    offender = source.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
-    if offender:
+    offenders = source.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    # Asked for just any row, Spark would search a few partitions at a time, and usually there is none to find.
+    if offender := offenders.orderBy(key).first():
         raise AmbiguousMergeError(f"{offender['count']} source row(s) with {key} = {offender[key]}")
 
 
