@@ -1,4 +1,4 @@
-"""Dashboard figures from mergeable sketches, whose size does not grow with the data."""
+"""Dashboard figures estimated with mergeable sketches, whose size does not grow with the data."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
