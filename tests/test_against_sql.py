@@ -4,11 +4,10 @@ from pathlib import Path
 
 import pytest
 
-import tillstone
 from tests.support import assert_query_matches_sql
-from tillstone.jobs import batch_jobs
+from tillstone.jobs import JOB_PACKAGES, batch_jobs
 
-STATEMENTS = sorted(Path(tillstone.__file__).parent.glob("*/sql/*.sql"))
+STATEMENTS = sorted(file for package in JOB_PACKAGES for file in Path(package.__file__).parent.glob("sql/*.sql"))
 
 SORTED_BY = {
     "customer_revenue_rank": ["rank"],

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from tillstone import analytics, models, plans, quality
 from tillstone.streaming import orders, payments, revenue
 
+JOB_PACKAGES = (plans, quality, analytics, models)
+
 # Each streaming job with the tables that it takes as streams, in the order of its parameters.
 STREAMING_JOBS = {
     "ingest_payments": (payments.ingest_payments, ["payments"]),
@@ -24,7 +26,7 @@ STREAMING_JOBS = {
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function whose parameters start with ``(spark, source)``, so a new job needs no registering."""
     jobs = {}
-    for package in (plans, quality, analytics, models):
+    for package in JOB_PACKAGES:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]

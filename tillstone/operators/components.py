@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = ends.select(F.greatest("one", "another").alias("node"), F.least("one", "another").alias("parent"))
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), superseding=links)
     return links.withColumnRenamed("parent", "component")
 
 

@@ -122,7 +122,9 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tie_break: str)
 
 def _cut(rows: DataFrame, partition_by: Sequence[str], order_by: Order) -> DataFrame:
     """Label rows with their slice. The bounds are sampled, so the result must be written before it is reused."""
-    return rows.repartitionByRange(*partition_by, *order_by).withColumn(SLICE, F.spark_partition_id())
+    sliced = rows.repartitionByRange(*partition_by, *order_by).withColumn(SLICE, F.spark_partition_id())
+    # A window cannot see that a slice is already in one partition. Left to itself it would hash them, unevenly.
+    return sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
 
 
 def _within_slice(partition_by: Sequence[str], order_by: Order) -> WindowSpec:

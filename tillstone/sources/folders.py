@@ -2,7 +2,7 @@
 
 import contextlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,10 @@ class Folder:
     def _relative(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.location}/")
 
+    def create(self) -> None:
+        """Make the folder itself, unless it exists."""
+        self._fs.mkdirs(self._path_type(self.location))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match ``pattern``, sorted by name."""
         return [self._relative(status) for status in self._fs.globStatus(self._path(pattern)) or []]
@@ -59,11 +63,16 @@ class Folder:
     @contextlib.contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
         """Create a uniquely named subfolder for the length of a ``with`` block; yield its location."""
-        child = self._new_child(prefix)
+        location, remove = self.removable_child(prefix)
         try:
-            yield child.toString()
+            yield location
         finally:
-            self._fs.delete(child, True)
+            remove()
+
+    def removable_child(self, prefix: str) -> tuple[str, Callable[[], object]]:
+        """Create a uniquely named subfolder; return its location and a function that removes it."""
+        child = self._new_child(prefix)
+        return child.toString(), lambda: self._fs.delete(child, True)
 
     def _new_child(self, prefix: str):
         child = self._path(f"{prefix}-{uuid.uuid4().hex}")

@@ -7,6 +7,7 @@ import contextlib
 import functools
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from tillstone.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each result of ``materialize`` that is still in use, the function that frees its files.
+_REMOVERS = weakref.WeakKeyDictionary()
+
 
 def shared_location(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may do without naming one."""
@@ -27,28 +31,40 @@ def shared_location(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).child_until_exit("tillstone")
+def _application_folder(spark: SparkSession, shared: str) -> Folder:
+    return Folder(spark, Folder(spark, shared).child_until_exit("tillstone"))
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    return _application_folder(spark, shared_location(spark))
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A fresh location that lasts until the application ends."""
-    return f"{_application_folder(spark, shared_location(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark).location}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written result.
 
     This cuts the lineage like a checkpoint. Unlike one, it gives the planner the result's true size, so the
     result is broadcast only if it really is small, and later scans read only the columns they need.
+
+    A loop names its previous result as ``superseding``. If that came from this function, its files are freed once
+    the new ones are written, and it must not be read again.
     """
-    return _store(rows.sparkSession, rows, scratch_location(rows.sparkSession, "rows"))
+    location, remove = _scratch_folder(rows.sparkSession).removable_child("rows")
+    stored = _store(rows.sparkSession, rows, f"{location}/data")
+    _REMOVERS[stored] = remove
+    if superseding is not None and superseding in _REMOVERS:
+        _REMOVERS.pop(superseding)()
+    return stored
 
 
 @contextlib.contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but read through ``spark`` and freed after the block, for jobs that never end."""
-    with Folder(spark, _application_folder(spark, shared_location(spark))).temporary_child("rows") as location:
+    with _scratch_folder(spark).temporary_child("rows") as location:
         yield _store(spark, rows, f"{location}/data")
 
 
