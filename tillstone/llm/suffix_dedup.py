@@ -137,7 +137,9 @@ class _Block:
         edges = np.union1d(run_bounds(removed), self.bounds)
         starts, stops = edges[:-1][removed[edges[:-1]]], edges[1:][removed[edges[:-1]]]
         first_span = np.searchsorted(starts, self.bounds)
-        spans = pa.ListArray.from_arrays(first_span, pa.StructArray.from_arrays([starts, stops], ["start", "stop"]))
+        origins = np.repeat(self.bounds[:-1], np.diff(first_span))
+        spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
+        spans = pa.ListArray.from_arrays(first_span, spans)
         kept = binary_column(self.data[~removed], self.bounds - bounds_of(stops - starts)[first_span])
         return pa.table({"doc_id": self.ids, "n_bytes": np.diff(self.bounds), "spans": spans, "kept": kept})
 
