@@ -29,6 +29,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Write ``rows`` to scratch space in buckets, so that later groupings by ``key`` do not shuffle them again."""
     spark, name = rows.sparkSession, f"tillstone_scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
     writer.options(path=scratch_location(spark, "buckets"), compression="zstd").saveAsTable(name)
     try:
