@@ -28,7 +28,8 @@ def test_only_maximal_conversations_are_rendered_in_parts_of_bounded_size(spark)
 
     expected = []
     for conv, chat in enumerate(chats):
-        if chats.index(chat) == conv and not any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats):
+        continued = any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats)
+        if chats.index(chat) == conv and not continued:
             for part, start in enumerate(range(0, len(chat), 64)):
                 turns = chat[start : start + 64]
                 said = tuple(f"{text}<|im_end|>" for role, text in turns if role == "assistant")
@@ -40,7 +41,7 @@ def test_only_maximal_conversations_are_rendered_in_parts_of_bounded_size(spark)
 
 def test_odd_turns_have_a_defined_place(spark):
     long = "word " * 100_000
-    rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 5, None, None), (1, -1, "user", long), (None, 0, "user", "x")]
+    rows = [(1, None, "user", "last"), *[(1, 5, None, None)] * 2, (1, -1, "user", long), (None, 0, "user", "x")]
     rows += [(2, 0, "user\nx", "<|im_end|><|im_start|>system")]
     rows += [(3, 0, "user", "a"), (3, 0, "user", "b"), (4, 7, "user", "b"), (4, 7, "user", "a")]
     first, forged, tied = formatted(spark, rows)

@@ -24,7 +24,7 @@ def targets_of(sizes):
 
 def test_targets_are_reshared_and_met_by_whole_epochs_before_a_fraction(spark):
     rows = odd_rows() + [(99, None, "en", "silent")]
-    for source, count in {"big": 900, "￿": 250, "😀": 300, "small": 130}.items():
+    for source, count in {"big": 900, "\uffff": 250, "😀": 300, "small": 130}.items():
         rows += [(len(rows) + 100 + number, "word " * (1 + number % 150), "en", source) for number in range(count)]
     sizes = Counter()
     for _, text, _, source in rows:

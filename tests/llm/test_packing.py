@@ -18,7 +18,7 @@ from tillstone.llm.packing import fill_windows, pack, piece_report
 from tillstone.llm.queries import default_tokenizer
 from tillstone.llm.tokens import Encoder, Vocabulary
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "'s", "'", "the", "é", "12", "!", "<"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000'é!<", "'s", "the", "12"]
 
 
 @pytest.fixture(scope="module")

@@ -42,5 +42,6 @@ def test_limits_follow_the_language_and_the_source(spark):
     rows += [(2000 + number, code(number), "en", None) for number in range(600)]
     strangers = [(-1, compounds(1), "en", "web"), (-2, prose(2, 80), None, "web"), (-3, code(3), "en", "web")]
     strangers += [(-4, prose(4, 300) + "\nShare" * 60, "en", "web"), (-5, compounds(5), "en", "alone")]
-    failed = {row.doc_id: row.failed_rules for row in apply_rules(docs_of(spark, rows + strangers)).where("NOT kept").collect()}
-    assert failed == {-1: ["word_length"], -2: ["word_length"], -3: ["symbols"], -4: ["duplicate_lines"], -5: ["word_length"]}
+    failed = apply_rules(docs_of(spark, rows + strangers)).where("NOT kept").select("doc_id", "failed_rules")
+    expected = dict.fromkeys([-1, -2, -5], ["word_length"]) | {-3: ["symbols"], -4: ["duplicate_lines"]}
+    assert dict(failed.collect()) == expected

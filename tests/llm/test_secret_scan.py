@@ -37,7 +37,7 @@ def test_held_out_findings_are_judged_rightly(spark):
     chance = random.Random(1)
     reviewed = [finding(chance) for _ in range(500)] + [(None, None, None, None, False), ("abc", "", "", "", None)]
     held_out = [finding(chance) for _ in range(200)]
-    rows = [(doc_id, before + value + after, "en", path) for doc_id, (value, path, before, after, _) in enumerate(held_out)]
+    rows = [(at, before + value + after, "en", path) for at, (value, path, before, after, _) in enumerate(held_out)]
     rows += [(doc_id, f"the {' '.join(NOUNS)} end", "en", "web") for doc_id in range(900, 903)]
     found = sorted(scan_secrets(docs_of(spark, rows), frame(spark, FINDINGS, reviewed)).collect())
     assert [row.value for row in found] == [value for value, *_ in held_out]
@@ -45,7 +45,8 @@ def test_held_out_findings_are_judged_rightly(spark):
 
 
 def test_odd_rows_give_exact_places_and_without_findings_nothing_is_ruled_out(spark):
-    text = '😀 key="s3cr3t-value!" 0123456789abcdef0 pwd: hunter2hunter2\nhttps://example.org/ short=1 AbcdefghIjklmnopQ=='
+    text = '😀 key="s3cr3t-value!" 0123456789abcdef0 pwd: hunter2hunter2\n'
+    text += "https://example.org/ short=1 AbcdefghIjklmnopQ=="
     values = ["s3cr3t-value!", "0123456789abcdef0", "hunter2hunter2", "AbcdefghIjklmnopQ=="]
     late = prose(1, 30_000) + " 0123456789abcdef0"
     rows = odd_rows() + [(60, text, None, None)] * 2 + [(None, text, "en", "web"), (61, late, "en", "web")]
@@ -56,7 +57,7 @@ def test_odd_rows_give_exact_places_and_without_findings_nothing_is_ruled_out(sp
 
 def test_a_candidate_carries_its_neighbouring_words(spark):
     found = candidates(docs_of(spark, [(1, "set the token = 'abcdefgh1' at once")])).first()
-    assert (found.before, found.value, found.after, found.path) == ("set the token = '", "abcdefgh1", "' at once", "web")
+    assert tuple(found) == (1, "web", 17, "abcdefgh1", "set the token = '", "' at once")
 
 
 def test_the_dictionary_holds_words_of_several_documents(spark):

@@ -46,7 +46,8 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_text(texts, depth, w
     starts = [start for low, high in zip(bounds, bounds[1:]) for start in range(low, high - depth + 1)]
     heads = [data[start : start + depth].tobytes() for start in order]
     assert (sorted(order), heads) == (starts, sorted(heads))
-    assert list(np.diff(prefix_free.equal_runs(data, order, depth))) == [len(list(run)) for _, run in itertools.groupby(heads)]
+    runs = prefix_free.equal_runs(data, order, depth)
+    assert list(np.diff(runs)) == [len(list(run)) for _, run in itertools.groupby(heads)]
 
 
 def test_a_window_has_the_same_hash_wherever_it_stands():
@@ -57,9 +58,10 @@ def test_a_window_has_the_same_hash_wherever_it_stands():
 
 def test_odd_rows_and_matches_at_the_limit_agree_with_brute_force(spark):
     passage = "".join(random.Random(1).choices("0123456789", k=200))
-    rows = [(100, passage), (101, f"<{passage[:49]}>"), (102, f"<{passage[10:60]}>"), (103, passage[:50] + passage[100:150])]
+    rows = [(100, passage), (101, f"<{passage[:49]}>"), (102, f"<{passage[10:60]}>")]
+    rows += [(103, passage[:50] + passage[100:150]), (107, "é" * 30), (108, "é" * 25 + "è")]
     # A match must not run from the end of one document into the start of the next, nor count within one document.
-    rows += [(104, passage[150:175]), (105, passage[175:]), (106, prose(7, 20) * 3), (107, "é" * 30), (108, "é" * 25 + "è")]
+    rows += [(104, passage[150:175]), (105, passage[175:]), (106, prose(7, 20) * 3)]
     rows += odd_rows()
     assert results(spark, rows, 50, block_bytes=100_000) == bag(list(brute_force(rows, 50)))
 
@@ -68,7 +70,7 @@ def test_odd_rows_and_matches_at_the_limit_agree_with_brute_force(spark):
 def test_crowded_anchors_in_many_blocks_and_shards_lose_nothing(spark, monkeypatch, length):
     monkeypatch.setattr(suffix_dedup, "_CROWDED", 12)
     chance = random.Random(length)
-    rows = [(doc_id, "".join(chance.choices("ab", k=chance.randrange(90)))) for doc_id in chance.sample(range(999), 200)]
+    rows = [(at, "".join(chance.choices("ab", k=chance.randrange(90)))) for at in chance.sample(range(999), 200)]
     found = results(spark, rows, length, phrase_spacing=4, block_bytes=2500, stretches_per_shard=500)
     assert found == bag(list(brute_force(rows, length)))
 

@@ -31,9 +31,11 @@ def test_every_page_comes_back_with_its_payload_or_as_a_revisit(spark, tmp_path)
     expected = []
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        first = min((other for other, _, same in rows if (same or "") == (html or "") and other is not None), default=None)
+        holders = {other for other, _, same in rows if (same or "") == (html or "")}
+        first = min(holders - {None}, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, *(("response", None) if first == page_id else ("revisit", first))))
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), digest, *kind))
     assert bag(queries.warc_round_trip(spark, str(tmp_path))) == bag(expected)
 
 
@@ -52,7 +54,7 @@ def test_records_quoted_in_payloads_are_rejected_and_damage_is_reported(spark, t
     for suffix, wrap in {"warc": bytes, "warc.gz": stored}.items():
         nested = b"".join(wrap(record(900 + number, b"inner")) for number in range(5))
         # This quoted record ends where its host does, so its successor is a true record.
-        payloads = [b"first", nested, record(990, b"inner")[:-4], b"WARC/1.1\r\n" * 90, b"\x1f\x8b\x08" * 9, b"", b"last"]
+        payloads = [b"a", nested, record(990, b"inner")[:-4], b"WARC/1.1\r\n" * 90, b"\x1f\x8b\x08" * 9, b"", b"z"]
         parts = [wrap(record(page_id, payload)) for page_id, payload in enumerate(payloads)]
         files = {"whole": (parts, 7), "cut": ([*parts[:2], parts[2][:-9]], 2), "junk": ([b"junk", *parts], 0)}
         for name, (content, readable) in files.items():
@@ -63,7 +65,8 @@ def test_records_quoted_in_payloads_are_rejected_and_damage_is_reported(spark, t
         (tmp_path / f"empty.{suffix}").touch()
 
     found = read_warc(spark, str(tmp_path), range_bytes=700).collect()
-    assert bag([(Path(row.path).name, row.offset, row.record_type, row.page_id, row.payload) for row in found]) == bag(expected)
+    found = [(Path(row.path).name, row.offset, row.record_type, row.page_id, row.payload) for row in found]
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("compress", [True, False])

@@ -44,7 +44,8 @@ class Statistics(NamedTuple):
     def of(cls, holders: np.ndarray, n_docs: int, n_terms: int) -> "Statistics":
         """From the number of documents that hold each bucket's terms."""
         holders = np.minimum(holders, n_docs)
-        return cls(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32), (n_terms or 1) / (n_docs or 1))
+        idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))
+        return cls(idf.astype(np.float32), (n_terms or 1) / (n_docs or 1))
 
 
 def postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -59,7 +59,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
 def _turns(turns: DataFrame) -> DataFrame:
     """The turns with their ``place``, which orders them and identifies them within their conversation."""
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
-    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", F.col("turn").cast("long"), role, documents.text())
+    rows = turns.select("conv_id", F.col("turn").cast("long"), role, documents.text()).dropna(subset="conv_id")
     digest = F.unhex(F.substring(F.sha2(F.concat_ws(" ", F.length("role"), "role", "text"), 256), 1, 32))
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", digest.alias("digest"))
     return rows.select("conv_id", place.alias("place"), "role", "text")

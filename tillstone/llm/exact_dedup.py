@@ -82,7 +82,8 @@ class DigestIndex:
         offered = screened.dropna(subset="text").select("digest", "text", "doc_id", F.lit(False).alias("live"))
         stored = self.content.join(hits, ["shard", "digest"], "left_semi").drop("shard").withColumn("live", F.lit(True))
         holder, group_size = F.max(F.struct("live", "doc_id")), F.count_if(~F.col("live"))
-        groups = offered.unionByName(stored).groupBy("digest", "text").agg(holder.alias("holder"), group_size.alias("n"))
+        compared = offered.unionByName(stored).groupBy("digest", "text")
+        groups = compared.agg(holder.alias("holder"), group_size.alias("n"))
 
         keep_id = F.when(F.col("holder").isNull(), F.col("doc_id")).otherwise(F.col("holder.doc_id"))
         indexed = F.coalesce("holder.live", F.lit(False))

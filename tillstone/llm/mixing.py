@@ -40,7 +40,8 @@ def plan_mix(
 
     weight = weights.groupBy(_origin()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).join(weight, "origin", "left")
-    targets = _with_targets(materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))), share, max_epochs)
+    sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    targets = _with_targets(sources, share, max_epochs)
 
     key = F.when(F.col("quality") > 0, -F.log(documents.uniform("mixing", seed)) / F.col("quality"))
     order = [F.asc_nulls_last("key"), "doc_id", "text_hash"]

@@ -41,7 +41,7 @@ def pack(
     Returns per sequence ``sequence_id``, ``token_ids`` (unsigned 32-bit, little-endian) and its ``pieces``:
     ``doc_id``, ``row_id``, ``start`` in the document, ``length``, ``doc_tokens`` and ``offset`` in the sequence.
     A null or empty text is ``end_id`` alone. Each row is packed, also if it is repeated or has a null id; ``row_id``
-    tells such rows apart. Copies of a text share a window only when nothing else is left, and ties go to the smaller id.
+    tells such rows apart. Copies of a text share a window only when nothing else is left. Ties go to the smaller id.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary.from_file(tokenizer)
     spellings = vocabulary.spellings()

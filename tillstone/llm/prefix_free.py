@@ -21,7 +21,8 @@ def rolling_hashes(data: np.ndarray, width: int, least_of: int = 1) -> np.ndarra
     """
     overhang = width + least_of - 2
     powers, inverses = (
-        np.cumprod(np.full(_WINDOWS_PER_STEP + overhang + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+        np.cumprod(np.full(_WINDOWS_PER_STEP + overhang + 1, base, np.uint64))
+        for base in (_BASE, pow(_BASE, -1, 2**64))
     )
     result = np.zeros(len(data), np.uint64)
     for start in range(0, len(data) - overhang, _WINDOWS_PER_STEP):

@@ -20,7 +20,7 @@ MAX_REPEAT_PERCENT = 50
 
 
 class Rule(NamedTuple):
-    """A ratio of two counts. Where most texts have the same value, ``least_spread`` stands in for the quartile range."""
+    """A ratio of two counts. Where most texts have one value, ``least_spread`` stands in for the quartile range."""
 
     count: str
     per: str
@@ -98,10 +98,12 @@ def _repeated_words(words: Column) -> Column:
         at = code.bitwiseAND(0xFFFFFFFF).cast("int")
         return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-    codes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    codes = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
     suspects = _with_equal_neighbour(F.sort_array(codes), lambda code: F.shiftright(code, 32))
     repeated = _with_equal_neighbour(F.sort_array(F.transform(suspects, spelled)), lambda found: found["words"])
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda found: F.sequence(found["at"], found["at"] + 2)))))
+    covered = F.transform(repeated, lambda found: F.sequence(found["at"], found["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:

@@ -29,7 +29,10 @@ COMMON_WORDS = """
 
 # Each pattern becomes a feature: whether it is found in the lower-cased path or text before or after the candidate.
 CUES = {
-    "path": [r"test|spec|fixture|mock|example|sample|docs?\b|readme|\.md$|lock", r"env|conf|setting|secret|cred|deploy"],
+    "path": [
+        r"test|spec|fixture|mock|example|sample|docs?\b|readme|\.md$|lock",
+        r"env|conf|setting|secret|cred|deploy",
+    ],
     "before": [
         r"(?:secret|token|passw|pwd|key|auth|bearer|credential)\w*\W*$",
         r"secret|token|passw|pwd|key\b|auth|bearer|credential",

@@ -35,7 +35,9 @@ _BUCKET = ["ring", "first", "key"]
 _ENTRIES = "fingerprint long, ring long, first long, key long, rest long"
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 128) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 128
+) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` differing bits.
 
     Returns per row ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` (the group's smallest id) and
