@@ -201,6 +201,28 @@ def test_forecast_keeps_its_lead_when_volumes_are_so_large_that_only_bias_is_lef
     assert error < 0.5 * sum((demand((row.day - 1) % 7 - 6) - demand(row.day)) ** 2 for row in rows)
 
 
+def test_even_the_oldest_demand_shapes_the_forecast(spark):
+    def peak_over_usual(old_peak):
+        rows = [(1, day, old_peak if day < -730 and day % 7 == 0 else 100) for day in range(-1100, 1)]
+        history = frame(spark, "category_id long, day int, demand long", rows)
+        forecasts = forecast_demand(history, F.lit(date(2025, 6, 1)), 7)
+        by_day = dict(forecasts.select("day", "forecast").collect())
+        return by_day[7] / by_day[6]
+
+    assert peak_over_usual(100) == pytest.approx(1, abs=0.01)
+    assert peak_over_usual(400) > 1.2
+
+
+@pytest.mark.parametrize("days", [[0], range(-13, 1), range(-99, 1), [-20_000, *range(-460, 1)]], ids=len)
+def test_one_model_serves_every_length_of_history(spark, days):
+    def demand(day):
+        return 200 if day % 7 == 3 and len(days) > 1 else 100
+
+    history = frame(spark, "category_id long, day int, demand long", [(1, day, demand(day)) for day in days])
+    rows = forecast_demand(history, F.lit(date(2025, 6, 20)), 28).collect()
+    assert [row.forecast for row in rows] == pytest.approx([demand(row.day) for row in rows], rel=0.15)
+
+
 def test_forecast_ignores_held_out_demand(spark, data_dir):
     shop = Shop.from_parquet(spark, data_dir / "sf0.001")
     thinned = shop["orders"].where(~F.col("order_date").between(date(2025, 12, 4), date(2025, 12, 30)))
@@ -237,6 +259,13 @@ def test_anomalies_are_slips_but_not_discounts_or_wholesale(spark):
     assert [row.order_id for row in flagged if row.is_reversed] == [50]
 
 
+def test_a_rare_product_learns_from_its_few_lines(spark):
+    crates = [(10 * product + order, product, 24, Decimal(3)) for product in range(1, 7) for order in range(product)]
+    slip = (99, 4, 2400, Decimal(3))
+    flagged = order_line_anomalies(spark, shop_of(spark, order_items=[*crates, slip], products=[]))
+    assert [row[:4] for row in flagged.collect()] == [slip]
+
+
 def test_anomalies_are_few_and_include_every_absurd_quantity(spark, data_dir):
     shop = Shop.from_parquet(spark, data_dir / "sf0.01")
     flagged, absurd = order_line_anomalies(spark, shop), F.col("quantity") > 1000

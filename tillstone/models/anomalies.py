@@ -15,8 +15,10 @@ STEPS_PER_LOG_UNIT = 100
 MIN_QUANTITY_SPREAD = 0.75
 MIN_PRICE_SPREAD = 0.25
 
-# With fewer lines than this, a product is assumed to sell singly at its list price.
-MIN_HISTORY = 5
+# A product is first taken to sell singly at its list price, with the least spread. That belief weighs as much as
+# this many of its own lines. A spread takes more lines to learn than a centre does.
+CENTRE_PRIOR_LINES = 3
+SPREAD_PRIOR_LINES = 30
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -62,13 +64,14 @@ def order_line_anomalies(spark: SparkSession, source: ShopSource, threshold: flo
 def _with_usual_values(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Give each line the centre and spread of its product's log quantities and log prices."""
     list_prices = products.where(F.col("price") > 0).groupBy("product_id").agg(F.max("price").alias("price"))
+    median_price = F.col("prices")[1]
     usual = {
-        "quantity_centre": F.col("quantities")[1],
-        "price_centre": F.coalesce(F.col("prices")[1], F.log("price")),
+        "quantity_centre": _blend(F.col("quantities")[1], F.lit(0.0), CENTRE_PRIOR_LINES),
+        "price_centre": _blend(median_price, F.coalesce(F.log("price"), median_price), CENTRE_PRIOR_LINES),
         "quantity_spread": _spread("quantities", MIN_QUANTITY_SPREAD),
         "price_spread": _spread("prices", MIN_PRICE_SPREAD),
     }
-    habits = _product_habits(lines).join(list_prices, "product_id", "full").withColumns(usual)
+    habits = _product_habits(lines).join(list_prices, "product_id", "left").withColumns(usual)
     described = lines.join(materialize(habits.select("product_id", *usual)), "product_id", "left")
     return described.fillna({"quantity_centre": 0.0, "quantity_spread": MIN_QUANTITY_SPREAD})
 
@@ -92,12 +95,16 @@ def _product_habits(lines: DataFrame) -> DataFrame:
     }
     grid = value_counts(lines.withColumns(steps), ["product_id", *steps])
     quartiles = [F.percentile(name, [0.25, 0.5, 0.75], F.col("row_count")).alias(name) for name in steps]
-    habits = grid.groupBy("product_id").agg(F.sum("row_count").alias("history"), *quartiles)
-    return habits.where(F.col("history") >= MIN_HISTORY)
+    return grid.groupBy("product_id").agg(F.sum("row_count").alias("history"), *quartiles)
+
+
+def _blend(own: Column, prior: Column, prior_lines: int) -> Column:
+    return (own * F.col("history") + prior * prior_lines) / (F.col("history") + prior_lines)
 
 
 def _spread(quartiles: str, at_least: float) -> Column:
-    return F.greatest((F.col(quartiles)[2] - F.col(quartiles)[0]) / NORMAL_IQR, F.lit(at_least))
+    own = F.greatest((F.col(quartiles)[2] - F.col(quartiles)[0]) / NORMAL_IQR, F.lit(at_least))
+    return _blend(own, F.lit(at_least), SPREAD_PRIOR_LINES)
 
 
 def _quantity_score(usual: Column) -> Column:

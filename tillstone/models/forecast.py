@@ -2,6 +2,7 @@
 
 A single category has too few orders a day to show a pattern reliably. So weekday, month of the year and trend
 are fitted to total demand by Poisson regression, and a category contributes only its recent level.
+One model form serves every length of history, and every day of it counts, recent ones most.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -17,13 +18,11 @@ from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget
 
-HISTORY_DAYS = 728
 LEVEL_HALF_LIFE_DAYS = 21
+SHAPE_HALF_LIFE_DAYS = 365
 
-# The days of history that each part of the shape needs. Until a pattern has repeated, it looks like a trend.
-WEEKDAYS_AFTER = 14
-SEASONS_AFTER = 450
-BENT_TREND_AFTER = 700
+# The belief that demand is flat weighs as much as this many days. Terms with little evidence shrink towards it.
+PRIOR_DAYS = 0.5
 
 
 def category_demand_forecast(
@@ -86,23 +85,31 @@ def _demand(shop: Shop, today: Column) -> DataFrame:
 
 
 def _calendar_shape(history: DataFrame, today: Column, horizon_days: int) -> DataFrame:
-    """The expected total demand (``shape``) of each past and coming ``day``: a fixed number of rows at most."""
-    first_day = history.where(F.col("day") > -HISTORY_DAYS).agg(or_zero(F.min("day"))).first()[0]
-    days = history.sparkSession.range(first_day, horizon_days + 1, numPartitions=1)
-    calendar = days.select(F.col("id").cast("int").alias("day"))
-
-    date, years, known_days, terms = F.date_add(today, "day"), F.col("day") / 365, 1 - first_day, []
-    if known_days >= WEEKDAYS_AFTER:
-        terms += [(F.dayofweek(date) == weekday).cast("double") for weekday in range(2, 8)]
-    if known_days >= SEASONS_AFTER:
-        terms += [(F.month(date) == month).cast("double") for month in range(2, 13)] + [years]
-    if known_days >= BENT_TREND_AFTER:
-        # The regression is on a log scale, where a straight trend would turn steady growth into exponential growth.
-        terms.append(years * years)
-    if not terms:
-        return calendar.withColumn("shape", F.lit(1.0))
-
-    totals = calendar.join(history.groupBy("day").agg(F.sum("demand").alias("label")), "day", "left").fillna(0)
-    described = materialize(totals).withColumn("features", array_to_vector(F.array(*terms)))
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-3, predictionCol="shape")
-    return model.fit(described.where(F.col("day") <= 0)).transform(described).select("day", "shape")
+    """The expected total demand (``shape``) of each past and coming ``day``.
+
+    A whole week without any order is a closure or a lost export, which says nothing about demand.
+    """
+    totals = history.groupBy("day").agg(F.sum("demand").alias("label"))
+    first_day, last_day = history.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        return totals.select("day", F.lit(1.0).alias("shape"))
+    week_end = F.col("day") + F.pmod(-F.col("day"), F.lit(7))
+    past = totals.select(F.explode(F.sequence(week_end - 6, week_end)).alias("day")).distinct()
+    coming = history.sparkSession.range(1, horizon_days + 1, numPartitions=1).select(F.col("id").cast("int"))
+    calendar = past.where(F.col("day") >= first_day).union(coming)
+
+    # The trend levels off in the distant past, so that a stray date cannot bend it. It has a square term because on
+    # the regression's log scale a straight line would turn steady growth into exponential growth.
+    date, years = F.date_add(today, "day"), 8 * F.tanh(F.col("day") / (8 * 365))
+    terms = [(F.dayofweek(date) == weekday).cast("double") for weekday in range(1, 8)]
+    terms += [(F.month(date) == month).cast("double") for month in range(1, 13)] + [years, years * years]
+    weight = F.pow(0.5, F.abs(last_day - F.col("day")) / SHAPE_HALF_LIFE_DAYS)
+
+    described = materialize(calendar.join(totals, "day", "left").fillna(0).withColumn("weight", weight))
+    described = described.withColumn("features", array_to_vector(F.array(*terms)))
+    known = described.where(F.col("day") <= 0)
+    penalty = PRIOR_DAYS / known.agg(F.sum("weight")).first()[0]
+    model = GeneralizedLinearRegression(
+        family="poisson", regParam=penalty, tol=1e-3, weightCol="weight", predictionCol="shape"
+    )
+    return model.fit(known).transform(described).select("day", "shape")
