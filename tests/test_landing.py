@@ -50,6 +50,23 @@ def test_a_load_that_stopped_before_its_account_is_replaced(spark, warehouse):
     assert (len(landed_rows(warehouse)), warehouse.read(MALFORMED_LINES).count()) == (1, 2)
 
 
+def test_a_grown_or_corrected_file_replaces_its_rows_even_if_that_load_stops(spark, warehouse):
+    grown, corrected = (*MONDAY[:2], [*MONDAY[2][:2], "7,new", "8"]), ("orders", "friday.csv", ["x", "2"])
+    csv_landing_load(spark, delivery(spark, MONDAY, TUESDAY, ("orders", "friday.csv", ["x", "1"])), warehouse)
+    with stopping_before(LANDED_FILES):
+        csv_landing_load(spark, delivery(spark, grown, corrected), warehouse)
+    account = csv_landing_load(spark, delivery(spark, grown, corrected), warehouse)
+    sizes = dict(account.select("file_name", "data_lines").collect())
+    assert (account.count(), sizes) == (3, {"monday.csv": 3, "tuesday.csv": 1, "friday.csv": 1})
+    assert landed_rows(warehouse) == [
+        ("friday.csv", 2, {"x": "2"}),
+        ("monday.csv", 2, {"id": "1", "note": "a,b"}),
+        ("monday.csv", 3, {"id": "7", "note": "new"}),
+        ("tuesday.csv", 2, {"x#1": "4", "x#2": "5"}),
+    ]
+    assert bag(warehouse.read(MALFORMED_LINES).select("line_text")) == bag([("8",)])
+
+
 def test_order_lines_are_matched_by_header_name_or_quarantined_with_their_text(spark, warehouse):
     header = "Quantity,note,price_at_purchase,product_id,order_id"
     moved = ("order_items", "moved.csv", [header, " 2 ,gift,9.5,,1", "two,,9.5,7,1", "2,,9.5"])

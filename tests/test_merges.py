@@ -8,12 +8,13 @@ from hypothesis import strategies as st
 
 from tests.support import bag, frame, shop_of, stopping_before
 from tillstone.marketplace.changes import ORDER_COLUMNS
+from tillstone.marketplace.marks import read_marks
 from tillstone.operators.merge import AmbiguousMergeError, merge_into
 from tillstone.plans.batches import MERGE_LOG, REJECTED_UPDATES, orders_merge_log
 from tillstone.plans.gold import ORDER_DETAILS, gold_customer_orders_details, gold_refresh_after_merge
 from tillstone.plans.incremental import HELD_ORDERS, book_new_orders, orders_append_after_mark
 from tillstone.plans.merges import orders_month_rewrite
-from tillstone.plans.silver import SILVER_ORDERS, stored_orders
+from tillstone.plans.silver import SILVER_ORDERS, store_silver, stored_orders
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import open_warehouse
 
@@ -110,9 +111,16 @@ def test_a_stopped_batch_load_resumes_to_the_same_result(spark, shop, warehouse,
     assert bag(warehouse.read(REJECTED_UPDATES)) == bag(UPDATES[4:])
 
 
+def test_a_reload_of_the_orders_gets_every_batch_again(spark, shop, warehouse):
+    orders_merge_log(spark, shop, warehouse)
+    store_silver(warehouse, shop, "orders")
+    assert bag(orders_merge_log(spark, shop, warehouse)) == bag(LOG)
+    assert orders_in(warehouse) == bag(MERGED)
+
+
 def test_new_orders_are_booked_beyond_the_marks_and_merging_them_again_changes_nothing(spark, shop, warehouse):
-    stored_orders(warehouse, shop)
-    batch = book_new_orders(warehouse, frame(spark, "orders", [(None, 8, None, "Pending"), (1, 7, APRIL, "Delivered")]))
+    marks = read_marks(stored_orders(warehouse, shop))
+    batch = book_new_orders(marks, frame(spark, "orders", [(None, 8, None, "Pending"), (1, 7, APRIL, "Delivered")]))
     booked = [(4, 7, date(2025, 3, 13), "Delivered"), (5, 8, date(2025, 3, 13), "Pending")]
     assert bag(batch) == bag([(*booked[0], 1, 2025, 3), (*booked[1], 0, 2025, 3)])
     for _ in range(2):

@@ -6,10 +6,13 @@ from decimal import Decimal
 import pytest
 
 from tests.samples import EXPORTS
-from tests.support import bag, frame, shop_of, stopping_before
+from tests.support import bag, frame, settings, shop_of, stopping_before
+from tillstone.jobs import batch_jobs
+from tillstone.plans.bronze import load_bronze, load_bronze_inferred
 from tillstone.plans.gold import CATEGORY_REVENUE, ORDER_DETAILS
 from tillstone.plans.medallion import TABLES, load_layers, run_pipeline
 from tillstone.plans.silver import catalog_schema_report, silver_categories, silver_payments, silver_sellers
+from tillstone.quality.profile import AUDIT
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import SchemaMismatchError
 
@@ -99,3 +102,84 @@ def test_the_catalog_report_fails_on_a_table_that_is_not_as_declared(spark, expo
     warehouse.overwrite("silver_categories", frame(spark, "category_id int, category_name string", [(1, "Tea")]))
     with pytest.raises(SchemaMismatchError, match="silver_categories"):
         catalog_schema_report(spark, Shop.from_csv(spark, exports), warehouse)
+
+
+@pytest.fixture
+def flawed_exports(exports):
+    """The tea shop with a few more rows, whose faults are made up for the tests."""
+    faults = {
+        "customers": ['2,"Bo\nReed",,Elmby,Upland,2025-01-01'],
+        "products": ["13,,1,21,0,1"],
+        "orders": ["503,1,2025-02-27,"],
+        "order_items": ["503,11,-1,"],
+    }
+    for entity, lines in faults.items():
+        (exports / f"{entity}.csv").write_text("\n".join(EXPORTS[entity] + lines))
+    return exports
+
+
+@pytest.mark.parametrize(
+    ("job", "reports"),
+    [
+        ("silver_customers", {"customers_nulls": [("email", 1, 3)], "customers_repeated_keys": [(2, 2)]}),
+        (
+            "silver_products",
+            {
+                "products_nulls": [("product_name", 1, 3)],
+                "products_out_of_range": [(13, None, 1, 21, 0, 1, "in_stock")],
+            },
+        ),
+        (
+            "silver_order_items",
+            {
+                "order_items_nulls": [("price_at_purchase", 1, 5)],
+                "order_items_out_of_range": [(503, 11, -1, None, None)],
+            },
+        ),
+        ("silver_orders", {"orders_statuses": [("Delivered", 2), ("Cancelled", 1), (None, 1)]}),
+        ("gold_customer_orders_details", {"order_details_rows": [(8,)]}),
+    ],
+)
+def test_findings_are_stored_beside_the_table(spark, flawed_exports, warehouse, job, reports):
+    batch_jobs()[job](spark, Shop.from_csv(spark, flawed_exports), warehouse)
+    for name, expected in reports.items():
+        stored = warehouse.read(f"report_{name}")
+        assert bag(stored.where("null_count > 0") if name.endswith("nulls") else stored) == bag(expected)
+
+
+def test_the_audit_is_stored_with_a_verdict_per_export(spark, flawed_exports, warehouse):
+    batch_jobs()["quality_audit"](spark, Shop.from_csv(spark, flawed_exports), warehouse)
+    verdicts = {row[0]: row.passed for row in warehouse.read(AUDIT).collect()}
+    assert len(verdicts) == 7 and verdicts["sellers"] and verdicts["categories"]
+    assert not any(verdicts[entity] for entity in ("customers", "products", "orders", "order_items"))
+
+
+def test_a_full_run_reports_repeated_keys(spark, flawed_exports, warehouse):
+    run_pipeline(spark, flawed_exports, warehouse)
+    assert bag(warehouse.read("report_orders_repeated_keys")) == bag([(503, 2)])
+    assert bag(warehouse.read("report_order_items_repeated_keys")) == bag([(503, 11, 2)])
+
+
+def test_order_lines_are_split_among_tasks_while_a_name_keeps_its_line_break(spark, flawed_exports, warehouse):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32"}):
+        load_bronze(spark, flawed_exports, warehouse, single_line=["orders"])
+    for entity in ("order_items", "orders"):
+        stored = warehouse.read(f"bronze_{entity}")
+        assert len(stored.inputFiles()) > 2 and stored.count() == len(EXPORTS[entity])
+    assert ("Bo\nReed",) in bag(warehouse.read("bronze_customers").select("name"))
+
+
+def test_a_new_column_is_stored_typed_when_types_are_inferred(spark, exports, warehouse):
+    load_bronze(spark, exports, warehouse)
+    lines = ["category_id,category_name,tax.rate,since,note", '1,"a\n""b"" ",0.5,2025-01-31,', '2147483648,"",NaN,,']
+    (exports / "categories.csv").write_text("\n".join(lines))
+    assert bag(load_bronze_inferred(spark, exports, warehouse, ["categories"]).drop("table_name", "row_count")) == bag(
+        [
+            ("category_id", "bigint", 0, 1, 2**31),
+            ("category_name", "string", 1, None, None),
+            ("tax.rate", "double", 0, 0.5, 0.5),
+            ("since", "date", 1, None, None),
+            ("note", "string", 2, None, None),
+        ]
+    )
+    assert warehouse.read("bronze_categories").first().category_name == 'a\n"b" '

@@ -6,7 +6,10 @@ import re
 import pytest
 
 from tests.support import settings
+from tillstone import Shop
 from tillstone.jobs import batch_jobs
+from tillstone.operators import ordered
+from tillstone.plans.silver import store_silver
 
 JOBS = batch_jobs()
 
@@ -86,3 +89,21 @@ def test_filters_reach_the_scan(plan_of, name, options, pushed):
 def test_only_the_needed_columns_are_read(plan_of, name, columns):
     scans = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan_of(name)))
     assert set(re.findall(r"(\w+):", scans)) == columns
+
+
+def test_stored_silver_is_pruned_by_month_and_not_parsed_again(spark, exports, warehouse, capsys):
+    for entity in ("orders", "payments"):
+        store_silver(warehouse, Shop.from_csv(spark, exports), entity)
+    silver = Shop.from_warehouse(warehouse)
+    JOBS["orders_on_date"](spark, silver, "2025-01-20").explain("formatted")
+    assert re.search(r"PartitionFilters: .*order_year#\d+ = 2025.*order_month#\d+ = 1", capsys.readouterr().out)
+    assert JOBS["orders_on_date"](spark, silver).first().order_id == 503
+    JOBS["successful_payments_by_method"](spark, silver).explain("formatted")
+    assert "RLIKE" not in capsys.readouterr().out
+
+
+def test_slices_are_not_dealt_out_again_by_hash(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ordered, "materialize", lambda rows: rows.explain() or rows)
+    ordered.with_row_number(spark.range(9).selectExpr("id", "id % 2 AS half"), "place", ["id"], ["half"])
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "hashpartitioning" not in plan

@@ -30,10 +30,11 @@ def test_csv_round_trip_keeps_values_at_their_limits(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "export"), original.schema)) == bag(rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_spreadsheet_exports_are_read(spark, tmp_path, multiline):
+@pytest.mark.parametrize("single_line", [[], ["categories"]])
+def test_spreadsheet_exports_are_read(spark, tmp_path, single_line):
     (tmp_path / "categories.csv").write_bytes('\ufeffcategory_id,category_name\r\n1,Tea\r\n2,"Nuts, raw"\r\n'.encode())
-    assert bag(Shop.from_csv(spark, tmp_path, multiline=multiline)["categories"]) == bag([(1, "Tea"), (2, "Nuts, raw")])
+    categories = Shop.from_csv(spark, tmp_path, single_line=single_line)["categories"]
+    assert bag(categories) == bag([(1, "Tea"), (2, "Nuts, raw")])
 
 
 @pytest.mark.parametrize(
@@ -87,6 +88,15 @@ def test_short_lived_results_are_freed_after_use(spark):
     assert not folder.glob("*")
 
 
+def test_a_loop_frees_its_previous_result_but_never_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = materialize(given, superseding=given)
+    folder = Folder(spark, first.inputFiles()[0].rpartition("/")[0])
+    assert materialize(first, superseding=first).count() == given.count() == 3
+    assert not folder.glob("*")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

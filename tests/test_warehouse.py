@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, stopping_before
 from tillstone import Warehouse
-from tillstone.sources.warehouse import SchemaMismatchError
+from tillstone.sources.warehouse import SchemaMismatchError, open_warehouse
 
 SCHEMA = "id long, region string"
 
@@ -92,3 +92,9 @@ def test_only_the_replaced_part_of_a_write_is_unused(spark, warehouse):
 def test_table_names_must_be_plain(spark, warehouse, name):
     with pytest.raises(ValueError, match="table name"):
         warehouse.overwrite(name, spark.range(1))
+
+
+def test_a_trial_run_leaves_the_names_of_a_real_warehouse_alone(spark, warehouse):
+    warehouse.overwrite("numbers", spark.range(3))
+    open_warehouse(spark, None).overwrite("numbers", spark.range(9))
+    assert (spark.table("numbers").count(), spark.table("trial_numbers").count()) == (3, 9)

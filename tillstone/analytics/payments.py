@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_start
 from tillstone.functions.money import or_zero, percent
-from tillstone.marketplace.refine import refine_payments
+from tillstone.marketplace.refine import refined
 from tillstone.sources.schemas import PaymentStatus
 from tillstone.sources.shop import ShopSource, open_shop
 
 
 def successful_payments_by_method(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The total of successful payments for each payment method, largest first."""
-    payments = refine_payments(open_shop(spark, source)["payments"])
+    payments = refined(open_shop(spark, source), "payments")
     successful = payments.where(F.col("payment_status") == PaymentStatus.SUCCESS)
     totals = successful.groupBy("payment_method").agg(_total(F.col("amount")).alias("total_amount"))
     return totals.orderBy(F.desc_nulls_last("total_amount"), "payment_method")
@@ -20,7 +20,7 @@ def successful_payments_by_method(spark: SparkSession, source: ShopSource) -> Da
 
 def payment_outcomes_by_month(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Attempts, failures, collections and refunds per month and payment method; undated ones form a null month."""
-    payments = refine_payments(open_shop(spark, source)["payments"])
+    payments = refined(open_shop(spark, source), "payments")
     status, amount = F.col("payment_status"), F.col("amount")
     attempts, failures = F.count("*"), F.count_if(status == PaymentStatus.DECLINED)
     return payments.groupBy(month_start("payment_date").alias("payment_month"), "payment_method").agg(

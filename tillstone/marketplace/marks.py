@@ -11,10 +11,11 @@ LOAD_DELAY_DAYS = 3
 
 @dataclass(frozen=True)
 class Marks:
-    """The latest order date and the greatest order id as constants; each is null if there is none."""
+    """The latest order date and the greatest order id as constants, each null if there is none, and the rows."""
 
     latest_order_date: Column
     max_order_id: Column
+    row_count: int
 
     def load_date(self, delay_days: int) -> Column:
         """The date that the next load gives to new orders."""
@@ -22,9 +23,9 @@ class Marks:
 
 
 def read_marks(orders: DataFrame) -> Marks:
-    """Take both marks now, in one pass."""
-    date, order_id = orders.agg(F.max("order_date").cast("string"), F.max("order_id")).first()
-    return Marks(F.lit(date).cast("date"), F.lit(order_id).cast("bigint"))
+    """Take the marks now, in one pass."""
+    date, order_id, rows = orders.agg(F.max("order_date").cast("string"), F.max("order_id"), F.count("*")).first()
+    return Marks(F.lit(date).cast("date"), F.lit(order_id).cast("bigint"), rows)
 
 
 def latest_order_date(orders: DataFrame) -> Column:

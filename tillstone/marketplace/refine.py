@@ -7,6 +7,7 @@ from tillstone.functions.dates import order_month_columns
 from tillstone.functions.money import line_total
 from tillstone.functions.text import email_domain, parse_amount, parse_date
 from tillstone.sources.schemas import OrderStatus
+from tillstone.sources.shop import Shop
 
 
 def refine_customers(customers: DataFrame) -> DataFrame:
@@ -61,3 +62,9 @@ _REFINEMENTS = {
 def refine(entity: str, rows: DataFrame) -> DataFrame:
     """The silver form of any entity's rows. Categories and sellers pass through unchanged."""
     return _REFINEMENTS[entity](rows) if entity in _REFINEMENTS else rows
+
+
+def refined(shop: Shop, entity: str) -> DataFrame:
+    """An entity's silver rows: the stored ones if the shop reads silver, which need no parsing, or else derived."""
+    stored = shop.stored_silver(entity)
+    return refine(entity, shop[entity]) if stored is None else stored

@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that yields one output row per record; values are columns or constants.
 

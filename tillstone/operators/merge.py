@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.checks import any_of
 from tillstone.operators.frames import splittable
 from tillstone.sources.scratch import materialized
 from tillstone.sources.warehouse import Notes, Partition, Warehouse
@@ -21,20 +22,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*").select(*rows.columns)
 
 
-def require_mergeable(source: DataFrame, key: str) -> None:
+def require_mergeable(source: DataFrame, *key: str) -> None:
     """Fail unless every row of ``source`` has a key of its own."""
-    offenders = source.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    incomplete = any_of(F.col(column).isNull() for column in key)
+    offenders = source.groupBy(*key).count().where(incomplete | (F.col("count") > 1))
     # Asked for just any row, Spark would search a few partitions at a time, and usually there is none to find.
-    if offender := offenders.orderBy(key).first():
-        raise AmbiguousMergeError(f"{offender['count']} source row(s) with {key} = {offender[key]}")
+    if offender := offenders.orderBy(*key).first():
+        values = ", ".join(f"{column} = {offender[column]}" for column in key)
+        raise AmbiguousMergeError(f"{offender['count']} source row(s) with {values}")
 
 
 def merge_into(
     warehouse: Warehouse,
     table: str,
     source: DataFrame,
-    key: str,
-    *,
+    *key: str,
     check_source: bool = True,
     notes: Notes | None = None,
 ) -> DataFrame:
@@ -45,21 +47,21 @@ def merge_into(
     stored or cheap to compute. Leave ``check_source`` on unless it has one row per non-null key by construction.
     """
     if check_source:
-        require_mergeable(source, key)
+        require_mergeable(source, *key)
     partition_by, source = warehouse.partition_columns(table), splittable(source)
-    matches = splittable(warehouse.read(table).join(source, key, "left_semi"))
-    with materialized(warehouse.spark, matches.select(key, *partition_by).distinct()) as matched:
+    matches = splittable(_matches(warehouse.read(table), source, key))
+    with materialized(warehouse.spark, matches.select(*key, *partition_by).distinct()) as matched:
         touched = partitions_of(matched, partition_by)
         # Spark can neither broadcast nor split a full outer join, so updates and inserts are found separately.
         updated = _overwritten(warehouse.read(table, touched), source, key)
-        inserted = source.join(matched, key, "left_anti")
+        inserted = source.join(matched, list(key), "left_anti")
         return warehouse.replace_partitions(table, updated.unionByName(inserted), touched, notes=notes)
 
 
 def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Remove the stored rows whose key is in ``keys`` and add ``rows``, atomically; return the table."""
     keys = splittable(keys.select(key))
-    touched = partitions_of(warehouse.read(table).join(keys, key, "left_semi"), warehouse.partition_columns(table))
+    touched = partitions_of(_matches(warehouse.read(table), keys, [key]), warehouse.partition_columns(table))
     stored = warehouse.read(table, touched)
     kept = stored.join(keys, key, "left_anti").select(*stored.columns)
     return warehouse.replace_partitions(table, kept.unionByName(rows), touched)
@@ -74,9 +76,15 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partitio
     return [row.asDict() for row in rows.select(*partition_by).distinct().select(*names).collect()]
 
 
-def _overwritten(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    incoming = source.select(key, F.struct(*target.columns).alias("_new"))
+def _matches(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The source's least and greatest key reach the scan, which skips the row groups outside them."""
+    least, greatest = source.agg(F.min(key[0]), F.max(key[0])).first()
+    return target.where(F.col(key[0]).between(F.lit(least), F.lit(greatest))).join(source, list(key), "left_semi")
+
+
+def _overwritten(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    incoming = source.select(*key, F.struct(*target.columns).alias("_new"))
     is_matched = F.col("_new").isNotNull()
-    return target.join(incoming, key, "left").select(
+    return target.join(incoming, list(key), "left").select(
         *[F.when(is_matched, F.col("_new")[name]).otherwise(F.col(name)).alias(name) for name in target.columns]
     )

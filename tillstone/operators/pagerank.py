@@ -26,7 +26,7 @@ def basket_pagerank(
     items = materialize(_items(baskets, pairs, links_per_shard))
     uniform = 1 / max(items.count(), 1)
 
-    scores = items.withColumn("score", F.lit(uniform))
+    scores, stored = items.withColumn("score", F.lit(uniform)), None
     with cached(_link_lists(baskets, pairs, items)) as links:
         links.count()
         for iteration in range(1, iterations + 1):
@@ -38,7 +38,7 @@ def basket_pagerank(
             scores = received.groupBy("item").agg(score.alias("score")).join(items, "item")
             # With pools the scores are read twice, and an uncut plan would double with every iteration.
             if baskets.large is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = materialize(scores)
+                scores = stored = materialize(scores, superseding=stored)
     return scores.select("item", "neighbours", "score")
 
 

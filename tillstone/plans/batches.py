@@ -38,9 +38,13 @@ def merge_pending_batches(warehouse: Warehouse, updates: DataFrame, stop_after:
     Each merge is published together with the figures for its log entry. A run that stops between the two is
     completed by the next one from those figures, so no batch is skipped, repeated or miscounted. Updates without
     an order id go to a reject table. ``stop_after`` ends the run early, after that many batches.
+
+    The log belongs to one load of the silver orders. After a reload it starts anew, and all batches are merged again.
     """
-    if not warehouse.exists(MERGE_LOG):
-        warehouse.overwrite(MERGE_LOG, _log_entry(warehouse.spark, Batch(), 0, 0).limit(0))
+    export = {"export_id": warehouse.notes(SILVER_ORDERS).get("export_id")}
+    if not warehouse.exists(MERGE_LOG) or warehouse.notes(MERGE_LOG).get("export_id") != export["export_id"]:
+        log.info("starting a new %s for this load of %s", MERGE_LOG, SILVER_ORDERS)
+        warehouse.overwrite(MERGE_LOG, _log_entry(warehouse.spark, Batch(), 0, 0).limit(0), notes=export)
     target_rows = _log_last_merge(warehouse)
 
     batches = _pending_batches(updates, warehouse.read(MERGE_LOG))[:stop_after]

@@ -1,14 +1,17 @@
 """The bronze layer: every export stored as delivered."""
 
 import os
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from tillstone.functions.money import or_zero
-from tillstone.operators.frames import rows_of, union_all
+from tillstone.operators.frames import column_named, rows_of, union_all
 from tillstone.session import run_together
+from tillstone.sources.csv_files import read_csv
 from tillstone.sources.schemas import ENTITIES
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Notes, Warehouse, WarehouseTarget, open_warehouse
@@ -19,17 +22,64 @@ def store_bronze(warehouse: Warehouse, shop: Shop, entity: str, notes: Notes | N
     return warehouse.overwrite(f"bronze_{entity}", shop[entity], replace_schema=True, notes=notes)
 
 
-def load_bronze(spark: SparkSession, csv_folder: str | os.PathLike, warehouse: WarehouseTarget = None) -> DataFrame:
+def load_bronze(
+    spark: SparkSession,
+    csv_folder: str | os.PathLike,
+    warehouse: WarehouseTarget = None,
+    *,
+    single_line: Collection[str] = (),
+) -> DataFrame:
     """Load the seven CSV exports into bronze and return control totals of what was stored.
 
     There is one row per stored column, with its rows, nulls and, for text, total characters. Comparing them
     with the sender's own totals shows whether a row or a value was lost on the way.
     """
-    warehouse, shop = open_warehouse(spark, warehouse), Shop.from_csv(spark, csv_folder)
+    warehouse, shop = open_warehouse(spark, warehouse), Shop.from_csv(spark, csv_folder, single_line=single_line)
     stored = run_together(spark, [partial(store_bronze, warehouse, shop, entity) for entity in ENTITIES])
     return union_all(control_totals(f"bronze_{entity}", rows) for entity, rows in zip(ENTITIES, stored))
 
 
+def load_bronze_inferred(
+    spark: SparkSession,
+    csv_folder: str | os.PathLike,
+    warehouse: WarehouseTarget = None,
+    exports: Collection[str] = tuple(ENTITIES),
+    *,
+    single_line: Collection[str] = (),
+) -> DataFrame:
+    """Load CSV exports into bronze from the files alone, and return the ``type_profile`` of each stored table.
+
+    Names come from the headers and types from all values, so a new column is stored typed. The price is that money
+    becomes floating point and empty text null; ``load_bronze`` keeps both.
+    """
+    warehouse = open_warehouse(spark, warehouse)
+
+    def load(name: str) -> DataFrame:
+        rows = read_csv(spark, f"{csv_folder}/{name}.csv", single_line=name in single_line)
+        return type_profile(f"bronze_{name}", warehouse.overwrite(f"bronze_{name}", rows, replace_schema=True))
+
+    return union_all(run_together(spark, [partial(load, name) for name in exports]))
+
+
+def type_profile(table: str, rows: DataFrame) -> DataFrame:
+    """Each column's ``data_type``, rows, nulls and, for numbers, extremes other than NaN, from one scan."""
+
+    def described(field: StructField) -> dict:
+        column, nothing = column_named(field.name), F.lit(None).cast("double")
+        number = F.nanvl(column.cast("double"), nothing) if isinstance(field.dataType, NumericType) else nothing
+        return {
+            "table_name": table,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(column),
+            "least_value": F.min(number),
+            "greatest_value": F.max(number),
+        }
+
+    return rows.select(rows_of(map(described, rows.schema)))
+
+
 def control_totals(table: str, rows: DataFrame) -> DataFrame:
     """``row_count``, ``null_count`` and ``text_length`` of each column, from one scan."""
     return rows.select(

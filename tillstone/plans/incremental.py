@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
 from tillstone.marketplace.changes import CHANGE_ORDER, ORDER_COLUMNS, latest_changes
-from tillstone.marketplace.marks import LOAD_DELAY_DAYS, latest_order_date, read_marks
+from tillstone.marketplace.marks import LOAD_DELAY_DAYS, Marks, latest_order_date, read_marks
 from tillstone.marketplace.refine import refine_orders
-from tillstone.operators.checks import require_row_count, value_counts, with_parent_flag
+from tillstone.operators.checks import distinct_keys, require_row_count, with_parent_flag
 from tillstone.operators.merge import merge_into, replace_keys
 from tillstone.operators.ordered import with_row_number
 from tillstone.plans.silver import SILVER_ORDERS, stored_orders
@@ -22,7 +22,7 @@ HELD_ORDERS = "held_orders"
 
 
 def book_new_orders(
-    warehouse: Warehouse, incoming: DataFrame, *, delay_days: int = LOAD_DELAY_DAYS, as_completed: bool = False
+    marks: Marks, incoming: DataFrame, *, delay_days: int = LOAD_DELAY_DAYS, as_completed: bool = False
 ) -> DataFrame:
     """Turn orders from another system into a silver batch that lies beyond the stored marks.
 
@@ -30,7 +30,6 @@ def book_new_orders(
     ``delay_days`` after the latest stored order. ``as_completed`` flags them as completed whatever their status.
     The batch is fixed once made, so merging it a second time changes nothing.
     """
-    marks = read_marks(warehouse.read(SILVER_ORDERS))
     order = [F.asc_nulls_last(column) for column in ("order_id", "customer_id", "order_status")]
     booked = with_row_number(incoming, "place", order).withColumns(
         {"order_id": or_zero(marks.max_order_id) + F.col("place"), "order_date": marks.load_date(delay_days)}
@@ -49,15 +48,17 @@ def load_new_orders(
 ) -> DataFrame:
     """Book ``incoming``, merge it into the silver orders and return them.
 
-    Fails if the table did not grow by exactly those rows, or if it gained a repeated id.
+    Fails if the table did not grow by exactly those rows, each under an id of its own. Only the ids beyond the old
+    mark are shuffled for that check.
     """
-    booking = partial(book_new_orders, warehouse, incoming, delay_days=delay_days, as_completed=as_completed)
-    batch, (rows_before, repeated_before) = run_together(warehouse.spark, [booking, partial(_census, warehouse)])
-    merge_into(warehouse, SILVER_ORDERS, batch, "order_id", check_source=False, notes=notes)
-    booked, (rows_after, repeated_after) = run_together(warehouse.spark, [batch.count, partial(_census, warehouse)])
-    require_row_count(SILVER_ORDERS, rows_before + booked, rows_after)
-    require_row_count(f"repeated ids of {SILVER_ORDERS}", repeated_before, repeated_after)
-    return warehouse.read(SILVER_ORDERS)
+    marks = read_marks(warehouse.read(SILVER_ORDERS))
+    batch = book_new_orders(marks, incoming, delay_days=delay_days, as_completed=as_completed)
+    stored = merge_into(warehouse, SILVER_ORDERS, batch, "order_id", check_source=False, notes=notes)
+    new_ids = distinct_keys(stored.where(F.col("order_id") > or_zero(marks.max_order_id)), "order_id")
+    booked, rows, ids = run_together(warehouse.spark, [batch.count, stored.count, new_ids.count])
+    require_row_count(SILVER_ORDERS, marks.row_count + booked, rows)
+    require_row_count(f"new ids of {SILVER_ORDERS}", booked, ids)
+    return stored
 
 
 def orders_append_after_mark(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
@@ -98,9 +99,3 @@ def _hold_back(warehouse: Warehouse, judged: DataFrame) -> None:
         replace_keys(warehouse, HELD_ORDERS, judged, held, "order_id")
     else:
         warehouse.overwrite(HELD_ORDERS, held)
-
-
-def _census(warehouse: Warehouse) -> tuple[int, int]:
-    """The number of stored orders and of repeated ids among them."""
-    per_id = value_counts(warehouse.read(SILVER_ORDERS), ["order_id"])
-    return tuple(per_id.agg(or_zero(F.sum("row_count")), F.count_if(F.col("row_count") > 1)).first())

@@ -1,7 +1,7 @@
 """Loading delivered CSV files line by line, so that a broken line costs one row and not the whole load."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,11 @@ from tillstone.functions.text import empty_to_null, fully_matches, parse_as
 from tillstone.marketplace.deliveries import FILE, data_lines, file_headers, named_field
 from tillstone.operators.checks import any_of, null_counts
 from tillstone.operators.frames import cached, splittable, union_all
+from tillstone.operators.merge import partitions_of
 from tillstone.plans.bronze import store_bronze
 from tillstone.session import run_together
 from tillstone.sources.schemas import ENTITIES, Entity
+from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 from tillstone.sources.warehouse import SchemaMismatchError, Warehouse, WarehouseTarget, open_warehouse
 
@@ -27,8 +29,8 @@ MALFORMED_LINES = "quarantine_landed_lines"
 # The names that a delivered column may have to become a column of a table.
 COLUMN_NAME = "[a-z][a-z0-9_]*"
 
-# A delivery with more distinct column names than this is not a table, and is refused.
-MAX_COLUMNS = 10_000
+# What tells a file from an earlier delivery under the same name.
+FILE_CONTENT = ["line_count", "content_hash"]
 
 # The kinds of data line, each with the column that counts it.
 LINE_KINDS = {
@@ -40,37 +42,42 @@ LINE_KINDS = {
 
 
 def csv_landing_load(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
-    """Load new files into bronze, quarantine their malformed lines, and account for every line of every file.
+    """Load new and changed files into bronze, quarantine malformed lines, and account for every line of every file.
 
-    Rows are stored by entity as a map from header field to text, with file name and line number. Files that an
-    earlier load finished are skipped. The account is written last, so an interrupted load is simply replaced.
+    Rows are stored by entity as a map from header field to text, with file name and line number. A file that comes
+    again unchanged is skipped; if it has grown or was corrected, its rows replace the earlier ones. The account is
+    written last, so an interrupted load is simply replaced.
     """
     warehouse, lines = open_warehouse(spark, warehouse), open_shop(spark, source)["csv_lines"]
+    load, layout = {"load_no": warehouse.notes(LANDED_FILES).get("load_no", 0) + 1}, ["entity", "load_no"]
+    due, outdated = _file_contents(lines), []
     if warehouse.exists(LANDED_FILES):
-        lines = splittable(lines.join(warehouse.read(LANDED_FILES), FILE, "left_anti"))
-    load = {"load_no": warehouse.notes(LANDED_FILES).get("load_no", 0) + 1}
-    origin = [F.lit(load["load_no"]).alias("load_no"), *FILE, "line_no"]
+        known = warehouse.read(LANDED_FILES)
+        due = materialize(due.join(known, [*FILE, *FILE_CONTENT], "left_anti"))
+        outdated = partitions_of(known.join(due, FILE, "left_semi"), layout)
+        lines = splittable(lines.join(due, FILE, "left_semi"))
+
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        rows = rows.select(F.lit(load["load_no"]).alias("load_no"), "*")
+        if outdated:
+            rows = rows.unionByName(warehouse.read(table, outdated).join(due, FILE, "left_anti"))
+        return warehouse.replace_partitions(table, rows, [load, *outdated], partition_by=layout, notes=load)
 
     headers = file_headers(lines).withColumn("keys", _unique_keys(F.col("header")))
     parsed = data_lines(lines, headers).select(
-        *origin,
+        *FILE,
+        "line_no",
         "kind",
         F.when(F.col("kind") == "row", F.map_from_arrays("keys", "fields")).alias("fields"),
         F.when(F.col("kind") == "malformed", F.col("line_text")).alias("line_text"),
     )
     with cached(parsed):
-
-        def store(table: str, kind: str, content: str) -> None:
-            rows = parsed.where(F.col("kind") == kind).select(*origin, content)
-            warehouse.replace_partitions(table, rows, [load], partition_by=["entity", "load_no"])
-
-        outputs = [(LANDED_ROWS, "row", "fields"), (MALFORMED_LINES, "malformed", "line_text")]
-        run_together(spark, [partial(store, *output) for output in outputs])
-        # Headers take part so that a file without data lines is accounted for too.
-        kinds = parsed.select(*FILE, "kind").unionByName(headers.select(*FILE), allowMissingColumns=True)
+        outputs = {LANDED_ROWS: "fields", MALFORMED_LINES: "line_text"}
+        contents = {table: parsed.select(*FILE, "line_no", column).dropna() for table, column in outputs.items()}
+        run_together(spark, [partial(store, table, rows) for table, rows in contents.items()])
         counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in LINE_KINDS.items()]
-        account = kinds.groupBy(*FILE).agg(F.count("kind").alias("data_lines"), *counts)
-        return warehouse.append(LANDED_FILES, account, notes=load)
+        account = parsed.groupBy(*FILE).agg(F.count("*").alias("data_lines"), *counts)
+        return store(LANDED_FILES, due.join(account, FILE, "left").fillna(0)).drop("load_no", *FILE_CONTENT)
 
 
 def ingest_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -80,7 +87,7 @@ def ingest_entity(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> Dat
     each declared column exactly once, ``malformed`` for a broken line, ``type`` for a value that cannot be read.
     """
     origin, is_rejected = ["line_id", "file_name", "line_no"], F.col("reject_reason").isNotNull()
-    judged = _typed_lines(lines.where(F.col("entity") == entity.name), entity.columns)
+    judged = typed_lines(lines.where(F.col("entity") == entity.name), entity.columns)
     with cached(judged.select(*origin, *entity.columns, "line_text", "reject_reason")) as kept:
         outputs = {
             f"bronze_landed_{entity.name}": kept.where(~is_rejected).select(*origin, *entity.columns),
@@ -118,9 +125,7 @@ def delivery_as_table(lines: DataFrame) -> DataFrame:
     usable = (names == F.array_distinct(names)) & F.forall(names, lambda name: fully_matches(name, COLUMN_NAME))
     headers = file_headers(lines).where(usable)
     places = headers.select(F.posexplode(names).alias("place", "name")).groupBy("name").agg(F.avg("place").alias("at"))
-    columns = [row.name for row in places.orderBy("at", "name").take(MAX_COLUMNS + 1)]
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the delivery names more than {MAX_COLUMNS} columns")
+    columns = [row.name for row in places.orderBy("at", "name").collect()]
     rows = data_lines(lines, headers).where(F.col("kind") == "row")
     return rows.select(*[empty_to_null(named_field(column)).alias(column) for column in columns])
 
@@ -152,12 +157,14 @@ def bronze_schema_replace(
     return null_counts(stored).select("column_name", "row_count", filled.alias("filled_count"))
 
 
-def _typed_lines(lines: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
+def typed_lines(
+    lines: DataFrame, columns: Mapping[str, DataType], parse: Callable[[Column, DataType], Column] = parse_as
+) -> DataFrame:
     """Each data line with the values of ``columns`` as far as they can be read, and its ``reject_reason``."""
     declared_names = F.sort_array(F.filter("names", lambda name: name.isin(*columns)))
     headers = file_headers(lines).where(declared_names == F.lit(sorted(columns)))
     texts = {f"{name}_text": empty_to_null(F.trim(named_field(name))) for name in columns}
-    values = {name: parse_as(F.col(f"{name}_text"), data_type) for name, data_type in columns.items()}
+    values = {name: parse(F.col(f"{name}_text"), data_type) for name, data_type in columns.items()}
     reason = (
         F.when(F.col("names").isNull(), "header")
         .when(F.col("kind").isin("blank", "malformed"), "malformed")
@@ -166,6 +173,12 @@ def _typed_lines(lines: DataFrame, columns: Mapping[str, DataType]) -> DataFrame
     return data_lines(lines, headers).withColumns(texts).withColumns(values).withColumn("reject_reason", reason)
 
 
+def _file_contents(lines: DataFrame) -> DataFrame:
+    """The hash is a sum over numbered lines, so a large file is summed by many tasks."""
+    content_hash = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(20,0)"))
+    return lines.groupBy(*FILE).agg(F.count("*").alias("line_count"), content_hash.alias("content_hash"))
+
+
 def _unique_keys(header: Column) -> Column:
     """Header fields as map keys. If one repeats, all get their position appended, so that no value is lost."""
     numbered = F.transform(header, lambda name, place: F.concat_ws("#", name, place + 1))

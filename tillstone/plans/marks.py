@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
 from tillstone.marketplace.marks import latest_order_date
-from tillstone.marketplace.refine import refine_orders
+from tillstone.marketplace.refine import refined
 from tillstone.sources.shop import ShopSource, open_shop
 
 
@@ -25,9 +25,11 @@ def high_water_mark(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 def orders_on_date(spark: SparkSession, source: ShopSource, date: datetime.date | str | None = None) -> DataFrame:
     """The silver orders of one day, by default the latest, for checking what a load brought."""
-    orders = open_shop(spark, source)["orders"]
+    orders = refined(open_shop(spark, source), "orders")
     day = latest_order_date(orders) if date is None else F.lit(date).cast("date")
-    return refine_orders(orders.where(F.col("order_date") == day))
+    # Stored orders are divided by month, so naming the month spares the files of all others.
+    in_month = (F.col("order_year") == F.year(day)) & (F.col("order_month") == F.month(day))
+    return orders.where(in_month & (F.col("order_date") == day))
 
 
 def orders_from_id(spark: SparkSession, source: ShopSource, first_id: int | None = None) -> DataFrame:
@@ -35,9 +37,9 @@ def orders_from_id(spark: SparkSession, source: ShopSource, first_id: int | None
 
     Ids rise with time, so rows with earlier dates in this range were backdated and a load by date misses them.
     """
-    orders = open_shop(spark, source)["orders"]
+    orders = refined(open_shop(spark, source), "orders")
     if first_id is None:
         bound = orders_on_date(spark, source).agg(F.min("order_id")).scalar()
     else:
         bound = F.lit(first_id)
-    return refine_orders(orders.where(F.col("order_id") >= bound))
+    return orders.where(F.col("order_id") >= bound)

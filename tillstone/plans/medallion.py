@@ -6,7 +6,7 @@ together with the load and run that wrote it, so the tables themselves say what
 
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ def load_layers(
     With ``resume``, the most recent load is continued and its finished tables are left untouched.
     """
     warehouse = open_warehouse(spark, warehouse)
-    _build_layers(warehouse, open_shop(spark, source), resume)
+    build_layers(warehouse, open_shop(spark, source), resume)
     return union_all(
         warehouse.read(table).select(
             F.lit(table).alias("table_name"),
@@ -58,15 +58,16 @@ def run_pipeline(
     new_orders: DataFrame | None = None,
     *,
     resume: bool = False,
-    multiline: bool = True,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Build all layers from the seven CSV exports, merge ``new_orders``, and give every table's row count.
 
     Gold shows the orders as exported, before that merge. The nulls per silver column and the repeated keys of
     orders and order lines are stored as report tables. With ``resume``, the most recent load is continued.
+    ``single_line`` names the exports whose texts hold no line break, so that a large file can be split among tasks.
     """
     warehouse = open_warehouse(spark, warehouse)
-    run = _build_layers(warehouse, Shop.from_csv(spark, csv_folder, multiline=multiline), resume)
+    run = build_layers(warehouse, Shop.from_csv(spark, csv_folder, single_line=single_line), resume)
     if new_orders is not None and warehouse.notes(SILVER_ORDERS).get("booked_in_load") != run["load_no"]:
         load_new_orders(warehouse, new_orders, notes={"booked_in_load": run["load_no"]})
 
@@ -84,7 +85,7 @@ def layer_row_counts(warehouse: Warehouse) -> DataFrame:
     return counts.select(F.substring_index("table_name", "_", 1).alias("layer"), "table_name", "row_count")
 
 
-def _build_layers(warehouse: Warehouse, shop: Shop, resume: bool) -> Notes:
+def build_layers(warehouse: Warehouse, shop: Shop, resume: bool = False) -> Notes:
     """Store the tables that the load still lacks; return its load and run number."""
     run = _start_run(warehouse, resume)
     bronze, silver = Shop.from_warehouse(warehouse, "bronze"), Shop.from_warehouse(warehouse, "silver")

@@ -3,6 +3,7 @@
 Findings never remove a row. They are stored beside the table as ``report_<entity>_<finding>``.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,14 @@ ORDER_MONTH = ("order_year", "order_month")
 
 
 def store_silver(warehouse: Warehouse, shop: Shop, entity: str, notes: Notes | None = None) -> DataFrame:
-    """Overwrite one silver table under its declared schema and return its stored rows."""
+    """Overwrite one silver table under its declared schema and return its stored rows.
+
+    Each overwrite is noted under a new ``export_id``, by which incremental loads see that their work is gone.
+    """
     table, rows = f"silver_{entity}", refine(entity, shop[entity])
     require_schema(table, ENTITIES[entity].silver_schema, rows.schema)
     partition_by = ORDER_MONTH if table == SILVER_ORDERS else ()
+    notes = {**(notes or {}), "export_id": uuid.uuid4().hex}
     return warehouse.overwrite(table, rows, partition_by=partition_by, replace_schema=True, notes=notes)
 
 
@@ -79,18 +84,18 @@ def catalog_schema_report(spark: SparkSession, source: ShopSource, warehouse: Wa
     Silver tables that the warehouse lacks are stored first.
     """
     warehouse, shop = open_warehouse(spark, warehouse), open_shop(spark, source)
-    declared = {f"silver_{name}": entity for name, entity in ENTITIES.items()}
+    declared, prefix = {f"silver_{name}": entity for name, entity in ENTITIES.items()}, warehouse.view_prefix
     warehouse.register()
     missing = [entity.name for table, entity in declared.items() if not warehouse.exists(table)]
     run_together(spark, [partial(store_silver, warehouse, shop, entity) for entity in missing])
 
     def described(table: str) -> DataFrame:
-        require_schema(table, declared[table].silver_schema, spark.table(table).schema)
-        columns = spark.sql(f"DESCRIBE TABLE {table}")
+        require_schema(table, declared[table].silver_schema, spark.table(prefix + table).schema)
+        columns = spark.sql(f"DESCRIBE TABLE {prefix}{table}")
         return columns.select(F.lit(table).alias("table_name"), F.col("col_name").alias("column_name"), "data_type")
 
-    listed = [row.tableName for row in spark.sql("SHOW TABLES LIKE 'silver_*'").collect()]
-    return union_all(described(table) for table in declared if table in listed)
+    listed = [row.tableName for row in spark.sql(f"SHOW TABLES LIKE '{prefix}silver_*'").collect()]
+    return union_all(described(table) for table in declared if prefix + table in listed)
 
 
 def _publish(

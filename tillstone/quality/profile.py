@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import or_zero
 from tillstone.functions.text import ascii_fold
-from tillstone.marketplace.refine import refine
+from tillstone.marketplace.refine import refine, refined
 from tillstone.marketplace.rules import VALID_RANGES, is_out_of_range, offences
 from tillstone.operators.checks import any_of, null_counts, repeated_keys, value_counts
 from tillstone.operators.frames import rows_of, union_all
@@ -31,7 +31,7 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
 def null_profile(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Count the nulls in every silver column, including those that unreadable text turns into."""
     shop = open_shop(spark, source)
-    return profile_nulls({f"silver_{entity}": refine(entity, shop[entity]) for entity in ENTITIES})
+    return profile_nulls({f"silver_{entity}": refined(shop, entity) for entity in ENTITIES})
 
 
 def quality_audit(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:

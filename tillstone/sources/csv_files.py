@@ -6,7 +6,7 @@ An unquoted empty field is null and ``""`` is empty text. Outer spaces, backslas
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -20,16 +20,20 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession, location: str, schema: StructType | None = None, *, single_line: bool = False
 ) -> DataFrame:
     """Read a CSV file or a folder of them.
 
     A header that does not name the columns of ``schema``, or a value that does not fit its type, fails the
-    read rather than turning into nulls. Without ``schema`` the types are inferred, which costs a further pass.
-    Pass ``multiline=False`` if no value holds a line break: Spark can then split a large file among tasks.
+    read rather than turning into nulls. Without ``schema`` the types are inferred from all values, which costs a
+    further pass, and empty text is null.
+
+    Spark can split a large file among tasks only if no value holds a line break. A schema without text columns
+    ensures that; for others, ``single_line`` promises it.
     """
-    # Spark reads the null marker as null even when it is quoted. A marker that no file holds keeps "" as text.
-    reader = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    may_break = not single_line and (schema is None or any(field.dataType == StringType() for field in schema))
+    reader = spark.read.options(**DIALECT, multiLine=may_break, mode="FAILFAST")
     if schema is None:
         return reader.csv(location, inferSchema=True)
-    return reader.csv(location, schema=schema, enforceSchema=False)
+    # Spark reads the null marker as null even when it is quoted. A marker that no file holds keeps "" as text.
+    return reader.csv(location, schema=schema, enforceSchema=False, nullValue=uuid.uuid4().hex)

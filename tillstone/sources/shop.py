@@ -1,7 +1,7 @@
 """The input tables of a job, wherever they are kept."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,24 @@ class Shop:
     A table is opened when it is asked for, so a job needs only the tables that it reads.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], open_silver: Callable[[str], DataFrame | None] = lambda name: None
+    ):
+        self._open_table, self._open_silver = open_table, open_silver
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def stored_silver(self, name: str) -> DataFrame | None:
+        """The table with its stored types, derived columns and partitions, if this shop reads the silver layer."""
+        return self._open_silver(name)
+
     def replacing(self, **tables: DataFrame) -> "Shop":
         """This shop with some tables swapped, for instance to run any report without the cancelled orders."""
-        return Shop(lambda name: tables[name] if name in tables else self[name])
+        return Shop(
+            lambda name: tables[name] if name in tables else self[name],
+            lambda name: None if name in tables else self.stored_silver(name),
+        )
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> "Shop":
@@ -34,9 +43,12 @@ class Shop:
         return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/shop_{name}.parquet"))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str | os.PathLike, *, multiline: bool = True) -> "Shop":
-        """Exports kept as ``<folder>/<name>.csv``, each a file or a folder of files."""
-        return cls(lambda name: read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], multiline=multiline))
+    def from_csv(cls, spark: SparkSession, folder: str | os.PathLike, *, single_line: Collection[str] = ()) -> "Shop":
+        """Exports kept as ``<folder>/<name>.csv``, each a file or a folder of files.
+
+        ``single_line`` names the tables whose texts hold no line break, so that a large file can be split among tasks.
+        """
+        return cls(lambda name: read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], single_line=name in single_line))
 
     @classmethod
     def from_landing(cls, spark: SparkSession, folder: str | os.PathLike) -> "Shop":
@@ -46,7 +58,10 @@ class Shop:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, layer: str = "silver") -> "Shop":
         """The stored tables of one layer. Silver includes the order changes merged so far."""
-        return cls(lambda name: _as_declared(name, warehouse.read(f"{layer}_{name}")))
+        return cls(
+            lambda name: _as_declared(name, warehouse.read(f"{layer}_{name}")),
+            lambda name: warehouse.read(f"silver_{name}") if layer == "silver" else None,
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, prefix: str) -> "Shop":

@@ -6,13 +6,12 @@ goes to a folder of its own, and a small version file then names the folders tha
     <warehouse>/<table>/data/_write=<id>/[<column>=<value>/...]part-*.parquet
     <warehouse>/<table>/versions/<number>.json
 
-Files are never changed or removed. A table is meant to have one writer at a time.
+Files are never changed, and a run can remove only what it wrote itself. A table is meant to have one writer at a time.
 """
 
 import json
 import os
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstone.operators.frames import column_named
 from tillstone.session import run_together
 from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import scratch_location
@@ -59,13 +59,18 @@ def require_schema(table: str, expected: StructType, actual: StructType) -> None
 
 
 class Warehouse:
-    """The tables under one folder. A written table is also available to ``spark.sql`` under its name."""
+    """The tables under one folder.
 
-    def __init__(self, spark: SparkSession, location: str | os.PathLike):
-        self.spark = spark
+    A written table is also available to ``spark.sql`` as ``view_prefix`` plus its name. Warehouses that share a
+    session keep their names apart by their prefixes.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | os.PathLike, view_prefix: str = ""):
+        self.spark, self.view_prefix = spark, view_prefix
         self._root = Folder(spark, os.fspath(location))
         self.location = self._root.location
         self._opened: dict[str, tuple[TableVersion, DataFrame]] = {}
+        self._own_writes: dict[str, Callable[[], object]] = {}
 
     def tables(self) -> list[str]:
         """The names of all tables with at least one finished write."""
@@ -101,7 +106,7 @@ class Warehouse:
     def register(self) -> None:
         """Make tables written by earlier sessions available to ``spark.sql``."""
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table)
+            self.read(table).createOrReplaceTempView(self.view_prefix + table)
 
     def overwrite(
         self,
@@ -172,6 +177,13 @@ class Warehouse:
             unused += [f"{self.location}/{folder}" for folder in candidates if folder not in live]
         return unused
 
+    def discard_own_copies(self, table: str) -> list[str]:
+        """Remove the superseded writes that this object made, and return the unused folders that are left."""
+        for folder in self.unused_folders(table):
+            if remove := self._own_writes.pop(folder, None):
+                remove()
+        return self.unused_folders(table)
+
     def _leaves(self, write: str, partition_by: Sequence[str]) -> list[str]:
         return self._root.glob("/".join([write, *[f"{column}=*" for column in partition_by]]))
 
@@ -195,22 +207,24 @@ class Warehouse:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         data = f"{self.location}/{table}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*[f"{data}/{folder}" for folder in version.folders]).select(*schema.names)
+        stored = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
+        return stored.select(*map(column_named, schema.names))
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         if not rows.columns:
             return []
-        folder = f"_write=w{uuid.uuid4().hex}"
+        location, remove = self._root.removable_child(f"{table}/data/_write=w")
+        self._own_writes[location], folder = remove, location.rpartition("/")[2]
         if partition_by:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{table}/data/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(location, mode="append")
         return [leaf.removeprefix(f"{table}/data/") for leaf in self._leaves(f"{table}/data/{folder}", partition_by)]
 
     def _publish(self, table: str, version: TableVersion) -> DataFrame:
         self._root.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
         stored = self._open(table, version)
-        stored.createOrReplaceTempView(table)
+        stored.createOrReplaceTempView(self.view_prefix + table)
         return stored
 
 
@@ -218,10 +232,13 @@ WarehouseTarget = Warehouse | str | os.PathLike | None
 
 
 def open_warehouse(spark: SparkSession, target: WarehouseTarget) -> Warehouse:
-    """The warehouse at ``target``. None gives a trial one that lasts until the application ends."""
-    if isinstance(target, Warehouse):
-        return target
-    return Warehouse(spark, scratch_location(spark, "warehouse") if target is None else target)
+    """The warehouse at ``target``.
+
+    None gives a trial one that lasts until the application ends. SQL knows its tables as ``trial_<table>``.
+    """
+    if target is None:
+        return Warehouse(spark, scratch_location(spark, "warehouse"), view_prefix="trial_")
+    return target if isinstance(target, Warehouse) else Warehouse(spark, target)
 
 
 def _version_file(table: str, number: int) -> str:
