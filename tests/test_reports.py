@@ -1,6 +1,6 @@
 """The main reports on the tea shop, against answers worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -72,3 +72,118 @@ def test_growth_crosses_a_year_end_only_on_request_and_is_null_after_a_zero(spar
 )
 def test_options_take_effect(spark, shop, name, options, column, expected):
     assert sorted(row[column] for row in JOBS[name](spark, shop, **options).collect()) == expected
+
+
+def at(day, hour=0):
+    return datetime(2026, 1, day, hour)
+
+
+@pytest.fixture
+def shop_with_feed(spark):
+    """Order 1 stays open, 2 is delivered, 3 is returned, and 4 is new and has one change that arrives late."""
+    placed = date(2025, 12, 30)
+    stored = [(1, "Pending"), (2, "Pending"), (2, "Preparing"), (3, "Delivered"), (None, "Pending")]
+    feed = [(1, 1, at(1), 4, "Pending"), (3, 1, at(3, 6), 4, "Preparing"), (4, 1, at(2), 2, "Delivered")]
+    feed += [(2, 2, at(2), 4, "Pending"), *[(5, 2, at(3), 3, "Returned")] * 2]
+    return shop_of(
+        spark,
+        orders=[(order, 7, placed, status) for order, status in stored],
+        order_updates=[(*change[:4], 7, placed, change[4]) for change in feed],
+    )
+
+
+def test_the_backlog_starts_from_the_stored_orders(spark, shop_with_feed):
+    by_day = {"Pending": [2, 2, 1], "Preparing": [1, 0, 1], "Out for Delivery": [0, 0, 0]}
+    expected = [(date(2026, 1, day), status, n) for status, counts in by_day.items() for day, n in enumerate(counts, 1)]
+    assert bag(JOBS["open_order_backlog"](spark, shop_with_feed)) == bag(expected)
+
+
+def test_a_move_from_the_stored_status_counts_but_has_no_hours(spark, shop_with_feed):
+    assert bag(JOBS["order_status_transitions"](spark, shop_with_feed)) == bag(
+        [
+            ("Preparing", "Delivered", 1, None, None),
+            ("Delivered", "Returned", 1, None, None),
+            ("Pending", "Preparing", 1, 54, 54),
+        ]
+    )
+
+
+def test_the_feed_reports_show_late_changes_and_what_a_merge_would_do(spark, shop_with_feed):
+    assert bag(JOBS["feed_delivery_report"](spark, shop_with_feed)) == bag([(1, 3, 0, 2, 0), (2, 3, 1, 2, 1)])
+    preview = [(2, "update", 2, "order_status"), (3, "update", 1, "order_status")]
+    preview.append((4, "insert", 0, ""))
+    assert bag(JOBS["orders_merge_preview"](spark, shop_with_feed)) == bag(preview)
+
+
+def test_a_misspelled_status_is_listed_with_the_one_probably_meant(spark):
+    # Misspellings made up for the test.
+    orders = [(1, 1, None, status) for status in ("Canceled", "Canceled", " pending", "Lost", "Delivered")]
+    found = JOBS["misspelled_statuses"](spark, shop_of(spark, orders=orders, payments=[]))
+    assert bag(found.select("meant", "row_count")) == bag([("Cancelled", 2), ("Pending", 1), (None, 1)])
+
+
+def test_a_long_outage_never_becomes_the_norm(spark):
+    days = [date(2025, 1, 1) + timedelta(day) for day in range(120)]
+    orders = [(None, None, day, None) for day in days[:40] + days[75:]] * 100
+    alerts = JOBS["order_volume_alerts"](spark, shop_of(spark, orders=orders))
+    assert bag(alerts) == bag([(day, 0, 100, "missing") for day in days[40:75]])
+
+
+@pytest.fixture
+def shop_with_debts(spark):
+    """Five orders of 10. The first has a doubled line, and the unreadable amount is made up for the tests."""
+    paid = [(11, 1, "10", "2025-01-01"), *[(12, 2, "4", "2024-12-30")] * 2, (13, 3, "n/a", "2025-01-01")]
+    paid += [(14, 4, "10", "2025-01-01"), (15, 4, "10", "2025-01-01")]
+    return shop_of(
+        spark,
+        customers=[(1, "Ada Moss", None, None, None, date(2025, 1, 4))],
+        orders=[(order, order, date(2025, 3 if order == 5 else 1, 1), "Delivered") for order in range(1, 6)],
+        order_items=[(order, 1, 1, Decimal(10)) for order in [1, *range(1, 6)]],
+        payments=[(payment, order, "Card", amount, "Success", day) for payment, order, amount, day in paid],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("receivables_aging", [(0, 1, 10, 0, 0), (31, 1, 6, 1, 10)]),
+        ("double_charges", [(4, 10, 10, 2, 10)]),
+        (
+            "timeline_violations",
+            [
+                ("order_before_registration", 1, 1, None, date(2025, 1, 1), date(2025, 1, 4), 3),
+                *[("payment_before_order", 2, None, 12, date(2024, 12, 30), date(2025, 1, 1), 2)] * 2,
+            ],
+        ),
+        (
+            "payment_value_formats",
+            [
+                ("amount", "99", 3, 3, "10"),
+                ("amount", "9", 2, 2, "4"),
+                ("amount", "n/a", 1, 0, "n/a"),
+                ("payment_date", "9999-99-99", 6, 6, "2024-12-30"),
+            ],
+        ),
+    ],
+)
+def test_payment_check_gives_the_known_rows(spark, shop_with_debts, name, expected):
+    assert bag(JOBS[name](spark, shop_with_debts)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("customer_directory", ["name", "city"], [("Ada Moss", "Oakford"), ("Bo Reed", "Elmby")]),
+        ("revenue_by_category", ["*"], [("Tea", 26.5), ("Pots, cups", 55)]),
+        (
+            "order_category_lines",
+            ["category_name", "line_total"],
+            [("Tea", 8.5), ("Tea", 18), ("Pots, cups", 30), ("Pots, cups", 25)],
+        ),
+        ("order_customer_lines", ["customer_id", "line_total"], [(1, 8.5), (1, 30), (2, 25), (1, 18)]),
+        ("orders_from_id", ["order_id"], [(503,)]),
+        ("new_and_returning_revenue", ["*"], [(date(2025, 1, 1), 2, 0, 63.5, 0), (date(2025, 2, 1), 0, 1, 0, 18)]),
+    ],
+)
+def test_listing_gives_the_known_rows(spark, shop, name, columns, expected):
+    assert bag(JOBS[name](spark, shop).select(*columns)) == bag(expected)

@@ -1,43 +1,71 @@
-"""How the orders on the change feed move through their statuses."""
+"""How orders move through their statuses, from the stored one through the changes on the feed.
+
+A stored order whose rows disagree is taken to have the status that is furthest along.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import every_day, hours_between
+from tillstone.functions.money import or_zero
 from tillstone.marketplace.changes import status_versions
 from tillstone.operators.frames import rows_of
 from tillstone.sources.schemas import OrderStatus
-from tillstone.sources.shop import ShopSource, open_shop
+from tillstone.sources.shop import Shop, ShopSource, open_shop
 
 
 def order_status_transitions(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """How often orders go from one status to another, and how many hours they spent in the first."""
-    versions = status_versions(open_shop(spark, source)["order_updates"])
+    """How often orders go from one status to another, and how many hours they spent in the first.
+
+    The move from a stored status counts too. Nothing says when that status began, so it adds no hours.
+    """
+    versions = _all_versions(open_shop(spark, source))
     successors = versions.select(
         "order_id", (F.col("version_no") - 1).alias("version_no"), F.col("order_status").alias("to_status")
     )
     hours = hours_between(F.col("valid_from"), F.col("valid_to"))
     return (
-        versions.join(successors, ["order_id", "version_no"])
+        versions.join(successors.where(F.col("version_no") >= 0), ["order_id", "version_no"])
         .groupBy(F.col("order_status").alias("from_status"), "to_status")
         .agg(F.count("*").alias("transitions"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
     )
 
 
 def open_order_backlog(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """How many orders were pending, being prepared or out for delivery at the end of each day of the feed."""
-    updates = open_shop(spark, source)["order_updates"]
-    versions = status_versions(updates).where(F.col("order_status").isin(*OrderStatus.OPEN))
+    """How many orders were pending, being prepared or out for delivery at the end of each day of the feed.
+
+    Stored orders count in their stored status until the feed changes it. Every status has a row on every day.
+    """
+    shop = open_shop(spark, source)
+    first_day, last_day = (extreme("changed_at").cast("date") for extreme in (F.min, F.max))
+    days = shop["order_updates"].select(every_day(first_day, last_day).alias("day"))
+    grid = days.withColumn("order_status", F.explode(F.lit(list(OrderStatus.OPEN))))
+
     # An order counts in when it enters a status and out when it leaves, so it costs two rows however long it stays.
-    moves = rows_of(
-        {"since": F.col(time).cast("date"), "move": move} for time, move in {"valid_from": 1, "valid_to": -1}.items()
-    )
-    net_moves = versions.select("order_status", moves).dropna().groupBy("order_status", "since")
-    days = Window.partitionBy("order_status").orderBy("since")
-    levels = net_moves.agg(
-        F.sum(F.sum("move")).over(days).alias("order_count"), F.date_sub(F.lead("since").over(days), 1).alias("until")
-    )
-    last_day = updates.agg(F.max("changed_at").cast("date")).scalar()
-    return levels.withColumn("until", F.coalesce("until", last_day)).select(
-        every_day(F.col("since"), F.col("until")).alias("day"), "order_status", "order_count"
-    )
+    entered = F.coalesce(F.col("valid_from").cast("date"), shop["order_updates"].agg(first_day).scalar())
+    stays = _all_versions(shop).where(F.col("order_status").isin(*OrderStatus.OPEN)).withColumn("entered", entered)
+    moves = rows_of([{"day": F.col("entered"), "move": 1}, {"day": F.col("valid_to").cast("date"), "move": -1}])
+    net_moves = stays.select("order_status", moves).groupBy("day", "order_status").agg(F.sum("move").alias("move"))
+    level = or_zero(F.sum("move").over(Window.partitionBy("order_status").orderBy("day"))).alias("order_count")
+    return grid.join(net_moves, ["day", "order_status"], "left").select("day", "order_status", level)
+
+
+def _all_versions(shop: Shop) -> DataFrame:
+    """The feed's status versions, preceded by each stored order's status as a version 0 without a beginning.
+
+    If an order's first change keeps its stored status, there is no version 0, and version 1 has no beginning.
+    """
+    versions = status_versions(shop["order_updates"]).drop("is_current")
+    progress = or_zero(F.array_position(F.lit(list(OrderStatus.ALL)), F.col("order_status")))
+    furthest = F.max(F.struct(progress, "order_status")).alias("stored")
+    stored = shop["orders"].dropna(subset=["order_id"]).groupBy("order_id").agg(furthest)
+
+    is_stored, number, status = F.col("stored").isNotNull(), F.col("version_no"), F.col("stored.order_status")
+    goes_on = is_stored & number.isNotNull() & status.eqNullSafe(F.col("order_status"))
+    beginnings = [
+        (F.when(is_stored & ~goes_on, 0), status, None, F.col("valid_from")),
+        (number, F.col("order_status"), F.when(~goes_on, F.col("valid_from")), F.col("valid_to")),
+    ]
+    both = rows_of(dict(zip(versions.columns[1:], values)) for values in beginnings)
+    first = versions.where(number == 1).join(stored, "order_id", "full").select("order_id", both)
+    return first.where(number.isNotNull()).unionByName(versions.where(number > 1))

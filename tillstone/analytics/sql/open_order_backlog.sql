@@ -1,17 +1,29 @@
-WITH changes AS (
-    SELECT order_status, changed_at::DATE AS since,
-        lead(changed_at::DATE) OVER (PARTITION BY order_id ORDER BY changed_at, update_id) AS replaced_on
-    FROM shop_order_updates
+WITH stored AS (
+    SELECT order_id, order_status
+    FROM shop_orders
     WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY list_position(['Pending', 'Preparing', 'Out for Delivery', 'Delivered', 'Cancelled', 'Returned'],
+            order_status) DESC NULLS LAST, order_status DESC NULLS LAST
+    ) = 1
+), states AS (
+    SELECT DISTINCT order_id, order_status, changed_at, update_id FROM shop_order_updates WHERE order_id IS NOT NULL
+    UNION ALL BY NAME
+    FROM stored
+), stays AS (
+    SELECT order_status, changed_at::DATE AS since,
+        lead(changed_at::DATE) OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST, update_id) AS replaced_on
+    FROM states
 ), days AS (
-    SELECT order_status, unnest(
-        generate_series(min(since), (SELECT max(changed_at)::DATE FROM shop_order_updates), INTERVAL 1 DAY)
-    )::DATE AS day
-    FROM changes
-    WHERE order_status IN ('Pending', 'Preparing', 'Out for Delivery')
-    GROUP BY order_status
+    SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM shop_order_updates
+), grid AS (
+    SELECT day, unnest(['Pending', 'Preparing', 'Out for Delivery']) AS order_status FROM days
 )
-SELECT day, order_status, count(*) FILTER (since <= day AND coalesce(replaced_on > day, true)) AS order_count
-FROM days
-JOIN changes USING (order_status)
-GROUP BY day, order_status
+SELECT day, order_status, (
+    SELECT count(*)
+    FROM stays
+    WHERE stays.order_status = grid.order_status AND coalesce(since <= day, true) AND coalesce(replaced_on > day, true)
+) AS order_count
+FROM grid

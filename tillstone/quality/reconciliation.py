@@ -1,11 +1,13 @@
 """Checks of the payments: against the order lines, and for the formats their values come in."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import line_total, or_zero
 from tillstone.marketplace.marks import latest_order_date
-from tillstone.marketplace.refine import payment_values, refine_payments
+from tillstone.marketplace.refine import payment_values, refined
 from tillstone.marketplace.sales import with_sales
 from tillstone.operators.frames import rows_of
 from tillstone.sources.schemas import OrderStatus, PaymentStatus
@@ -61,18 +63,31 @@ def double_charges(spark: SparkSession, source: ShopSource) -> DataFrame:
 def receivables_aging(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The money still owed on delivered orders, by how old the order is on the latest order date.
 
-    Each row covers the ages from ``from_days`` up to the next band.
+    Each row covers the ages from ``from_days`` up to the next band. Faults of the export are not debt: an exact copy
+    of a line or a payment counts once, and an order with a successful payment whose amount cannot be read is shown
+    apart, under ``unverified_orders`` and ``unverified_amount``.
     """
-    orders = open_shop(spark, source)["orders"]
-    delivered = orders.where(F.col("order_status") == OrderStatus.DELIVERED).dropna(subset=["order_date"])
-    placed = delivered.groupBy("order_id").agg(F.min("order_date").alias("placed_on"))
-    owing = payment_reconciliation(spark, source).where(F.col("difference") < 0).join(placed, "order_id")
+    shop = open_shop(spark, source)
+    orders, payments, amount = shop["orders"], _successful_payments(shop).distinct(), F.col("amount")
+    entries = [
+        orders.where(F.col("order_status") == OrderStatus.DELIVERED).select("order_id", "order_date"),
+        shop["order_items"].distinct().select("order_id", line_total().alias("open")),
+        payments.select("order_id", (-amount).alias("open"), amount.isNull().alias("unread")),
+    ]
+    ledger = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    balances = (
+        ledger.dropna(subset=["order_id"])
+        .groupBy("order_id")
+        .agg(F.min("order_date").alias("placed_on"), F.sum("open").alias("open"), F.count_if("unread").alias("unread"))
+    )
     age = F.datediff(latest_order_date(orders), "placed_on")
-    band = F.greatest(*[F.when(F.col("age") >= days, days) for days in AGE_BANDS])
-    return (
-        owing.withColumn("age", age)
-        .groupBy(band.alias("from_days"))
-        .agg(F.count("*").alias("order_count"), F.sum(-F.col("difference")).alias("amount_owed"))
+    owing = balances.dropna().where(F.col("open") > 0).withColumn("age", age)
+    band, certain = F.greatest(*[F.when(F.col("age") >= days, days) for days in AGE_BANDS]), F.col("unread") == 0
+    return owing.groupBy(band.alias("from_days")).agg(
+        F.count_if(certain).alias("order_count"),
+        or_zero(F.sum(F.when(certain, F.col("open")))).alias("amount_owed"),
+        F.count_if(~certain).alias("unverified_orders"),
+        or_zero(F.sum(F.when(~certain, F.col("open")))).alias("unverified_amount"),
     )
 
 
@@ -94,4 +109,4 @@ def payment_value_formats(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def _successful_payments(shop: Shop) -> DataFrame:
-    return refine_payments(shop["payments"]).where(F.col("payment_status") == PaymentStatus.SUCCESS)
+    return refined(shop, "payments").where(F.col("payment_status") == PaymentStatus.SUCCESS)

@@ -6,11 +6,14 @@ WITH days AS (
     FROM days d
     LEFT JOIN shop_orders o ON o.order_date = d.order_date
     GROUP BY d.order_date
-), compared AS (
-    SELECT c.order_date, c.order_count, median(e.order_count) AS usual_count
+), earlier AS (
+    SELECT c.order_date, c.order_count, e.order_count AS earlier_count
     FROM counts c
-    JOIN counts e ON c.order_date - e.order_date IN (7, 14, 21, 28)
-    GROUP BY c.order_date, c.order_count
+    JOIN counts e ON dayofweek(e.order_date) = dayofweek(c.order_date) AND e.order_date < c.order_date
+    WHERE e.order_count > 0
+    QUALIFY row_number() OVER (PARTITION BY c.order_date ORDER BY e.order_date DESC) <= 4
+), compared AS (
+    SELECT order_date, order_count, median(earlier_count) AS usual_count FROM earlier GROUP BY order_date, order_count
 )
 SELECT *, CASE WHEN order_count = 0 THEN 'missing' WHEN order_count < usual_count THEN 'low' ELSE 'high' END AS alert
 FROM compared

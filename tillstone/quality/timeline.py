@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import every_day
 from tillstone.functions.money import or_zero
-from tillstone.marketplace.refine import refine_payments
+from tillstone.marketplace.refine import refined
 from tillstone.operators.checks import value_counts
-from tillstone.operators.frames import splittable, union_all
+from tillstone.operators.frames import splittable
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import ShopSource, open_shop
 
@@ -18,35 +18,36 @@ NOISE_MULTIPLE = 3
 def timeline_violations(spark: SparkSession, source: ShopSource) -> DataFrame:
     """The orders dated before their customer registered, and the payments dated before their order.
 
-    Where an id has several dates, the earliest is the one to keep to.
+    The first kind names the ``customer_id`` and the second the ``payment_id``. Where an id has several dates, the
+    earliest is the one to keep to.
     """
     shop = open_shop(spark, source)
-    early = {
-        "order_before_registration": _too_early(
-            shop["orders"], "order_date", shop["customers"], "registration_date", key="customer_id"
-        ),
-        "payment_before_order": _too_early(
-            refine_payments(shop["payments"]), "payment_date", shop["orders"], "order_date", key="order_id"
-        ),
-    }
-    return union_all(rows.select(F.lit(name).alias("violation"), "*") for name, rows in early.items())
+    orders = _too_early(shop["orders"], "order_date", shop["customers"], "registration_date", key="customer_id")
+    payments = _too_early(refined(shop, "payments"), "payment_date", shop["orders"], "order_date", key="order_id")
+    early = orders.withColumn("violation", F.lit("order_before_registration")).unionByName(
+        payments.withColumn("violation", F.lit("payment_before_order")), allowMissingColumns=True
+    )
+    ids = ["order_id", "customer_id", F.col("payment_id").cast("bigint")]
+    return early.select("violation", *ids, "event_date", "earliest_date", "days_early")
 
 
 def order_volume_alerts(spark: SparkSession, source: ShopSource, weeks: int = 4) -> DataFrame:
     """The days with under half or over twice the usual orders, which points to a lost or a doubled export.
 
-    Usual is the median of the same weekday in the ``weeks`` before. Days without any order are checked too.
+    Usual is the median of the latest ``weeks`` earlier days of that weekday that had orders, so an outage never
+    becomes the norm, however long it lasts.
     """
     dated = open_shop(spark, source)["orders"].where(F.col("order_date").isNotNull())
-    counts = materialize(value_counts(dated, ["order_date"]))
+    weekdays = Window.partitionBy(F.dayofweek("order_date")).orderBy("order_date")
+    level = F.percentile("row_count", 0.5).over(weekdays.rowsBetween(1 - weeks, 0))
+    counts = materialize(value_counts(dated, ["order_date"]).withColumn("level", level))
     days = counts.select(every_day(F.min("order_date"), F.max("order_date")).alias("order_date"))
+    latest_level = F.last("level", ignorenulls=True).over(weekdays.rowsBetween(Window.unboundedPreceding, -1))
     orders, usual = F.col("order_count"), F.col("usual_count")
-    earlier_weeks = Window.partitionBy(F.dayofweek("order_date")).orderBy("order_date").rowsBetween(-weeks, -1)
     alert = F.when(orders == 0, "missing").when(orders * 2 < usual, "low").when(orders > usual * 2, "high")
     return (
         days.join(counts, "order_date", "left")
-        .select("order_date", or_zero("row_count").alias("order_count"))
-        .withColumn("usual_count", F.percentile(orders, 0.5).over(earlier_weeks))
+        .select("order_date", or_zero("row_count").alias("order_count"), latest_level.alias("usual_count"))
         .withColumn("alert", alert)
         .where(alert.isNotNull() & (F.abs(orders - usual) > NOISE_MULTIPLE * F.sqrt(F.greatest(orders, usual))))
     )
@@ -56,4 +57,4 @@ def _too_early(events: DataFrame, event_date: str, causes: DataFrame, cause_date
     earliest = causes.groupBy(key).agg(F.min(cause_date).alias("earliest_date"))
     early = events.join(splittable(earliest), key).where(F.col(event_date) < F.col("earliest_date"))
     days_early = F.datediff("earliest_date", event_date).alias("days_early")
-    return early.select("order_id", F.col(event_date).alias("event_date"), "earliest_date", days_early)
+    return early.select("*", F.col(event_date).alias("event_date"), days_early)
