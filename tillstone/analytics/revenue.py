@@ -87,19 +87,22 @@ def revenue_rollup(spark: SparkSession, source: ShopSource) -> DataFrame:
     ``depth`` is the number of columns grouped by, and tells a subtotal's nulls from missing values.
     """
     shop, levels = open_shop(spark, source), ["order_year", "category_name", "state"]
+    places = materialize(_order_places(shop))
+    categories = materialize(value_counts(categorised_products(shop), ["product_id", "category_name"]))
+    sold = materialize(shop["order_items"].groupBy("order_id", "product_id").agg(F.sum(line_total()).alias("revenue")))
+
+    # Revenue is summed by product before it meets the listings, so a product in many categories multiplies no lines.
+    repeated = F.sum(F.col("revenue") * F.col("row_count")).alias("revenue")
+    per_product = sold.join(places, "order_id").groupBy("product_id", "order_year", "state").agg(repeated)
+    revenue = per_product.join(categories, "product_id").groupBy(*levels).agg(repeated)
+
     # At each depth an order is counted in exactly one of its cells per group. The counts then add up, so the
     # subtotals come from the cells instead of from four more copies of the order lines.
     first_category, first_state = F.col("first_category"), F.col("first_state")
     counted = [F.col("first_place") & first_category, first_state & first_category, first_state, F.lit(True)]
-    cells = (
-        _order_categories(shop)
-        .join(_order_places(shop), "order_id")
-        .groupBy(*levels)
-        .agg(
-            F.array(*map(F.count_if, counted)).alias("orders"),
-            F.sum(F.col("revenue") * F.col("row_count")).alias("revenue"),
-        )
-    )
+    orders = _order_categories(sold, categories).join(places, "order_id")
+    orders = orders.groupBy(*levels).agg(F.array(*map(F.count_if, counted)).alias("orders"))
+    cells = orders.unionByName(revenue, allowMissingColumns=True)
     groups = cells.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.array(*[F.sum(F.col("orders")[depth]) for depth in range(len(counted))]).alias("orders"),
@@ -113,15 +116,11 @@ def _monthly_revenue(shop: Shop) -> DataFrame:
     return orders.groupBy("order_year", "order_month").agg(F.sum("revenue").alias("total_revenue"))
 
 
-def _order_categories(shop: Shop) -> DataFrame:
-    """Each order's ``revenue`` per category, one of which is marked as its ``first_category``."""
-    return (
-        shop["order_items"]
-        .join(value_counts(categorised_products(shop), ["product_id", "category_name"]), "product_id")
-        .groupBy("order_id", "category_name")
-        .agg(F.sum(line_total() * F.col("row_count")).alias("revenue"))
-        .withColumn("first_category", F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1)
-    )
+def _order_categories(sold: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each order's distinct categories, one of which is marked as its ``first_category``."""
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1
+    pairs = sold.join(categories, "product_id").select("order_id", "category_name").distinct()
+    return pairs.withColumn("first_category", first)
 
 
 def _order_places(shop: Shop) -> DataFrame:

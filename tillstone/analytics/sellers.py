@@ -8,7 +8,8 @@ from tillstone.marketplace.sales import named_totals, with_sales
 from tillstone.operators.checks import distinct_keys
 from tillstone.operators.frames import splittable
 from tillstone.sources.schemas import OrderStatus
-from tillstone.sources.shop import ShopSource, open_shop
+from tillstone.sources.scratch import materialize
+from tillstone.sources.shop import Shop, ShopSource, open_shop
 
 
 def revenue_by_seller(spark: SparkSession, source: ShopSource) -> DataFrame:
@@ -33,27 +34,10 @@ def seller_scorecard(spark: SparkSession, source: ShopSource) -> DataFrame:
         .agg(F.bool_or(F.col("stock_quantity") > 0).alias("in_stock"))
     )
     ranges = listings.groupBy("seller_id").agg(F.count("*").alias("products"), F.count_if("in_stock").alias("in_stock"))
-    outcomes = shop["orders"].groupBy("order_id").agg(
-        F.bool_or(F.col("order_status") == OrderStatus.CANCELLED).alias("cancelled"),
-        F.bool_or(F.col("order_status") == OrderStatus.DELIVERED).alias("delivered"),
-    )
-    trade = (
-        shop["order_items"]
-        .join(listings, "product_id")
-        .groupBy("seller_id", "order_id")
-        .agg(F.sum(line_total()).alias("revenue"))
-        .join(splittable(outcomes), "order_id")
-        .groupBy("seller_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("cancelled").alias("cancelled"),
-            F.sum(F.when(F.col("delivered"), F.col("revenue"))).alias("revenue"),
-        )
-    )
     sellers = distinct_keys(shop["sellers"], "seller_id")
     return (
         sellers.join(ranges, "seller_id", "left")
-        .join(trade, "seller_id", "left")
+        .join(_trade(shop, listings), "seller_id", "left")
         .select(
             "seller_id",
             or_zero("products").alias("product_count"),
@@ -63,3 +47,34 @@ def seller_scorecard(spark: SparkSession, source: ShopSource) -> DataFrame:
             or_zero("revenue").alias("delivered_revenue"),
         )
     )
+
+
+def _trade(shop: Shop, listings: DataFrame) -> DataFrame:
+    """Each seller's distinct ``orders``, the ``cancelled`` ones among them, and delivered ``revenue``.
+
+    Revenue and the orders of a seller's best seller are taken from totals per product, so a popular product costs
+    one row for each seller who lists it. Only the orders that lack that best seller are counted one by one.
+    """
+    outcomes = shop["orders"].groupBy("order_id").agg(
+        F.bool_or(F.col("order_status") == OrderStatus.CANCELLED).alias("is_cancelled"),
+        F.bool_or(F.col("order_status") == OrderStatus.DELIVERED).alias("is_delivered"),
+    )
+    lines = splittable(shop["order_items"].join(splittable(outcomes), "order_id"))
+    delivered = F.sum(F.when(F.col("is_delivered"), line_total())).alias("revenue")
+    sold = materialize(lines.groupBy("order_id", "product_id", "is_cancelled").agg(delivered))
+
+    counts = [F.count("*").alias("orders"), F.count_if("is_cancelled").alias("cancelled")]
+    per_product = sold.groupBy("product_id").agg(*counts, F.sum("revenue").alias("revenue"))
+    best = F.max(F.struct("orders", "cancelled", F.col("product_id").alias("best_seller"))).alias("best")
+    leaders = listings.join(splittable(per_product), "product_id").groupBy("seller_id")
+    leaders = materialize(leaders.agg(best, F.sum("revenue").alias("revenue")).select("seller_id", "best.*", "revenue"))
+
+    others = listings.join(leaders.select("seller_id", "best_seller"), "seller_id")
+    further = (
+        sold.join(others.where(F.col("product_id") != F.col("best_seller")), "product_id")
+        .select("seller_id", "order_id", "is_cancelled", F.col("best_seller").alias("product_id"))
+        .distinct()
+        .join(sold, ["order_id", "product_id"], "left_anti")
+    )
+    parts = leaders.unionByName(further.groupBy("seller_id").agg(*counts), allowMissingColumns=True)
+    return parts.groupBy("seller_id").agg(*[F.sum(name).alias(name) for name in ("orders", "cancelled", "revenue")])
