@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import Stopped, bag, frame, shop_of, stopping_before
 from tillstone.jobs import STREAMING_JOBS
-from tillstone.plans.silver import SILVER_ORDERS, stored_orders
+from tillstone.plans.silver import SILVER_ORDERS, store_silver, stored_orders
 from tillstone.streaming.orders import APPLIED_CHANGES, HOURLY_STATUS_COUNTS, SEEN_CHANGES, order_fulfilment
 from tillstone.streaming.payments import QUARANTINED_PAYMENTS, UNPAID_ORDERS, ingested_payments, matched_payments
 from tillstone.streaming.revenue import LIVE_CATEGORY_REVENUE
@@ -90,6 +90,17 @@ def test_an_older_change_never_replaces_a_newer_one(spark, warehouse, tmp_path):
     assert bag(stored) == {(1, "Delivered", 2026): 2, (2, "Cancelled", 2026): 1}
 
 
+def test_reloaded_orders_get_the_streamed_changes_again(spark, warehouse, tmp_path):
+    shop = shop_of(spark, orders=[(1, 7, date(2025, 5, 1), "Pending")])
+    store_silver(warehouse, shop, "orders")
+    feed = Feed(warehouse, tmp_path, "upsert_orders")
+    feed.deliver([change(5, at(3), 1, "Delivered"), change(6, at(3), 2**40, "Pending")]).run()
+    store_silver(warehouse, shop, "orders")
+    feed.run()
+    stored = warehouse.read(SILVER_ORDERS).select("order_id", "order_status")
+    assert bag(stored) == bag([(1, "Delivered"), (2**40, "Pending")])
+
+
 def test_category_revenue_follows_each_delivery(spark, warehouse, tmp_path):
     products = [(1, "Green", 1, 1, Decimal(4), 1), (2, "Pot", 2, 1, Decimal(30), 1)]
     shop = shop_of(spark, products=products, categories=[(1, "Tea"), (2, None)])

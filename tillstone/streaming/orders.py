@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.functions.dates import hour_start, hours_between, week_start
 from tillstone.marketplace.changes import CHANGE_ORDER, latest_changes
-from tillstone.operators.merge import merge_into, partitions_of
+from tillstone.operators.merge import partitions_of
 from tillstone.plans.merges import merge_changes
+from tillstone.plans.silver import SILVER_ORDERS
 from tillstone.sources.schemas import OrderStatus
 from tillstone.sources.scratch import materialized
-from tillstone.sources.warehouse import Warehouse
+from tillstone.sources.warehouse import Partition, Warehouse
 from tillstone.streaming.runner import append_once, has_batch, start_job
 
 APPLIED_CHANGES = "applied_order_changes"
@@ -20,23 +21,33 @@ ORDER_PROGRESS = "order_progress"
 
 OVERDUE_AFTER_HOURS = 72
 
+# What is kept per order is divided into ranges of this many ids. Ids rise with time, so a micro-batch touches few.
+IDS_PER_RANGE = 2**20
+
 
 def upsert_orders(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the stored silver orders at each order's most recent change, whatever order changes arrive in.
 
-    A side table remembers which changes were applied, so a late or redelivered one never replaces a newer one.
+    A side table holds the change last applied to each order, so a late or redelivered one never replaces a newer one.
     It is written after the merge: if the job fails in between, the same merge is repeated and changes nothing.
+    Silver orders that were reloaded from an export get all those changes again.
     """
     job, spark = "upsert_orders", warehouse.spark
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with (
-            materialized(spark, latest_changes(batch)) as changes,
-            materialized(spark, _newer_than_applied(changes, warehouse)) as news,
-        ):
-            merge_changes(warehouse, news)
-            append_once(warehouse, APPLIED_CHANGES, news.select("order_id", *CHANGE_ORDER), job, batch_id)
+    def catch_up() -> None:
+        if warehouse.exists(APPLIED_CHANGES) and job not in warehouse.notes(SILVER_ORDERS):
+            merge_changes(warehouse, warehouse.read(APPLIED_CHANGES), notes={job: True})
+
+    def merge(batch: DataFrame, _: int) -> None:
+        catch_up()
+        with materialized(spark, latest_changes(batch).withColumn("id_range", _id_range())) as changes:
+            ranges, applied = _stored_ranges(warehouse, APPLIED_CHANGES, changes)
+            with materialized(spark, _newer_than(changes, applied)) as news:
+                merge_changes(warehouse, news, notes={job: True})
+                latest = news.unionByName(applied.join(news, "order_id", "left_anti"))
+                warehouse.replace_partitions(APPLIED_CHANGES, latest, ranges, partition_by=["id_range"])
 
+    catch_up()
     return start_job(job, updates, warehouse, merge, every)
 
 
@@ -79,13 +90,11 @@ def track_fulfilment(updates: DataFrame, warehouse: Warehouse, every: str | None
         with materialized(warehouse.spark, batch.groupBy("order_id").agg(*extremes)) as arrived:
             clock = F.greatest(F.max("latest_change"), _feed_clock(warehouse))
             notes = {"latest_change": arrived.agg(clock.cast("string")).first()[0]}
-            if not warehouse.exists(ORDER_PROGRESS):
-                warehouse.overwrite(ORDER_PROGRESS, _progress(arrived), partition_by=["week"], notes=notes)
-                return
-            known = warehouse.read(ORDER_PROGRESS).join(arrived, "order_id", "left_semi")
-            sightings = arrived.unionByName(known, allowMissingColumns=True)
-            with materialized(warehouse.spark, _progress(sightings)) as progress:
-                merge_into(warehouse, ORDER_PROGRESS, progress, "order_id", check_source=False, notes=notes)
+            sightings = arrived.dropna(subset=["order_id"]).drop("latest_change").withColumn("id_range", _id_range())
+            ranges, known = _stored_ranges(warehouse, ORDER_PROGRESS, sightings)
+            earliest = [F.min(column).alias(column) for column in ("opened_at", "closing")]
+            progress = sightings.unionByName(known).groupBy("order_id", "id_range").agg(*earliest)
+            warehouse.replace_partitions(ORDER_PROGRESS, progress, ranges, partition_by=["id_range"], notes=notes)
 
     return start_job("track_fulfilment", updates, warehouse, fold, every)
 
@@ -107,12 +116,18 @@ def order_fulfilment(warehouse: Warehouse, overdue_after_hours: int = OVERDUE_AF
     )
 
 
-def _newer_than_applied(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The side table is cut down to these orders first, so that a small micro-batch does not shuffle all of it."""
-    if not warehouse.exists(APPLIED_CHANGES):
-        return changes
+def _id_range() -> Column:
+    return F.expr(f"order_id div {IDS_PER_RANGE}")
+
+
+def _stored_ranges(warehouse: Warehouse, table: str, arrived: DataFrame) -> tuple[list[Partition], DataFrame]:
+    """The id ranges that a micro-batch touches, and the stored rows of only those."""
+    ranges = partitions_of(arrived, ["id_range"])
+    return ranges, warehouse.read(table, ranges) if warehouse.exists(table) else arrived.limit(0)
+
+
+def _newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
     stamp = F.struct(*CHANGE_ORDER)
-    applied = warehouse.read(APPLIED_CHANGES).join(changes, "order_id", "left_semi")
     superseded = (F.col("order_id") == F.col("applied_to")) & (stamp <= F.col("stamp"))
     return changes.join(applied.select("order_id", stamp).toDF("applied_to", "stamp"), superseded, "left_anti")
 
@@ -131,12 +146,6 @@ def _counts_including(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return counts.groupBy("hour_start", "order_status").agg(F.sum("change_count").alias("change_count"))
 
 
-def _progress(sightings: DataFrame) -> DataFrame:
-    per_order = sightings.where(F.col("order_id").isNotNull()).groupBy("order_id")
-    earliest = per_order.agg(F.min("opened_at").alias("opened_at"), F.min("closing").alias("closing"))
-    return earliest.withColumn("week", week_start("opened_at"))
-
-
 def _feed_clock(warehouse: Warehouse) -> Column:
     """The time of the latest change seen so far, including changes without an order id."""
     return F.lit(warehouse.notes(ORDER_PROGRESS).get("latest_change")).cast("timestamp_ntz")

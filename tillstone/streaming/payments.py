@@ -76,8 +76,9 @@ def match_payments(
             known = warehouse.read(MATCH_INPUTS, months)
             earlier = known.where(F.col("batch_id") < this_batch)
             pairs = _pair_up(arrived, known, term_days).unionByName(_pair_up(earlier, arrived, term_days))
-            append_once(warehouse, MATCHES, pairs.withColumn("batch_id", this_batch), job, batch_id)
-            _update_unpaid(warehouse, arrived, months, batch_id)
+            with materialized(warehouse.spark, pairs.withColumn("batch_id", this_batch)) as completed:
+                append_once(warehouse, MATCHES, completed, job, batch_id)
+                _update_unpaid(warehouse, arrived, completed, months, batch_id)
 
     return start_job(job, events.withColumn("month", month_start("day")), warehouse, match, every)
 
@@ -108,12 +109,13 @@ def _pair_up(order_events: DataFrame, payment_events: DataFrame, term_days: int)
     )
 
 
-def _update_unpaid(warehouse: Warehouse, arrived: DataFrame, months: list[Partition], batch_id: int) -> None:
+def _update_unpaid(
+    warehouse: Warehouse, arrived: DataFrame, completed: DataFrame, months: list[Partition], batch_id: int
+) -> None:
     """Add the micro-batch's orders and strike off all that it settled. Doing so again gives the same table."""
     waiting = _orders_among(arrived)
     if warehouse.exists(UNPAID_ORDERS):
         waiting = waiting.unionByName(warehouse.read(UNPAID_ORDERS, months).where(F.col("batch_id") < batch_id))
     order = ["order_id", "order_date"]
-    settled = warehouse.read(MATCHES).where(F.col("batch_id") == batch_id).select(*order).distinct()
-    unpaid = waiting.join(splittable(settled), order, "left_anti")
+    unpaid = waiting.join(splittable(completed.select(*order).distinct()), order, "left_anti")
     warehouse.replace_partitions(UNPAID_ORDERS, unpaid, months, partition_by=["month"])

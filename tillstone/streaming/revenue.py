@@ -1,13 +1,14 @@
 """Category revenue that follows the order lines as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.marketplace.sales import sales_by_category, sales_per
 from tillstone.sources.scratch import materialized
 from tillstone.sources.shop import Shop
 from tillstone.sources.warehouse import Warehouse
-from tillstone.streaming.runner import start_job
+from tillstone.streaming.runner import has_batch, start_job
 
 LIVE_CATEGORY_REVENUE = "gold_category_revenue_live"
 
@@ -17,14 +18,20 @@ def track_category_revenue(
 ) -> StreamingQuery:
     """Keep a table of lines and revenue per category, using the products and categories of ``shop``.
 
-    The stream's state is one running total per product, so it grows with the range and not with the sales, and a
-    best seller is summed before the shuffle. Categories are attached on the way out: a product that is listed
-    late or moves to another category takes its earlier sales with it.
+    Each micro-batch is totalled by category and added to the stored totals, which note its number, so that it counts
+    once. The stream holds no state. A line stays in the category that its product had when the line arrived.
     """
-
-    def publish(product_sales: DataFrame, _: int) -> None:
-        with materialized(warehouse.spark, product_sales) as totals:
-            warehouse.overwrite(LIVE_CATEGORY_REVENUE, sales_by_category(totals, shop))
-
-    running_totals = sales_per(order_items, "product_id")
-    return start_job("track_category_revenue", running_totals, warehouse, publish, every, output_mode="complete")
+    job = "track_category_revenue"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(warehouse, LIVE_CATEGORY_REVENUE, job, batch_id):
+            return
+        with materialized(warehouse.spark, sales_per(batch, "product_id")) as product_sales:
+            totals = sales_by_category(product_sales, shop)
+            if warehouse.exists(LIVE_CATEGORY_REVENUE):
+                totals = totals.unionByName(warehouse.read(LIVE_CATEGORY_REVENUE))
+            sums = [F.sum(column).alias(column) for column in ("line_count", "revenue")]
+            totals = totals.groupBy("category_name").agg(*sums)
+            warehouse.overwrite(LIVE_CATEGORY_REVENUE, totals, notes={job: batch_id})
+
+    return start_job(job, order_items, warehouse, add, every)

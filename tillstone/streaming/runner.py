@@ -19,18 +19,13 @@ def read_deliveries(
 
 
 def start_job(
-    name: str,
-    stream: DataFrame,
-    warehouse: Warehouse,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None,
-    output_mode: str = "append",
+    name: str, stream: DataFrame, warehouse: Warehouse, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``, which must be safe to repeat after a failure.
 
     With ``every``, such as ``"1 minute"``, the job keeps running; without, it stops once it has caught up.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
 
