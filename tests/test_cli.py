@@ -57,10 +57,17 @@ def test_results_go_to_csv_files_or_to_the_catalog(spark, run, exports, tmp_path
     job = ["run", "customers_in_state", "--csv", exports, "--single-line", "--set", "state=Upland"]
     run(*job, "--output", tmp_path / "upland", "--format", "csv")
     run(*job, "--save-as", "upland_customers")
+    run(*job, "--save-as", "upland_customers", "--replace")
     expected = bag([("Bo Reed", "Elmby", "Upland")])
     assert bag(read_csv(spark, str(tmp_path / "upland"))) == bag(spark.table("upland_customers")) == expected
 
 
+def test_inferred_bronze_tables_can_be_published(spark, run, exports, tmp_path):
+    assert "|double " in run("bronze", exports, tmp_path / "warehouse", "--infer-types", "--single-line", "orders")
+    run("publish", tmp_path / "warehouse", "raw", "--tables", "bronze_orders")
+    assert spark.newSession().table("raw.bronze_orders").dtypes[0] == ("order_id", "int")
+
+
 def test_a_check_can_stop_a_schedule(run, exports):
     run("run", "orphan_order_items", "--csv", exports, "--fail-on-rows")
     (exports / "products.csv").write_text("\n".join(EXPORTS["products"][:2]))

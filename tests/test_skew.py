@@ -27,7 +27,7 @@ JOBS = """
     duplicate_keys feed_delivery_report join_row_preservation new_and_returning_revenue order_detail_full
     order_items_quarantine order_line_anomalies order_status_transitions orders_merge_preview orphan_order_items
     payment_reconciliation product_rank_in_category reorder_gaps revenue_rollup seller_scorecard stock_cover
-    timeline_violations
+    timeline_violations copurchase_centrality product_recommendations gold_star_schema seller_settlement
 """.split()
 
 # The columns in which a third of the rows get one value, each with the expression whose hash picks those rows.
@@ -75,6 +75,17 @@ def merge_into_a_hot_key(spark, folder):
     return merge_into(warehouse, "lines", latest_per_key(lines.dropna(), ["order_id"], ["product_id"]), "order_id")
 
 
+def scorecard_of_a_product_that_everyone_lists(spark, folder):
+    shop = open_shop(spark, folder)
+    best_seller = shop["order_items"].agg(F.mode("product_id")).first()[0]
+    listings = shop["sellers"].select("seller_id", F.lit(best_seller).cast("bigint").alias("product_id"))
+    products = shop["products"].unionByName(listings, allowMissingColumns=True)
+    return batch_jobs()["seller_scorecard"](spark, shop.replacing(products=products))
+
+
+OWN_JOBS = [plain_window, merge_into_a_hot_key, scorecard_of_a_product_that_everyone_lists]
+
+
 def write_skewed_shop(source, folder):
     with duck(source) as connection:
         for table, schema in SCHEMAS.items():
@@ -91,7 +102,7 @@ def write_skewed_shop(source, folder):
 def run_jobs(folder):
     own_settings = {"spark.eventLog.dir": f"{folder}/events", "spark.checkpoint.dir": f"{folder}/shared"}
     with SparkSession.builder.master("local[*]").config(map=SETTINGS | own_settings).getOrCreate() as spark:
-        for job in [plain_window, merge_into_a_hot_key, *map(batch_jobs().get, JOBS)]:
+        for job in [*OWN_JOBS, *map(batch_jobs().get, JOBS)]:
             spark.sparkContext.setLocalProperty("job", job.__name__)
             job(spark, folder).write.format("noop").mode("overwrite").save()
 
@@ -121,6 +132,6 @@ def test_a_plain_window_is_caught(largest_shares):
     assert largest_shares["plain_window"] > 1 / 3
 
 
-@pytest.mark.parametrize("job", ["merge_into_a_hot_key", *JOBS])
+@pytest.mark.parametrize("job", ["merge_into_a_hot_key", "scorecard_of_a_product_that_everyone_lists", *JOBS])
 def test_no_task_takes_a_hot_key_whole(largest_shares, job):
     assert largest_shares[job] < MAX_SHARE

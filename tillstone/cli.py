@@ -10,8 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.jobs import STREAMING_JOBS, batch_jobs
+from tillstone.plans.bronze import load_bronze, load_bronze_inferred
+from tillstone.plans.catalog import publish_tables
 from tillstone.plans.incremental import load_new_orders
-from tillstone.plans.medallion import run_pipeline
+from tillstone.plans.medallion import TABLES, run_pipeline
 from tillstone.session import build_session
 from tillstone.sources.csv_files import read_csv, write_csv
 from tillstone.sources.schemas import SCHEMAS
@@ -41,10 +43,22 @@ def _run_pipeline(arguments: argparse.Namespace) -> None:
     """Build bronze, silver and gold from the seven CSV exports."""
     spark = build_session()
     new_orders = read_csv(spark, arguments.new_orders, SCHEMAS["orders"]) if arguments.new_orders else None
-    options = {"resume": arguments.resume, "multiline": arguments.multiline}
+    options = {"resume": arguments.resume, "single_line": _single_line(arguments)}
     _deliver(run_pipeline(spark, arguments.exports, arguments.warehouse, new_orders, **options), arguments)
 
 
+def _load_bronze(arguments: argparse.Namespace) -> None:
+    """Load the seven CSV exports into bronze, under their declared or their inferred types."""
+    load = load_bronze_inferred if arguments.infer_types else load_bronze
+    stored = load(build_session(), arguments.exports, arguments.warehouse, single_line=_single_line(arguments))
+    _deliver(stored, arguments)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Copy a warehouse's tables to a namespace of Spark's catalog, replacing those published before."""
+    publish_tables(Warehouse(build_session(), arguments.warehouse), arguments.namespace, arguments.tables)
+
+
 def _book_orders(arguments: argparse.Namespace) -> None:
     """Number and date the orders of a CSV file beyond the high-water marks, and merge them into silver."""
     spark = build_session()
@@ -100,7 +114,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Shop:
     if arguments.parquet:
         return Shop.from_parquet(spark, arguments.parquet)
     if arguments.csv:
-        return Shop.from_csv(spark, arguments.csv, multiline=arguments.multiline)
+        return Shop.from_csv(spark, arguments.csv, single_line=_single_line(arguments))
     if arguments.landing:
         return Shop.from_landing(spark, arguments.landing)
     if arguments.catalog is not None:
@@ -110,6 +124,10 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Shop:
     raise SystemExit("name the input: --parquet, --csv, --landing, --catalog or --warehouse")
 
 
+def _single_line(arguments: argparse.Namespace) -> Sequence[str]:
+    return list(SCHEMAS) if arguments.single_line == [] else arguments.single_line or []
+
+
 def _options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     """Turn ``name=value`` into the job's optional parameters. Numbers, true and false are read as such."""
     defaults = {p.name: p.default for p in inspect.signature(job).parameters.values() if p.default is not p.empty}
@@ -131,7 +149,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     elif arguments.output:
         result.write.format(arguments.format).save(arguments.output)
     elif arguments.save_as:
-        result.write.format(arguments.format).saveAsTable(arguments.save_as)
+        result.write.format(arguments.format).saveAsTable(arguments.save_as, mode=arguments.save_mode)
     else:
         result.show(PREVIEW_ROWS, truncate=False)
 
@@ -155,6 +173,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_single_line(pipeline)
     _add_output(pipeline)
 
+    bronze = command("bronze", _load_bronze, "exports", "warehouse")
+    bronze.add_argument("--infer-types", action="store_true", help="take the columns and types from the files")
+    _add_single_line(bronze)
+    _add_output(bronze)
+
+    publish = command("publish", _publish, "warehouse", "namespace")
+    publish.add_argument("--tables", metavar="TABLE", nargs="+", default=TABLES, help="default: all three layers")
+
     book = command("book", _book_orders, "orders", "warehouse")
     book.add_argument("--as-completed", action="store_true", help="flag them as completed whatever their status")
 
@@ -190,8 +216,8 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_single_line(parser: argparse.ArgumentParser) -> None:
-    promise = "no CSV value holds a line break, so large files can be split among tasks"
-    parser.add_argument("--single-line", dest="multiline", action="store_false", help=promise)
+    promise = "no value of these CSV exports (of all, if none is named) holds a line break, so files can be split"
+    parser.add_argument("--single-line", metavar="TABLE", nargs="*", help=promise)
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
@@ -199,4 +225,6 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
     target = output.add_mutually_exclusive_group()
     target.add_argument("--output", metavar="FOLDER", help="write all rows to a new folder")
     target.add_argument("--save-as", metavar="TABLE", help="write all rows to a new catalog table")
+    replacing = "let --save-as replace an existing table"
+    output.add_argument("--replace", dest="save_mode", action="store_const", const="overwrite", help=replacing)
     output.add_argument("--format", default="parquet", help="any format the cluster can write (default: parquet)")
