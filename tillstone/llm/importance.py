@@ -92,14 +92,15 @@ def _scored(rows: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
 
 def _good_documents(scored: DataFrame) -> int:
-    """The number of documents in the bands of the mean log ratio where most labels are good.
+    """Count by bands of the mean log ratio: all of a band where most labels are good, and the good share of others.
 
     A log ratio of counts is below 50 in size, so there are at most some hundred bands.
     """
     bands = scored.dropna(subset="mean_ratio").groupBy(F.round(F.col("mean_ratio") * _BANDS_PER_NAT).alias("band"))
     bands = sorted(bands.agg(F.count("*").alias("docs"), F.avg(F.col("good").cast("int")).alias("share")).collect())
     labelled = [(row.band, row.share) for row in bands if row.share is not None] or [(0, 1.0)]
-    return sum(row.docs for row in bands if np.interp(row.band, *zip(*labelled)) >= 0.5)
+    shares = np.interp([row.band for row in bands], *zip(*labelled))
+    return round(sum(row.docs * (1 if share >= 0.5 else share) for row, share in zip(bands, shares)))
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
