@@ -27,7 +27,7 @@ from tillstone.llm import documents, prefix_free
 from tillstone.llm.arrays import binary_column, bounds_of, flatten, mask_of, ranges_of, run_bounds, spread
 from tillstone.llm.exchange import bucketed, freeing_shuffles
 from tillstone.operators.frames import splittable
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, materialized
 
 _LAST = 2**63 - 1
 _ROW_BYTES = 64
@@ -64,13 +64,14 @@ def remove_repeats(
             return together.applyInArrow(lambda rows, received: step(_Block(rows, min_length), received), schema)
 
         parse = blocks.applyInArrow(lambda rows: _Block(rows, min_length).parse(phrase_spacing), _PIECES)
-        copied = materialize(_copied_phrases(materialize(parse)))
+        with materialized(spark, parse) as phrases:
+            copied = materialize(_copied_phrases(phrases))
 
         anchors = in_blocks(copied, lambda block, notes: block.anchors(notes, math.ceil(n_blocks / 4)), _ANCHORS)
-        shared = anchors.groupBy("shard").applyInArrow(_shared_anchors, _SHARED)
-        notes = copied.unionByName(materialize(shared), allowMissingColumns=True)
-        stretches = materialize(in_blocks(notes, _Block.stretches, f"{_PIECES}, route long"))
-        repeated = materialize(_repeated_windows(stretches, min_length, stretches_per_shard))
+        shared = materialize(anchors.groupBy("shard").applyInArrow(_shared_anchors, _SHARED))
+        notes = copied.unionByName(shared, allowMissingColumns=True)
+        stretches = materialize(in_blocks(notes, _Block.stretches, f"{_PIECES}, route long"), superseding=shared)
+        repeated = materialize(_repeated_windows(stretches, min_length, stretches_per_shard), superseding=stretches)
     return in_blocks(copied.unionByName(repeated, allowMissingColumns=True), _Block.cut, _RESULT)
 
 
@@ -199,7 +200,9 @@ def _repeated_windows(stretches: DataFrame, length: int, per_shard: int) -> Data
     shards = _distinct(stretches.withColumn("shard", shard), "shard").groupBy("shard")
     verdicts = shards.applyInArrow(lambda rows: _judge(rows, length), "content binary, first long, repeated binary")
     repeated = F.when(F.col("doc") == F.col("first"), F.col("repeated")).alias("repeated")
-    return stretches.join(verdicts, "content").select("block", "start", "stop", repeated)
+    digest = F.unhex(F.substring(F.sha2("content", 256), 1, 32))
+    judged = stretches.withColumn("content", digest).join(verdicts.withColumn("content", digest), "content")
+    return judged.select("block", "start", "stop", repeated)
 
 
 def _judge(stretches: pa.Table, length: int) -> pa.Table:
