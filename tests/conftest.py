@@ -5,6 +5,7 @@ import hypothesis
 import pytest
 
 from tests.samples import EXPORTS, write_awkward_shop, write_empty_shop
+from tests.support import QUICK_JVM
 from tillstone import Warehouse, build_session
 
 # Every example runs Spark jobs, so there are few of them, and the same ones each time.
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", QUICK_JVM | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

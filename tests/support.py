@@ -18,6 +18,13 @@ from tillstone.session import run_together
 from tillstone.sources.folders import Folder
 from tillstone.sources.schemas import SCHEMAS
 
+# Tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more time than it saves.
+QUICK_JVM = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

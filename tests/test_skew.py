@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, duck
+from tests.support import QUICK_JVM, arrow_table, duck
 from tillstone.jobs import batch_jobs
 from tillstone.operators.merge import latest_per_key, merge_into
 from tillstone.sources.schemas import SCHEMAS
@@ -41,7 +41,7 @@ HOT_COLUMNS = {
     "csv_lines": {"entity": "line_id", "file_name": "line_id"},
 }
 
-SETTINGS = {
+SETTINGS = QUICK_JVM | {
     "spark.driver.memory": "4g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -11,6 +11,7 @@ from functools import partial
 
 import pytest
 
+from tests.support import QUICK_JVM
 from tillstone import Shop, Warehouse, build_session
 from tillstone.jobs import STREAMING_JOBS
 from tillstone.plans.silver import store_silver
@@ -52,7 +53,7 @@ def run_jobs(folder):
     logged = {"enabled": "true", "dir": f"{folder}/events", "compress": "false", "rolling.enabled": "false"}
     settings = {f"spark.eventLog.{name}": value for name, value in logged.items()}
     settings |= {"spark.checkpoint.dir": f"{folder}/shared", "spark.sql.shuffle.partitions": "2"}
-    with build_session("local[*]", settings) as spark:
+    with build_session("local[*]", QUICK_JVM | settings) as spark:
         runs = [(f"{folder}/{name}{months}", name, months) for name in JOBS for months in (SHORT, LONG)]
         run_together(spark, [partial(run_history_and_batch, spark, *run) for run in runs])
 
