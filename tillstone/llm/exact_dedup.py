@@ -20,6 +20,7 @@ from tillstone.sources.scratch import materialize
 
 DIGESTS_PER_SHARD = 200_000
 
+_BITMAP_WORDS = 1 << 20
 _FILTERS = "shard int, slots binary"
 _CONTENT = "doc_id long, text string, digest binary, shard int"
 
@@ -74,10 +75,7 @@ class DigestIndex:
         """
         rows = self._rows(docs)
         hits = materialize(self._hits(rows))
-        # A miss needs no comparison, so its text goes no further.
-        screened = rows.join(hits.select("digest", F.lit(True).alias("hit")), "digest", "left")
-        doubtful = F.when(F.col("hit"), F.col("text")).alias("text")
-        screened = materialize(screened.select("doc_id", documents.text_hash(), "digest", doubtful))
+        screened = materialize(_with_texts_of_hits(rows, hits))
 
         offered = screened.dropna(subset="text").select("digest", "text", "doc_id", F.lit(False).alias("live"))
         stored = self.content.join(hits, ["shard", "digest"], "left_semi").drop("shard").withColumn("live", F.lit(True))
@@ -147,6 +145,25 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def _with_texts_of_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """All rows, with null for the text of a miss, which needs no comparison.
+
+    The hits grow with the corpus, so meeting them takes a shuffle. A bitmap of them, of at most ``_BITMAP_WORDS`` rows,
+    first takes the texts off the misses that it can tell. The fuller it is, the more it leaves to the join.
+    """
+    place = F.xxhash64("digest")
+    word, bit = F.pmod(place, F.lit(_BITMAP_WORDS)).alias("word"), F.shiftrightunsigned(place, 58).cast("int")
+    bitmap = hits.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+
+    def text_if(condition: Column) -> Column:
+        return F.when(condition, F.col("text")).alias("text")
+
+    sifted = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    sifted = sifted.select("doc_id", documents.text_hash(), "digest", text_if(F.getbit("bits", bit) == 1))
+    met = sifted.join(hits.select("digest", F.lit(True).alias("hit")), "digest", "left")
+    return met.select("doc_id", "text_hash", "digest", text_if(F.col("hit")))
+
+
 def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A second offer of a digest already hits, so the further copies in a batch need not crowd its shard."""
     for batch in batches:
