@@ -1,5 +1,6 @@
 """The stages together, and what holds for all queries alike."""
 
+import re
 from functools import partial
 
 import pytest
@@ -11,8 +12,8 @@ from tests.llm.test_chat import TURNS
 from tests.llm.test_importance import LABELS
 from tests.llm.test_secret_scan import FINDINGS
 from tests.llm.test_warc import PAGES
-from tests.support import bag, frame
-from tillstone.llm import queries
+from tests.support import bag, frame, settings
+from tillstone.llm import documents, queries
 from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
 
@@ -43,6 +44,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, str(tmp_path)).drop("copy")) == bag(results[-1].drop("copy"))
 
 
+@pytest.mark.parametrize("apply", [documents.keep_rows, documents.keep_rows_once, documents.repeat_rows])
+def test_applying_a_verdict_shuffles_the_texts_only_once(spark, capsys, apply):
+    verdicts = frame(spark, "doc_id long, text_hash long, kept boolean, copies long", [(1, 2, True, 3)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        apply(materialize(docs_of(spark, [(1, "text")])), verdicts).explain("formatted")
+    # Only the documents, with their many further columns, make an exchange of ten columns or more.
+    assert len(re.findall(r"Exchange\nInput \[\d\d\]", capsys.readouterr().out)) == 1
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")

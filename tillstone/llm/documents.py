@@ -47,7 +47,7 @@ def uniform(purpose: str, seed: int) -> Column:
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` marks as ``kept``."""
     key = _unused_name()
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias(key))
+    kept = verdicts.where("kept").select(_identity("doc_id", "text_hash").alias(key))
     return _with_identity(docs, key).join(kept, key, "left_semi").drop(key)
 
 
@@ -60,13 +60,18 @@ def keep_rows_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def repeat_rows(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document of ``docs``, with all its columns, as often as its ``copies`` in ``plan`` add up to."""
     key, copies = _unused_name(), _unused_name()
-    wanted = plan.where(F.col("copies") > 0).groupBy(F.struct("doc_id", "text_hash").alias(key))
+    wanted = plan.where(F.col("copies") > 0).groupBy(_identity("doc_id", "text_hash").alias(key))
     rows = _with_identity(docs, key).dropDuplicates([key]).join(wanted.agg(F.sum("copies").alias(copies)), key)
     return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, copies)
 
 
 def _with_identity(docs: DataFrame, name: str) -> DataFrame:
-    return docs.withColumn(name, F.struct(doc_id(), text_hash()))
+    return docs.withColumn(name, _identity(doc_id(), text_hash()))
+
+
+def _identity(*parts: Column | str) -> Column:
+    """A text rather than a struct, which Spark would cast for the join and then shuffle a second time."""
+    return F.concat_ws(" ", *parts)
 
 
 def _unused_name() -> str:
