@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from tests.llm.corpus import docs_of, odd_rows, words_of
 from tests.support import bag, frame
 from tillstone.llm import queries
 from tillstone.llm.documents import repeat_rows
-from tillstone.llm.mixing import plan_mix
+from tillstone.llm.mixing import _draw, plan_mix
 
 
 def targets_of(sizes):
@@ -50,6 +51,40 @@ def test_targets_are_reshared_and_met_by_whole_epochs_before_a_fraction(spark):
     assert bag(queries.default_mix(docs.repartition(5))) == bag(planned)
 
 
+def test_a_long_document_at_the_end_of_the_draw_is_passed_over(spark):
+    sources = [f"site {number}" for number in range(12)]
+    texts = [("word " * size, "en", name) for name in sources for size in [4000] + [5] * 800]
+    rows = [(doc_id, *text) for doc_id, text in enumerate(texts)]
+    rows += [(-1, "word " * 7000, "en", "one book"), (-2, "word " * 1000, "en", "one book")]
+    weights = frame(spark, "source string, weight int", [(name, 1) for name in [*sources, "one book"]])
+    plan = plan_mix(docs_of(spark, rows), weights, share=0.45).groupBy("source")
+    found = plan.agg(F.count("*").alias("rows"), F.sum("taken").alias("taken")).collect()
+    assert sum(row.rows for row in found) == len(rows)
+    assert {row.source: row.taken for row in found} == dict.fromkeys(sources, 3600) | {"one book": 1000}
+
+
+def test_further_passes_draw_what_a_walk_in_key_order_draws(spark):
+    chance, rows, expected = random.Random(1), [], []
+    for origin in range(40):
+        sizes = chance.choices([0, 3, 10, 40, 500, 900], k=chance.randint(1, 25))
+        gap = left = chance.uniform(0, sum(sizes))
+        rows += [(origin, 100 * origin + key, 0, size, float(key), gap, 5.0) for key, size in enumerate(sizes)]
+        waiting = dict(enumerate(sizes, 100 * origin))
+        for doc_id, size in list(waiting.items()):
+            if left > 5 and 0 < size <= left + 5:
+                left -= waiting.pop(doc_id)
+        shortest = min(filter(None, waiting.values()), default=0)
+        expected.append(left - shortest if left > max(5, shortest / 2) else left)
+
+    schema = "origin int, doc_id long, text_hash long, size long, key double, gap double, slack double"
+    drawn = _draw(frame(spark, schema, rows)).collect()
+    assert sorted(row.doc_id for row in drawn) == [row[1] for row in rows]
+    for origin, walked in enumerate(expected):
+        own = [row for row in drawn if row.origin == origin]
+        missed = own[0].gap - sum(row.size for row in own if row.drawn)
+        assert abs(missed) <= 5 if abs(walked) <= 5 else missed == pytest.approx(walked)
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = docs_of(spark, [(doc_id, "word") for doc_id in range(6000)] + [(-1, "word", "en", "unlisted")])
     quality = F.when(F.col("doc_id") % 3 == 1, 1.0).when(F.col("doc_id") % 3 == 2, 4.0)

@@ -2,7 +2,8 @@
 
 A source first gives all its documents as many times as they fit into its target. For the rest, each document draws
 an exponential key divided by its quality weight, and the least keys are taken until their sizes fill the target.
-The prefix sums run over range slices, so a source may be any share of the corpus.
+A document that would overshoot it is passed over. The prefix sums run over range slices, so a source may be any share
+of the corpus.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm import documents
+from tillstone.operators.frames import union_all
 from tillstone.operators.ordered import with_row_number, with_running_total
 from tillstone.sources.scratch import materialize
 
@@ -22,18 +24,21 @@ def plan_mix(
     share: float = 1.0,
     max_epochs: float = 3.0,
     quality: Column | None = None,
+    tolerance: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how often each document enters a mix of ``share`` times the corpus's words.
 
     ``weights`` has a ``source`` and its ``weight``; unlisted sources get nothing. A target stops at ``max_epochs``
     times the source's size, and the excess is shared among the others by weight. ``quality`` is an expression over
-    ``docs``; documents where it is null or not positive are drawn last. Documents stay whole, so a source misses its
-    target by at most half of one.
+    ``docs``; documents where it is null or not positive are drawn last. Documents stay whole. A source misses its
+    target by at most half of one, and by at most the share ``tolerance`` of it while it has short enough ones left.
 
     Returns per row ``doc_id``, ``text_hash``, ``source``, ``size`` (words; 0 for a null text), ``source_size``,
     ``target``, ``copies`` and ``taken`` (words). Null is a source like any other, and a repeated row counts each time.
     """
+    if tolerance < 0:
+        raise ValueError("tolerance must not be negative")
     quality = F.nanvl(F.lit(1.0) if quality is None else quality.cast("double"), F.lit(0.0)).alias("quality")
     size = documents.count_of(documents.WORD).alias("size")
     sized = materialize(docs.select(documents.doc_id(), documents.text_hash(), _origin(), size, quality))
@@ -44,12 +49,11 @@ def plan_mix(
     targets = _with_targets(sources, share, max_epochs)
 
     key = F.when(F.col("quality") > 0, -F.log(documents.uniform("mixing", seed)) / F.col("quality"))
-    order = [F.asc_nulls_last("key"), "doc_id", "text_hash"]
-    summed = with_running_total(sized.withColumn("key", key), "so_far", F.col("size"), order, ["origin"])
-
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    fits = F.col("so_far") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
-    planned = summed.join(targets, "origin").withColumn("copies", epochs + fits.cast("long"))
+    gap, slack = F.col("target") - epochs * F.col("source_size"), F.col("target") * tolerance
+    keyed = sized.join(targets, "origin").withColumns({"key": key, "gap": gap, "slack": slack})
+
+    planned = _draw(keyed.drop("quality", "weight")).withColumn("copies", epochs + F.col("drawn").cast("long"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "text_hash", "origin.source", "size", "source_size", "target", "copies", taken)
 
@@ -71,6 +75,35 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
+def _draw(waiting: DataFrame) -> DataFrame:
+    """Mark as ``drawn`` the rows of least ``key`` whose sizes fill their source's ``gap``, give or take its ``slack``.
+
+    A pass ends at the first document that would overshoot. Only the sources that it leaves short get another, in which
+    the documents that are too long come last. One pass settles every source whose slack exceeds its longest document.
+    """
+    size, so_far, drawn, left = map(F.col, ["size", "so_far", "drawn", "left"])
+    reach = F.col("gap") + F.col("slack")
+    order = [F.asc_nulls_first("excess"), F.asc_nulls_last("key"), "doc_id", "text_hash"]
+    # The first in line is too long only if all are. It is then the shortest, and may still bring the total nearer.
+    is_drawn = (so_far - size / 2 < F.col("gap")) & ((so_far <= reach) | (so_far == size))
+    settled = []
+    while True:
+        lined_up = waiting.withColumn("excess", F.when(size > reach, size - reach))
+        summed = with_running_total(lined_up, "so_far", size, order, ["origin"])
+        judged = summed.select(*waiting.columns, is_drawn.alias("drawn"))
+        sources = judged.groupBy("origin").agg(
+            (F.max("gap") - F.sum(size * drawn.cast("long"))).alias("left"),
+            F.max("slack").alias("slack"),
+            F.min(F.when(~drawn & (size > 0), size)).alias("shortest"),
+        )
+        short = materialize(sources.where((left > F.col("slack")) & (2 * left > F.col("shortest"))))
+        if short.isEmpty():
+            return union_all([*settled, judged])
+        judged, again = judged.join(short.select("origin", "left"), "origin", "left"), ~drawn & left.isNotNull()
+        settled.append(judged.where(~again).drop("left"))
+        waiting = judged.where(again).withColumn("gap", left).drop("left", "drawn")
+
+
 def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its limit."""
     limit, level = F.col("source_size") * float(max_epochs), 0.0
