@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tillstone.llm import documents
 from tillstone.llm.cuckoo import CuckooFilter, Overflow
+from tillstone.llm.exchange import with_possible_match
 from tillstone.operators.frames import splittable
 from tillstone.sources.scratch import materialize
 
 DIGESTS_PER_SHARD = 200_000
 
-_BITMAP_WORDS = 1 << 20
 _FILTERS = "shard int, slots binary"
 _CONTENT = "doc_id long, text string, digest binary, shard int"
 
@@ -148,18 +148,14 @@ def _digest() -> Column:
 def _with_texts_of_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
     """All rows, with null for the text of a miss, which needs no comparison.
 
-    The hits grow with the corpus, so meeting them takes a shuffle. A bitmap of them, of at most ``_BITMAP_WORDS`` rows,
-    first takes the texts off the misses that it can tell. The fuller it is, the more it leaves to the join.
+    The hits grow with the corpus, so meeting them takes a shuffle. The sure misses lose their texts before it.
     """
-    place = F.xxhash64("digest")
-    word, bit = F.pmod(place, F.lit(_BITMAP_WORDS)).alias("word"), F.shiftrightunsigned(place, 58).cast("int")
-    bitmap = hits.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
 
     def text_if(condition: Column) -> Column:
         return F.when(condition, F.col("text")).alias("text")
 
-    sifted = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
-    sifted = sifted.select("doc_id", documents.text_hash(), "digest", text_if(F.getbit("bits", bit) == 1))
+    sifted = with_possible_match(rows, hits, "digest", "may_hit")
+    sifted = sifted.select("doc_id", documents.text_hash(), "digest", text_if(F.col("may_hit")))
     met = sifted.join(hits.select("digest", F.lit(True).alias("hit")), "digest", "left")
     return met.select("doc_id", "text_hash", "digest", text_if(F.col("hit")))
 
