@@ -2,15 +2,17 @@
 
 A service that logs the whole history with each request stores every conversation once per turn. A rolling hash over
 the turns names each prefix of each conversation, and an anti-join drops the conversations whose whole hash is a
-proper prefix of another. Only hashes take part in that; the texts are shuffled once, to be rendered.
+proper prefix of another. Only hashes take part in that. The texts are then shuffled to be rendered, without the
+snapshots, which in such a log hold most of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm import documents
+from tillstone.llm.exchange import freeing_shuffles, with_possible_match
 from tillstone.operators.ordered import with_row_number, with_running_total
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, materialized
 
 # The markers of the ChatML template.
 TURN_START = "<|im_start|>"
@@ -30,15 +32,18 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     A null text is empty, a null role is ``unknown``, and a row without ``conv_id`` belongs to no conversation. Markers
     inside a role or text are broken by a space, so that no turn can forge another.
     """
-    rows = _turns(turns)
-    numbered = _numbered(rows)
-    maximal = _maximal(numbered)
+    turns = turns.select("conv_id", "turn", "role", "text")
 
     def part_of(position: str) -> Column:
         return F.floor((F.col(position) - 1) / turns_per_part)
 
-    # Nearly all turns are in a first part. Listing only the others lets the planner see how few they are.
-    later = materialize(numbered.select("conv_id", "place", part_of("position").alias("part")).where("part > 0"))
+    with freeing_shuffles(turns.sparkSession):
+        numbered = _numbered(_turns(turns))
+        maximal = materialize(_maximal(numbered))
+        # Nearly all turns are in a first part. Listing only the others lets the planner see how few they are.
+        later = materialize(numbered.select("conv_id", "place", part_of("position").alias("part")).where("part > 0"))
+
+    rows = _turns(with_possible_match(turns, maximal, "conv_id", "may_stay").where("may_stay"))
     parted = rows.join(later, ["conv_id", "place"], "left").fillna(0, "part")
     gathered = parted.groupBy("conv_id", "part").agg(F.collect_set(F.struct("place", "role", "text")).alias("turns"))
     wanted = maximal.withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
@@ -66,7 +71,8 @@ def _turns(turns: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    return with_row_number(materialize(rows.select("conv_id", "place").distinct()), "position", ["place"], ["conv_id"])
+    with materialized(rows.sparkSession, rows.select("conv_id", "place").distinct()) as places:
+        return with_row_number(places, "position", ["place"], ["conv_id"])
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
