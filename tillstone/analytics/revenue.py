@@ -1,5 +1,7 @@
 """Revenue over time and across the business."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillstone.functions.money import growth, line_total, or_zero
 from tillstone.marketplace.lines import categorised_products
 from tillstone.marketplace.sales import monthly_product_revenue, sales_by_category, sales_per, with_sales
 from tillstone.operators.checks import value_counts
+from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 
@@ -87,9 +90,12 @@ def revenue_rollup(spark: SparkSession, source: ShopSource) -> DataFrame:
     ``depth`` is the number of columns grouped by, and tells a subtotal's nulls from missing values.
     """
     shop, levels = open_shop(spark, source), ["order_year", "category_name", "state"]
-    places = materialize(_order_places(shop))
-    categories = materialize(value_counts(categorised_products(shop), ["product_id", "category_name"]))
-    sold = materialize(shop["order_items"].groupBy("order_id", "product_id").agg(F.sum(line_total()).alias("revenue")))
+    inputs = [
+        _order_places(shop),
+        value_counts(categorised_products(shop), ["product_id", "category_name"]),
+        shop["order_items"].groupBy("order_id", "product_id").agg(F.sum(line_total()).alias("revenue")),
+    ]
+    places, categories, sold = run_together(spark, [partial(materialize, rows) for rows in inputs])
 
     # Revenue is summed by product before it meets the listings, so a product in many categories multiplies no lines.
     repeated = F.sum(F.col("revenue") * F.col("row_count")).alias("revenue")
