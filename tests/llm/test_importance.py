@@ -12,6 +12,7 @@ from tillstone.llm import queries
 from tillstone.llm.importance import EXAMPLE_NGRAMS, PSEUDO_COUNT, hashed_ngrams, importance_resample
 
 LABELS = "doc_id long, quality int"
+TOXIC = f"{LABELS}, toxic int"
 
 
 def test_equal_ngrams_and_only_those_share_a_bucket():
@@ -27,11 +28,43 @@ def test_equal_ngrams_and_only_those_share_a_bucket():
 
 def test_held_out_labels_are_predicted(spark, data_dir):
     docs, labels = (queries.table(spark, f"{data_dir}/sf0.01", name) for name in ("documents", "labels"))
+    labels = labels.select("doc_id", "quality")
     verdicts = importance_resample(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 
+def test_held_out_toxic_documents_are_not_drawn_and_clean_ones_are(spark, data_dir):
+    docs, labels = (queries.table(spark, f"{data_dir}/sf0.1", name) for name in ("documents", "labels"))
+    verdicts = importance_resample(docs, labels.where("doc_id % 4 > 0")).join(labels.where("doc_id % 4 = 0"), "doc_id")
+    shares = verdicts.groupBy(F.struct("quality", "toxic")).agg(F.avg(F.col("kept").cast("int")))
+    kept = {tuple(label): share for label, share in shares.collect()}
+    assert kept.pop((1, 0)) > 0.99 and max(kept.values()) < 0.1
+
+
+def test_toxic_odds_are_the_likelihood_ratio_of_the_telltales_against_all_other_tokens(spark):
+    # The insults are made up for the test. Each text has 100 tokens.
+    clean, rude = "fine " * 100, "fine " * 97 + "grobble grobble snerk"
+    rows = [(doc_id, rude if doc_id < 20 else clean) for doc_id in range(200)]
+    rows += [(200, "fine " * 99 + "snerk"), (201, "fine " * 5000 + "snerk"), (202, None), (None, rude)]
+    labels = [(doc_id, 1, int(doc_id < 20)) for doc_id in range(200)] + [(0, 1, 0), (1, None, None), (None, 1, 1)]
+    verdicts = importance_resample(docs_of(spark, rows), frame(spark, TOXIC, labels))
+    found = {row.doc_id: row for row in verdicts.collect()}
+
+    toxic, others = np.array([40, 20, 1940]) + 0.5, np.array([0, 0, 18_000]) + 0.5
+    ratios = np.log(toxic / toxic.sum()) - np.log(others / others.sum())
+    for doc_id, counts in {0: [2, 1, 97], 20: [0, 0, 100], 200: [0, 1, 99], 201: [0, 1, 5000]}.items():
+        assert found[doc_id].toxic_log_odds == pytest.approx(np.log(20 / 180) + ratios @ counts)
+    assert {doc_id for doc_id, row in found.items() if row.kept} == {*range(20, 200), 201}
+
+
+@pytest.mark.parametrize("verdicts", [[0, 0], [1, 1], [0, 1], [None, None]])
+def test_labels_that_show_no_telltale_bar_nothing(spark, verdicts):
+    labels = frame(spark, TOXIC, [(doc_id, 1, toxic) for doc_id, toxic in enumerate(verdicts, 1)])
+    found = importance_resample(docs_of(spark, odd_rows()), labels).select("doc_id", "toxic_log_odds", "kept")
+    assert bag(found) == bag([(doc_id, None, bool(words_of(text))) for doc_id, text, *_ in odd_rows()])
+
+
 def test_weights_are_likelihood_ratios_and_the_k_greatest_gumbel_keys_are_drawn(spark):
     rows = [(doc_id, prose(doc_id, 5 + doc_id) + " ###" * (doc_id % 4)) for doc_id in range(400)]
     labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(0, 400, 4)] + [(1, None), (None, 1), (2, 1), (2, 0)])

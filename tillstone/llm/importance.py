@@ -3,10 +3,14 @@
 Two bag-of-n-grams models over hashed tokens and token pairs are counted in one scan: one of the whole corpus, one of
 the documents labelled as good. A document's weight is the ratio of its likelihoods under the two. Adding Gumbel
 noise to the log weights and taking the top k draws k documents without replacement, in proportion to weight.
-Texts are scanned twice and never shuffled.
+
+A toxic document differs from the target in a few tokens only, which that ratio drowns in the noise of all the others.
+A second ratio, over just the tokens that set the toxic labels apart, therefore decides who may enter the draw.
+Texts are scanned three times and never shuffled.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +28,30 @@ from tillstone.sources.scratch import materialize
 EXAMPLE_NGRAMS = 512
 # Added to both models' counts, which draws the ratio of a bucket with little evidence towards 1.
 PSEUDO_COUNT = 10.0
+# A token is a telltale if toxic documents hold it this many times as often as others, with this evidence in nats.
+TELLTALE_LIFT = 10.0
+TELLTALE_EVIDENCE = 8.0
 
 _BANDS_PER_NAT = 8
 _SLICE_BYTES = 1 << 19
 _SPACE, _LETTER, _MARK = range(3)
+# Wide enough that a telltale seldom shares its bucket with a common token. This also bounds the model's size.
+_TOKEN_BITS = 22
+
+
+class _Toxicity(NamedTuple):
+    """The sorted buckets of the telltales, their log ratios followed by that of any other token, and the prior."""
+
+    telltales: np.ndarray
+    log_ratios: np.ndarray
+    prior: float
+
+    def log_odds(self, tokens: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+        buckets = _token_buckets(tokens)
+        found = np.isin(buckets, self.telltales, kind="table")
+        ratios = np.full(len(buckets), self.log_ratios[-1])
+        ratios[found] = self.log_ratios[np.searchsorted(self.telltales, buckets[found])]
+        return self.prior + np.bincount(owner, ratios, n_texts)
 
 
 def importance_resample(
@@ -41,28 +65,39 @@ def importance_resample(
 ) -> DataFrame:
     """Draw ``k`` documents that resemble those which ``labels`` (``doc_id``, ``quality``) marks with quality 1.
 
-    Returns per row ``doc_id``, ``text_hash``, ``log_weight``, ``sample_key`` and ``kept``. Without ``k``, as many are
-    drawn as the labels suggest are good. At most ``max_labels`` labels are used, chosen by a hash of their id; the
-    corpus model and the draw cover every document.
+    Returns per row ``doc_id``, ``text_hash``, ``log_weight``, ``toxic_log_odds``, ``sample_key`` and ``kept``. Without
+    ``k``, as many are drawn as the labels suggest are good. At most ``max_labels`` labels are used, chosen by a hash of
+    their id; the corpus model and the draw cover every document.
+
+    If ``labels`` has a column ``toxic``, a text with positive ``toxic_log_odds`` gets no key and is never drawn. Where
+    the labels show no token to be a telltale of toxic text, the odds are null and bar nothing.
 
     A text without tokens has a null weight and is never drawn. Null labels are ignored and conflicting ones count as
-    bad. Without any labels all weights are 1 and every text is drawn. Repeated rows get the same key.
+    bad, or as toxic. Without any labels all weights are 1 and every text is drawn. Repeated rows get the same key.
     """
-    known = labels.select(documents.doc_id(), (F.col("quality").cast("int") == 1).alias("good")).dropna()
-    known = known.groupBy("doc_id").agg(F.bool_and("good").alias("good"))
-    known = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
+    known = materialize(_verdicts(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
     rows = docs.select(documents.doc_id(), documents.text_hash(), documents.text_bytes())
     rows = rows.join(F.broadcast(known), "doc_id", "left")
 
-    scored = materialize(_scored(rows, _log_ratios(rows, buckets)))
-    k = _good_documents(scored) if k is None else k
+    scored = materialize(_scored(rows, _log_ratios(rows, buckets), _toxicity(rows)))
+    eligible = F.coalesce(F.col("toxic_log_odds") <= 0, F.lit(True))
+    k = _good_documents(scored.where(eligible)) if k is None else k
     keyed = scored.withColumn("log_weight", F.col("mean_ratio") * F.least("n_grams", F.lit(EXAMPLE_NGRAMS)))
-    key = F.col("log_weight") - F.log(-F.log(documents.uniform("importance", seed)))
-    keyed = keyed.select("doc_id", "text_hash", "log_weight", key.alias("sample_key"))
+    key = F.when(eligible, F.col("log_weight") - F.log(-F.log(documents.uniform("importance", seed))))
+    keyed = keyed.select("doc_id", "text_hash", "log_weight", "toxic_log_odds", key.alias("sample_key"))
     ranked = with_row_number(keyed, "place", [F.desc_nulls_last("sample_key"), "doc_id", "text_hash"])
     return ranked.withColumn("kept", F.col("sample_key").isNotNull() & (F.col("place") <= k)).drop("place")
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """One row per labelled ``doc_id``, with ``good`` and ``toxic``. Either may be null."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
+    verdicts = labels.groupBy(documents.doc_id()).agg(
+        F.bool_and(F.col("quality").cast("int") == 1).alias("good"), F.bool_or(toxic.cast("int") == 1).alias("toxic")
+    )
+    return verdicts.dropna(subset="doc_id").dropna(how="all", subset=["good", "toxic"])
+
+
 def _log_ratios(rows: DataFrame, buckets: int) -> np.ndarray:
     """Per bucket, the log of its probability in the good documents over that in the corpus."""
 
@@ -79,16 +114,69 @@ def _log_ratios(rows: DataFrame, buckets: int) -> np.ndarray:
     return np.log((target + PSEUDO_COUNT) / (raw * (target.sum() / max(raw.sum(), 1)) + PSEUDO_COUNT))
 
 
-def _scored(rows: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+def _toxicity(rows: DataFrame) -> _Toxicity | None:
+    """Token models of the toxic and of the other labelled texts, in which all tokens but the telltales are one."""
+    counts = materialize(_token_counts(rows.dropna(subset="toxic")))
+    totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
+    if not totals.toxic_uses or not totals.clean_uses:
+        return None
+
+    toxic, clean = F.col("toxic_holders"), F.col("clean_holders")
+    toxic_rate, clean_rate = toxic / totals.toxic_holders, clean / totals.clean_holders
+    pooled_rate = (toxic + clean) / (totals.toxic_holders + totals.clean_holders)
+    evidence = toxic * F.log(toxic_rate / pooled_rate) + F.coalesce(clean * F.log(clean_rate / pooled_rate), F.lit(0))
+    chosen = counts.where((toxic_rate >= TELLTALE_LIFT * clean_rate) & (evidence >= TELLTALE_EVIDENCE))
+    chosen = chosen.select("bucket", "toxic_uses", "clean_uses").toArrow().sort_by("bucket")
+    if not len(chosen):
+        return None
+
+    def log_probabilities(name: str) -> np.ndarray:
+        uses = chosen[name].to_numpy()
+        smoothed = np.append(uses, totals[name] - uses.sum()) + 0.5
+        return np.log(smoothed / smoothed.sum())
+
+    log_ratios = log_probabilities("toxic_uses") - log_probabilities("clean_uses")
+    return _Toxicity(chosen["bucket"].to_numpy(), log_ratios, np.log(totals.toxic_uses / totals.clean_uses))
+
+
+def _token_counts(labelled: DataFrame) -> DataFrame:
+    """Per ``bucket`` of tokens, how often toxic and clean texts use it, and how many of each hold it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Even places count the clean texts of a bucket, and odd places the toxic ones.
+        uses, holders = np.zeros((2, 2 << _TOKEN_BITS), np.uint32)
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            tokens, owner = _hashed_tokens(batch["text"])
+            places = _token_buckets(tokens) * 2 + batch["toxic"].to_numpy(zero_copy_only=False)[owner]
+            postings, times = np.unique(places << 32 | owner, return_counts=True)
+            np.add.at(uses, postings >> 32, times.astype(np.uint32))
+            np.add.at(holders, postings >> 32, np.uint32(1))
+        seen = np.flatnonzero(uses)
+        columns = {"uses": uses[seen].astype(np.int64), "holders": holders[seen].astype(np.int64)}
+        yield from pa.table({"bucket": seen >> 1, "toxic": seen % 2 == 1} | columns).to_batches(1 << 16)
+
+    counted = labelled.select("text", "toxic").mapInArrow(count, "bucket long, toxic boolean, uses long, holders long")
+    sums = [
+        F.sum(F.col(name) * side.cast("long")).alias(f"{label}_{name}")
+        for label, side in {"toxic": F.col("toxic"), "clean": ~F.col("toxic")}.items()
+        for name in ("uses", "holders")
+    ]
+    return counted.groupBy("bucket").agg(*sums)
+
+
+def _scored(rows: DataFrame, log_ratios: np.ndarray, toxicity: _Toxicity | None) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", _SLICE_BYTES):
-            grams, texts = hashed_ngrams(batch["text"], len(log_ratios))
+            tokens, owner = _hashed_tokens(batch["text"])
+            grams, texts = _ngrams(tokens, owner, len(log_ratios))
             n_grams = np.bincount(texts, minlength=len(batch))
             mean = np.bincount(texts, log_ratios[grams], len(batch)) / np.maximum(n_grams, 1)
-            kept = {name: batch[name] for name in ("doc_id", "text_hash", "good")}
-            yield pa.record_batch(kept | {"n_grams": n_grams, "mean_ratio": pa.array(mean, mask=n_grams == 0)})
+            odds = toxicity.log_odds(tokens, owner, len(batch)) if toxicity else pa.nulls(len(batch), pa.float64())
+            scores = {"n_grams": n_grams, "mean_ratio": pa.array(mean, mask=n_grams == 0), "toxic_log_odds": odds}
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", "text_hash", "good")} | scores)
 
-    return rows.mapInArrow(score, "doc_id long, text_hash long, good boolean, n_grams long, mean_ratio double")
+    schema = "doc_id long, text_hash long, good boolean, n_grams long, mean_ratio double, toxic_log_odds double"
+    return rows.mapInArrow(score, schema)
 
 
 def _good_documents(scored: DataFrame) -> int:
@@ -109,6 +197,10 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     A token is a run of letters and digits, or of punctuation. Case is kept, since shouting is a sign of quality. All
     pairs of a token with itself share one bucket, so stuttering is recognised whatever the word.
     """
+    return _ngrams(*_hashed_tokens(texts), buckets)
+
+
+def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flatten(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     changes = np.ones(len(data) + 1, bool)
@@ -117,8 +209,14 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     edges = np.flatnonzero(changes)
     is_token = np.flatnonzero(kinds[edges[:-1]] != _SPACE)
     starts, stops = edges[is_token], edges[is_token + 1]
+    return _token_hashes(data, starts, stops), owners(np.searchsorted(starts, bounds))
+
+
+def _token_buckets(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> (64 - _TOKEN_BITS)).view(np.int64)
+
 
-    tokens, owner = _token_hashes(data, starts, stops), owners(np.searchsorted(starts, bounds))
+def _ngrams(tokens: np.ndarray, owner: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     within = owner[1:] == owner[:-1]
     pairs = (_mix(tokens[:-1] * np.uint64(3) + tokens[1:]) * (tokens[:-1] != tokens[1:]))[within]
     grams = (np.concatenate([tokens, pairs]) >> 32) * buckets >> 32
