@@ -6,7 +6,7 @@ noise to the log weights and taking the top k draws k documents without replacem
 
 A toxic document differs from the target in a few tokens only, which that ratio drowns in the noise of all the others.
 A second ratio, over just the tokens that set the toxic labels apart, therefore decides who may enter the draw.
-Texts are scanned three times and never shuffled.
+Texts are scanned twice and never shuffled.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tillstone.llm import documents
 from tillstone.llm.arrays import flatten, in_slices, owners
-from tillstone.llm.exchange import total_counts
 from tillstone.operators.ordered import with_row_number
 from tillstone.sources.scratch import materialize
 
@@ -37,6 +36,7 @@ _SLICE_BYTES = 1 << 19
 _SPACE, _LETTER, _MARK = range(3)
 # Wide enough that a telltale seldom shares its bucket with a common token. This also bounds the model's size.
 _TOKEN_BITS = 22
+_COUNTS = "model string, bucket long, marked boolean, uses long, holders long"
 
 
 class _Toxicity(NamedTuple):
@@ -79,7 +79,8 @@ def importance_resample(
     rows = docs.select(documents.doc_id(), documents.text_hash(), documents.text_bytes())
     rows = rows.join(F.broadcast(known), "doc_id", "left")
 
-    scored = materialize(_scored(rows, _log_ratios(rows, buckets), _toxicity(rows)))
+    counts = materialize(_counts(rows, buckets))
+    scored = materialize(_scored(rows, _log_ratios(counts, buckets), _toxicity(counts)), superseding=counts)
     eligible = F.coalesce(F.col("toxic_log_odds") <= 0, F.lit(True))
     k = _good_documents(scored.where(eligible)) if k is None else k
     keyed = scored.withColumn("log_weight", F.col("mean_ratio") * F.least("n_grams", F.lit(EXAMPLE_NGRAMS)))
@@ -98,35 +99,66 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return verdicts.dropna(subset="doc_id").dropna(how="all", subset=["good", "toxic"])
 
 
-def _log_ratios(rows: DataFrame, buckets: int) -> np.ndarray:
-    """Per bucket, the log of its probability in the good documents over that in the corpus."""
+def _counts(rows: DataFrame, buckets: int) -> DataFrame:
+    """Per ``model`` and ``bucket``, its uses in marked and in other texts, and for tokens the texts that hold it.
+
+    The model ``ngrams`` counts all texts and marks the good ones. ``tokens`` counts those labelled as toxic or not.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(2 * buckets, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A bucket has two places, of which the odd one counts the marked texts.
+        gram_uses = np.zeros(2 * buckets, np.int64)
+        token_uses, holders = np.zeros((2, 2 << _TOKEN_BITS), np.uint32)
         for batch in in_slices(batches, "text", _SLICE_BYTES):
-            grams, texts = hashed_ngrams(batch["text"], buckets)
-            good = batch["good"].fill_null(False).to_numpy(zero_copy_only=False)
-            counts += np.bincount(grams + (good * buckets)[texts], minlength=len(counts))
-        return counts
+            flags = batch["good"].fill_null(False), batch["toxic"].fill_null(False), batch["toxic"].is_valid()
+            good, toxic, judged = (flag.to_numpy(zero_copy_only=False) for flag in flags)
+            tokens, owner = _hashed_tokens(batch["text"])
+            grams, texts = _ngrams(tokens, owner, buckets)
+            gram_uses += np.bincount(grams * 2 + good[texts], minlength=len(gram_uses))
+
+            tokens, owner = tokens[judged[owner]], owner[judged[owner]]
+            postings, times = np.unique((_token_buckets(tokens) * 2 + toxic[owner]) << 32 | owner, return_counts=True)
+            np.add.at(token_uses, postings >> 32, times.astype(np.uint32))
+            np.add.at(holders, postings >> 32, np.uint32(1))
+        yield from _count_rows("ngrams", gram_uses, np.zeros_like(gram_uses))
+        yield from _count_rows("tokens", token_uses, holders)
+
+    sums = [
+        F.sum(F.col(name) * side.cast("long")).alias(f"{label}_{name}")
+        for label, side in {"marked": F.col("marked"), "other": ~F.col("marked")}.items()
+        for name in ("uses", "holders")
+    ]
+    return rows.select("text", "good", "toxic").mapInArrow(count, _COUNTS).groupBy("model", "bucket").agg(*sums)
+
+
+def _count_rows(model: str, uses: np.ndarray, holders: np.ndarray) -> list[pa.RecordBatch]:
+    seen = np.flatnonzero(uses)
+    names = {"model": pa.repeat(model, len(seen)), "bucket": seen // 2, "marked": seen % 2 == 1}
+    counts = {"uses": uses[seen].astype(np.int64), "holders": holders[seen].astype(np.int64)}
+    return pa.table(names | counts).to_batches(1 << 16)
 
-    others, target = total_counts(rows.select("text", "good"), count, 2 * buckets).reshape(2, buckets)
+
+def _log_ratios(counts: DataFrame, buckets: int) -> np.ndarray:
+    """Per bucket, the log of its probability in the good documents over that in the corpus."""
+    seen = counts.where(F.col("model") == "ngrams").toArrow()
+    others, target = (np.bincount(seen["bucket"], seen[name], buckets) for name in ("other_uses", "marked_uses"))
     raw = others + target
     return np.log((target + PSEUDO_COUNT) / (raw * (target.sum() / max(raw.sum(), 1)) + PSEUDO_COUNT))
 
 
-def _toxicity(rows: DataFrame) -> _Toxicity | None:
+def _toxicity(counts: DataFrame) -> _Toxicity | None:
     """Token models of the toxic and of the other labelled texts, in which all tokens but the telltales are one."""
-    counts = materialize(_token_counts(rows.dropna(subset="toxic")))
-    totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
-    if not totals.toxic_uses or not totals.clean_uses:
+    counts = counts.where(F.col("model") == "tokens").drop("model")
+    totals = counts.agg(*[F.sum(name).alias(name) for name in counts.drop("bucket").columns]).first()
+    if not totals.marked_uses or not totals.other_uses:
         return None
 
-    toxic, clean = F.col("toxic_holders"), F.col("clean_holders")
-    toxic_rate, clean_rate = toxic / totals.toxic_holders, clean / totals.clean_holders
-    pooled_rate = (toxic + clean) / (totals.toxic_holders + totals.clean_holders)
+    toxic, clean = F.col("marked_holders"), F.col("other_holders")
+    toxic_rate, clean_rate = toxic / totals.marked_holders, clean / totals.other_holders
+    pooled_rate = (toxic + clean) / (totals.marked_holders + totals.other_holders)
     evidence = toxic * F.log(toxic_rate / pooled_rate) + F.coalesce(clean * F.log(clean_rate / pooled_rate), F.lit(0))
     chosen = counts.where((toxic_rate >= TELLTALE_LIFT * clean_rate) & (evidence >= TELLTALE_EVIDENCE))
-    chosen = chosen.select("bucket", "toxic_uses", "clean_uses").toArrow().sort_by("bucket")
+    chosen = chosen.select("bucket", "marked_uses", "other_uses").toArrow().sort_by("bucket")
     if not len(chosen):
         return None
 
@@ -135,33 +167,8 @@ def _toxicity(rows: DataFrame) -> _Toxicity | None:
         smoothed = np.append(uses, totals[name] - uses.sum()) + 0.5
         return np.log(smoothed / smoothed.sum())
 
-    log_ratios = log_probabilities("toxic_uses") - log_probabilities("clean_uses")
-    return _Toxicity(chosen["bucket"].to_numpy(), log_ratios, np.log(totals.toxic_uses / totals.clean_uses))
-
-
-def _token_counts(labelled: DataFrame) -> DataFrame:
-    """Per ``bucket`` of tokens, how often toxic and clean texts use it, and how many of each hold it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Even places count the clean texts of a bucket, and odd places the toxic ones.
-        uses, holders = np.zeros((2, 2 << _TOKEN_BITS), np.uint32)
-        for batch in in_slices(batches, "text", _SLICE_BYTES):
-            tokens, owner = _hashed_tokens(batch["text"])
-            places = _token_buckets(tokens) * 2 + batch["toxic"].to_numpy(zero_copy_only=False)[owner]
-            postings, times = np.unique(places << 32 | owner, return_counts=True)
-            np.add.at(uses, postings >> 32, times.astype(np.uint32))
-            np.add.at(holders, postings >> 32, np.uint32(1))
-        seen = np.flatnonzero(uses)
-        columns = {"uses": uses[seen].astype(np.int64), "holders": holders[seen].astype(np.int64)}
-        yield from pa.table({"bucket": seen >> 1, "toxic": seen % 2 == 1} | columns).to_batches(1 << 16)
-
-    counted = labelled.select("text", "toxic").mapInArrow(count, "bucket long, toxic boolean, uses long, holders long")
-    sums = [
-        F.sum(F.col(name) * side.cast("long")).alias(f"{label}_{name}")
-        for label, side in {"toxic": F.col("toxic"), "clean": ~F.col("toxic")}.items()
-        for name in ("uses", "holders")
-    ]
-    return counted.groupBy("bucket").agg(*sums)
+    log_ratios = log_probabilities("marked_uses") - log_probabilities("other_uses")
+    return _Toxicity(chosen["bucket"].to_numpy(), log_ratios, np.log(totals.marked_uses / totals.other_uses))
 
 
 def _scored(rows: DataFrame, log_ratios: np.ndarray, toxicity: _Toxicity | None) -> DataFrame:
