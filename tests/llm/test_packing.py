@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import bag
-from tillstone.llm import bm25
+from tillstone.llm import bm25, packing
 from tillstone.llm.arrays import bounds_of
 from tillstone.llm.packing import fill_windows, pack, piece_report
 from tillstone.llm.queries import default_tokenizer
@@ -94,3 +94,48 @@ def test_documents_on_one_topic_share_their_windows_but_copies_do_not(spark):
     windows = [[piece.doc_id for piece in row.pieces] for row in sequences]
     assert sum(len({doc_id % 8 for doc_id in window}) == 1 for window in windows) > 0.85 * len(windows)
     assert sum(len(set(window)) == len(window) for window in windows) > 0.97 * len(windows)
+
+
+def test_seeds_take_their_best_unused_neighbours_from_all_shards(spark, ids_of):
+    texts = [prose(number, 10 + number % 50) for number in range(150)]
+    ids = [[*ids_of(text), 1] for text in texts]
+    analyzer = bm25.Analyzer(Vocabulary.from_file(default_tokenizer()).spellings())
+    terms, bounds = analyzer.terms(np.concatenate(ids), bounds_of(list(map(len, ids))))
+    docs = [Counter(own.tolist()) for own in np.split(terms, bounds[1:-1])]
+    holders = Counter(bm25.bucket_of(term) for doc in docs for term in doc)
+
+    def score(seed, other):
+        damping = 1.2 * (0.25 + 0.75 * docs[other].total() * 150 / len(terms))
+        found = [(holders[bm25.bucket_of(term)], docs[other][term]) for term in docs[seed]]
+        return sum(math.log(151 / (held + 0.5)) * n * 2.2 / (n + damping) for held, n in found)
+
+    sequences = pack(docs_of(spark, list(enumerate(texts))), default_tokenizer(), window=256, shard_tokens=1500)
+    unused = set(range(150))
+    for _, _, pieces in sorted(sequences.collect()):
+        seed = pieces[0].doc_id
+        for piece in pieces:
+            if piece.offset:
+                assert score(seed, piece.doc_id) == pytest.approx(max(score(seed, doc) for doc in unused), rel=1e-5)
+            if piece.start + piece.length == piece.doc_tokens:
+                unused.remove(piece.doc_id)
+    assert not unused
+
+
+def test_a_seed_whose_hits_are_used_up_searches_again(monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_DEPTH", 1)
+    chance = random.Random(3)
+    docs = [[number << 12 for number in chance.choices(range(1, 30), k=chance.randint(1, 70))] for _ in range(60)]
+    texts = np.array([*range(60), *[7] * 40, *range(20)])
+    sizes = [len(docs[text]) for text in texts]
+    statistics = bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), len(sizes), sum(sizes))
+    index = bm25.InvertedIndex(np.concatenate(docs), bounds_of(sizes[:60]), statistics)
+    left, filled = np.array(sizes), 0
+    for doc, start, length in fill_windows(sizes, texts, index, 32, block=16):
+        assert start == sizes[doc] - left[doc] and 0 < length <= 32 - filled % 32
+        if filled % 32 == 0:
+            ranking = index.neighbours(texts[[doc]], np.bincount(texts, left) > 0, 60)[0].tolist()
+            ranking.remove(texts[doc])
+        elif ranking:
+            assert texts[doc] == ranking.pop(0)
+        left[doc], filled = left[doc] - length, filled + length
+    assert not left.any()

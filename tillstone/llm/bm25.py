@@ -1,5 +1,6 @@
 """The BM25 inverted index of one shard of tokenised documents. Its statistics are those of the whole corpus."""
 
+import io
 import zlib
 from typing import NamedTuple
 
@@ -12,6 +13,11 @@ B = 0.75
 # Document frequencies are counted per hash bucket of terms, which bounds their size at any size of corpus.
 TERM_BUCKETS = 1 << 20
 
+# Terms that this share of the queries hold are summed faster by a matrix product than along their lists.
+_COMMON_SHARE = 0.04
+_MATRIX_TERMS = 1024
+_SUMS_PER_STEP = 1 << 19
+
 
 class Analyzer:
     """Puts token ids together again to terms: 32-bit hashes of words. That spares a shuffle of the texts."""
@@ -61,29 +67,116 @@ def bucket_of(terms: np.ndarray) -> np.ndarray:
     return terms * TERM_BUCKETS >> 32
 
 
+class Queries:
+    """A block of queries, each a set of terms: the common terms as a matrix, and all others as a list per query."""
+
+    def __init__(self, queries: list[np.ndarray]):
+        owner = owners(bounds_of(list(map(len, queries))))
+        self.terms, slots, holders = np.unique(np.concatenate(queries), return_inverse=True, return_counts=True)
+        common = np.argsort(-holders, kind="stable")[:_MATRIX_TERMS]
+        self.common = common[holders[common] > max(_COMMON_SHARE * len(queries), 1)]
+        columns = np.full(len(self.terms), -1)
+        columns[self.common] = np.arange(len(self.common))
+        rare = columns[slots] < 0
+        self.matrix = np.zeros((len(queries), len(self.common)), bool)
+        self.matrix[owner[~rare], columns[slots[~rare]]] = True
+        self.rare = slots[rare].astype(np.int32)
+        self.bounds = bounds_of(np.bincount(owner[rare], minlength=len(queries)))
+
+
 class InvertedIndex:
-    """For each term, the documents that hold it, with the term's BM25 weight in each."""
-
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray, statistics: Statistics):
-        self._n_docs = len(bounds) - 1
-        terms, self._docs, frequency = postings(terms, bounds)
-        damping = K1 * (1 - B + B * np.diff(bounds) / statistics.mean_length)
-        self._weights = statistics.idf[bucket_of(terms)] * frequency * (K1 + 1) / (frequency + damping[self._docs])
-        self._lists = run_bounds(terms)
-        self._queries = np.sort(self._docs << 32 | owners(self._lists)) & (2**32 - 1)
-        self._query_bounds = bounds_of(np.bincount(self._docs, minlength=self._n_docs))
-        self._listed = self._n_docs
-
-    def scores(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """The score of each document that ``unused`` marks, for the query made of all distinct terms of ``doc``.
-
-        A used document must stay used: from time to time its postings are dropped, which shortens later searches.
+    """For each term, the documents that hold it and how often. ``numbers`` are theirs in the whole corpus."""
+
+    def __init__(
+        self, terms: np.ndarray, bounds: np.ndarray, statistics: Statistics, numbers: np.ndarray | None = None
+    ):
+        self._numbers = (np.arange(len(bounds) - 1) if numbers is None else numbers).astype(np.uint32)
+        terms, docs, frequency = postings(terms, bounds)
+        lists = run_bounds(terms)
+        self._terms, self._idf = terms[lists[:-1]].astype(np.uint32), statistics.idf[bucket_of(terms[lists[:-1]])]
+        self._sizes, self._docs, self._frequency = map(_narrow, (np.diff(lists), docs, frequency))
+        self._damping = (K1 * (1 - B + B * np.diff(bounds) / statistics.mean_length)).astype(np.float32)
+
+    def to_bytes(self) -> bytes:
+        """The index as one value of a binary column."""
+        np.savez(stored := io.BytesIO(), **vars(self))
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "InvertedIndex":
+        """The inverse of ``to_bytes``."""
+        index = cls.__new__(cls)
+        vars(index).update(np.load(io.BytesIO(stored)))
+        return index
+
+    def terms_of(self, numbers: np.ndarray) -> dict[int, np.ndarray]:
+        """The distinct terms of those of the documents that this index holds."""
+        wanted = np.isin(self._numbers, numbers)
+        found = np.flatnonzero(wanted.take(self._docs))
+        found = found[np.argsort(self._docs[found], kind="stable")]
+        terms = np.repeat(self._terms, self._sizes)[found]
+        cuts = np.searchsorted(self._docs[found], np.flatnonzero(wanted))
+        return dict(zip(self._numbers[wanted].tolist(), np.split(terms, cuts[1:])))
+
+    def neighbours(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> np.ndarray:
+        """Per seed, the ``depth`` best documents that ``unused`` marks, for the query made of all its terms."""
+        terms, hits = self.terms_of(seeds), no_hits(len(seeds), unused, depth)
+        self.search(Queries([terms[seed] for seed in seeds]), unused, hits)
+        return ranked(hits)
+
+    def search(self, queries: Queries, unused: np.ndarray, hits: np.ndarray) -> None:
+        """Score every unused document for every query, and let the better ones displace those in ``hits``.
+
+        A hit is the bits of a score above those of the inverted number, so that ties go to the smaller number.
         """
-        if (left := np.count_nonzero(unused)) < 0.6 * self._listed:
-            live = unused[self._docs]
-            self._docs, self._weights, self._listed = self._docs[live], self._weights[live], left
-            self._lists = bounds_of(live)[self._lists]
-        query = self._queries[self._query_bounds[doc] : self._query_bounds[doc + 1]]
-        starts = self._lists[query]
-        found = spread(starts, self._lists[query + 1] - starts)
-        return np.bincount(self._docs[found], self._weights[found], self._n_docs)[unused]
+        live = unused[self._numbers]
+        if not (n_docs := np.count_nonzero(live)):
+            return
+        starts, sizes, docs, weights = self._lists(queries.terms, live)
+        common = np.zeros((len(queries.common), n_docs), np.float32)
+        found = spread(starts[queries.common], sizes[queries.common])
+        common[owners(bounds_of(sizes[queries.common])), docs[found]] = weights[found]
+
+        starts, sizes = starts.take(queries.rare), sizes.take(queries.rare)
+        sums, depth = np.diff(bounds_of(sizes)[queries.bounds]), hits.shape[1]
+        cuts = run_bounds(bounds_of(sums + n_docs + depth)[:-1] // _SUMS_PER_STEP)
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            scores = queries.matrix[first:last].astype(np.float32) @ common
+            own = slice(queries.bounds[first], queries.bounds[last])
+            found = spread(starts[own], sizes[own])
+            cells = np.repeat(np.arange(last - first) * n_docs, sums[first:last])
+            cells += docs.take(found)
+            np.add.at(scores.reshape(-1), cells, weights.take(found))
+            offered = scores.view(np.uint32).astype(np.int64) << 32 | ~self._numbers[live]
+            hits[first:last] = best_hits(hits[first:last], offered)
+
+    def _lists(self, terms: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start and size of each term's list among the live documents, and the lists' documents and weights."""
+        kept = live.take(self._docs)
+        lists, kept = bounds_of(kept)[bounds_of(self._sizes)], np.flatnonzero(kept)
+        docs, frequency = self._docs.take(kept), self._frequency.take(kept).astype(np.float32)
+        weights = np.repeat(self._idf, np.diff(lists)) * frequency * (K1 + 1) / (frequency + self._damping.take(docs))
+        at = np.searchsorted(self._terms, terms)
+        held = np.append(self._terms, -1)[at] == terms
+        return lists[at], lists[at + held] - lists[at], (np.cumsum(live, dtype=np.int32) - 1).take(docs), weights
+
+
+def no_hits(n_queries: int, unused: np.ndarray, depth: int) -> np.ndarray:
+    """Empty places for the hits of each query. A search of all documents fills every one."""
+    return np.full((n_queries, min(depth, np.count_nonzero(unused))), -1, np.int64)
+
+
+def best_hits(hits: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Per query, the best of both, as many as in ``hits`` and in no order."""
+    both = np.hstack([hits, offered])
+    both.partition(offered.shape[1])
+    return both[:, offered.shape[1] :]
+
+
+def ranked(hits: np.ndarray) -> np.ndarray:
+    """Per query, the numbers of its hits from the best to the worst."""
+    return ~np.sort(hits)[:, ::-1].astype(np.uint32)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -1,33 +1,45 @@
 """Packing documents into training sequences, each filled with the neighbours of its first document.
 
-Documents are tokenised once and dealt to shards of equal size. Those that share their least term hash, which is
-likelier the more words they have in common, go to the same or adjacent shards. Every shard builds a BM25 inverted
-index of all its documents. A seed opens a window, and its best unused neighbours in that index fill it. The last one
-is cut to fit, and its rest is the next seed. So only the last sequence of a shard needs padding.
+Documents are tokenised once, and each distinct text enters one shard of a BM25 inverted index. A seed opens a window,
+and its best unused neighbours in the whole corpus fill it. The last one is cut to fit. Its rest fills whole windows
+while it can, and then becomes a seed unless another seed takes it first. So only the last sequence needs padding.
+
+Seeds search all shards in blocks, and the shards' best hits are merged. The calling process hands those out, seed after
+seed. A seed whose hits others have used up searches again, so the length of a list of hits never costs it a neighbour.
+Every seed is scored against every unused text: the work grows with the square of the corpus.
 """
 
+import functools
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm import bm25, documents
 from tillstone.llm.arrays import binary_column, bounds_of, flatten, in_slices
-from tillstone.llm.exchange import total_counts
+from tillstone.llm.exchange import freeing_shuffles, total_counts
 from tillstone.llm.tokens import Encoder, Vocabulary
-from tillstone.sources.scratch import materialize
+from tillstone.operators.frames import splittable
+from tillstone.operators.ordered import with_row_number
+from tillstone.sources.scratch import materialize, materialized
 
-_CELLS = 1 << 16
 _TEXT_BYTES_PER_STEP = 8 << 20
+# These bound the memory of one search. What does not fit is left to the next one.
+_SEEDS_PER_SEARCH = 1 << 12
+_SEED_TOKENS_PER_SEARCH = 1 << 23
+_HITS_PER_SEARCH = 1 << 21
+_LEAST_DEPTH = 1 << 9
+_SEEDS_PER_MERGE = 64
+_PIECES_PER_WRITE = 1 << 20
 
-_PIECE = "doc_id: long, row_id: long, start: long, length: long, doc_tokens: long, offset: long"
-_SEQUENCES = f"sequence_id long, token_ids binary, pieces array<struct<{_PIECE}>>"
+_PLACES = "number long, start long, length long, sequence_id long, offset long"
 
 
 def pack(
@@ -35,8 +47,8 @@ def pack(
 ) -> DataFrame:
     """Pack every document's ids, followed by ``end_id``, into sequences of at most ``window`` tokens.
 
-    ``tokenizer`` is the file of a byte-level BPE, which only the calling process needs to reach. Larger shards offer
-    each seed more neighbours, and each search takes longer in proportion.
+    ``tokenizer`` is the file of a byte-level BPE, which only the calling process needs to reach. ``shard_tokens`` is
+    how much of the index a task holds at a time; every seed searches all shards.
 
     Returns per sequence ``sequence_id``, ``token_ids`` (unsigned 32-bit, little-endian) and its ``pieces``:
     ``doc_id``, ``row_id``, ``start`` in the document, ``length``, ``doc_tokens`` and ``offset`` in the sequence.
@@ -48,18 +60,14 @@ def pack(
     spellings += [b""] * (end_id + 1 - len(spellings))
     analyzer, dtype = bm25.Analyzer(spellings), np.min_scalar_type(len(spellings) - 1)
 
-    tokenised = materialize(_tokenised(docs, vocabulary, analyzer, dtype, end_id))
-    statistics = spark.sparkContext.broadcast(tuple(_statistics(tokenised, analyzer, dtype)))
-
-    def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("salt", "ascending")])
-        ids, bounds = flatten(rows["ids"], dtype)
-        index = bm25.InvertedIndex(*analyzer.terms(ids, bounds), bm25.Statistics(*statistics.value))
-        texts = rows["ids"].combine_chunks().dictionary_encode().indices.to_numpy()
-        pieces = np.array(list(fill_windows(np.diff(bounds).tolist(), texts, index, window)))
-        return _sequences(key[0].as_py(), rows, ids, bounds, pieces, window)
-
-    return _with_shards(tokenised, shard_tokens).groupBy("shard").applyInArrow(pack_shard, _SEQUENCES)
+    with freeing_shuffles(spark):
+        tokenised = materialize(_tokenised(docs, vocabulary, dtype, end_id))
+        rows = _numbered(tokenised)
+        sizes, texts = _sizes_and_texts(rows)
+        shards = materialize(_shards(tokenised, rows, analyzer, dtype, math.ceil(sizes.sum() / shard_tokens) or 1))
+        pieces = fill_windows(sizes, texts, _ShardedIndex(shards), window, _SEEDS_PER_SEARCH)
+        places = _places(spark, pieces, window).join(rows.select("number", "row_id"), "number")
+        return _sequences(tokenised, materialize(places, superseding=shards), dtype)
 
 
 def piece_report(sequences: DataFrame) -> DataFrame:
@@ -70,54 +78,172 @@ def piece_report(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id")
 
 
-def fill_windows(sizes: list[int], texts: np.ndarray, index: bm25.InvertedIndex, window: int) -> Iterator[tuple]:
-    """The document, start and length of each piece, window after window. Equal ``texts`` mark copies."""
-    unused, room, left = np.ones(len(sizes), bool), window, len(sizes)
-    doc, neighbours = 0, None
-    while left:
-        unused[doc], left, start = False, left - 1, 0
-        while start < sizes[doc]:
-            if room == window:
-                neighbours = None
-            length = min(sizes[doc] - start, room)
-            yield doc, start, length
-            start, room = start + length, room - length or window
-        if room == window or not left:
-            doc = int(unused.argmax())
-            continue
-        if neighbours is None:
-            neighbours, scores = np.flatnonzero(unused), index.scores(doc, unused).astype(float)
-        scores[texts[neighbours] == texts[doc]] = -1
-        doc = int(neighbours[np.where(unused[neighbours], scores, -2).argmax()])
-
-
-def _tokenised(docs: DataFrame, vocabulary: Vocabulary, analyzer: bm25.Analyzer, dtype, end_id: int) -> DataFrame:
-    """Each row's ids, its ``cell`` by least term, and a ``salt`` in [0, 1) that differs even between equal rows."""
+def fill_windows(
+    sizes: list[int] | np.ndarray,
+    texts: np.ndarray,
+    index: "bm25.InvertedIndex | _ShardedIndex",
+    window: int,
+    block: int = 1,
+) -> Iterator[tuple]:
+    """The document, start and length of each piece, window after window, searching for ``block`` seeds at a time.
+
+    ``texts`` has for each document the first one with the same text, which stands for all its copies in ``index``.
+    """
+    unused, depth = _Unused(np.asarray(sizes), texts), _LEAST_DEPTH
+    while unused.n_texts:
+        windows = math.ceil(unused.tokens / window)
+        seeds, waiting = unused.seeds(min(block, windows, _HITS_PER_SEARCH // depth or 1)), 0
+        for seed, hits in zip(seeds.tolist(), index.neighbours(seeds, unused.left > 0, depth)):
+            if not unused.left[seed]:
+                continue
+            hits = hits[(unused.left[hits] > 0) & (hits != seed)]
+            if unused.left[hits].sum() >= -unused.left[seed] % window or len(hits) == unused.n_texts - 1:
+                yield from _fill(seed, hits, unused, window)
+            else:
+                waiting += 1
+        if 2 * waiting > len(seeds):
+            depth *= 2
+        elif not waiting:
+            depth = max(depth // 2, _LEAST_DEPTH)
+
+
+class _Unused:
+    """What is still to be packed. The copies of a text take turns; ``left`` has the tokens of the present one."""
+
+    def __init__(self, sizes: np.ndarray, texts: np.ndarray):
+        order = np.argsort(texts, kind="stable")
+        same = np.diff(texts[order]) == 0
+        self._next_copy = np.full(len(sizes), -1, np.int32)
+        self._next_copy[order[:-1][same]] = order[1:][same]
+        self._sizes, self._present = sizes, np.arange(len(sizes), dtype=np.int32)
+        self.left = np.where(texts == self._present, sizes, 0)
+        self.n_texts, self.tokens = np.count_nonzero(self.left), int(sizes.sum())
+
+    def seeds(self, most: int) -> np.ndarray:
+        """The next texts to open a window: first those that were cut, then the others in order."""
+        whole = self.left == self._sizes
+        seeds = np.append(np.flatnonzero((self.left > 0) & ~whole), np.flatnonzero(whole)[:most])[:most]
+        return seeds[bounds_of(self._sizes[seeds])[:-1] < _SEED_TOKENS_PER_SEARCH]
+
+    def take(self, text: int, room: int) -> tuple[int, int, int]:
+        """Use up to ``room`` tokens of a text's present copy, and return that document, their start and number."""
+        doc, size, left = int(self._present[text]), int(self._sizes[text]), int(self.left[text])
+        length = min(left, room)
+        self.left[text], self.tokens = left - length, self.tokens - length
+        if length == left and self._next_copy[doc] >= 0:
+            self._present[text], self.left[text] = self._next_copy[doc], size
+        elif length == left:
+            self.n_texts -= 1
+        return doc, size - left, length
+
+
+def _fill(seed: int, neighbours: np.ndarray, unused: _Unused, window: int) -> Iterator[tuple]:
+    """Pack a seed and then its neighbours until a window ends. If those do not suffice, their copies follow."""
+    room, turns = window, np.append(seed, neighbours)
+    while len(turns):
+        for text in turns:
+            left, opening = int(unused.left[text]), room == window
+            yield unused.take(text, room)
+            if left < room:
+                room -= left
+                continue
+            whole, rest = divmod(left - room, window)
+            yield from (unused.take(text, window) for _ in range(whole))
+            if not (opening and rest):
+                return
+            yield unused.take(text, rest)
+            room = window - rest
+        turns = np.sort(turns[unused.left[turns] > 0])
+
+
+class _ShardedIndex:
+    """A table of inverted indexes, searched as one."""
+
+    def __init__(self, shards: DataFrame):
+        self._spark = shards.sparkSession
+        self._shards = shards.coalesce(self._spark.sparkContext.defaultParallelism)
+
+    def neighbours(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> np.ndarray:
+        """Per seed, the ``depth`` best texts of all shards that ``unused`` marks."""
+        shared = self._spark.sparkContext.broadcast((self._queries(seeds), np.packbits(unused)))
+        depth = min(depth, np.count_nonzero(unused))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, bits = shared.value
+            marked = np.unpackbits(bits).view(bool)
+            hits = bm25.no_hits(len(queries.matrix), marked, depth)
+            for index in _indexes(batches):
+                index.search(queries, marked, hits)
+            for first in range(0, len(hits), _SEEDS_PER_MERGE):
+                yield pa.record_batch({"first": [first], "hits": [hits[first : first + _SEEDS_PER_MERGE].tobytes()]})
+
+        def merge(found: pa.Table) -> pa.Table:
+            parts = (np.frombuffer(part.as_py(), np.int64).reshape(-1, depth) for part in found["hits"])
+            best = bm25.ranked(functools.reduce(bm25.best_hits, parts))
+            return pa.table({"first": found["first"][:1], "hits": [best.tobytes()]})
+
+        schema = "first long, hits binary"
+        merged = self._shards.mapInArrow(search, schema).groupBy("first").applyInArrow(merge, schema)
+        with materialized(self._spark, merged) as stored:
+            numbers, _ = flatten(stored.toArrow().sort_by("first")["hits"], np.uint32)
+        shared.destroy()
+        return numbers.reshape(-1, depth)
+
+    def _queries(self, seeds: np.ndarray) -> bm25.Queries:
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for index in _indexes(batches):
+                if held := index.terms_of(seeds):
+                    yield pa.record_batch({"seed": list(held), "terms": [own.tobytes() for own in held.values()]})
+
+        terms = dict(self._shards.mapInArrow(look_up, "seed long, terms binary").collect())
+        return bm25.Queries([np.frombuffer(terms[seed], np.uint32) for seed in seeds])
+
+
+def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[bm25.InvertedIndex]:
+    return (bm25.InvertedIndex.from_bytes(index.as_py()) for batch in batches for index in batch["index"])
+
+
+def _tokenised(docs: DataFrame, vocabulary: Vocabulary, dtype, end_id: int) -> DataFrame:
+    """Each row's ids, their ``digest``, and whether the row is the first of its partition to have them."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.special))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = None, Counter()
+        encoder, seen = None, set()
 
-        def salt(identity: int) -> float:
-            seen[identity] += 1
-            return xxhash.xxh32_intdigest(b"%d" % identity, seen[identity]) / 2**32
+        def is_new(digest: bytes) -> bool:
+            known = digest in seen
+            seen.add(digest)
+            return not known
 
         for batch in in_slices(batches, "text", _TEXT_BYTES_PER_STEP):
             encoder = encoder or Encoder(Vocabulary(*shared.value), dtype)
             ids, bounds = encoder.encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            terms, edges = analyzer.terms(ids, bounds)
-            least = np.minimum.reduceat(np.append(terms, ~np.uint32(0)), edges[:-1]) * (np.diff(edges) > 0)
+            digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in np.split(ids, bounds[1:-1])]
             columns = {"doc_id": batch["doc_id"], "ids": binary_column(ids, bounds), "tokens": np.diff(bounds)}
-            salts = [salt(identity) for identity in batch["identity"].to_pylist()]
-            yield pa.record_batch(columns | {"cell": least.astype(np.int64) % _CELLS, "salt": salts})
+            yield pa.record_batch(columns | {"digest": digests, "is_new": list(map(is_new, digests))})
 
     text = F.make_valid_utf8(documents.text()).cast("binary").alias("text")
-    rows = docs.select(documents.doc_id(), text).withColumn("identity", F.xxhash64("doc_id", "text"))
-    rows = rows.mapInArrow(tokenise, "doc_id long, ids binary, tokens long, cell long, salt double")
+    schema = "doc_id long, ids binary, tokens long, digest binary, is_new boolean"
+    rows = docs.select(documents.doc_id(), text).mapInArrow(tokenise, schema)
     return rows.withColumn("row_id", F.monotonically_increasing_id())
 
 
+def _numbered(tokenised: DataFrame) -> DataFrame:
+    """Each row's ``number`` from 0 in the order of the ids, and as ``text`` the least number with the same tokens."""
+    rows = tokenised.select("doc_id", "digest", "row_id", "tokens")
+    rows = with_row_number(rows, "number", ["doc_id", "digest", "row_id"])
+    rows = materialize(rows.withColumn("number", F.col("number") - 1))
+    firsts = rows.groupBy("digest").agg(F.min("number").alias("text"))
+    return materialize(rows.join(splittable(firsts), "digest"), superseding=rows)
+
+
+def _sizes_and_texts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    listed = rows.select(*[F.col(name).cast("int") for name in ("number", "tokens", "text")]).toArrow()
+    listed = listed.sort_by("number")
+    return listed["tokens"].to_numpy(), listed["text"].to_numpy()
+
+
 def _statistics(tokenised: DataFrame, analyzer: bm25.Analyzer, dtype) -> bm25.Statistics:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(bm25.TERM_BUCKETS + 2, np.int64)
@@ -131,24 +257,51 @@ def _statistics(tokenised: DataFrame, analyzer: bm25.Analyzer, dtype) -> bm25.St
     return bm25.Statistics.of(counts[:-2], *counts[-2:])
 
 
-def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the cells end to end and cut that line into equal shards. Salts spread a large cell over all its length."""
-    cells = tokenised.groupBy("cell").agg(F.sum("tokens").alias("width")).toArrow().sort_by("cell")
-    edges = bounds_of(cells["width"].to_numpy())
-    total = max(int(edges[-1]), 1)
-    line = tokenised.sparkSession.createDataFrame(cells.append_column("edge", pa.array(edges[:-1])))
-    shard = F.floor((F.col("edge") + F.col("salt") * F.col("width")) * (math.ceil(total / shard_tokens) / total))
-    # There are at most _CELLS rows to broadcast.
-    return tokenised.join(F.broadcast(line), "cell").select(shard.alias("shard"), "doc_id", "row_id", "salt", "ids")
-
-
-def _sequences(shard: int, rows: pa.Table, ids: np.ndarray, bounds: np.ndarray, pieces: np.ndarray, window: int):
-    docs, starts, lengths = pieces.T
-    places = bounds_of(lengths)
-    packed = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in docs[starts == 0]], dtype="<u4")
-    cuts = np.append(np.arange(0, len(packed), window), len(packed))
-    names = {name: rows[name].combine_chunks().take(docs) for name in ("doc_id", "row_id")}
-    spans = {"start": starts, "length": lengths, "doc_tokens": np.diff(bounds)[docs], "offset": places[:-1] % window}
-    listed = pa.ListArray.from_arrays(np.searchsorted(places, cuts), pa.record_batch(names | spans).to_struct_array())
-    sequence_ids = (shard << 32) + np.arange(len(cuts) - 1)
-    return pa.table({"sequence_id": sequence_ids, "token_ids": binary_column(packed, cuts), "pieces": listed})
+def _shards(tokenised: DataFrame, rows: DataFrame, analyzer: bm25.Analyzer, dtype, n_shards: int) -> DataFrame:
+    """The ``index`` of each shard. Their digests deal the distinct texts to the shards."""
+    statistics = rows.sparkSession.sparkContext.broadcast(tuple(_statistics(tokenised, analyzer, dtype)))
+
+    def build(texts: pa.Table, content: pa.Table) -> pa.Table:
+        texts = texts.sort_by("number")
+        ids = content["ids"].take(pc.index_in(texts["digest"], content["digest"]))
+        terms, bounds = analyzer.terms(*flatten(ids, dtype))
+        index = bm25.InvertedIndex(terms, bounds, bm25.Statistics(*statistics.value), texts["number"].to_numpy())
+        return pa.table({"index": [index.to_bytes()]})
+
+    def by_shard(table: DataFrame, column: str):
+        shard = F.pmod(F.xxhash64("digest"), F.lit(n_shards)).alias("shard")
+        # A file is read in one batch, so each gets only a few shards.
+        files = max(n_shards // 4, min(n_shards, 4 * rows.sparkSession.sparkContext.defaultParallelism))
+        return table.select(shard, "digest", column).repartition(files, "shard").groupBy("shard")
+
+    texts, content = by_shard(rows.where("number = text"), "number"), by_shard(tokenised.where("is_new"), "ids")
+    return texts.cogroup(content).applyInArrow(build, "index binary")
+
+
+def _places(spark: SparkSession, pieces: Iterator[tuple], window: int) -> DataFrame:
+    """Store the pieces as they come, each with its place in the sequences."""
+    parts, filled = [spark.createDataFrame([], _PLACES)], 0
+    while len(some := np.fromiter(islice(pieces, _PIECES_PER_WRITE), (np.int64, 3))):
+        numbers, starts, lengths = some.T
+        sequence_ids, offsets = np.divmod(filled + bounds_of(lengths)[:-1], window)
+        spans = {"number": numbers, "start": starts, "length": lengths}
+        placed = pa.table(spans | {"sequence_id": sequence_ids, "offset": offsets})
+        parts.append(materialize(spark.createDataFrame(placed)))
+        filled += lengths.sum()
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _sequences(tokenised: DataFrame, places: DataFrame, dtype) -> DataFrame:
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "token_ids", _TEXT_BYTES_PER_STEP):
+            ids, bounds = flatten(batch["token_ids"], dtype)
+            yield batch.set_column(1, "token_ids", binary_column(ids.astype("<u4"), bounds))
+
+    start, length = (F.col(name).cast("int") * dtype.itemsize for name in ("start", "length"))
+    piece = F.struct("doc_id", "row_id", "start", "length", F.col("tokens").alias("doc_tokens"), "offset")
+    part = F.struct("offset", piece.alias("piece"), F.substring("ids", start + 1, length).alias("ids"))
+    parts = tokenised.join(places, "row_id").select("sequence_id", part.alias("part"))
+    parts = parts.groupBy("sequence_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda packed, more: F.concat(packed, more))
+    sequences = parts.select("sequence_id", ids.alias("token_ids"), F.col("parts.piece").alias("pieces"))
+    return sequences.mapInArrow(widen, sequences.schema)
