@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import bag, frame
 from tillstone.llm.forest import forest_score
-from tillstone.llm.secret_scan import candidates, corpus_dictionary, scan_secrets
+from tillstone.llm.secret_scan import CONTEXT_CHARS, candidates, corpus_dictionary, scan_secrets
 
 FINDINGS = "value string, path string, before string, after string, is_secret boolean"
 NOUNS = "harbour lantern meadow copper violin thunder pebble orchard".split()
@@ -60,6 +60,26 @@ def test_a_candidate_carries_its_neighbouring_words(spark):
     assert tuple(found) == (1, "web", 17, "abcdefgh1", "set the token = '", "' at once")
 
 
+def test_the_neighbouring_words_reach_across_other_candidates(spark):
+    code = random.Random(3).randbytes(16).hex()
+    text = f'😀 githubAccessToken = "{code}" S3_SECRET_ACCESS_KEY={code} OAUTH2_CLIENT_SECRET="{code}"'
+    text += " a=abcdefgh" * 12
+    found = candidates(docs_of(spark, [(1, text)])).collect()
+    assert [row.value for row in found].count(code) == 3
+    for _, _, start, value, before, after in found:
+        assert before == text[:start][-CONTEXT_CHARS:]
+        assert value + after == text[start : start + len(value) + CONTEXT_CHARS]
+
+
+def test_any_value_of_a_name_like_that_of_a_secret_is_proposed(spark):
+    settings = [('password = "{}"', "k9#T"), ("DB_PWD='{}'", "a:b,c;d"), ('"apiKey": "{}",', r"x \" y")]
+    settings += [("pwd={};host=db", "q7:z"), ("secret => '{}'", "7"), ("passwd: {}, next", "ab,c1")]
+    rows = [(at, form.format(value)) for at, (form, value) in enumerate(settings)]
+    found = candidates(docs_of(spark, [*rows, (9, 'colour = "red" password = "" if key == 1 author: Ren')]))
+    expected = [(at, form.index("{}"), value) for at, (form, value) in enumerate(settings)]
+    assert bag(found.select("doc_id", "start", "value")) == bag(expected)
+
+
 def test_the_dictionary_holds_words_of_several_documents(spark):
     rows = [(1, "a rare rare rare common word ."), (2, "a common word ."), (3, "a common ab1cd .")]
     assert bag(corpus_dictionary(docs_of(spark, rows))) == bag([("common",)])

@@ -20,6 +20,14 @@ _ASSIGNED = _LEAD + r"""(?!//)[^\s"'`,;:<>=]{8,}={0,2}"""
 _LONG_CODE = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:={1,2}(?![\w\"']))?"
 _CANDIDATE = f"{_ASSIGNED}|{_LONG_CODE}"
 
+# After a name like that of a secret, a value may have any length and hold separators.
+_SECRET_NAME = "secret|token|passw|pwd|key(?!word)|auth(?!or(?!i[sz]))|bearer|credential"
+_NAME_AND_SIGN = r"""[\w.-]++["'`]?\]?[ \t]*+(?>:=|=>|[=:])[ \t]*+"""
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'`")
+_BARE = r"""(?!//|[=:])[^\s"'`]+?(?=[,;]?(?![^\s"'`])|[,;&][\w.-]++=)"""
+_NAMED_LEAD = _NAME_AND_SIGN + r"""["'`]?"""
+_NAMED = rf"(?<![\w.-])(?={_NAME_AND_SIGN})(?=[\w.-]*?(?i:{_SECRET_NAME})){_NAME_AND_SIGN}(?:{_QUOTED}|{_BARE})"
+
 # Words that placeholders and the names of settings are made of. The corpus's own words are added to them.
 COMMON_WORDS = """
     access account application change changeme client config configuration connection database default dummy
@@ -34,7 +42,7 @@ CUES = {
         r"env|conf|setting|secret|cred|deploy",
     ],
     "before": [
-        r"(?:secret|token|passw|pwd|key|auth|bearer|credential)\w*\W*$",
+        rf"(?:{_SECRET_NAME})\w*\W*$",
         r"secret|token|passw|pwd|key\b|auth|bearer|credential",
         r"(?:commit|sha\d*|md5|hash|checksum|digest|etag|uuid|id|version|revision|integrity)\W*$",
         r"example|sample|dummy|fake|placeholder",
@@ -86,32 +94,51 @@ def scan_secrets(
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id``, ``path``, ``start`` (code points before it), ``value``, ``before`` and ``after`` of each candidate.
 
+    ``before`` and ``after`` are the ``CONTEXT_CHARS`` on each side, other candidates included. The value of a name like
+    that of a secret is proposed whole, and a code inside it also on its own, so candidates can overlap.
+
     A null or empty text has none, a null path is empty, and a repeated row is reported each time.
     """
     place = F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path")
-    rows = docs.select(documents.doc_id(), place, documents.text()).where(F.col("text").rlike(_CANDIDATE))
-    matches, gaps = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), F.split("text", _CANDIDATE)
+    rows = docs.select(documents.doc_id(), place, documents.text())
+    placed = _matches(rows, _CANDIDATE, _LEAD).unionByName(_matches(rows, _NAMED, _NAMED_LEAD)).distinct()
+    unfolded = placed.withColumn("count", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    return unfolded.select("doc_id", "path", "start", "value", "before", "after")
+
+
+def _matches(rows: DataFrame, pattern: str, lead: str) -> DataFrame:
+    """Each match without its ``lead``, with its place, its surroundings and the ``count`` of equal rows."""
+    matches, gaps = F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern)
+    rows = rows.where(F.col("text").rlike(pattern))
     rows = rows.select("doc_id", documents.text_hash(), "path", matches.alias("match"), gaps.alias("gap"))
     rows = rows.withColumn("next_gap", F.slice("gap", 2, F.size("match")))
 
-    lead = F.regexp_extract("match", f"^{_LEAD}", 0)
+    reach = F.lit(CONTEXT_CHARS)
     cut = rows.select("doc_id", "text_hash", "path", F.posexplode(F.arrays_zip("gap", "match", "next_gap")))
     cut = cut.select("doc_id", "text_hash", "path", "pos", "col.*").where(F.col("match").isNotNull())
     cut = cut.withColumns(
         {
             "advance": F.length("gap") + F.length("match"),
-            "value": F.regexp_replace("match", f"^{_LEAD}", ""),
-            "before": F.right(F.concat("gap", lead), F.lit(CONTEXT_CHARS)),
-            "after": F.left("next_gap", F.lit(CONTEXT_CHARS)),
+            "value": F.regexp_replace("match", f"^{lead}", ""),
+            "before": F.right(F.concat("gap", F.regexp_extract("match", f"^{lead}", 0)), reach),
+            "after": F.left("next_gap", reach),
+            "tail": F.right(F.concat("gap", "match"), reach),
+            "head": F.left(F.concat("match", "next_gap"), reach),
         }
     ).drop("gap", "match", "next_gap")
 
     # Repeated rows are folded first, so that each window holds the candidates of one text.
     folded = cut.groupBy(*cut.columns).count()
-    stop = F.sum("advance").over(Window.partitionBy("doc_id", "text_hash", "path").orderBy("pos"))
-    placed = folded.withColumn("start", stop - F.length("value"))
-    unfolded = placed.withColumn("count", F.explode(F.sequence(F.lit(1), F.col("count"))))
-    return unfolded.select("doc_id", "path", "start", "value", "before", "after")
+    in_text = Window.partitionBy("doc_id", "text_hash", "path").orderBy("pos")
+    # No match is empty, so as many matches as characters always span the context.
+    earlier = F.array_join(F.collect_list("tail").over(in_text.rowsBetween(-CONTEXT_CHARS, -1)), "")
+    later = F.array_join(F.collect_list("head").over(in_text.rowsBetween(1, CONTEXT_CHARS)), "")
+    placed = {
+        "start": F.sum("advance").over(in_text) - F.length("value"),
+        "before": F.right(F.concat(earlier, "before"), reach),
+        "after": F.left(F.concat("after", later), reach),
+    }
+    return folded.withColumns(placed).drop("pos", "advance", "tail", "head")
 
 
 def corpus_dictionary(docs: DataFrame, min_docs: int = 3) -> DataFrame:
