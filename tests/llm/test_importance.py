@@ -58,6 +58,17 @@ def test_toxic_odds_are_the_likelihood_ratio_of_the_telltales_against_all_other_
     assert {doc_id for doc_id, row in found.items() if row.kept} == {*range(20, 200), 201}
 
 
+def test_a_toxic_passage_bars_a_document_however_long_it_is(spark):
+    # The insults are made up for the test.
+    insult = "grobble fine grobble snerk "
+    rows = [(doc_id, "fine " * 96 + (insult if doc_id < 20 else "fine " * 4)) for doc_id in range(200)]
+    rows += [(1000 + at, "fine " * at + insult + "fine " * (20_000 - at)) for at in (0, 254, 9_999, 20_000)]
+    rows += [(300, "fine " * 20_000), (301, "snerk " + "fine " * 20_000 + "snerk"), (302, "snerk " + "fine " * 20_000)]
+    labels = frame(spark, TOXIC, [(doc_id, 1, int(doc_id < 20)) for doc_id in range(200)])
+    kept = importance_resample(docs_of(spark, rows), labels, k=len(rows)).where("kept")
+    assert {row.doc_id for row in kept.collect()} == {*range(20, 200), 300, 301, 302}
+
+
 @pytest.mark.parametrize("verdicts", [[0, 0], [1, 1], [0, 1], [None, None]])
 def test_labels_that_show_no_telltale_bar_nothing(spark, verdicts):
     labels = frame(spark, TOXIC, [(doc_id, 1, toxic) for doc_id, toxic in enumerate(verdicts, 1)])

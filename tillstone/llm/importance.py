@@ -6,6 +6,7 @@ noise to the log weights and taking the top k draws k documents without replacem
 
 A toxic document differs from the target in a few tokens only, which that ratio drowns in the noise of all the others.
 A second ratio, over just the tokens that set the toxic labels apart, therefore decides who may enter the draw.
+It is taken of the whole text and of every passage, so that no amount of clean text hides a toxic one.
 Texts are scanned twice and never shuffled.
 """
 
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm import documents
-from tillstone.llm.arrays import flatten, in_slices, owners
+from tillstone.llm.arrays import bounds_of, flatten, in_slices, owners
 from tillstone.operators.ordered import with_row_number
 from tillstone.sources.scratch import materialize
 
 # Weights compare examples of equal length, so a longer text counts as this many of its average n-grams.
 EXAMPLE_NGRAMS = 512
+# A passage is as long as such an example, in which each token also begins a pair.
+PASSAGE_TOKENS = EXAMPLE_NGRAMS // 2
 # Added to both models' counts, which draws the ratio of a bucket with little evidence towards 1.
 PSEUDO_COUNT = 10.0
 # A token is a telltale if toxic documents hold it this many times as often as others, with this evidence in nats.
@@ -32,11 +35,13 @@ TELLTALE_LIFT = 10.0
 TELLTALE_EVIDENCE = 8.0
 
 _BANDS_PER_NAT = 8
+_UNITS_PER_NAT = 1 << 32
 _SLICE_BYTES = 1 << 19
 _SPACE, _LETTER, _MARK = range(3)
 # Wide enough that a telltale seldom shares its bucket with a common token. This also bounds the model's size.
 _TOKEN_BITS = 22
 _COUNTS = "model string, bucket long, marked boolean, uses long, holders long"
+_ODDS = ["toxic_log_odds", "passage_log_odds"]
 
 
 class _Toxicity(NamedTuple):
@@ -46,12 +51,21 @@ class _Toxicity(NamedTuple):
     log_ratios: np.ndarray
     prior: float
 
-    def log_odds(self, tokens: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+    def log_odds(self, tokens: np.ndarray, owner: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds of each whole text and of its worst passage. A short text is its only passage."""
         buckets = _token_buckets(tokens)
         found = np.isin(buckets, self.telltales, kind="table")
         ratios = np.full(len(buckets), self.log_ratios[-1])
         ratios[found] = self.log_ratios[np.searchsorted(self.telltales, buckets[found])]
-        return self.prior + np.bincount(owner, ratios, n_texts)
+        whole = np.bincount(owner, ratios, n_texts)
+
+        # In whole units, a passage's sum does not depend on the texts that come before it in the batch.
+        sums = bounds_of(np.rint(ratios * _UNITS_PER_NAT).astype(np.int64))
+        passages = (sums[PASSAGE_TOKENS:] - sums[:-PASSAGE_TOKENS]) / _UNITS_PER_NAT
+        within = np.flatnonzero(owner[: len(passages)] == owner[PASSAGE_TOKENS - 1 :])
+        worst = np.full(n_texts, -np.inf)
+        np.maximum.at(worst, owner[within], passages[within])
+        return self.prior + whole, self.prior + np.where(np.isfinite(worst), worst, whole)
 
 
 def importance_resample(
@@ -65,11 +79,12 @@ def importance_resample(
 ) -> DataFrame:
     """Draw ``k`` documents that resemble those which ``labels`` (``doc_id``, ``quality``) marks with quality 1.
 
-    Returns per row ``doc_id``, ``text_hash``, ``log_weight``, ``toxic_log_odds``, ``sample_key`` and ``kept``. Without
-    ``k``, as many are drawn as the labels suggest are good. At most ``max_labels`` labels are used, chosen by a hash of
-    their id; the corpus model and the draw cover every document.
+    Returns per row ``doc_id``, ``text_hash``, ``log_weight``, ``toxic_log_odds``, ``passage_log_odds``, ``sample_key``
+    and ``kept``. Without ``k``, as many are drawn as the labels suggest are good. At most ``max_labels`` labels are
+    used, chosen by a hash of their id; the corpus model and the draw cover every document.
 
-    If ``labels`` has a column ``toxic``, a text with positive ``toxic_log_odds`` gets no key and is never drawn. Where
+    If ``labels`` has a column ``toxic``, ``toxic_log_odds`` judges the whole text, and ``passage_log_odds`` the worst
+    of all its runs of ``PASSAGE_TOKENS`` tokens. If either is positive, the text gets no key and is never drawn. Where
     the labels show no token to be a telltale of toxic text, the odds are null and bar nothing.
 
     A text without tokens has a null weight and is never drawn. Null labels are ignored and conflicting ones count as
@@ -81,11 +96,11 @@ def importance_resample(
 
     counts = materialize(_counts(rows, buckets))
     scored = materialize(_scored(rows, _log_ratios(counts, buckets), _toxicity(counts)), superseding=counts)
-    eligible = F.coalesce(F.col("toxic_log_odds") <= 0, F.lit(True))
+    eligible = F.coalesce(F.greatest(*_ODDS) <= 0, F.lit(True))
     k = _good_documents(scored.where(eligible)) if k is None else k
     keyed = scored.withColumn("log_weight", F.col("mean_ratio") * F.least("n_grams", F.lit(EXAMPLE_NGRAMS)))
     key = F.when(eligible, F.col("log_weight") - F.log(-F.log(documents.uniform("importance", seed))))
-    keyed = keyed.select("doc_id", "text_hash", "log_weight", "toxic_log_odds", key.alias("sample_key"))
+    keyed = keyed.select("doc_id", "text_hash", "log_weight", *_ODDS, key.alias("sample_key"))
     ranked = with_row_number(keyed, "place", [F.desc_nulls_last("sample_key"), "doc_id", "text_hash"])
     return ranked.withColumn("kept", F.col("sample_key").isNotNull() & (F.col("place") <= k)).drop("place")
 
@@ -178,12 +193,13 @@ def _scored(rows: DataFrame, log_ratios: np.ndarray, toxicity: _Toxicity | None)
             grams, texts = _ngrams(tokens, owner, len(log_ratios))
             n_grams = np.bincount(texts, minlength=len(batch))
             mean = np.bincount(texts, log_ratios[grams], len(batch)) / np.maximum(n_grams, 1)
-            odds = toxicity.log_odds(tokens, owner, len(batch)) if toxicity else pa.nulls(len(batch), pa.float64())
-            scores = {"n_grams": n_grams, "mean_ratio": pa.array(mean, mask=n_grams == 0), "toxic_log_odds": odds}
+            unknown = [pa.nulls(len(batch), pa.float64())] * len(_ODDS)
+            odds = toxicity.log_odds(tokens, owner, len(batch)) if toxicity else unknown
+            scores = {"n_grams": n_grams, "mean_ratio": pa.array(mean, mask=n_grams == 0)} | dict(zip(_ODDS, odds))
             yield pa.record_batch({name: batch[name] for name in ("doc_id", "text_hash", "good")} | scores)
 
-    schema = "doc_id long, text_hash long, good boolean, n_grams long, mean_ratio double, toxic_log_odds double"
-    return rows.mapInArrow(score, schema)
+    schema = "doc_id long, text_hash long, good boolean, n_grams long, mean_ratio double"
+    return rows.mapInArrow(score, schema + "".join(f", {name} double" for name in _ODDS))
 
 
 def _good_documents(scored: DataFrame) -> int:

@@ -73,7 +73,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight and odds of being toxic, learned from the labels, and whether it is drawn."""
     verdicts = importance.importance_resample(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return verdicts.select("doc_id", "log_weight", "toxic_log_odds", "sample_key", "kept")
+    worst = F.greatest("toxic_log_odds", "passage_log_odds").alias("toxic_log_odds")
+    return verdicts.select("doc_id", "log_weight", worst, "sample_key", "kept")
 
 
 def secret_report(spark: SparkSession, folder: str, findings: DataFrame) -> DataFrame:
