@@ -139,3 +139,19 @@ def test_a_seed_whose_hits_are_used_up_searches_again(monkeypatch):
             assert texts[doc] == ranking.pop(0)
         left[doc], filled = left[doc] - length, filled + length
     assert not left.any()
+
+
+def test_a_search_is_handed_one_large_shard_at_a_time(spark, monkeypatch):
+    statistics, unpack = bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), 6, 900_000), packing._indexes
+    terms, bounds = np.arange(150_000), bounds_of([150_000])
+    shards = [bm25.InvertedIndex(terms, bounds, statistics, np.array([number])).to_bytes() for number in range(6)]
+
+    def one_by_one(batches):
+        for batch in batches:
+            if len(batch) > 1:
+                raise MemoryError(f"{len(batch)} shards at once")
+            yield from unpack([batch])
+
+    monkeypatch.setattr(packing, "_indexes", one_by_one)
+    index = packing._ShardedIndex(spark.createDataFrame(pa.table({"index": shards})).coalesce(1))
+    assert index.neighbours(np.array([0]), np.ones(6, bool), 6).tolist() == [[0, 1, 2, 3, 4, 5]]
