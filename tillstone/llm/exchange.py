@@ -7,9 +7,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import binary_column, flatten
+from tillstone.operators import sieve
 from tillstone.sources.scratch import scratch_location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,16 +42,8 @@ def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def with_possible_match(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the flag ``name`` without shuffling ``rows``. It is false only where ``key`` is surely not among ``keys``.
-
-    Keys that grow with the corpus cannot be broadcast, but their bitmap can: it has at most ``_BITMAP_WORDS`` rows.
-    The fuller it is, the more it leaves to the join that must follow.
-    """
-    place = F.xxhash64(key)
-    word, bit = F.pmod(place, F.lit(_BITMAP_WORDS)).alias("_word"), F.shiftrightunsigned(place, 58).cast("int")
-    bitmap = keys.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    met = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    return met.select(*rows.columns, F.getbit("_bits", bit).eqNullSafe(1).alias(name))
+    """Add the flag ``name``, false only where ``key`` is surely not among ``keys``, by a bitmap sized for corpora."""
+    return sieve.with_possible_match(rows, keys, key, name, _BITMAP_WORDS)
 
 
 def total_counts(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Order lines joined to the tables that describe them.
 
 All joins are inner joins on non-null ids, and a repeated key multiplies rows: nothing is cleaned up silently.
-No side is forced into a broadcast, since all but the categories grow with the business. Spark broadcasts a
-side that it finds small, and otherwise splits a best seller's or a guest account's partition at run time.
+No side is forced into a broadcast, since all but the categories grow with the business. The lines are streamed past
+each partition of products or orders, and Spark splits a best seller's or a guest account's partition at run time.
 """
 
 from pyspark.sql import DataFrame
 
 from tillstone.marketplace.refine import refine_order_items
+from tillstone.operators.frames import hashed
 from tillstone.sources.shop import Shop
 
 # What was bought, as every view with customer columns shows it.
@@ -22,7 +23,8 @@ def categorised_products(shop: Shop) -> DataFrame:
 def lines_of(orders: DataFrame, shop: Shop) -> DataFrame:
     """The lines of ``orders`` with product, category and total.
 
-    Product names and the wide total are attached last, so that the shuffle by order carries narrow rows.
+    Orders are joined after products, so that their columns are shuffled once per order and not once per line. The
+    wide total is attached last.
     """
-    lines = shop["order_items"].join(orders, "order_id")
-    return refine_order_items(lines.join(categorised_products(shop), "product_id"))
+    lines = shop["order_items"].join(hashed(categorised_products(shop)), "product_id")
+    return refine_order_items(lines.join(hashed(orders), "order_id"))

@@ -54,3 +54,11 @@ def splittable(rows: DataFrame) -> DataFrame:
     price is one more shuffle of rows that are already aggregated.
     """
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def hashed(rows: DataFrame) -> DataFrame:
+    """Have a join keep each partition of ``rows`` in a hash table, and stream its larger side past that.
+
+    The larger side is then never sorted, so a task's memory does not grow with the lines of a best seller.
+    """
+    return splittable(rows).hint("shuffle_hash")

@@ -9,6 +9,7 @@ from tillstone.functions.dates import order_month_columns
 from tillstone.marketplace.changes import latest_changes
 from tillstone.marketplace.lines import PURCHASE, lines_of
 from tillstone.marketplace.sales import sales_by_category, sales_per
+from tillstone.operators.frames import hashed
 from tillstone.operators.merge import replace_keys
 from tillstone.plans.merges import merge_changes
 from tillstone.plans.silver import ORDER_MONTH, SILVER_ORDERS, stored_orders
@@ -28,8 +29,12 @@ def store_category_revenue(warehouse: Warehouse, shop: Shop, notes: Notes | None
 
 
 def store_order_details(warehouse: Warehouse, shop: Shop, notes: Notes | None = None) -> DataFrame:
-    """Overwrite the order details, which are stored by order month like the orders they follow."""
-    return warehouse.overwrite(ORDER_DETAILS, _details(shop["orders"], shop), partition_by=ORDER_MONTH, notes=notes)
+    """Overwrite the order details, which are stored by order month like the orders they follow.
+
+    These are the widest rows of all, so the tasks that join them also write them, with each order's lines together.
+    """
+    details = _details(shop["orders"], shop).sortWithinPartitions(*ORDER_MONTH, "order_id")
+    return warehouse.overwrite(ORDER_DETAILS, details, partition_by=ORDER_MONTH, notes=notes, gather=False)
 
 
 def refresh_order_details(warehouse: Warehouse, shop: Shop, changed: DataFrame) -> DataFrame:
@@ -73,6 +78,6 @@ def _seed(warehouse: Warehouse, shop: Shop) -> None:
 
 
 def _details(orders: DataFrame, shop: Shop) -> DataFrame:
-    lines = lines_of(orders.join(shop["customers"], "customer_id"), shop)
+    lines = lines_of(orders.join(hashed(shop["customers"]), "customer_id"), shop)
     details = lines.select("customer_id", "name", "order_id", "order_date", "order_status", *PURCHASE)
     return details.withColumns(order_month_columns())

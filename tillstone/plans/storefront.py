@@ -11,6 +11,7 @@ from tillstone.marketplace.refine import refine
 from tillstone.operators.checks import any_of
 from tillstone.operators.frames import single_row, splittable, union_all
 from tillstone.operators.merge import latest_per_key, merge_into
+from tillstone.operators.sieve import sift
 from tillstone.plans.gold import CATEGORY_REVENUE, ORDER_DETAILS, store_category_revenue, store_order_details
 from tillstone.plans.landing import typed_lines
 from tillstone.plans.silver import store_silver
@@ -55,7 +56,8 @@ def _merge_entity(warehouse: Warehouse, shop: Shop, entity: Entity) -> DataFrame
         rejected = warehouse.overwrite(f"quarantine_storefront_{entity.name}", rejected)
         latest = latest_per_key(judged.where(reason.isNull()).drop(*origin), key, ["line_id"]).drop("line_id")
         with materialized(spark, latest) as accepted:
-            updated = splittable(shop[entity.name].join(accepted, key, "left_semi")).select(*key).distinct().count()
+            exported, _ = sift(shop[entity.name], accepted, key[0])
+            updated = splittable(exported.join(accepted, key, "left_semi")).select(*key).distinct().count()
             changes = refine(entity.name, accepted)
             stored = merge_into(warehouse, f"silver_{entity.name}", changes, *key, check_source=False)
             counts = {

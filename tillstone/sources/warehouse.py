@@ -9,6 +9,7 @@ goes to a folder of its own, and a small version file then names the folders tha
 Files are never changed, and a run can remove only what it wrote itself. A table is meant to have one writer at a time.
 """
 
+import contextlib
 import json
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.operators.frames import column_named
+from tillstone.operators.tasks import short_scans
 from tillstone.session import run_together
 from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import scratch_location
@@ -32,6 +34,9 @@ Notes = Mapping[str, Any]
 # How Spark spells a null partition value in a folder name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Tables are written whole and kept, so they are compressed harder than Spark does by default.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class SchemaMismatchError(ValueError):
     """The columns or types of some rows are not those of the table."""
@@ -58,6 +63,11 @@ def require_schema(table: str, expected: StructType, actual: StructType) -> None
         raise SchemaMismatchError(f"{table}: expected {expected.simpleString()}, got {actual.simpleString()}")
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a small partition is written as one file and a large one by many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 class Warehouse:
     """The tables under one folder.
 
@@ -116,12 +126,16 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         replace_schema: bool = False,
         notes: Notes | None = None,
+        gather: bool = True,
     ) -> DataFrame:
-        """Create or replace a table and return its stored rows. A new schema needs ``replace_schema``."""
+        """Create or replace a table and return its stored rows. A new schema needs ``replace_schema``.
+
+        Without ``gather`` the rows are not shuffled by partition: each task writes a file for each one that it holds.
+        """
         earlier = self.version(table)
         if earlier and not replace_schema:
             require_schema(table, earlier.struct, rows.schema)
-        folders = self._write(table, rows, partition_by)
+        folders = self._write(table, rows, partition_by, gather)
         number = earlier.number + 1 if earlier else 1
         version = TableVersion(number, rows.schema.jsonValue(), list(partition_by), folders, dict(notes or {}))
         return self._publish(table, version)
@@ -144,6 +158,7 @@ class Warehouse:
         *,
         partition_by: Sequence[str] = (),
         notes: Notes | None = None,
+        gather: bool = True,
     ) -> DataFrame:
         """Drop ``partitions`` and add ``rows`` in one step, then return all stored rows.
 
@@ -152,11 +167,11 @@ class Warehouse:
         """
         earlier = self.version(table)
         if earlier is None:
-            return self.overwrite(table, rows, partition_by=partition_by, notes=notes)
+            return self.overwrite(table, rows, partition_by=partition_by, notes=notes, gather=gather)
         require_schema(table, earlier.struct, rows.schema)
         dropped = set(_folders_of(earlier, partitions))
         folders = [folder for folder in earlier.folders if folder not in dropped]
-        folders += self._write(table, rows, earlier.partition_by)
+        folders += self._write(table, rows, earlier.partition_by, gather)
         version = replace(earlier, number=earlier.number + 1, folders=folders, notes={**earlier.notes, **(notes or {})})
         return self._publish(table, version)
 
@@ -210,15 +225,15 @@ class Warehouse:
         stored = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
         return stored.select(*map(column_named, schema.names))
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], gather: bool) -> list[str]:
         if not rows.columns:
             return []
         location, remove = self._root.removable_child(f"{table}/data/_write=w")
         self._own_writes[location], folder = remove, location.rpartition("/")[2]
-        if partition_by:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(location, mode="append")
+        writer = (gathered(rows, partition_by) if gather else rows).write.options(**PARQUET_OPTIONS)
+        # A task sorts its rows by partition, and those that were not gathered may come straight from a scan.
+        with contextlib.nullcontext() if gather else short_scans(rows.sparkSession):
+            writer.partitionBy(*partition_by).parquet(location, mode="append")
         return [leaf.removeprefix(f"{table}/data/") for leaf in self._leaves(f"{table}/data/{folder}", partition_by)]
 
     def _publish(self, table: str, version: TableVersion) -> DataFrame:
