@@ -9,6 +9,7 @@ from tests.support import settings
 from tests.test_landing import delivery
 from tillstone import Shop
 from tillstone.jobs import batch_jobs
+from tillstone.plans.catalog import publish_tables
 
 JOBS = batch_jobs()
 
@@ -47,3 +48,9 @@ def test_a_delivery_shuffles_no_line_with_its_customer(spark, shop, writes):
     lines = delivery(spark, ("categories", "b.csv", ["category_name,category_id", "Pots,2"]))["csv_lines"]
     JOBS["storefront_consolidation"](spark, shop.replacing(csv_lines=lines))
     assert shuffles(writes, "quantity") and not shuffles(writes, "quantity", "name")
+
+
+def test_published_tables_are_compressed_like_the_warehouse(spark, warehouse):
+    warehouse.overwrite("numbers", spark.range(3))
+    publish_tables(warehouse, "east", ["numbers"])
+    assert {file.split(".")[-2] for file in spark.table("east.numbers").inputFiles()} == {"zstd"}

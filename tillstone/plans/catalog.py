@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.frames import union_all
+from tillstone.operators.tasks import short_scans
 from tillstone.plans.gold import CATEGORY_REVENUE, ORDER_DETAILS, gold_refresh_after_merge
 from tillstone.plans.medallion import TABLES, build_layers
 from tillstone.plans.silver import SILVER_ORDERS
 from tillstone.session import run_together
 from tillstone.sources.scratch import scratch_location
 from tillstone.sources.shop import Shop, ShopSource, open_shop
-from tillstone.sources.warehouse import Warehouse, WarehouseTarget, open_warehouse
+from tillstone.sources.warehouse import PARQUET_OPTIONS, Warehouse, WarehouseTarget, open_warehouse
 
 REVENUE_COLUMNS = {CATEGORY_REVENUE: "revenue", ORDER_DETAILS: "line_total"}
 
@@ -24,10 +25,12 @@ def publish_tables(warehouse: Warehouse, namespace: str, tables: Iterable[str] =
     warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_plain(namespace)}")
 
     def publish(table: str) -> None:
-        writer = warehouse.read(table).write.mode("overwrite")
+        writer = warehouse.read(table).write.mode("overwrite").options(**PARQUET_OPTIONS)
         writer.saveAsTable(f"{namespace}.{table}", partitionBy=warehouse.partition_columns(table) or None)
 
-    run_together(warehouse.spark, [partial(publish, table) for table in tables])
+    # A task sorts what it reads by partition, and would spill a long scan to disk.
+    with short_scans(warehouse.spark):
+        run_together(warehouse.spark, [partial(publish, table) for table in tables])
 
 
 def published_tables(spark: SparkSession, namespace: str) -> DataFrame:
