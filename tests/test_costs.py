@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import settings
+from tests.support import bag, frame, settings
 from tests.test_landing import delivery
 from tillstone import Shop
 from tillstone.jobs import batch_jobs
+from tillstone.operators.merge import replace_keys
 from tillstone.plans.catalog import publish_tables
 
 JOBS = batch_jobs()
@@ -54,3 +55,27 @@ def test_published_tables_are_compressed_like_the_warehouse(spark, warehouse):
     warehouse.overwrite("numbers", spark.range(3))
     publish_tables(warehouse, "east", ["numbers"])
     assert {file.split(".")[-2] for file in spark.table("east.numbers").inputFiles()} == {"zstd"}
+
+
+@pytest.fixture
+def rebalanced(spark, monkeypatch):
+    """The number of rows in each shuffle by partition so far."""
+    counts, frame_type = [], type(spark.range(0))
+    hint = frame_type.hint
+
+    def counted(rows, name, *columns):
+        if name == "rebalance":
+            counts.append(rows.count())
+        return hint(rows, name, *columns)
+
+    monkeypatch.setattr(frame_type, "hint", counted)
+    return counts
+
+
+def test_rows_that_stay_are_copied_without_a_shuffle(spark, warehouse, rebalanced):
+    rows = [(number, number % 2) for number in range(100)] + [(None, 1)]
+    warehouse.overwrite("numbers", frame(spark, "id long, half int", rows * 2), partition_by=["half"])
+    keys, new = frame(spark, "id int", [(7,), (7,), (500,), (None,)]), frame(spark, "id long, half int", [(7, 0)])
+    stored = replace_keys(warehouse, "numbers", keys, new, "id")
+    assert bag(stored) == bag([row for row in rows * 2 if row[0] != 7] + [(7, 0)])
+    assert rebalanced == [202, 1]

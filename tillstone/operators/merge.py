@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.checks import any_of
 from tillstone.operators.frames import splittable
+from tillstone.operators.sieve import sift
 from tillstone.sources.scratch import materialized
-from tillstone.sources.warehouse import Notes, Partition, Warehouse
+from tillstone.sources.warehouse import Notes, Partition, Warehouse, gathered
 
 
 class AmbiguousMergeError(ValueError):
@@ -59,12 +60,18 @@ def merge_into(
 
 
 def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Remove the stored rows whose key is in ``keys`` and add ``rows``, atomically; return the table."""
-    keys = splittable(keys.select(key))
-    touched = partitions_of(_matches(warehouse.read(table), keys, [key]), warehouse.partition_columns(table))
-    stored = warehouse.read(table, touched)
-    kept = stored.join(keys, key, "left_anti").select(*stored.columns)
-    return warehouse.replace_partitions(table, kept.unionByName(rows), touched)
+    """Remove the stored rows whose key is in ``keys`` and add ``rows``, atomically; return the table.
+
+    Only partitions that hold a match are rewritten, and their rows that surely stay are copied without a shuffle.
+    """
+    partition_by = warehouse.partition_columns(table)
+    matches = splittable(_matches(warehouse.read(table), splittable(keys.select(key)), [key]))
+    with materialized(warehouse.spark, matches.select(*dict.fromkeys([key, *partition_by])).distinct()) as matched:
+        touched = partitions_of(matched, partition_by)
+        candidates, others = sift(warehouse.read(table, touched), matched, key)
+        kept = candidates.join(matched.select(key), key, "left_anti").select(*others.columns)
+        moved = gathered(kept.unionByName(rows), partition_by)
+        return warehouse.replace_partitions(table, others.unionByName(moved), touched, gather=False)
 
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:

@@ -11,6 +11,7 @@ from tillstone.marketplace.lines import PURCHASE, lines_of
 from tillstone.marketplace.sales import sales_by_category, sales_per
 from tillstone.operators.frames import hashed
 from tillstone.operators.merge import replace_keys
+from tillstone.operators.sieve import sift
 from tillstone.plans.merges import merge_changes
 from tillstone.plans.silver import ORDER_MONTH, SILVER_ORDERS, stored_orders
 from tillstone.session import run_together
@@ -43,7 +44,9 @@ def refresh_order_details(warehouse: Warehouse, shop: Shop, changed: DataFrame)
     Only those orders are joined again, and only the months that held them are rewritten.
     """
     orders = warehouse.read(SILVER_ORDERS).join(changed, "order_id", "left_semi")
-    return replace_keys(warehouse, ORDER_DETAILS, changed, _details(orders, shop), "order_id")
+    candidates, _ = sift(shop["order_items"], changed, "order_id")
+    details = _details(orders, shop.replacing(order_items=candidates.join(changed, "order_id", "left_semi")))
+    return replace_keys(warehouse, ORDER_DETAILS, changed, details, "order_id")
 
 
 def gold_category_revenue(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
