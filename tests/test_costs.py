@@ -79,3 +79,7 @@ def test_rows_that_stay_are_copied_without_a_shuffle(spark, warehouse, rebalance
     stored = replace_keys(warehouse, "numbers", keys, new, "id")
     assert bag(stored) == bag([row for row in rows * 2 if row[0] != 7] + [(7, 0)])
     assert rebalanced == [202, 1]
+
+
+def test_the_fact_is_shuffled_twice_for_its_four_dimensions(spark, shop):
+    assert shuffles([plan_of(JOBS["gold_star_schema"](spark, shop))], "quantity") == 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import line_total
 from tillstone.operators.checks import require_row_count, value_counts
-from tillstone.operators.frames import single_row, splittable, union_all
+from tillstone.operators.frames import hashed, single_row, union_all
 from tillstone.sources.schemas import ENTITIES
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 from tillstone.sources.warehouse import WarehouseTarget, open_warehouse
@@ -20,6 +20,7 @@ UNKNOWN = "unknown"
 
 # Each dimension with its export. It is stored as gold_dim_<name>, and its key is <name>_key.
 DIMENSIONS = {"customer": "customers", "category": "categories", "product": "products", "seller": "sellers"}
+_PRODUCT_KEYS = ["product_key", "category_key", "seller_key"]
 
 
 def gold_star_schema(spark: SparkSession, source: ShopSource, warehouse: WarehouseTarget = None) -> DataFrame:
@@ -38,11 +39,7 @@ def gold_star_schema(spark: SparkSession, source: ShopSource, warehouse: Warehou
     loose = union_all(_loose_keys(fact, members, f"{name}_key") for name, members in dimensions.items())
     require_row_count(f"keys of {SALES_FACT} without exactly one member", 0, loose.count())
 
-    shown = {"customer": ["customer_id", "state"], "product": ["product_id"]}
-    shown |= {"category": ["category_name"], "seller": ["seller_id"]}
-    for name, columns in shown.items():
-        fact = fact.join(dimensions[name].select(f"{name}_key", *columns), f"{name}_key")
-    return fact.select("order_id", "order_date", "order_status", *sum(shown.values(), []), "quantity", "line_total")
+    return _described(fact, dimensions)
 
 
 def _one_per_id(shop: Shop, entity: str) -> DataFrame:
@@ -65,20 +62,41 @@ def _left_out(shop: Shop, entity: str) -> DataFrame:
     return counts.where(F.col("rows_left_out") > 0)
 
 
-def _fact(shop: Shop, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """References are resolved per order and per product, so the lines take part in only two joins."""
+def _with_key(rows: DataFrame, dimensions: dict[str, DataFrame], name: str) -> DataFrame:
+    return rows.join(dimensions[name].select(f"{name}_id", f"{name}_key"), f"{name}_id", "left")
+
+
+def _key(name: str) -> Column:
+    return F.coalesce(f"{name}_key", F.lit(UNKNOWN)).alias(f"{name}_key")
 
-    def with_key(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(dimensions[name].select(f"{name}_id", f"{name}_key"), f"{name}_id", "left")
 
-    def key(name: str) -> Column:
-        return F.coalesce(f"{name}_key", F.lit(UNKNOWN)).alias(f"{name}_key")
+def _product_keys(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Each product, the unknown one too, with the three keys that its lines get."""
+    products = _with_key(_with_key(dimensions["product"], dimensions, "category"), dimensions, "seller")
+    return products.select("product_id", *map(_key, ["product", "category", "seller"]))
 
-    orders = splittable(with_key(_one_per_id(shop, "orders"), "customer"))
-    products = with_key(with_key(dimensions["product"], "category"), "seller")
-    lines = shop["order_items"].join(orders, "order_id", "left").join(products, "product_id", "left")
+
+def _fact(shop: Shop, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """References are resolved per order and per product, so the lines take part in only two joins."""
+    orders, products = _with_key(_one_per_id(shop, "orders"), dimensions, "customer"), _product_keys(dimensions)
+    lines = shop["order_items"].join(hashed(products), "product_id", "left").join(hashed(orders), "order_id", "left")
     measures = ["quantity", "price_at_purchase", line_total().alias("line_total")]
-    return lines.select("order_id", "order_date", "order_status", *map(key, DIMENSIONS), *measures)
+    fact = lines.select("order_id", "order_date", "order_status", *map(_key, DIMENSIONS), *measures)
+    # The lines of one order repeat its columns, which takes hardly any space if they stand together.
+    return fact.sortWithinPartitions("order_id")
+
+
+def _described(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The fact with all dimensions. Three of them are joined per product, so the lines again take only two joins."""
+    products = (
+        _product_keys(dimensions)
+        .join(dimensions["category"].select("category_key", "category_name"), "category_key")
+        .join(dimensions["seller"].select("seller_key", "seller_id"), "seller_key")
+    )
+    lines = fact.join(hashed(dimensions["customer"]), "customer_key").join(hashed(products), _PRODUCT_KEYS)
+    shown = ["customer_id", "state", "product_id", "category_name", "seller_id"]
+    # The price is a third as wide in a shuffle as the total.
+    return lines.select("order_id", "order_date", "order_status", *shown, "quantity", line_total().alias("line_total"))
 
 
 def _loose_keys(fact: DataFrame, members: DataFrame, key: str) -> DataFrame:
