@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, settings, shop_of
 from tests.test_landing import delivery
 from tillstone import Shop
 from tillstone.jobs import batch_jobs
+from tillstone.operators import pagerank
 from tillstone.operators.merge import replace_keys
 from tillstone.plans.catalog import publish_tables
 
@@ -83,3 +84,14 @@ def test_rows_that_stay_are_copied_without_a_shuffle(spark, warehouse, rebalance
 
 def test_the_fact_is_shuffled_twice_for_its_four_dimensions(spark, shop):
     assert shuffles([plan_of(JOBS["gold_star_schema"](spark, shop))], "quantity") == 2
+
+
+def test_a_hub_keeps_its_score_when_its_links_are_cut_into_lists(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "LINKS_PER_LIST", 50)
+    lines = [(order, product, 1, None) for order in range(1, 1001) for product in (0, order)]
+    ranked = JOBS["copurchase_centrality"](spark, shop_of(spark, order_items=lines), iterations=2).collect()
+    hub = leaf = 1 / 1001
+    for _ in range(2):
+        hub, leaf = 0.15 / 1001 + 0.85 * 1000 * leaf, 0.15 / 1001 + 0.85 * hub / 1000
+    assert [row.neighbours for row in sorted(ranked)] == [1000] + [1] * 1000
+    assert [row.score for row in sorted(ranked)] == pytest.approx([hub] + [leaf] * 1000, rel=1e-12)

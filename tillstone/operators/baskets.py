@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.checks import value_counts
 from tillstone.operators.frames import splittable, union_all
+from tillstone.operators.tasks import small_tasks
 from tillstone.sources.scratch import materialize
 
 SMALL_BASKET = 256
@@ -23,13 +24,15 @@ class Baskets:
     """Baskets of distinct items, in two forms.
 
     ``small`` has one row for each ``basket``, with its sorted ``items``. ``large`` has one row for each ``item`` of
-    a ``basket``, with the basket's ``size``, and is None if no basket is large.
+    a ``basket``, with the basket's ``size``, and is None if no basket is large. ``small_pairs`` counts the pairs
+    in all small baskets.
     """
 
     small: DataFrame
     large: DataFrame | None
     count: int
     small_size: int
+    small_pairs: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, small_size: int = SMALL_BASKET) -> "Baskets":
@@ -45,8 +48,12 @@ class Baskets:
             sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
             large = materialize(members.join(splittable(sizes), "basket"))
             lines = splittable(lines.join(crowded, "basket", "left_anti"))
-        small = materialize(lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
-        return cls(small, large, small.count() + large_count, small_size)
+        # One task will pair up all baskets of a file, so the files are kept small.
+        with small_tasks(rows.sparkSession):
+            small = materialize(lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")))
+        size = F.size("items").cast("bigint")
+        small_count, links = small.agg(F.count("*"), F.sum(size * (size - 1))).first()
+        return cls(small, large, small_count + large_count, small_size, (links or 0) // 2)
 
     @property
     def members(self) -> DataFrame:
@@ -93,24 +100,27 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "other"), swapped)), "baskets")
 
 
-def neighbour_counts(baskets: Baskets, small_pairs: DataFrame) -> DataFrame:
-    """``item`` and the number of its ``neighbours``: the distinct items it shares any basket with."""
-    links = both_ways(small_pairs).select("item", "other")
-    if baskets.large is None:
-        return links.groupBy("item").agg(F.count("*").alias("neighbours"))
+def neighbour_counts(baskets: Baskets, small_pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """``item`` and the number of its ``neighbours``: the distinct items it shares any basket with.
 
-    # Everything in an item's largest basket is a neighbour, so only neighbours outside it need listing.
-    largest = _largest_baskets(baskets.large, 1)
-    elsewhere = baskets.large.join(largest, ["basket", "item"], "left_anti")
-    listed = links.unionByName(_tiled_pairs(elsewhere, baskets.large, baskets.small_size)).distinct()
-    outside = listed.join(largest, "item", "left").join(_as_other(baskets.large), ["basket", "other"], "left_anti")
-    counted = union_all(
-        [
+    An item's ``neighbours`` in the rows of ``linked`` add up to the number of ``small_pairs`` that it is in.
+    """
+    counted = [linked.select("item", "neighbours")]
+    if baskets.large is not None:
+        # Only a pair whose items are both in large baskets can turn up there again. Those are counted afresh.
+        largest = _largest_baskets(baskets.large, 1)
+        again = small_pairs.join(largest, "item", "left_semi").join(_as_other(largest), "other", "left_semi")
+        links = both_ways(materialize(again)).select("item", "other")
+        # Everything in an item's largest basket is a neighbour, so only neighbours outside it need listing.
+        elsewhere = baskets.large.join(largest, ["basket", "item"], "left_anti")
+        listed = links.unionByName(_tiled_pairs(elsewhere, baskets.large, baskets.small_size)).distinct()
+        outside = listed.join(largest, "item", "left").join(_as_other(baskets.large), ["basket", "other"], "left_anti")
+        counted += [
+            links.select("item", F.lit(-1).alias("neighbours")),
             outside.select("item", F.lit(1).alias("neighbours")),
             largest.select("item", (F.col("size") - 1).alias("neighbours")),
         ]
-    )
-    return counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    return union_all(counted).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _add_large_baskets(pairs: DataFrame, large: DataFrame, sit_out: int, tile_size: int) -> DataFrame:

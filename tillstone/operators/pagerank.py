@@ -2,36 +2,85 @@
 
 Small baskets become explicit links. A large basket stays a list of members: they pour their score into it and
 each draws what the others poured, which gives the same result as its links in linear rather than quadratic work.
+
+The links are dealt once over a grid of shards, by the block of items that they come from and the part that they lead
+to. In a round, a shard gets the scores of its block as arrays and returns one sum per item of its part. So what is
+shuffled in a round depends on the number of items, not on that of their links.
 """
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.baskets import Baskets, both_ways, neighbour_counts, small_basket_pairs
-from tillstone.operators.frames import cached, splittable, union_all
+from tillstone.operators.frames import cached, hashed, splittable
+from tillstone.operators.ordered import with_row_number
+from tillstone.operators.tasks import small_tasks
+from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
 
-# An item's links are kept in lists of about this length at most, so a hub is spread over many tasks.
-LINKS_PER_SHARD = 2_000
+# A shard spans about this many items each way at most. That bounds its task's memory, and its share of a hub's links.
+LINKS_PER_SHARD = 2_000_000
+
+# The links to an item are kept in lists of about this length at most.
+LINKS_PER_LIST = 50_000
 
-PAIRS_PER_PARTITION = 2_000_000
+# A block's scores are gathered in this many arrays, each by any task.
+ARRAYS_PER_BLOCK = 256
 ITERATIONS_PER_CHECKPOINT = 4
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Items are numbered from 0 and dealt in turn to the blocks, of at most ``block_size`` each."""
+
+    blocks: int
+    parts: int
+    block_size: int
+
+    @classmethod
+    def of(cls, n_items: int, span: int, cores: int) -> "_Grid":
+        """The coarsest grid, nearly square, that keeps all cores busy with shards of at most ``span`` items a side."""
+        blocks = max(math.ceil(n_items / span), math.isqrt(cores))
+        return cls(blocks, math.ceil(blocks**2 / cores) * cores // blocks, n_items // blocks + 1)
+
+    @property
+    def place_bits(self) -> int:
+        return self.block_size.bit_length()
+
+    def locate(self, items: DataFrame) -> DataFrame:
+        """Add each item's ``block`` and its ``place`` there."""
+        place = F.call_function("div", F.col("number"), F.lit(self.blocks)).cast("int")
+        return items.withColumns({"block": F.col("number") % self.blocks, "place": place})
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Move rows to the ``shard`` of their ``block`` and ``part``."""
+        shard = (F.col("block") * self.parts + F.col("part")).cast("int")
+        return rows.withColumn("shard", shard).drop("block", "part").repartitionById(self.blocks * self.parts, "shard")
+
+
 def basket_pagerank(
     baskets: Baskets, iterations: int, damping: float, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """``item``, ``neighbours`` and ``score`` for every item that has a link. Scores add up to 1."""
-    pairs = materialize(small_basket_pairs(baskets))
-    items = materialize(_items(baskets, pairs, links_per_shard))
-    uniform = 1 / max(items.count(), 1)
-
+    spark = baskets.small.sparkSession
+    with small_tasks(spark, baskets.small_pairs):
+        preparations = [partial(materialize, small_basket_pairs(baskets)), partial(_items, baskets)]
+        pairs, items = run_together(spark, preparations)
+        n_items = items.count()
+        grid = _Grid.of(n_items, links_per_shard, spark.sparkContext.defaultParallelism)
+        lists = materialize(_link_lists(baskets, pairs, items, grid))
+
+    uniform = 1 / max(n_items, 1)
     scores, stored = items.withColumn("score", F.lit(uniform)), None
-    with cached(_link_lists(baskets, pairs, items)) as links:
-        links.count()
+    with cached(grid.deal(lists)) as links:
+        neighbours = materialize(neighbour_counts(baskets, pairs, links))
         for iteration in range(1, iterations + 1):
             givers = scores.withColumn("per_weight", F.col("score") / F.col("strength"))
-            received = _along_links(givers, links)
+            received = _along_links(givers, links, grid)
             if baskets.large is not None:
                 received = received.unionByName(_through_pools(givers, baskets.large))
             score = (1 - damping) * uniform + damping * F.sum("received")
@@ -39,44 +88,56 @@ def basket_pagerank(
             # With pools the scores are read twice, and an uncut plan would double with every iteration.
             if baskets.large is not None or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = stored = materialize(scores, superseding=stored)
-    return scores.select("item", "neighbours", "score")
+    return scores.join(neighbours, "item").select("item", "neighbours", "score")
 
 
-def _items(baskets: Baskets, pairs: DataFrame, links_per_shard: int) -> DataFrame:
-    """Each linked item's ``neighbours``, total link weight (``strength``) and number of link lists (``shards``)."""
-    weights = [both_ways(pairs).select("item", F.col("baskets").alias("weight"))]
+def _items(baskets: Baskets) -> DataFrame:
+    """Each linked item with its ``number`` and its total link weight (``strength``)."""
+    members = baskets.small.select(F.size("items").alias("size"), F.explode("items").alias("item"))
     if baskets.large is not None:
-        weights.append(baskets.large.select("item", (F.col("size") - 1).alias("weight")))
-    strengths = union_all(weights).groupBy("item").agg(F.sum("weight").alias("strength"))
-    items = neighbour_counts(baskets, pairs).where(F.col("neighbours") > 0).join(strengths, "item")
-    return items.withColumn("shards", F.ceil(F.col("neighbours") / links_per_shard))
+        members = members.unionByName(baskets.large.drop("basket"))
+    strengths = members.where(F.col("size") > 1).groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
+    items = with_row_number(materialize(strengths), "number", ["item"])
+    return materialize(items.withColumn("number", F.col("number") - 1))
 
 
-def _link_lists(baskets: Baskets, pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``others`` and ``weights`` of each item's links, partitioned once so that only scores move afterwards."""
+def _link_lists(baskets: Baskets, pairs: DataFrame, items: DataFrame, grid: _Grid) -> DataFrame:
+    """The links to each ``item`` from each ``block``: each of the ``links`` is a weight above a place."""
     links = both_ways(pairs)
     if baskets.large is not None:
         # A pool hands each member its own contribution back; a negative link to itself takes that off again.
         own = baskets.large.groupBy("item").agg((-F.count("*")).alias("baskets"))
         links = links.unionByName(own.withColumn("other", F.col("item")))
-    # Spark does not resize the partitions of cached rows, so their number is chosen from the data.
-    partitions = max(pairs.count() // PAIRS_PER_PARTITION, pairs.sparkSession.sparkContext.defaultParallelism)
+    hubs = items.select("item", F.ceil(F.col("strength") / LINKS_PER_LIST).alias("lists")).where(F.col("lists") > 1)
+    one_list = F.pmod(F.xxhash64("number"), F.coalesce("lists", F.lit(1))).alias("list")
+    link = (F.shiftleft("baskets", grid.place_bits) + F.col("place")).alias("link")
     return (
-        links.join(items, "item")
-        .select("item", F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"), "other", "baskets")
-        .repartition(partitions, "item", "shard")
-        .groupBy("item", "shard")
-        .agg(F.collect_list(F.struct("other", "baskets")).alias("links"))
-        .select("item", "shard", F.col("links.other").alias("others"), F.col("links.baskets").alias("weights"))
+        links.join(hashed(grid.locate(items).withColumnRenamed("item", "other")), "other")
+        .join(materialize(hubs), "item", "left")
+        .select("item", "block", one_list, link)
+        .repartition("item", "block", "list")
+        .groupBy("item", "block", "list")
+        .agg(F.collect_list("link").alias("links"))
+        .withColumn("neighbours", F.size("links") - (F.array_min("links") < 0).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("item"), F.lit(grid.parts)))
+        .drop("list")
     )
 
 
-def _along_links(givers: DataFrame, links: DataFrame) -> DataFrame:
-    per_shard = givers.select("item", "per_weight", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+def _along_links(givers: DataFrame, links: DataFrame, grid: _Grid) -> DataFrame:
+    def in_order_of(column: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(column, "per_weight")))["per_weight"]
+
+    array = F.floor(F.col("place") * (ARRAYS_PER_BLOCK / grid.block_size)).alias("array")
+    arrays = grid.locate(givers).groupBy("block", array).agg(in_order_of("place").alias("per_weight"))
+    copies = grid.deal(arrays.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(grid.parts - 1)))))
+    per_shard = copies.groupBy("shard").agg(F.flatten(in_order_of("array")).alias("per_weight"))
+    weight, place = F.shiftright("link", grid.place_bits), F.col("link").bitwiseAND(2**grid.place_bits - 1).cast("int")
     return (
-        links.join(per_shard, ["item", "shard"])
-        .select("per_weight", "weights", F.posexplode("others").alias("place", "item"))
-        .select("item", (F.col("per_weight") * F.get("weights", "place")).alias("received"))
+        links.join(per_shard.hint("shuffle_hash"), "shard")
+        .select("item", "per_weight", F.explode("links").alias("link"))
+        .groupBy("item")
+        .agg(F.sum(F.get("per_weight", place) * weight).alias("received"))
     )
 
 
