@@ -12,6 +12,7 @@ from tillstone.jobs import batch_jobs
 from tillstone.operators import pagerank
 from tillstone.operators.merge import replace_keys
 from tillstone.plans.catalog import publish_tables
+from tillstone.sources.csv_files import read_csv, write_csv
 
 JOBS = batch_jobs()
 
@@ -95,3 +96,10 @@ def test_a_hub_keeps_its_score_when_its_links_are_cut_into_lists(spark, monkeypa
         hub, leaf = 0.15 / 1001 + 0.85 * 1000 * leaf, 0.15 / 1001 + 0.85 * hub / 1000
     assert [row.neighbours for row in sorted(ranked)] == [1000] + [1] * 1000
     assert [row.score for row in sorted(ranked)] == pytest.approx([hub] + [leaf] * 1000, rel=1e-12)
+
+
+def test_compressed_exports_are_read_back_unchanged(spark, tmp_path):
+    rows = frame(spark, "categories", [(1, "two\nlines"), (2, ""), (None, ' a,"b" '), (3, None)])
+    write_csv(rows, str(tmp_path / "export"), "gzip")
+    assert list(tmp_path.glob("export/*.csv.gz"))
+    assert bag(read_csv(spark, str(tmp_path / "export"), rows.schema)) == bag(rows)

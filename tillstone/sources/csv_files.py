@@ -14,9 +14,9 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
-    """Export ``rows`` to a new folder of CSV files that ``read_csv`` reads back unchanged."""
-    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(location)
+def write_csv(rows: DataFrame, location: str, compression: str | None = None) -> None:
+    """Export ``rows`` to a new folder of CSV files, optionally compressed, that ``read_csv`` reads back unchanged."""
+    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(location, compression=compression)
 
 
 def read_csv(
