@@ -103,3 +103,11 @@ def test_compressed_exports_are_read_back_unchanged(spark, tmp_path):
     write_csv(rows, str(tmp_path / "export"), "gzip")
     assert list(tmp_path.glob("export/*.csv.gz"))
     assert bag(read_csv(spark, str(tmp_path / "export"), rows.schema)) == bag(rows)
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, writes, monkeypatch):
+    monkeypatch.setattr("tillstone.operators.tasks.ROWS_PER_TASK", 9)
+    lines, before = [(order, product, 1, None) for order in range(3) for product in range(10)], spark.conf.getAll
+    assert JOBS["basket_pairs"](spark, shop_of(spark, order_items=lines)).count() == 45
+    assert re.search(r"hashpartitioning\(item#\w+, other#\w+, 15\)", "".join(writes))
+    assert spark.conf.getAll == before

@@ -72,16 +72,17 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
     ``baskets`` counts the shared ones; ``item_baskets`` and ``other_baskets`` count those of either item.
     """
-    counts = baskets.item_counts(min_baskets)
-    pairs = small_basket_pairs(baskets)
-    if baskets.large is not None:
-        large = baskets.large.join(counts, "item", "left_semi")
-        pairs = _add_large_baskets(pairs, large, min(min_baskets - 1, 2), baskets.small_size)
-    return (
-        pairs.where(F.col("baskets") >= min_baskets)
-        .join(counts.toDF("item", "item_baskets"), "item")
-        .join(counts.toDF("other", "other_baskets"), "other")
-    )
+    with small_tasks(baskets.small.sparkSession, baskets.small_pairs):
+        counts = baskets.item_counts(min_baskets)
+        pairs = small_basket_pairs(baskets)
+        if baskets.large is not None:
+            large = baskets.large.join(counts, "item", "left_semi")
+            pairs = _add_large_baskets(pairs, large, min(min_baskets - 1, 2), baskets.small_size)
+        return materialize(
+            pairs.where(F.col("baskets") >= min_baskets)
+            .join(counts.toDF("item", "item_baskets"), "item")
+            .join(counts.toDF("other", "other_baskets"), "other")
+        )
 
 
 def small_basket_pairs(baskets: Baskets) -> DataFrame:
