@@ -111,3 +111,8 @@ def test_more_pairs_are_counted_by_more_tasks(spark, writes, monkeypatch):
     assert JOBS["basket_pairs"](spark, shop_of(spark, order_items=lines)).count() == 45
     assert re.search(r"hashpartitioning\(item#\w+, other#\w+, 15\)", "".join(writes))
     assert spark.conf.getAll == before
+
+
+def test_an_erasure_shuffles_only_the_lines_of_erased_customers(spark, shop, rebalanced):
+    JOBS["customer_data_erasure"](spark, shop, retention_days=37)
+    assert rebalanced == [1]

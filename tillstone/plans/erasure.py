@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tillstone.marketplace.marks import latest_order_date
 from tillstone.operators.checks import RowCountError, any_of, with_parent_flag
 from tillstone.operators.frames import single_row, splittable
+from tillstone.operators.sieve import sift
 from tillstone.plans.bronze import store_bronze
 from tillstone.plans.gold import ORDER_DETAILS, store_order_details
 from tillstone.plans.silver import store_silver
 from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
-from tillstone.sources.warehouse import Warehouse, WarehouseTarget, open_warehouse
+from tillstone.sources.warehouse import Warehouse, WarehouseTarget, gathered, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -74,11 +75,12 @@ def _erase(warehouse: Warehouse, table: str, inactive: DataFrame) -> list[str]:
     """Rewrite a table if it holds anything to erase. Returns the superseded folders that could not be removed."""
     before, version = warehouse.read(table), warehouse.version(table)
     personal = [column for column in PERSONAL_COLUMNS if column in before.columns]
-    flagged = with_parent_flag(before, inactive, "customer_id", "_erased")
+    candidates, others = sift(before, inactive, "customer_id")
+    flagged = with_parent_flag(candidates, inactive, "customer_id", "_erased")
     if not flagged.where(F.col("_erased") & any_of(map(F.isnotnull, personal))).isEmpty():
         blanked = flagged.withColumns({column: F.when(~F.col("_erased"), F.col(column)) for column in personal})
-        layout = {"partition_by": version.partition_by, "notes": version.notes}
-        after = warehouse.overwrite(table, blanked.drop("_erased"), **layout)
+        rows = others.unionByName(gathered(blanked.drop("_erased"), version.partition_by))
+        after = warehouse.overwrite(table, rows, partition_by=version.partition_by, notes=version.notes, gather=False)
         totals = [F.count("*"), *([F.sum("line_total")] if table == ORDER_DETAILS else [])]
         if before.agg(*totals).first() != after.agg(*totals).first():
             raise RowCountError(f"{table}: the erasure changed its rows or its revenue")
