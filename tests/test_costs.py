@@ -116,3 +116,10 @@ def test_more_pairs_are_counted_by_more_tasks(spark, writes, monkeypatch):
 def test_an_erasure_shuffles_only_the_lines_of_erased_customers(spark, shop, rebalanced):
     JOBS["customer_data_erasure"](spark, shop, retention_days=37)
     assert rebalanced == [1]
+
+
+def test_more_purchases_are_gathered_by_more_tasks(spark, shop, writes, monkeypatch):
+    monkeypatch.setattr("tillstone.operators.tasks.ROWS_PER_TASK", 2)
+    lines = frame(spark, "order_items", [(501 + product % 3, product, 1, None) for product in range(22)])
+    JOBS["product_recommendations"](spark, shop.replacing(order_items=lines), held_out_days=1)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, product_id#\w+, 11\)", writes[0])

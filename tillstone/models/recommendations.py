@@ -14,6 +14,7 @@ from tillstone.models.holdout import last_training_day, store_verdict
 from tillstone.operators.checks import distinct_keys
 from tillstone.operators.frames import union_all
 from tillstone.operators.ordered import with_row_number
+from tillstone.operators.tasks import small_tasks
 from tillstone.session import run_together
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
@@ -39,7 +40,13 @@ def product_recommendations(
 
     The verdict counts the offers that were then bought, for the model and for plain best-seller offers.
     """
-    purchases = materialize(_purchases(open_shop(spark, source), held_out_days))
+    shop = open_shop(spark, source)
+    with small_tasks(spark, shop["order_items"].count()):
+        return _recommend(materialize(_purchases(shop, held_out_days)), warehouse, offers)
+
+
+def _recommend(purchases: DataFrame, warehouse: WarehouseTarget, offers: int) -> DataFrame:
+    spark = purchases.sparkSession
     training = purchases.where("in_training").select("customer_id", "product_id")
     later = purchases.where("held_out")
     customers, popularity = run_together(spark, [partial(_customers, training), partial(_popularity, training)])
