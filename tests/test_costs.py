@@ -1,6 +1,7 @@
 """What the jobs shuffle, sort and store on the way to their results. All rows are made up for the tests."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from tillstone import Shop
 from tillstone.jobs import batch_jobs
 from tillstone.operators import pagerank
 from tillstone.operators.merge import replace_keys
+from tillstone.plans import settlement
 from tillstone.plans.catalog import publish_tables
 from tillstone.sources.csv_files import read_csv, write_csv
 
@@ -123,3 +125,20 @@ def test_more_purchases_are_gathered_by_more_tasks(spark, shop, writes, monkeypa
     lines = frame(spark, "order_items", [(501 + product % 3, product, 1, None) for product in range(22)])
     JOBS["product_recommendations"](spark, shop.replacing(order_items=lines), held_out_days=1)
     assert re.search(r"hashpartitioning\(customer_id#\w+, product_id#\w+, 11\)", writes[0])
+
+
+@pytest.mark.parametrize("small_order", [256, 2])
+def test_only_large_orders_are_ranked_across_tasks(spark, warehouse, writes, monkeypatch, small_order):
+    monkeypatch.setattr(settlement, "SMALL_ORDER", small_order)
+    paid = [(1, 1, "1"), (2, 1, "-9999999999999999.98"), (3, 2, "5"), (4, None, "7")]
+    shop = shop_of(
+        spark,
+        products=[(1, "a", 1, 8, None, None), (2, "b", 1, 7, None, None)],
+        order_items=[(1, product, 1, Decimal(1)) for product in (1, 2, 3)],
+        payments=[(payment, order, "Card", amount, "Success", None) for payment, order, amount in paid],
+    )
+    settlement.seller_settlement(spark, shop, warehouse)
+    cents, third = warehouse.read(settlement.LEDGER).selectExpr("payment_id", "seller_id", "share * 100"), 10**18 // 3
+    split = [(1, 7, 34), (1, 8, 33), (1, None, 33), (2, 7, -third), (2, 8, -third), (2, None, 1 - third)]
+    assert bag(cents) == bag([*split, (3, None, 500), (4, None, 700)])
+    assert ("rangepartitioning" in "".join(writes)) == (small_order == 2)

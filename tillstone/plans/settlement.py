@@ -1,13 +1,15 @@
 """Splitting each successful payment among the sellers of its order, to the cent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_start
 from tillstone.functions.money import line_total
 from tillstone.marketplace.refine import payment_values
-from tillstone.operators.checks import require_row_count
-from tillstone.operators.frames import splittable
+from tillstone.operators.checks import require_row_count, value_counts
+from tillstone.operators.frames import hashed, splittable, union_all
 from tillstone.operators.ordered import with_row_number
 from tillstone.sources.schemas import PaymentStatus
 from tillstone.sources.scratch import materialize
@@ -17,6 +19,9 @@ from tillstone.sources.warehouse import WarehouseTarget, open_warehouse
 LEDGER = "seller_ledger"
 STATEMENTS = "seller_statements"
 
+# An order with at most this many payments and sellers together is settled by one task.
+SMALL_ORDER = 256
+
 _WHOLE = "decimal(38,0)"
 
 
@@ -44,33 +49,73 @@ def seller_settlement(spark: SparkSession, source: ShopSource, warehouse: Wareho
 
 
 def _weights(shop: Shop) -> DataFrame:
-    """In cents, each seller's ``weight`` in each order, and the order's ``total``."""
+    """In cents, each seller's ``weight`` in each order."""
     sellers = shop["products"].groupBy("product_id").agg(F.min("seller_id").alias("seller_id"))
     valid = F.col("order_id").isNotNull() & (F.col("quantity") > 0) & (F.col("price_at_purchase") > 0)
-    lines = shop["order_items"].where(valid).distinct().join(splittable(sellers), "product_id", "left")
+    lines = shop["order_items"].where(valid).distinct().join(hashed(sellers), "product_id", "left")
     cents = F.sum((line_total() * 100).cast(_WHOLE))
-    weights = materialize(lines.groupBy("order_id", "seller_id").agg(cents.alias("weight")))
-    return weights.join(splittable(weights.groupBy("order_id").agg(F.sum("weight").alias("total"))), "order_id")
+    return materialize(lines.groupBy("order_id", "seller_id").agg(cents.alias("weight")))
 
 
 def _split(payments: DataFrame, weights: DataFrame) -> DataFrame:
-    cents = (F.abs("amount") * 100).cast("bigint")
-    claims = payments.join(splittable(weights), "order_id", "left").fillna(1, ["weight", "total"])
-    claims = claims.withColumn("part", _proportion(cents, F.col("weight"), F.col("total")))
-    claims = materialize(claims.select(*payments.columns, "seller_id", "part.*"))
+    """Each ``seller_id``'s ``share`` of each payment."""
+    unassigned, assigned = payments.where(F.isnull("order_id")), payments.dropna(subset=["order_id"])
+    shares = [unassigned.withColumns({"seller_id": F.lit(None), "share": F.col("amount").cast("decimal(18,2)")})]
+    sizes = value_counts(assigned.select("order_id").union(weights.select("order_id")), ["order_id"])
+    large, inputs = materialize(sizes.where(F.col("row_count") > SMALL_ORDER)), [assigned, weights]
+    if not large.isEmpty():
+        shares.append(_split_large(*[splittable(rows.join(large, "order_id", "left_semi")) for rows in inputs]))
+        inputs = [splittable(rows.join(large, "order_id", "left_anti")) for rows in inputs]
+    shares.append(_split_small(*inputs))
+    return union_all(rows.select(*payments.columns, "seller_id", "share") for rows in shares).drop("payment")
+
+
+def _split_small(payments: DataFrame, weights: DataFrame) -> DataFrame:
+    """The windows follow the join's layout, so its shuffle is the only one."""
+    payment = Window.partitionBy("order_id", "payment")
+    claims = payments.join(weights, "order_id", "left").fillna(1, ["weight"])
+    claims = _with_parts(claims.withColumn("total", F.sum("weight").over(payment)))
+    ranking = payment.orderBy(*_precedence())
+    whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = {"place": F.row_number().over(ranking), "spare": F.col("cents") - F.sum("quotient").over(whole)}
+    return _with_share(claims.withColumns(ranked))
+
+
+def _split_large(payments: DataFrame, weights: DataFrame) -> DataFrame:
+    """Spreads each order, and even each payment, over many tasks."""
+    totals = weights.groupBy("order_id").agg(F.sum("weight").alias("total"))
+    claims = payments.join(splittable(weights.join(splittable(totals), "order_id")), "order_id", "left")
+    claims = materialize(_with_parts(claims.fillna(1, ["weight", "total"])))
+    spare = claims.groupBy("payment").agg((F.max("cents") - F.sum("quotient")).alias("spare"))
+    return _with_share(with_row_number(claims, "place", _precedence(), ["payment"]).join(splittable(spare), "payment"))
+
 
-    spare = claims.groupBy("payment").agg((F.max(cents) - F.sum("quotient")).alias("spare"))
-    ranked = with_row_number(claims, "place", [F.desc("remainder"), F.asc_nulls_last("seller_id")], ["payment"])
-    size = (F.col("quotient") + (F.col("place") <= F.col("spare")).cast("int")).cast("decimal(18,0)") / 100
-    share = F.when(F.col("amount") < 0, -size).otherwise(size).cast("decimal(18,2)").alias("share")
-    return ranked.join(splittable(spare), "payment").select(*payments.columns, "seller_id", share).drop("payment")
+def _with_parts(claims: DataFrame) -> DataFrame:
+    claims = claims.withColumn("cents", (F.abs("amount") * 100).cast("bigint"))
+    claims = claims.withColumn("part", _proportion(F.col("cents"), F.col("weight"), F.col("total")))
+    return claims.select("*", "part.*").drop("part", "weight", "total")
+
+
+def _precedence() -> list[Column]:
+    return [F.desc("remainder"), F.asc_nulls_last("seller_id")]
+
+
+def _with_share(claims: DataFrame) -> DataFrame:
+    cents = F.col("quotient") + (F.col("place") <= F.col("spare")).cast("int")
+    signed = F.when(F.col("amount") < 0, -cents).otherwise(cents).cast("decimal(18,0)")
+    return claims.withColumn("share", (signed * F.lit(Decimal("0.01"))).cast("decimal(18,2)"))
 
 
 def _proportion(cents: Column, weight: Column, total: Column) -> Column:
-    """The exact ``quotient`` and ``remainder`` of ``cents * weight / total``.
+    """The exact ``quotient`` and ``remainder`` of ``cents * weight / total``, in 64 bits wherever they suffice."""
+    product, divisor = F.try_multiply(cents, weight.try_cast("bigint")), total.try_cast("bigint")
+    quotient, remainder = F.call_function("div", product, divisor), (product % divisor).cast(_WHOLE)
+    short = F.struct(quotient.alias("quotient"), remainder.alias("remainder"))
+    return F.when(product.isNotNull() & divisor.isNotNull(), short).otherwise(_long_division(cents, weight, total))
 
-    The product can exceed the widest decimal, so this is a long division over three digits of ``cents`` at a time.
-    """
+
+def _long_division(cents: Column, weight: Column, total: Column) -> Column:
+    """The product can exceed the widest decimal, so this takes three digits of ``cents`` at a time."""
 
     def step(state: Column, unit: Column) -> Column:
         carried = state["remainder"] * 1000 + F.call_function("div", cents, unit) % 1000 * weight
