@@ -142,3 +142,8 @@ def test_only_large_orders_are_ranked_across_tasks(spark, warehouse, writes, mon
     split = [(1, 7, 34), (1, 8, 33), (1, None, 33), (2, 7, -third), (2, 8, -third), (2, None, 1 - third)]
     assert bag(cents) == bag([*split, (3, None, 500), (4, None, 700)])
     assert ("rangepartitioning" in "".join(writes)) == (small_order == 2)
+
+
+def test_all_layers_are_stored_compressed(spark, shop, warehouse):
+    tables = [row.table_name for row in JOBS["load_layers"](spark, shop, warehouse, resume=True).collect()]
+    assert {file.split(".")[-2] for table in tables for file in warehouse.read(table).inputFiles()} == {"zstd"}
