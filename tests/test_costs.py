@@ -147,3 +147,8 @@ def test_only_large_orders_are_ranked_across_tasks(spark, warehouse, writes, mon
 def test_all_layers_are_stored_compressed(spark, shop, warehouse):
     tables = [row.table_name for row in JOBS["load_layers"](spark, shop, warehouse, resume=True).collect()]
     assert {file.split(".")[-2] for table in tables for file in warehouse.read(table).inputFiles()} == {"zstd"}
+
+
+def test_order_details_are_written_where_they_are_joined(spark, shop, rebalanced):
+    assert JOBS["gold_customer_orders_details"](spark, shop).count() == 4
+    assert not rebalanced
