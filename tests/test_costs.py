@@ -152,3 +152,8 @@ def test_all_layers_are_stored_compressed(spark, shop, warehouse):
 def test_order_details_are_written_where_they_are_joined(spark, shop, rebalanced):
     assert JOBS["gold_customer_orders_details"](spark, shop).count() == 4
     assert not rebalanced
+
+
+def test_the_rollup_passes_over_the_lines_once_and_stores_nothing(spark, shop, writes):
+    plan = plan_of(JOBS["revenue_rollup"](spark, shop))
+    assert not writes and shuffles([plan], "order_id", "product_id") == 1

@@ -1,8 +1,6 @@
 """Revenue over time and across the business."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import every_day, month_number, order_month_columns
@@ -10,7 +8,7 @@ from tillstone.functions.money import growth, line_total, or_zero
 from tillstone.marketplace.lines import categorised_products
 from tillstone.marketplace.sales import monthly_product_revenue, sales_by_category, sales_per, with_sales
 from tillstone.operators.checks import value_counts
-from tillstone.session import run_together
+from tillstone.operators.frames import hashed
 from tillstone.sources.scratch import materialize
 from tillstone.sources.shop import Shop, ShopSource, open_shop
 
@@ -90,25 +88,15 @@ def revenue_rollup(spark: SparkSession, source: ShopSource) -> DataFrame:
     ``depth`` is the number of columns grouped by, and tells a subtotal's nulls from missing values.
     """
     shop, levels = open_shop(spark, source), ["order_year", "category_name", "state"]
-    inputs = [
-        _order_places(shop),
-        value_counts(categorised_products(shop), ["product_id", "category_name"]),
-        shop["order_items"].groupBy("order_id", "product_id").agg(F.sum(line_total()).alias("revenue")),
-    ]
-    places, categories, sold = run_together(spark, [partial(materialize, rows) for rows in inputs])
-
-    # Revenue is summed by product before it meets the listings, so a product in many categories multiplies no lines.
-    repeated = F.sum(F.col("revenue") * F.col("row_count")).alias("revenue")
-    per_product = sold.join(places, "order_id").groupBy("product_id", "order_year", "state").agg(repeated)
-    revenue = per_product.join(categories, "product_id").groupBy(*levels).agg(repeated)
-
     # At each depth an order is counted in exactly one of its cells per group. The counts then add up, so the
     # subtotals come from the cells instead of from four more copies of the order lines.
     first_category, first_state = F.col("first_category"), F.col("first_state")
     counted = [F.col("first_place") & first_category, first_state & first_category, first_state, F.lit(True)]
-    orders = _order_categories(sold, categories).join(places, "order_id")
-    orders = orders.groupBy(*levels).agg(F.array(*map(F.count_if, counted)).alias("orders"))
-    cells = orders.unionByName(revenue, allowMissingColumns=True)
+    sales = _order_categories(shop).join(_order_places(shop), "order_id")
+    cells = sales.groupBy(*levels).agg(
+        F.array(*map(F.count_if, counted)).alias("orders"),
+        F.sum(_repeated(F.col("revenue"))).alias("revenue"),
+    )
     groups = cells.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.array(*[F.sum(F.col("orders")[depth]) for depth in range(len(counted))]).alias("orders"),
@@ -122,11 +110,18 @@ def _monthly_revenue(shop: Shop) -> DataFrame:
     return orders.groupBy("order_year", "order_month").agg(F.sum("revenue").alias("total_revenue"))
 
 
-def _order_categories(sold: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each order's distinct categories, one of which is marked as its ``first_category``."""
+def _repeated(revenue: Column) -> Column:
+    """``revenue`` taken ``row_count`` times. That is nearly always once, which spares the wide multiplication."""
+    return F.when(F.col("row_count") == 1, revenue).otherwise(revenue * F.col("row_count"))
+
+
+def _order_categories(shop: Shop) -> DataFrame:
+    """Each order's ``revenue`` in each of its categories, one of which is marked as its ``first_category``."""
+    listings = value_counts(categorised_products(shop), ["product_id", "category_name"])
+    lines = shop["order_items"].join(hashed(listings), "product_id")
+    sales = lines.groupBy("order_id", "category_name").agg(F.sum(_repeated(line_total())).alias("revenue"))
     first = F.row_number().over(Window.partitionBy("order_id").orderBy("category_name")) == 1
-    pairs = sold.join(categories, "product_id").select("order_id", "category_name").distinct()
-    return pairs.withColumn("first_category", first)
+    return sales.withColumn("first_category", first)
 
 
 def _order_places(shop: Shop) -> DataFrame:
