@@ -157,3 +157,8 @@ def test_order_details_are_written_where_they_are_joined(spark, shop, rebalanced
 def test_the_rollup_passes_over_the_lines_once_and_stores_nothing(spark, shop, writes):
     plan = plan_of(JOBS["revenue_rollup"](spark, shop))
     assert not writes and shuffles([plan], "order_id", "product_id") == 1
+
+
+def test_customer_columns_are_shuffled_per_order_and_not_per_line(spark, shop):
+    plans = [plan_of(JOBS["order_detail_full"](spark, shop))]
+    assert shuffles(plans, "city") and not shuffles(plans, "city", "quantity")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.marketplace.lines import PURCHASE, lines_of
 from tillstone.marketplace.refine import refine_order_items
+from tillstone.operators.frames import hashed
 from tillstone.sources.shop import ShopSource, open_shop
 
 _PRODUCT_LINE = ["order_id", "product_id", "product_name", "quantity", "price_at_purchase", "line_total"]
@@ -31,5 +32,5 @@ def order_customer_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
 def order_detail_full(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Categorised order lines with the customer's name and location."""
     shop = open_shop(spark, source)
-    orders = shop["orders"].join(shop["customers"], "customer_id")
+    orders = shop["orders"].join(hashed(shop["customers"]), "customer_id")
     return lines_of(orders, shop).select("order_id", "customer_id", "name", "city", "state", *PURCHASE)
