@@ -162,3 +162,7 @@ def test_the_rollup_passes_over_the_lines_once_and_stores_nothing(spark, shop, w
 def test_customer_columns_are_shuffled_per_order_and_not_per_line(spark, shop):
     plans = [plan_of(JOBS["order_detail_full"](spark, shop))]
     assert shuffles(plans, "city") and not shuffles(plans, "city", "quantity")
+
+
+def test_lines_are_not_sorted_by_product_to_find_their_category(spark, shop):
+    assert not re.search(r"product_id#\w+ ASC", plan_of(JOBS["order_category_lines"](spark, shop)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.marketplace.lines import PURCHASE, lines_of
+from tillstone.marketplace.lines import PURCHASE, lines_of, product_lines
 from tillstone.marketplace.refine import refine_order_items
 from tillstone.operators.frames import hashed
 from tillstone.sources.shop import ShopSource, open_shop
@@ -19,7 +19,7 @@ def order_product_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
 def order_category_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Every order line that has a product and a category, with both names and the line total."""
     shop = open_shop(spark, source)
-    lines = shop["order_items"].join(shop["products"], "product_id").join(shop["categories"], "category_id")
+    lines = product_lines(shop).join(shop["categories"], "category_id")
     return refine_order_items(lines).select(*_PRODUCT_LINE, "category_name")
 
 

@@ -20,6 +20,11 @@ def categorised_products(shop: Shop) -> DataFrame:
     return shop["products"].join(shop["categories"], "category_id")
 
 
+def product_lines(shop: Shop) -> DataFrame:
+    """Order lines with the columns of their product."""
+    return shop["order_items"].join(hashed(shop["products"]), "product_id")
+
+
 def lines_of(orders: DataFrame, shop: Shop) -> DataFrame:
     """The lines of ``orders`` with product, category and total.
 
