@@ -166,3 +166,7 @@ def test_customer_columns_are_shuffled_per_order_and_not_per_line(spark, shop):
 
 def test_lines_are_not_sorted_by_product_to_find_their_category(spark, shop):
     assert not re.search(r"product_id#\w+ ASC", plan_of(JOBS["order_category_lines"](spark, shop)))
+
+
+def test_lines_meet_their_products_without_any_sort(spark, shop):
+    assert "Sort" not in plan_of(JOBS["order_product_lines"](spark, shop))

@@ -13,7 +13,7 @@ _PRODUCT_LINE = ["order_id", "product_id", "product_name", "quantity", "price_at
 def order_product_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Every order line that has a product, with the product's name and the line total."""
     shop = open_shop(spark, source)
-    return refine_order_items(shop["order_items"].join(shop["products"], "product_id")).select(*_PRODUCT_LINE)
+    return refine_order_items(product_lines(shop)).select(*_PRODUCT_LINE)
 
 
 def order_category_lines(spark: SparkSession, source: ShopSource) -> DataFrame:
