@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -155,3 +156,39 @@ def test_a_search_is_handed_one_large_shard_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(packing, "_indexes", one_by_one)
     index = packing._ShardedIndex(spark.createDataFrame(pa.table({"index": shards})).coalesce(1))
     assert index.neighbours(np.array([0]), np.ones(6, bool), 6).tolist() == [[0, 1, 2, 3, 4, 5]]
+
+
+def test_a_shard_does_not_walk_the_query_terms_that_it_lacks():
+    queries = bm25.Queries([np.arange(1000, dtype=np.uint32) + number % 50 * 1000 for number in range(2000)])
+    statistics, unused = bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), 2, 2), np.ones(2, bool)
+    first, second = (bm25.InvertedIndex(own * 1000, bounds_of([1]), statistics, own) for own in np.array([[0], [1]]))
+    hits = bm25.no_hits(2000, unused, 1)
+    first.search(queries, unused, hits)
+    tracemalloc.start()
+    try:
+        second.search(queries, unused, hits)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert bm25.ranked(hits).tolist() == [[int(number % 50 == 1)] for number in range(2000)]
+    assert peak < 2000 * 1000
+
+
+@pytest.mark.parametrize("step", [1, 700, 1 << 20])
+def test_hits_are_those_of_brute_force_whatever_the_size_of_a_step(monkeypatch, step):
+    monkeypatch.setattr(bm25, "_SCORES_PER_PRODUCT", 3 * step)
+    monkeypatch.setattr(bm25, "_SUMS_PER_STEP", step)
+    chance = random.Random(4)
+    docs = [Counter(int(900 ** chance.random()) << 12 for _ in range(number % 25)) for number in range(300)]
+    terms, sizes = np.array([term for doc in docs for term in doc.elements()]), [doc.total() for doc in docs]
+    statistics = bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), 300, len(terms))
+    index, unused = bm25.InvertedIndex(terms, bounds_of(sizes), statistics), np.arange(300) % 7 < 2
+
+    def score(seed, other):
+        damping = 1.2 * (0.25 + 0.75 * sizes[other] / statistics.mean_length)
+        return sum(docs[other][term] / (docs[other][term] + damping) for term in docs[seed])
+
+    for seed, hits in enumerate(index.neighbours(np.arange(300), unused, 20)):
+        best = sorted((score(seed, other) for other in np.flatnonzero(unused)), reverse=True)[:20]
+        assert unused[hits].all() and len(set(hits)) == 20
+        assert [score(seed, other) for other in hits] == pytest.approx(best, rel=1e-5)
