@@ -154,6 +154,15 @@ def test_order_details_are_written_where_they_are_joined(spark, shop, rebalanced
     assert not rebalanced
 
 
+def test_more_order_details_are_sorted_by_more_tasks(spark, shop, writes, monkeypatch):
+    monkeypatch.setattr("tillstone.operators.tasks.ROWS_PER_TASK", 2)
+    line = shop["order_items"].first()
+    lines, before = frame(spark, "order_items", [tuple(line)] * 26), spark.conf.getAll
+    assert JOBS["gold_customer_orders_details"](spark, shop.replacing(order_items=lines)).count() == 26
+    assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", writes[0])) == {"13"}
+    assert spark.conf.getAll == before
+
+
 def test_the_rollup_passes_over_the_lines_once_and_stores_nothing(spark, shop, writes):
     plan = plan_of(JOBS["revenue_rollup"](spark, shop))
     assert not writes and shuffles([plan], "order_id", "product_id") == 1

@@ -12,6 +12,7 @@ from tillstone.marketplace.sales import sales_by_category, sales_per
 from tillstone.operators.frames import hashed
 from tillstone.operators.merge import replace_keys
 from tillstone.operators.sieve import sift
+from tillstone.operators.tasks import small_tasks
 from tillstone.plans.merges import merge_changes
 from tillstone.plans.silver import ORDER_MONTH, SILVER_ORDERS, stored_orders
 from tillstone.session import run_together
@@ -33,9 +34,11 @@ def store_order_details(warehouse: Warehouse, shop: Shop, notes: Notes | None =
     """Overwrite the order details, which are stored by order month like the orders they follow.
 
     These are the widest rows of all, so the tasks that join them also write them, with each order's lines together.
+    There are more tasks for more lines, so that each can sort its share in memory.
     """
     details = _details(shop["orders"], shop).sortWithinPartitions(*ORDER_MONTH, "order_id")
-    return warehouse.overwrite(ORDER_DETAILS, details, partition_by=ORDER_MONTH, notes=notes, gather=False)
+    with small_tasks(details.sparkSession, shop["order_items"].count()):
+        return warehouse.overwrite(ORDER_DETAILS, details, partition_by=ORDER_MONTH, notes=notes, gather=False)
 
 
 def refresh_order_details(warehouse: Warehouse, shop: Shop, changed: DataFrame) -> DataFrame:
