@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import bag, frame, settings, shop_of
+from tests.support import bag, frame, settings, shop_of, stopping_before
 from tests.test_landing import delivery
 from tillstone import Shop
 from tillstone.jobs import batch_jobs
@@ -149,6 +149,15 @@ def test_all_layers_are_stored_compressed(spark, shop, warehouse):
     assert {file.split(".")[-2] for table in tables for file in warehouse.read(table).inputFiles()} == {"zstd"}
 
 
+def test_a_resumed_load_sizes_its_tasks_by_the_stored_lines(spark, shop, warehouse, writes, monkeypatch):
+    monkeypatch.setattr("tillstone.operators.tasks.ROWS_PER_TASK", 2)
+    lines = frame(spark, "order_items", [(501, 11, 1, None)] * 30)
+    with stopping_before("silver_order_items"):
+        JOBS["load_layers"](spark, shop.replacing(order_items=lines), warehouse)
+    assert ("gold_customer_orders_details", 2, 30) in JOBS["load_layers"](spark, shop, warehouse, resume=True).collect()
+    assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", "".join(writes))) == {"15"}
+
+
 def test_order_details_are_written_where_they_are_joined(spark, shop, rebalanced):
     assert JOBS["gold_customer_orders_details"](spark, shop).count() == 4
     assert not rebalanced
