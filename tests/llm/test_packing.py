@@ -192,3 +192,46 @@ def test_hits_are_those_of_brute_force_whatever_the_size_of_a_step(monkeypatch,
         best = sorted((score(seed, other) for other in np.flatnonzero(unused)), reverse=True)[:20]
         assert unused[hits].all() and len(set(hits)) == 20
         assert [score(seed, other) for other in hits] == pytest.approx(best, rel=1e-5)
+
+
+def sharded(spark, docs, n_shards):
+    """Made-up lists of terms in one index, and dealt in turn to shards of a task each."""
+    statistics = bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), len(docs), sum(map(len, docs)))
+
+    def index_of(numbers):
+        own = [docs[number] for number in numbers]
+        return bm25.InvertedIndex(np.concatenate(own), bounds_of(list(map(len, own))), statistics, numbers)
+
+    shards = [(index_of(np.arange(first, len(docs), n_shards)).to_bytes(),) for first in range(n_shards)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(shards, n_shards), "index binary")
+    return index_of(np.arange(len(docs))), packing._ShardedIndex(table)
+
+
+def test_scores_below_the_worst_hit_are_not_merged(monkeypatch):
+    monkeypatch.setattr(bm25, "_SCORES_PER_PRODUCT", 10)
+    merged, best_hits = [], bm25.best_hits
+    monkeypatch.setattr(bm25, "best_hits", lambda hits, more: merged.append(more.size) or best_hits(hits, more))
+    terms, statistics = np.array([7] * 5 + [9] * 995), bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), 1000, 1000)
+    index = bm25.InvertedIndex(terms, np.arange(1001), statistics)
+    assert index.neighbours(np.array([0]), np.ones(1000, bool), 3).tolist() == [[0, 1, 2]]
+    assert sum(merged) == 10
+
+
+def test_a_seed_loses_no_hit_when_one_task_holds_all_its_best(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    whole, index = sharded(spark, [[7 if number % 4 == 0 else 9] for number in range(800)], 4)
+    asked, queries = [], index._queries
+    monkeypatch.setattr(index, "_queries", lambda seeds: asked.append(seeds.tolist()) or queries(seeds))
+    search = np.array([1, 0]), np.ones(800, bool), 150
+    assert index.neighbours(*search).tolist() == whole.neighbours(*search).tolist()
+    assert asked == [[1, 0], [0]]
+
+
+def test_packed_texts_leave_the_stored_index(spark):
+    docs = [[1 + number % 7] * (1 + number % 5) + [100 + number] for number in range(90)]
+    (whole, index), numbers = sharded(spark, docs, 3), np.arange(90)
+    for unused in (numbers >= 0, numbers % 3 > 0, numbers % 6 == 1):
+        search = np.array([1, 85]), unused, 20
+        assert index.neighbours(*search).tolist() == whole.neighbours(*search).tolist()
+        shards = [bm25.InvertedIndex.from_bytes(shard) for (shard,) in index._shards.collect()]
+        assert sorted(text for shard in shards for text in shard.terms_of(numbers)) == numbers[unused].tolist()
