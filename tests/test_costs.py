@@ -10,7 +10,7 @@ from tests.support import bag, frame, settings, shop_of, stopping_before
 from tests.test_landing import delivery
 from tillstone import Shop
 from tillstone.jobs import batch_jobs
-from tillstone.operators import pagerank
+from tillstone.operators import pagerank, tasks
 from tillstone.operators.merge import replace_keys
 from tillstone.plans import settlement
 from tillstone.plans.catalog import publish_tables
@@ -158,6 +158,17 @@ def test_a_resumed_load_sizes_its_tasks_by_the_stored_lines(spark, shop, warehou
     assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", "".join(writes))) == {"15"}
 
 
+def test_a_load_sorts_a_large_month_of_orders_in_several_tasks(spark, shop, warehouse, monkeypatch):
+    monkeypatch.setitem(tasks.SCAN_BYTES, "spark.sql.files.maxPartitionBytes", 1 << 20)
+    monkeypatch.setitem(tasks.SHUFFLE_BYTES, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 2000)
+    columns = ["id order_id", "id customer_id", "DATE'2025-03-01' order_date", "'Pending' order_status"]
+    orders, before = spark.range(8000, numPartitions=4).selectExpr(columns), spark.conf.getAll
+    JOBS["load_layers"](spark, shop.replacing(orders=orders), warehouse)
+    stored = warehouse.read("silver_orders")
+    assert len(stored.inputFiles()) == 4 and bag(stored.select(orders.columns)) == bag(orders)
+    assert spark.conf.getAll == before
+
+
 def test_order_details_are_written_where_they_are_joined(spark, shop, rebalanced):
     assert JOBS["gold_customer_orders_details"](spark, shop).count() == 4
     assert not rebalanced

@@ -3,6 +3,7 @@
 Findings never remove a row. They are stored beside the table as ``report_<entity>_<finding>``.
 """
 
+import contextlib
 import uuid
 from functools import partial
 
@@ -13,6 +14,7 @@ from tillstone.marketplace.refine import is_unreadable_payment, refine
 from tillstone.marketplace.rules import is_out_of_range
 from tillstone.operators.checks import null_counts, repeated_keys, require_row_count, value_counts
 from tillstone.operators.frames import union_all
+from tillstone.operators.tasks import small_tasks
 from tillstone.session import run_together
 from tillstone.sources.schemas import ENTITIES
 from tillstone.sources.shop import Shop, ShopSource, open_shop
@@ -33,7 +35,9 @@ def store_silver(warehouse: Warehouse, shop: Shop, entity: str, notes: Notes | N
     require_schema(table, ENTITIES[entity].silver_schema, rows.schema)
     partition_by = ORDER_MONTH if table == SILVER_ORDERS else ()
     notes = {**(notes or {}), "export_id": uuid.uuid4().hex}
-    return warehouse.overwrite(table, rows, partition_by=partition_by, replace_schema=True, notes=notes)
+    # A task sorts its orders by month. One of the usual size gets millions of these narrow rows, and spills them.
+    with small_tasks(rows.sparkSession) if partition_by else contextlib.nullcontext():
+        return warehouse.overwrite(table, rows, partition_by=partition_by, replace_schema=True, notes=notes)
 
 
 def stored_orders(warehouse: Warehouse, shop: Shop) -> DataFrame:
