@@ -158,6 +158,30 @@ def test_a_search_is_handed_one_large_shard_at_a_time(spark, monkeypatch):
     assert index.neighbours(np.array([0]), np.ones(6, bool), 6).tolist() == [[0, 1, 2, 3, 4, 5]]
 
 
+def test_a_large_partition_is_tokenised_and_counted_in_small_batches(spark, monkeypatch, ids_of):
+    in_slices, setting = packing.in_slices, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def small_only(batches, column, size):
+        for batch in batches:
+            if column in ("text", "ids") and batch.nbytes > 5 << 20:
+                raise MemoryError(f"{batch.nbytes} bytes of {column} at once")
+            yield from in_slices([batch], column, size)
+
+    monkeypatch.setattr(packing, "in_slices", small_only)
+    phrases, before = [f" a b {letter}" for letter in "cdefghijklmnopqr"], spark.conf.get(setting)
+    docs = docs_of(spark, [(number, phrase * 80_000) for number, phrase in enumerate(phrases)]).coalesce(1)
+    packed = piece_report(pack(docs, default_tokenizer())).groupBy("doc_id").sum("length")
+    assert bag(packed) == bag([(number, len(ids_of(phrase)) * 80_000 + 1) for number, phrase in enumerate(phrases)])
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("placed", [[], [(3, 0, 8, 0, 0), (3, 8, 2, 1, 0), (1, 0, 5, 1, 2)]])
+def test_places_are_read_without_python_workers(spark, placed):
+    places = packing._places(spark, (piece[:3] for piece in placed), 8)
+    assert b"PythonRDD" not in places.rdd.toDebugString()
+    assert bag(places) == bag(placed)
+
+
 def test_a_shard_does_not_walk_the_query_terms_that_it_lacks():
     queries = bm25.Queries([np.arange(1000, dtype=np.uint32) + number % 50 * 1000 for number in range(2000)])
     statistics, unused = bm25.Statistics.of(np.ones(bm25.TERM_BUCKETS), 2, 2), np.ones(2, bool)
